@@ -45,7 +45,8 @@ def logistic(reg_param: float = 0.01) -> LogisticRegression:
 
 def forest(seed: int, trees: int = 50, depth: int = 10) -> RandomForestClassifier:
     # Cached node ids spare each level from shipping the trees and walking them from the root again.
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, cacheNodeIds=True)
+    # Their lineage is only as long as a tree is deep, so it needs no checkpoints.
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, cacheNodeIds=True, checkpointInterval=-1)
 
 
 def default_candidates(seed: int) -> list[Candidate]:

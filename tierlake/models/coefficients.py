@@ -13,7 +13,7 @@ from tierlake.runtime.frames import local_frame
 from tierlake.settings import Training
 
 MAX_ITERATIONS = 1_000
-TOLERANCE = 1e-10
+TOLERANCE = 1e-7
 
 
 def standardised_coefficients(rows: DataFrame, training: Training, reg_param: float = 0.01) -> DataFrame:

@@ -108,7 +108,8 @@ class FittedModel:
     def evaluate(self, rows: DataFrame) -> Evaluation:
         """All metrics, from one pass over labelled rows."""
         labels = self.labels
-        with cached(self.confusion_counts(rows)) as counts:
+        # There is one count per pair of classes. In one partition they need no further shuffle.
+        with cached(self.confusion_counts(rows).coalesce(1)) as counts:
             overall = overall_metrics(counts).first()
             found = {row.label: row for row in class_metrics(counts).where(F.col("label").isin(labels)).collect()}
         per_class = {

@@ -5,7 +5,7 @@ relies on the join's partitioning. A join that reuses the partitioning of an agg
 join misses out, and leaves the whole hot key to one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,7 +45,7 @@ def join_unique(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return reduce(lambda joined, table: joined.join(table, list(keys)), tables)
 
 
-def stack(tables: dict[str, DataFrame], label: str) -> DataFrame:
-    """The rows of all tables, with each table's name in a leading column called `label`."""
+def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of all tables, led by their table's name as `label`. A column that a table lacks is null."""
     labelled = [table.select(F.lit(name).alias(label), "*") for name, table in tables.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), labelled)

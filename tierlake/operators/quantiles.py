@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.labels import bucket_label, bucket_start, equal_count_bucket
 from tierlake.operators.joins import lookup
-from tierlake.operators.ranking import rank_within, weighted_place
-from tierlake.operators.slicing import with_count_below
-from tierlake.runtime.frames import materialise, pin_summary
+from tierlake.operators.ranking import GROUP_ROWS, ROWS_BEFORE, value_counts
+from tierlake.runtime.frames import pin_summary
 
-# A sketched quantile is off by at most this fraction's inverse of the rows: one in ten thousand.
+# A sketched quantile is off by at most one row in this many.
 SKETCH_ACCURACY = 10_000
 RANK_STEPS = 255
 
@@ -24,17 +23,15 @@ def tier_agreement(df: DataFrame, group: str, measure: str, tiers: Sequence[str]
     tiers, and takes the tier of its first place as its threshold tier.
     """
     n_tiers = len(tiers)
-    counts = materialise(df.groupBy(group, measure).count())
-    runs = rank_within(counts, [group], place=weighted_place("count", measure))
-
-    start, total, bucket = F.col("place.before"), F.col("place.total"), F.col("count_bucket")
-    end = start + F.col("count")
+    start, total, bucket = F.col(ROWS_BEFORE), F.col(GROUP_ROWS), F.col("count_bucket")
+    end = start + F.col("n_rows")
     first, last = equal_count_bucket(start, total, n_tiers), equal_count_bucket(end - 1, total, n_tiers)
     share = F.least(end, bucket_start(bucket + 1, total, n_tiers)) - F.greatest(
         start, bucket_start(bucket, total, n_tiers)
     )
     cells = (
-        runs.withColumn("count_bucket", F.explode(F.sequence(first, last)))
+        value_counts(df, [group], measure)
+        .withColumn("count_bucket", F.explode(F.sequence(first, last)))
         .groupBy(group, bucket, first.alias("threshold_bucket"))
         .agg(F.sum(share).alias("n_rows"), F.max(measure).alias("top"))
     )
@@ -50,23 +47,16 @@ def tier_agreement(df: DataFrame, group: str, measure: str, tiers: Sequence[str]
     )
 
 
-def _with_quantiles(df: DataFrame, group: str, measure: str, shares: Sequence[float]) -> DataFrame:
-    """Add `cuts`: the group's estimated quantiles, which are values that occur in it."""
-    sketch = F.percentile_approx(measure, list(shares), SKETCH_ACCURACY)
-    return lookup(df, pin_summary(df.groupBy(group).agg(sketch.alias("cuts"))), [group])
-
-
 def approx_tier_sizes(df: DataFrame, group: str, measure: str, n_tiers: int) -> DataFrame:
     """Per group: `n_rows`, estimated thresholds `cuts`, and the exact `sizes` of the tiers they give.
 
     A value equal to a threshold belongs to the tier below it. No row is shuffled.
     """
     rows = _with_quantiles(df, group, measure, [number / n_tiers for number in range(1, n_tiers)])
-    tiered = with_count_below(rows, "tier", F.col(measure), F.col("cuts"), n_tiers - 1)
-    return tiered.groupBy(group).agg(
+    return rows.groupBy(group).agg(
         F.count("*").alias("n_rows"),
         F.array(*(F.max(F.get("cuts", index)) for index in range(n_tiers - 1))).alias("cuts"),
-        F.array(*(F.count_if(F.col("tier") == index) for index in range(n_tiers))).alias("sizes"),
+        F.array(*(F.count_if(F.col("cuts_below") == index) for index in range(n_tiers))).alias("sizes"),
     )
 
 
@@ -77,5 +67,19 @@ def with_approx_rank(df: DataFrame, group: str, measure: str, output: str) -> Da
     as the value rises. No row is shuffled or sorted.
     """
     rows = _with_quantiles(df, group, measure, [(step + 0.5) / RANK_STEPS for step in range(RANK_STEPS)])
-    counted = with_count_below(rows, output, F.col(measure), F.col("cuts"), RANK_STEPS)
-    return counted.select(*df.columns, (F.col(output) / RANK_STEPS).alias(output))
+    return rows.select(*df.columns, (F.col("cuts_below") / RANK_STEPS).alias(output))
+
+
+def _with_quantiles(df: DataFrame, group: str, measure: str, shares: Sequence[float]) -> DataFrame:
+    """Add the group's estimated quantiles `cuts`, which occur in it, and the number of `cuts_below` the row."""
+    sketch = F.percentile_approx(measure, list(shares), SKETCH_ACCURACY)
+    rows = lookup(df, pin_summary(df.groupBy(group).agg(sketch.alias("cuts"))), [group])
+
+    # A binary search, from the highest bit of the answer down.
+    below = F.col("cuts_below")
+    rows = rows.withColumn("cuts_below", F.lit(0))
+    for bit in reversed(range(len(shares).bit_length())):
+        further = below + 2**bit
+        is_past = F.try_element_at("cuts", further) < F.col(measure)
+        rows = rows.withColumn("cuts_below", F.when(is_past, further).otherwise(below))
+    return rows

@@ -1,13 +1,14 @@
 """Exact row numbers, tiers and percent ranks within groups of any size.
 
-A window partitioned by year sorts a whole year in one task. Here the order is cut into slices, each
-slice is ranked by an ordinary window, and the number of the group's rows in earlier slices is added.
-The rows are shuffled once per ranking, and the results equal those of the plain window functions.
-All orders are ascending, with nulls first and NaN last.
+A window partitioned by year sorts a whole year in one task. Here a large group is cut into slices,
+each slice is ranked by an ordinary window, and the rows of the earlier slices are added. The results
+equal those of the plain window functions. All orders are ascending, with nulls first and NaN last.
+
+The input is read several times and must give the same rows each time. Materialise it first if it is
+costly to compute.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,127 +16,62 @@ from pyspark.sql import functions as F
 from tierlake.functions.labels import equal_count_bucket
 from tierlake.functions.values import ratio
 from tierlake.operators.joins import lookup
-from tierlake.operators.slicing import Slicing, holds_one_key
+from tierlake.operators.slicing import GROUP_SIZE, SLICE, SLICE_SIZE, SLICE_START, Order, with_slices
 from tierlake.runtime.frames import materialise
-from tierlake.runtime.threads import map_concurrently
-
-_SLICE, _SALT, _ROW_ID, _OFFSET, _TOTAL = "_slice", "_salt", "_row_id", "_offset", "_total"
 
+ROWS_BEFORE, GROUP_ROWS = "rows_before", "group_rows"
 
-@dataclass(frozen=True)
-class Ranking:
-    """A column computed from each row's place in its group.
 
-    Attributes:
-        value: the result, given the number of rows before this one and the number in the group.
-        share_ties: whether rows that are equal in `order` take the same place.
-        weight: a column saying how many rows each row stands for. It excludes `share_ties`.
-    """
+def with_row_number(df: DataFrame, group: Sequence[str], order: Order, output: str) -> DataFrame:
+    """Add each row's place in its group, from 1, as a bigint. An empty `group` means the whole table."""
+    size = F.count("*")
+    placed = _sort_slices(with_slices(df, group, order, size), group, order, size)
+    return placed.select(*df.columns, (F.col(ROWS_BEFORE) + 1).alias(output))
 
-    order: tuple[Column | str, ...]
-    value: Callable[[Column, Column], Column]
-    share_ties: bool = False
-    weight: str | None = None
 
-    @property
-    def size(self) -> Column:
-        return F.sum(self.weight) if self.weight else F.count("*")
+def with_ntile(df: DataFrame, group: Sequence[str], order: Order, buckets: int, output: str) -> DataFrame:
+    """Add each row's equal-count bucket, from 1. Equal values may fall on both sides of a boundary.
 
+    Most slices of a large group lie inside one bucket. Only the few that hold a boundary are shuffled
+    and sorted.
+    """
+    size, start, total = F.count("*"), F.col(SLICE_START), F.col(GROUP_SIZE)
+    first = equal_count_bucket(start, total, buckets)
+    last = equal_count_bucket(start + F.col(SLICE_SIZE) - 1, total, buckets)
+    sliced = with_slices(df, group, order, size).withColumn(output, F.when(first == last, first))
 
-def row_number(*order: Column | str) -> Ranking:
-    """The place from 1, as a bigint."""
-    return Ranking(order, lambda before, _: before + 1)
+    settled = sliced.where(F.col(output).isNotNull()).select(*df.columns, output)
+    placed = _sort_slices(sliced.where(F.col(output).isNull()), group, order, size)
+    bucket = equal_count_bucket(F.col(ROWS_BEFORE), F.col(GROUP_ROWS), buckets)
+    return settled.unionByName(placed.select(*df.columns, bucket.alias(output)))
 
 
-def ntile(buckets: int, *order: Column | str) -> Ranking:
-    """The equal-count bucket from 1. Equal values may fall on both sides of a boundary."""
-    return Ranking(order, lambda before, total: equal_count_bucket(before, total, buckets))
+def value_counts(df: DataFrame, group: Sequence[str], measure: str) -> DataFrame:
+    """Each distinct value of a group with its `n_rows`, the `rows_before` it and all `group_rows`."""
+    counts = materialise(df.groupBy(*group, measure).agg(F.count("*").alias("n_rows")))
+    size = F.sum("n_rows")
+    placed = _sort_slices(with_slices(counts, group, [measure], size), group, [measure], size)
+    return placed.select(*counts.columns, ROWS_BEFORE, GROUP_ROWS)
 
 
-def percent_rank(*order: Column | str) -> Ranking:
-    """The share of the group's other rows that are strictly smaller; 0 for a lone row."""
-    return Ranking(order, lambda before, total: ratio(before, total - 1), share_ties=True)
+def percent_ranks(df: DataFrame, group: Sequence[str], measure: str, output: str) -> DataFrame:
+    """Each distinct value of a group with the share of the other rows that are smaller; 0 for a lone row."""
+    rank = ratio(ROWS_BEFORE, F.col(GROUP_ROWS) - 1)
+    return value_counts(df, group, measure).select(*group, measure, rank.alias(output))
 
 
-def weighted_place(weight: str, *order: Column | str) -> Ranking:
-    """A struct of the weight `before` the row and the group's `total` weight, for counted values."""
-    return Ranking(
-        order, lambda before, total: F.struct(before.alias("before"), total.alias("total")), weight=weight
-    )
+def with_percent_rank(df: DataFrame, group: Sequence[str], measure: str, output: str) -> DataFrame:
+    """Add each row's percent rank. Only distinct values are sorted, so a common value costs one row."""
+    return lookup(df, percent_ranks(df, group, measure, output), [*group, measure])
 
 
-def rank_within(df: DataFrame, group: Sequence[str], **rankings: Ranking) -> DataFrame:
-    """Add one column per keyword, ranking within each `group`, or over all rows if that is empty.
-
-    The sort columns of `df` are also read to count, to sample and to size the slices. Its rows must
-    be the same each time, and a result that is costly to compute should be materialised first.
-    """
-    n_rows = df.count()
-    slicings = map_concurrently(
-        df.sparkSession,
-        lambda ranking: Slicing.learn(df, [*group, *ranking.order], n_rows),
-        rankings.values(),
-    )
-    steps = list(zip(rankings, rankings.values(), slicings))
-    if any(slicing.has_hot_key and not ranking.share_ties for _, ranking, slicing in steps):
-        return _rank_with_row_ids(df, group, rankings)
-
-    ranked = df
-    for name, ranking, slicing in steps:
-        offsets = _slice_offsets(slicing.assign(df, _SLICE), group, ranking)
-        placed = _place_in_slices(slicing.assign(ranked, _SLICE), group, ranking)
-        before = F.coalesce(_OFFSET, F.lit(0)) + F.col("_before")
-        value = ranking.value(before, F.coalesce(_TOTAL, "_size"))
-        ranked = lookup(placed, F.broadcast(offsets), [_SLICE, *group]).select(
-            *ranked.columns, value.alias(name)
-        )
-    return ranked
-
-
-def _rank_with_row_ids(df: DataFrame, group: Sequence[str], rankings: dict[str, Ranking]) -> DataFrame:
-    """Break ties by a stored row id, so that cut points can fall inside a huge run of equal keys."""
-    numbered = materialise(df.withColumn(_ROW_ID, F.monotonically_increasing_id()))
-    untied = {
-        name: ranking if ranking.share_ties else replace(ranking, order=(*ranking.order, _ROW_ID))
-        for name, ranking in rankings.items()
-    }
-    return rank_within(numbered, group, **untied).drop(_ROW_ID)
-
-
-def _place_in_slices(sliced: DataFrame, group: Sequence[str], ranking: Ranking) -> DataFrame:
-    """Add `_before` and `_size`, counting only the group's rows in the same slice."""
-    if ranking.share_ties:
-        # All rows of a one-key slice share a place, so they need not meet in one task.
-        sliced = sliced.withColumn(_SALT, F.when(holds_one_key(_SLICE), F.spark_partition_id()))
-        piece = Window.partitionBy(_SLICE, _SALT, *group)
-    else:
-        piece = Window.partitionBy(_SLICE, *group)
-    ordered = piece.orderBy(*ranking.order)
-    if ranking.weight:
-        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        before = ranking.size.over(so_far) - F.col(ranking.weight)
-    else:
-        before = (F.rank() if ranking.share_ties else F.row_number()).over(ordered) - 1
-    return sliced.withColumns({"_before": before, "_size": ranking.size.over(piece)})
-
-
-def _slice_offsets(sliced: DataFrame, group: Sequence[str], ranking: Ranking) -> DataFrame:
-    """For groups that touch a cut point: their rows in earlier slices, and in all.
-
-    Only the first and the last group of a slice can touch one. So there are at most two rows per
-    slice however many groups there are, which makes the result safe to broadcast.
-    """
-    whole = Window.partitionBy(*group)
-    return (
-        sliced.groupBy(_SLICE, *group)
-        .agg(ranking.size.alias("_size"))
-        .select(
-            _SLICE,
-            *group,
-            (F.sum("_size").over(whole.orderBy(_SLICE)) - F.col("_size")).alias(_OFFSET),
-            F.sum("_size").over(whole).alias(_TOTAL),
-            F.count("*").over(whole).alias("_n_slices"),
-        )
-        .where((F.col("_n_slices") > 1) | holds_one_key(_SLICE))
-        .drop("_n_slices")
+def _sort_slices(sliced: DataFrame, group: Sequence[str], order: Order, size: Column) -> DataFrame:
+    its_slice = Window.partitionBy(SLICE, *group).orderBy(*order)
+    earlier = size.over(its_slice.rowsBetween(Window.unboundedPreceding, -1))
+    everything = size.over(its_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return sliced.withColumns(
+        {
+            ROWS_BEFORE: F.coalesce(SLICE_START, F.lit(0)) + F.coalesce(earlier, F.lit(0)),
+            GROUP_ROWS: F.coalesce(GROUP_SIZE, everything),
+        }
     )

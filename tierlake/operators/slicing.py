@@ -1,4 +1,4 @@
-"""Cut a sort order into ranges of about equal size, so that many tasks can share one huge group.
+"""Cut a sort order into slices of about equal size, so that many tasks can share one huge group.
 
 The cut points come from a sample and are then fixed. A row's slice depends on its values alone, so it
 is the same in every pass and after every retry. A poor sample makes slices uneven, never wrong.
@@ -7,74 +7,100 @@ is the same in every pass and after every retry. A poor sample makes slices unev
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES_PER_PARTITION = 4
-MAX_ROWS_PER_SLICE = 1_000_000
-# Together these bound the sample at about a million keys, and the cut points at 32,768.
-MAX_SLICES = 32_768
+from tierlake.operators.joins import lookup
+from tierlake.runtime.frames import materialise, pin_summary
+
+Order = Sequence[Column | str]
+
+SLICE, SLICE_START, SLICE_SIZE, GROUP_SIZE = "_slice", "_slice_start", "_slice_size", "_group_size"
+_KEY, _ROW_ID = "_sort_key", "_row_id"
+
+MAX_UNSLICED_ROWS = 25_000
+ROWS_PER_SLICE = 1_000_000
+# Whatever the size of the table, these keep the sample to about a million keys.
+MIN_SLICES, MAX_SLICES = 256, 32_768
 SAMPLES_PER_SLICE = 32
 
 
-def with_count_below(df: DataFrame, output: str, value: Column, points: Column, max_points: int) -> DataFrame:
-    """Add the number of elements of the sorted array `points` that are smaller than `value`.
+def with_slices(df: DataFrame, group: Sequence[str], order: Order, size: Column) -> DataFrame:
+    """Add each row's `SLICE`, and where its group's part of that slice lies within the group.
 
-    This is a binary search with one projection per step, which stays inside generated code where a
-    higher-order function would be interpreted and look at every element.
+    That is `SLICE_START`, `SLICE_SIZE` and `GROUP_SIZE`, measured by the aggregate `size`. They are
+    null for a group that lies in one slice, as all do if none has more than `MAX_UNSLICED_ROWS`.
     """
-    below = F.col(output)
-    df = df.withColumn(output, F.lit(0))
-    for bit in reversed(range(max_points.bit_length())):
-        further = below + (1 << bit)
-        df = df.withColumn(output, F.when(F.get(points, further - 1) < value, further).otherwise(below))
-    return df
+    n_rows, largest_group = df.groupBy(*group).agg(F.count("*").alias("n")).agg(F.sum("n"), F.max("n")).first()
+    if (largest_group or 0) <= MAX_UNSLICED_ROWS:
+        return df.withColumns(dict.fromkeys([SLICE, SLICE_START, SLICE_SIZE, GROUP_SIZE], F.lit(None).cast("long")))
+
+    cuts = CutPoints.sample(df, [*group, *order], n_rows)
+    if cuts.has_hot_key:
+        # A stored row id lets cut points fall inside a huge run of equal keys.
+        df = materialise(df.withColumn(_ROW_ID, F.monotonically_increasing_id()))
+        cuts = CutPoints.sample(df, [*group, *order, _ROW_ID], n_rows)
+    sliced = cuts.assign(df)
+    # Only the first and the last group of a slice can go on in another, however many groups there are.
+    extents = pin_summary(_extents(sliced, group, size), max_rows=2 * MAX_SLICES)
+    return lookup(sliced, extents, [SLICE, *group])
+
+
+def _extents(sliced: DataFrame, group: Sequence[str], size: Column) -> DataFrame:
+    its_slices = Window.partitionBy(*group)
+    start = F.sum(SLICE_SIZE).over(its_slices.orderBy(SLICE)) - F.col(SLICE_SIZE)
+    return (
+        sliced.groupBy(SLICE, *group)
+        .agg(size.alias(SLICE_SIZE))
+        .withColumns({SLICE_START: start, GROUP_SIZE: F.sum(SLICE_SIZE).over(its_slices)})
+        .where(F.col(SLICE_SIZE) < F.col(GROUP_SIZE))
+    )
 
 
 @dataclass(frozen=True)
-class Slicing:
-    """Fixed cut points in the order of `key`.
+class CutPoints:
+    """Fixed points in the ascending order of `key`.
 
     Attributes:
+        levels: arrays of 1, 2, 4, ... points. Each halves the ranges that the earlier ones leave.
         has_hot_key: whether some single key has enough rows to fill a slice.
     """
 
     key: Column
-    cuts: Column
-    n_cuts: int
+    levels: list[Column]
     has_hot_key: bool
 
     @classmethod
-    def learn(cls, df: DataFrame, order: Sequence[Column | str], n_rows: int) -> "Slicing":
-        """Sample the `n_rows` rows of `df` for cut points in the ascending order of `order`."""
-        spark = df.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_slices = min(MAX_SLICES, max(SLICES_PER_PARTITION * partitions, n_rows // MAX_ROWS_PER_SLICE))
-        fraction = min(1.0, n_slices * SAMPLES_PER_SLICE / max(n_rows, 1))
-
-        key, cuts = F.struct(*order), F.col("cuts")
-        sample = df.select(key.alias("key")).sample(fraction, seed=0)
-        ordered = F.sort_array(F.collect_list("key"))
-        evenly_spaced = F.filter(ordered, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
-        repeated = F.filter(cuts, lambda cut, place: cut == F.get(cuts, place + 1))
-        summary = sample.agg(evenly_spaced.alias("cuts")).select(
-            cuts, F.size(cuts).alias("n_cuts"), (F.size(repeated) > 0).alias("has_hot_key")
+    def sample(cls, df: DataFrame, order: Order, n_rows: int) -> "CutPoints":
+        spark, key, keys = df.sparkSession, F.struct(*order), F.col("keys")
+        wanted = max(MIN_SLICES, 4 * spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_SLICE)
+        depth = (min(wanted, MAX_SLICES) - 1).bit_length()
+
+        def midpoints(n_ranges: int) -> Column:
+            middles = F.transform(F.sequence(F.lit(0), F.lit(n_ranges - 1)), lambda part: (part + 0.5) / n_ranges)
+            return F.transform(middles, lambda share: F.get(keys, (share * F.size(keys)).cast("int")))
+
+        levels = {f"level_{level}": midpoints(2**level) for level in range(depth)}
+        hot_keys = F.filter(keys, lambda sampled, place: sampled == F.get(keys, place + SAMPLES_PER_SLICE))
+        summary = (
+            df.select(key.alias("key"))
+            .sample(min(1.0, 2**depth * SAMPLES_PER_SLICE / n_rows), seed=0)
+            .agg(F.sort_array(F.collect_list("key")).alias("keys"))
+            .withColumns({**levels, "has_hot_key": F.size(hot_keys) > 0})
+            .drop("keys")
         )
         found = summary.toArrow()
-        fixed = spark.createDataFrame(found, summary.schema).select(cuts).scalar()
-        return cls(key, fixed, found["n_cuts"][0].as_py(), found["has_hot_key"][0].as_py())
+        fixed = spark.createDataFrame(found, summary.schema)
+        return cls(key, [fixed.select(level).scalar() for level in levels], found["has_hot_key"][0].as_py())
 
-    def assign(self, df: DataFrame, output: str) -> DataFrame:
-        """Add each row's slice number, which never falls as the key rises.
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add each row's `SLICE`, which never falls as the key rises.
 
-        Even slices lie between two cut points. An odd slice holds the rows equal to one cut point,
-        which gives every hot key a slice to itself.
+        This is a binary search with one projection per level, which stays inside generated code where
+        a higher-order function would be interpreted and look at every point.
         """
-        below = F.col(output)
-        on_cut = F.get(self.cuts, below).eqNullSafe(self.key)
-        counted = with_count_below(df, output, self.key, self.cuts, self.n_cuts)
-        return counted.withColumn(output, 2 * below + on_cut.cast("int"))
-
-
-def holds_one_key(slice_no: str) -> Column:
-    return F.col(slice_no) % 2 == 1
+        part, key = F.col(SLICE), F.col(_KEY)
+        df = df.withColumns({_KEY: self.key, SLICE: F.lit(0)})
+        for points in self.levels:
+            df = df.withColumn(SLICE, 2 * part + (F.get(points, part) < key).cast("int"))
+        return df.drop(_KEY)

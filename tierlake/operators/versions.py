@@ -1,7 +1,7 @@
 """Keys that were delivered more than once: resent, corrected or contradicted.
 
-Everything here is a min or max of a struct. Those combine on the map side, so a key with any number of
-rows costs each task one shuffled row.
+Versions are compared by the min or max of a struct. Those combine on the map side, so a key with any
+number of rows costs each task one shuffled row.
 """
 
 from collections.abc import Sequence
@@ -26,21 +26,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -
     return df.groupBy(*keys).agg(F.max(F.struct(*version)).alias("latest")).select(*keys, "latest.*")
 
 
-def merge_latest(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str], action: str
+def newer_versions(
+    changes: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str], action: str
 ) -> DataFrame:
-    """Merge two tables with one row per key, keeping the greater version.
+    """The changes that beat the stored row of their key, with the `action` 'inserted' or 'updated'.
 
-    The column `action` becomes 'inserted' or 'updated' where a change wins. A change that is no newer
-    than the stored row leaves it as it is, action included, so a repeated merge does nothing.
+    Both tables have one row per key. A change that was applied before is no newer than the stored row.
     """
-    old, new = F.col("old"), F.col("new")
-    pairs = stored.select(*keys, F.struct(*version).alias("old"), action).join(
-        changes.select(*keys, F.struct(*version).alias("new")), list(keys), "full"
+    known = F.col("_stored")
+    return (
+        changes.join(stored.select(*keys, F.struct(*version).alias("_stored")), list(keys), "left")
+        .where(known.isNull() | (F.struct(*version) > known))
+        .select(*changes.columns, F.when(known.isNull(), INSERTED).otherwise(UPDATED).alias(action))
     )
-    outcome = F.when(old.isNull(), INSERTED).when(new > old, UPDATED).otherwise(F.col(action))
-    merged = pairs.select(*keys, F.greatest(old, new).alias("latest"), outcome.alias(action))
-    return merged.select(*keys, "latest.*", action)
 
 
 def growth_by_date(df: DataFrame, date: str, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.values import all_filled
-from tierlake.operators.versions import KEPT, latest_per_key, merge_latest
+from tierlake.operators.versions import KEPT, latest_per_key, newer_versions
+from tierlake.runtime.frames import cached
 from tierlake.schemas import LOAD_TIME, PANEL_KEY
 from tierlake.settings import DENSITY_FEATURES
 from tierlake.sources.lake import FORMATTED, Lake
@@ -29,7 +30,7 @@ def reset_density(lake: Lake, landed: DataFrame) -> int:
 
 
 def merge_density(lake: Lake, landed: DataFrame) -> None:
-    """Merge late and corrected rows. Only their years are rewritten, and repeating it changes nothing."""
-    current_density(lake).merge(
-        _latest(landed), lambda stored, changes: merge_latest(stored, changes, PANEL_KEY, VERSION, ACTION)
-    )
+    """Merge late and corrected rows. Only years that change are rewritten, so a repeat rewrites none."""
+    table = current_density(lake)
+    with cached(_latest(landed)) as changes:
+        table.upsert(newer_versions(changes, table.read_beside(changes), PANEL_KEY, VERSION, ACTION), PANEL_KEY)

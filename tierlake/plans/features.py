@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tierlake import schemas
 from tierlake.functions.labels import bucket_label
 from tierlake.operators.gates import enforce, first_findings
-from tierlake.operators.names import resolve, unresolved
-from tierlake.operators.ranking import ntile, percent_rank, rank_within
+from tierlake.operators.joins import lookup
+from tierlake.operators.names import resolve
+from tierlake.operators.ranking import percent_ranks, with_ntile
 from tierlake.plans.panel import REASON, Sources, all_combinations, one_row_per_key
-from tierlake.runtime.frames import cached, materialise
+from tierlake.runtime.frames import materialise
 from tierlake.runtime.threads import run_concurrently
 from tierlake.schemas import CODE, NAME, PANEL_KEY, YEAR
 from tierlake.settings import Analysis
@@ -42,43 +43,49 @@ def build_features(
         strict_names: fail if any price has a name without a code, instead of leaving that price out.
     """
     sources = sources.within(analysis)
-    names = materialise(sources.names())
-    unknown_names = unresolved(sources.price, names, NAME, YEAR)
+    matched, unmatched = _match_prices(sources)
     if strict_names:
-        enforce(unknown_names.select(NAME), "price", "resolved_names")
+        enforce(unmatched.select(NAME).distinct(), "price", "resolved_names")
 
+    coded = sources._replace(price=matched)
     if set_aside:
-        joined = one_row_per_key(sources, names)
+        joined = one_row_per_key(coded)
     else:
-        joined = all_combinations(sources, names).withColumn(REASON, F.lit(None).cast("string"))
-    panel, _ = run_concurrently(names.sparkSession, lambda: materialise(joined), lambda: _report(unknown_names))
+        joined = all_combinations(coded).withColumn(REASON, F.lit(None).cast("string"))
+    panel, _ = run_concurrently(joined.sparkSession, lambda: materialise(joined), lambda: _report(unmatched))
 
     accepted = F.col(REASON).isNull()
     return FeatureBuild(
         rows=_tier_and_rank(panel.where(accepted), analysis, unique_keys=set_aside),
-        unmatched_prices=resolve(sources.price, names, NAME, "left_anti"),
+        unmatched_prices=unmatched,
         set_aside_keys=panel.where(~accepted).select(*PANEL_KEY, REASON),
     )
 
 
+def _match_prices(sources: Sources) -> tuple[DataFrame, DataFrame]:
+    """The prices that have a code, and those that have only their name, from a single join."""
+    no_code = F.col(CODE).isNull()
+    resolved = resolve(sources.price, sources.names(), NAME)
+    stored = materialise(resolved.withColumn(NAME, F.when(no_code, F.col(NAME))))
+    return stored.where(~no_code).drop(NAME), stored.where(no_code).drop(CODE)
+
+
+def _report(unmatched: DataFrame) -> None:
+    quoted = [name for (name,) in first_findings(unmatched.select(NAME).distinct()).collect()]
+    if quoted:
+        log.warning("left out %d prices whose names have no code, such as %s", unmatched.count(), quoted)
+
+
 def _tier_and_rank(panel: DataFrame, analysis: Analysis, unique_keys: bool) -> DataFrame:
     # Equal prices are ordered by the values that tell rows apart, so a rebuild gives the same tiers.
     tie_breakers = [CODE] if unique_keys else [c for c in schemas.FEATURES.names if c not in (YEAR, RANK, TIER)]
-    ranked = rank_within(
-        panel,
-        [YEAR],
-        bucket_no=ntile(len(analysis.tiers), "per_meter", *tie_breakers),
-        income_rank=percent_rank("rfd_index"),
+    bucketed, ranks = run_concurrently(
+        panel.sparkSession,
+        lambda: with_ntile(panel, [YEAR], ["per_meter", *tie_breakers], len(analysis.tiers), "bucket_no"),
+        lambda: percent_ranks(panel, [YEAR], "rfd_index", RANK),
     )
-    return ranked.withColumn(TIER, bucket_label(F.col("bucket_no"), analysis.tiers)).select(*schemas.FEATURES.names)
-
-
-def _report(unknown_names: DataFrame) -> None:
-    with cached(unknown_names):
-        n_names, n_prices = unknown_names.agg(F.count("*"), F.sum("n_rows")).first()
-        if n_names:
-            quoted = [name for (name,) in first_findings(unknown_names.select(NAME)).collect()]
-            log.warning("left out %d prices under %d names without a code, such as %s", n_prices, n_names, quoted)
+    tiered = bucketed.withColumn(TIER, bucket_label(F.col("bucket_no"), analysis.tiers))
+    return lookup(tiered, ranks, [YEAR, "rfd_index"]).select(*schemas.FEATURES.names)
 
 
 def tier_changes(old: DataFrame, new: DataFrame) -> DataFrame:

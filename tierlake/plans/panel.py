@@ -37,25 +37,24 @@ class Sources(NamedTuple):
         """The map from name keys to official codes, across all years of the income rows."""
         return name_map(self.income, CODE, NAME)
 
+    def with_price_codes(self) -> "Sources":
+        """The sources with codes in place of the names of the prices. Prices without a code are left out."""
+        return self._replace(price=resolve(self.price, self.names(), NAME, "inner").drop(NAME))
 
-def _prices_by_code(prices: DataFrame, names: DataFrame) -> DataFrame:
-    return resolve(prices, names, NAME, "inner").drop(NAME)
 
+def all_combinations(coded: Sources) -> DataFrame:
+    """Every income row, density row and coded price that share a key. Nothing is filled in or removed."""
+    return join_repeated([coded.price, coded.density, coded.income], PANEL_KEY)
 
-def all_combinations(sources: Sources, names: DataFrame) -> DataFrame:
-    """Every income row, density row and price that share a key. Nothing is filled in or removed."""
-    return join_repeated([_prices_by_code(sources.price, names), sources.density, sources.income], PANEL_KEY)
 
-
-def one_row_per_key(sources: Sources, names: DataFrame) -> DataFrame:
+def one_row_per_key(coded: Sources) -> DataFrame:
     """Each key that all sources hold, with the `reason` why it cannot be trained on, or null.
 
     The reason is 'conflicting' if a source has different versions of it, and 'incomplete' if a value
     other than the name is missing. Each source is collapsed before the join, so repeats never multiply.
     """
-    keyed = sources._replace(price=_prices_by_code(sources.price, names))
-    flags = [f"{name}_agrees" for name in keyed._fields]
-    panel = join_unique([collapse_keys(rows, PANEL_KEY, flag) for rows, flag in zip(keyed, flags)], PANEL_KEY)
+    flags = [f"{name}_agrees" for name in coded._fields]
+    panel = join_unique([collapse_keys(rows, PANEL_KEY, flag) for rows, flag in zip(coded, flags)], PANEL_KEY)
     values = [column for column in panel.columns if column not in flags]
     rules = {
         "conflicting": all_of(map(F.col, flags)),
@@ -66,5 +65,5 @@ def one_row_per_key(sources: Sources, names: DataFrame) -> DataFrame:
 
 def source_coverage(sources: Sources, names: DataFrame) -> DataFrame:
     """Per year, how many neighbourhoods each combination of sources covers; the join keeps only one."""
-    priced = _prices_by_code(sources.price.select(NAME, YEAR).distinct(), names)
+    priced = resolve(sources.price.select(NAME, YEAR).distinct(), names, NAME, "inner")
     return coverage(sources._replace(price=priced)._asdict(), CODE, YEAR)

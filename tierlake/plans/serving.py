@@ -10,6 +10,7 @@ from tierlake.operators.metrics import class_metrics
 from tierlake.runtime.frames import local_frame, materialise
 from tierlake.schemas import NAME, PANEL_KEY
 from tierlake.settings import Analysis, Training
+from tierlake.sources.lake import EXPLOITATION, FORMATTED, Lake
 from tierlake.tracking.registry import PRODUCTION
 from tierlake.tracking.store import ModelStore
 
@@ -29,6 +30,13 @@ def score_sources(
     return with_tier_probabilities(model, join_repeated([income.drop(NAME), density], PANEL_KEY), analysis)
 
 
+def publish_predictions(lake: Lake, name: str, stage: str = PRODUCTION) -> int:
+    """Score all years of the formatted zone with a deployed model, into `exploitation/predictions`."""
+    version, model = ModelStore(lake).load_model(name, stage)
+    scored = score_sources(model, lake.read(FORMATTED, "income"), lake.read(FORMATTED, "density"))
+    return lake.table(EXPLOITATION, "predictions").overwrite(scored.withColumn("model_version", F.lit(version.number)))
+
+
 def review_deployed(store: ModelStore, rows: DataFrame, name: str, stage: str = PRODUCTION) -> DataFrame:
     """The deployed model's confusion matrix on the rows that were held out when it was trained.
 

@@ -17,6 +17,7 @@ from tierlake.operators.profiles import dataset_fingerprint
 from tierlake.runtime.frames import local_frame
 from tierlake.runtime.threads import map_concurrently, run_concurrently
 from tierlake.settings import Training
+from tierlake.tracking.registry import PRODUCTION
 from tierlake.tracking.runs import FAILED, FINISHED
 from tierlake.tracking.store import ModelStore, ModelVersion, new_id
 
@@ -76,7 +77,7 @@ def train(
     runs = run_batch(store, usable, fingerprint, training, candidates)
 
     winner = max(runs, key=lambda run: run.validation.overall[training.metric])
-    store.promote(training.model_name, store.register(training.model_name, winner.run_id).number)
+    store.register(training.model_name, winner.run_id, stage=PRODUCTION)
     version, deployed = store.load_model(training.model_name)
     reloaded = deployed.evaluate(usable.where(held_out(training)))
     return TrainingReport(fingerprint, usable.count(), runs, winner, version, reloaded)

@@ -1,5 +1,6 @@
 """The jobs in sequence. An error in one stops all that depend on it; scheduling is left to the caller."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -13,29 +14,39 @@ from tierlake.runtime.frames import materialise
 from tierlake.runtime.threads import map_concurrently
 from tierlake.schemas import PANEL_KEY
 from tierlake.settings import Analysis, Training
-from tierlake.sources.files import SOURCES
-from tierlake.sources.lake import EXPLOITATION, Lake
-from tierlake.sources.tables import WRITTEN, BuildReport
+from tierlake.sources.files import SOURCES, Source
+from tierlake.sources.lake import EXPLOITATION, FORMATTED, Lake
+from tierlake.sources.tables import WRITTEN, BuildReport, Table
 from tierlake.tracking.store import ModelStore
 
 
 def build_lake(
-    lake: Lake, raw_folder: str, *, force: bool = False, analysis: Analysis = Analysis()
+    lake: Lake,
+    raw_folder: str,
+    *,
+    force: bool = False,
+    analysis: Analysis = Analysis(),
+    sources: Mapping[str, Source] = SOURCES,
 ) -> list[BuildReport]:
     """Land, format and publish, with the three sources side by side until they are joined.
 
-    Unforced, this resumes a stopped build: complete tables are kept, and missing or half-written ones
-    are built, as is everything downstream of a table that was built.
+    Unforced, this resumes a stopped build. A table is kept if it is complete and none of the tables
+    that it is made from has been written since.
     """
     load_time = datetime.now(UTC)
 
-    def prepare(name: str) -> list[BuildReport]:
-        landed = land(lake, raw_folder, name, force=force, load_time=load_time)[name]
-        return [landed, format_landed(lake, name, force=landed.outcome == WRITTEN, analysis=analysis)[name]]
+    def prepare(name: str) -> tuple[BuildReport, BuildReport]:
+        landed = land(lake, raw_folder, name, force=force, load_time=load_time, sources=sources)[name]
+        stale = _outdates(landed, lake.table(FORMATTED, name))
+        return landed, format_landed(lake, name, force=stale, analysis=analysis)[name]
 
-    reports = [report for chain in map_concurrently(lake.spark, prepare, SOURCES) for report in chain]
-    changed = any(report.outcome == WRITTEN for report in reports)
-    return [*reports, publish(lake, force=changed, analysis=analysis)]
+    reports = [report for chain in map_concurrently(lake.spark, prepare, sources) for report in chain]
+    stale = any(_outdates(report, lake.table(EXPLOITATION, "features")) for report in reports)
+    return [*reports, publish(lake, force=stale, analysis=analysis)]
+
+
+def _outdates(upstream: BuildReport, table: Table) -> bool:
+    return upstream.outcome == WRITTEN or table.is_older_than(upstream.table)
 
 
 def refresh(lake: Lake, analysis: Analysis = Analysis()) -> DataFrame:
@@ -55,7 +66,12 @@ def train_on_published(
 
 
 def daily_run(
-    lake: Lake, raw_folder: str, training: Training = Training(), analysis: Analysis = Analysis()
+    lake: Lake,
+    raw_folder: str,
+    training: Training = Training(),
+    analysis: Analysis = Analysis(),
+    sources: Mapping[str, Source] = SOURCES,
 ) -> tuple[list[BuildReport], TrainingReport]:
     """Rebuild every zone from the raw files, which picks up late data, and retrain."""
-    return build_lake(lake, raw_folder, force=True, analysis=analysis), train_on_published(lake, training, analysis)
+    tables = build_lake(lake, raw_folder, force=True, analysis=analysis, sources=sources)
+    return tables, train_on_published(lake, training, analysis)

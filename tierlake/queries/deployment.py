@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from tierlake.runtime.threads import map_concurrently
 from tierlake.schemas import PANEL_KEY
 from tierlake.settings import Training
 from tierlake.sources.lake import Lake
+from tierlake.tracking.registry import PRODUCTION
 from tierlake.tracking.store import ModelStore, new_id
 
 INCOME_DENSITY_AND_DISTRICT = Training(numeric=("rfd_index", "density_net"), categorical=("district_code",))
@@ -94,7 +96,7 @@ def reload_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with arranged(rows.where("NOT held_out"), TRAINING) as laid_out:
 
-        def fit_and_save(classifier) -> tuple[int, FittedModel]:
+        def fit_and_save(classifier: Estimator) -> tuple[int, FittedModel]:
             run_id, model = new_id(), FittedModel.fit(laid_out, classifier, TRAINING)
             store.save_model(run_id, model)
             return run_id, model
@@ -102,8 +104,7 @@ def reload_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
         saved = map_concurrently(spark, fit_and_save, [logistic(), forest(TRAINING.seed)])
 
     for run_id, model in saved:
-        version = store.register(name, run_id)
-        store.promote(name, version.number)
+        version = store.register(name, run_id, stage=PRODUCTION)
         rows = model.predict(rows, f"v{version.number}_tier")
     _, promoted = store.load_model(name)
     store.promote(name, 1)

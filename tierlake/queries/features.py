@@ -14,8 +14,7 @@ from tierlake.sources.lake import Lake
 
 def join_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, density and price side by side, for every neighbourhood and year that all three cover."""
-    sources = cleaned_sources(spark, data_dir).within(ANALYSIS)
-    panel = all_combinations(sources, sources.names())
+    panel = all_combinations(cleaned_sources(spark, data_dir).within(ANALYSIS).with_price_codes())
     return panel.select(*PANEL_KEY, NAME, "district_code", *TRAINING.numeric, "per_meter")
 
 
@@ -68,8 +67,8 @@ CANDIDATE_FEATURES_SQL = f"{_TIERED_SQL} FROM ({PANEL_SQL})"
 
 def set_aside_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood-years that publishing would quarantine, as 'conflicting' or 'incomplete'."""
-    sources = cleaned_sources(spark, data_dir).within(ANALYSIS)
-    return one_row_per_key(sources, sources.names()).where(F.col(REASON).isNotNull()).select(*PANEL_KEY, REASON)
+    panel = one_row_per_key(cleaned_sources(spark, data_dir).within(ANALYSIS).with_price_codes())
+    return panel.where(F.col(REASON).isNotNull()).select(*PANEL_KEY, REASON)
 
 
 _JUDGED_PANEL_SQL = f"""

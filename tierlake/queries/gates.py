@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from tierlake import schemas
 from tierlake.operators import gates
 from tierlake.operators.joins import stack
-from tierlake.queries.inputs import ANALYSIS, CLEANED_SOURCES_SQL, cleaned_sources, density, income, read_table
+from tierlake.queries.inputs import (
+    ANALYSIS,
+    CLEANED_SOURCES_SQL,
+    cleaned_sources,
+    density,
+    income,
+    read_as_stored,
+    read_table,
+)
 from tierlake.schemas import NAME, PANEL_KEY, YEAR
 from tierlake.settings import DENSITY_FEATURES, INCOME_FEATURES
 
@@ -46,7 +54,7 @@ FROM items WHERE data_year BETWEEN 2007 AND 2021 GROUP BY source_name, data_year
 def gate_columns(spark: SparkSession, data_dir: str, enforced: bool = False) -> DataFrame:
     """How the columns of the training and density tables differ from those of the feature table."""
     findings = {
-        table: gates.column_findings(read_table(spark, data_dir, table), schemas.FEATURES.names)
+        table: gates.column_findings(read_as_stored(spark, data_dir, table), schemas.FEATURES.names)
         for table in ("training_rows", "density_rows")
     }
     if enforced:

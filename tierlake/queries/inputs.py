@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlake import schemas
 from tierlake.models.splits import usable_rows
 from tierlake.operators.cleaning import within_periods
 from tierlake.plans.formatting import clean_density, clean_income, clean_price
@@ -12,15 +13,30 @@ from tierlake.streaming.arrivals import arriving_rows
 
 ANALYSIS, TRAINING = Analysis(), Training()
 LANDED_TABLES = {"income": "income_rows", "density": "density_rows", "price": "price_records"}
+INPUT_SCHEMAS = {
+    "income_rows": schemas.LANDED_INCOME,
+    "density_rows": schemas.LANDED_DENSITY,
+    "price_records": schemas.LANDED_PRICE,
+    "price_json_lines": schemas.TEXT_LINES,
+    "training_rows": schemas.TRAINING_ROWS,
+    "training_runs": schemas.RUN_SUMMARIES,
+    "scored_rows": schemas.SCORED_ROWS,
+    "registry_events": schemas.REGISTRY_EVENTS,
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns that its files have, for reports that are about those columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A file stream takes a folder or a glob. The braces make a glob that also matches a single file.
-    return arriving_rows(spark, f"{data_dir}/{{{name}.parquet}}", read_table(spark, data_dir, name).schema)
+    return arriving_rows(spark, f"{data_dir}/{{{name}.parquet}}", INPUT_SCHEMAS[name])
 
 
 def landed_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

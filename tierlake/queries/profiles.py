@@ -9,7 +9,7 @@ from tierlake.operators import profiles
 from tierlake.operators.cleaning import keep_valid
 from tierlake.operators.joins import stack
 from tierlake.plans.formatting import clean_income, code_rules
-from tierlake.queries.inputs import ANALYSIS, CLEANED_SOURCES_SQL, LANDED_TABLES, TRAINING, read_table
+from tierlake.queries.inputs import ANALYSIS, LANDED_TABLES, TRAINING, read_as_stored, read_table
 from tierlake.schemas import CODE, LOAD_TIME, PANEL_KEY, YEAR
 
 LAST_REFRESH = datetime(2019, 1, 1, tzinfo=UTC)
@@ -39,7 +39,7 @@ def approx_neighbourhood_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version id under which runs on the training table are logged."""
-    return profiles.dataset_fingerprint(read_table(spark, data_dir, "training_rows"))
+    return profiles.dataset_fingerprint(read_as_stored(spark, data_dir, "training_rows"))
 
 
 DATASET_FINGERPRINT_SQL = """

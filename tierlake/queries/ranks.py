@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.labels import bucket_label
 from tierlake.functions.values import all_finite
 from tierlake.operators.quantiles import approx_tier_sizes, tier_agreement, with_approx_rank
-from tierlake.operators.ranking import ntile, percent_rank, rank_within, row_number
+from tierlake.operators.ranking import with_ntile, with_percent_rank, with_row_number
 from tierlake.queries.inputs import ANALYSIS, CLEANED_SOURCES_SQL, analysed, density, income, prices, read_table
 from tierlake.schemas import CODE, NAME, PANEL_KEY, YEAR
 
@@ -14,7 +14,7 @@ from tierlake.schemas import CODE, NAME, PANEL_KEY, YEAR
 def period_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each density row's third of its year by net density, as a number and as a name."""
     rows = density(spark, data_dir).select(*PANEL_KEY, "density_net")
-    tiered = rank_within(rows, [YEAR], bucket_no=ntile(len(ANALYSIS.tiers), "density_net", CODE))
+    tiered = with_ntile(rows, [YEAR], ["density_net", CODE], len(ANALYSIS.tiers), "bucket_no")
     return tiered.withColumn("tier", bucket_label(F.col("bucket_no"), ANALYSIS.tiers))
 
 
@@ -29,7 +29,7 @@ FROM density_rows"""
 def period_percent_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each income index on a scale from 0, the year's poorest, to 1. Equal values share a rank."""
     rows = income(spark, data_dir).select(*PANEL_KEY, "rfd_index")
-    return rank_within(rows, [YEAR], income_rank=percent_rank("rfd_index"))
+    return with_percent_rank(rows, [YEAR], "rfd_index", "income_rank")
 
 
 INCOME_RANKS_SQL = f"""
@@ -44,7 +44,7 @@ def canonical_order(spark: SparkSession, data_dir: str) -> DataFrame:
     # These are the table's leading columns. They include its key, so later ones could break no tie.
     order = (CODE, NAME, "district_code", YEAR)
     rows = read_table(spark, data_dir, "training_rows").select(*order)
-    return rank_within(rows, [], row_no=row_number(*order)).select("row_no", *order)
+    return with_row_number(rows, [], order, "row_no").select("row_no", *order)
 
 
 CANONICAL_ORDER_SQL = """

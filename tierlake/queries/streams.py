@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.queries.inputs import CLEANED_SOURCES_SQL, income, stream_table
+from tierlake.schemas import BATCH
 from tierlake.sources.lake import LIVE, Lake
 from tierlake.streaming import gates, ingest, monitoring
 
@@ -32,7 +33,7 @@ def stream_income_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current income of each neighbourhood and year, as late rows and corrections come in."""
     lake = Lake.temporary(spark)
     ingest.upsert_income(lake, stream_table(spark, data_dir, "income_rows")).awaitTermination()
-    return lake.read(LIVE, "income")
+    return lake.read(LIVE, "income").drop(BATCH)
 
 
 CURRENT_INCOME_SQL = f"""
@@ -48,7 +49,7 @@ def stream_panel_join(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     halves = (stream_table(spark, data_dir, table) for table in ("income_rows", "density_rows"))
     ingest.join_features(lake, *halves).awaitTermination()
-    return lake.read(LIVE, "ready_features")
+    return lake.read(LIVE, "ready_features").drop(BATCH)
 
 
 READY_FEATURES_SQL = f"""
@@ -96,7 +97,7 @@ def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's accuracy day by day, with late predictions counted on their own day."""
     lake = Lake.temporary(spark)
     monitoring.track_daily_accuracy(lake, stream_table(spark, data_dir, "scored_rows")).awaitTermination()
-    return lake.read(LIVE, "daily_accuracy").drop("score_month")
+    return lake.read(LIVE, "daily_accuracy").drop("score_month", BATCH)
 
 
 DAILY_ACCURACY_SQL = """
@@ -110,7 +111,7 @@ def stream_latest_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's latest promotion to each stage, from events that come late or twice."""
     lake = Lake.temporary(spark)
     monitoring.track_promotions(lake, stream_table(spark, data_dir, "registry_events")).awaitTermination()
-    return lake.read(LIVE, "latest_promotions").drop("model_bucket")
+    return lake.read(LIVE, "latest_promotions").drop("model_bucket", BATCH)
 
 
 LATEST_PROMOTIONS_SQL = """

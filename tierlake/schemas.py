@@ -22,6 +22,7 @@ CODE = "neigh_code"
 NAME = "neigh_name"
 YEAR = "data_year"
 LOAD_TIME = "ingested_at"
+BATCH = "batch_no"
 PANEL_KEY = (CODE, YEAR)
 
 INT, LONG, DOUBLE, TEXT = IntegerType(), LongType(), DoubleType(), StringType()
@@ -34,7 +35,8 @@ def columns(*bases: StructType, **types: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in types.items()])
 
 
-# Source records, typed but not cleaned.
+# Source files as text, and their records, typed but not cleaned.
+TEXT_LINES = columns(file_name=TEXT, line_no=LONG, line_text=TEXT)
 INCOME_RECORD = columns(
     data_year=INT,
     district_code=LONG,
@@ -72,6 +74,7 @@ DENSITY_LOADS = columns(LANDED_DENSITY, load_date=DATE)
 # Formatted zone.
 _KEY = columns(neigh_code=LONG, data_year=INT)
 _DENSITY_MEASURES = columns(population=INT, density_gross=DOUBLE, density_net=DOUBLE, surface=DOUBLE)
+_MODEL_INPUT = columns(_KEY, columns(rfd_index=DOUBLE), _DENSITY_MEASURES)
 INCOME = columns(neigh_code=LONG, neigh_name=TEXT, district_code=LONG, data_year=INT, rfd_index=DOUBLE)
 DENSITY = columns(_KEY, _DENSITY_MEASURES)
 PRICE = columns(neigh_name=TEXT, data_year=INT, per_meter=DOUBLE)
@@ -80,11 +83,14 @@ CURRENT_DENSITY = columns(DENSITY, ingested_at=TIME, merge_action=TEXT)
 
 # Exploitation zone, and what is kept out of it. The price itself is absent: it gives the tier away.
 FEATURES = columns(INCOME, _DENSITY_MEASURES, income_rank=DOUBLE, price_tier=TEXT)
+TRAINING_ROWS = columns(INCOME, _DENSITY_MEASURES, price_tier=TEXT)
+PREDICTIONS = columns(_MODEL_INPUT, scorable=FLAG, predicted_tier=TEXT, model_version=INT)
 SET_ASIDE_KEYS = columns(_KEY, reason=TEXT)
 
 # Tables that streaming jobs keep up to date.
-CURRENT_INCOME = columns(_KEY, rfd_index=DOUBLE, ingested_at=TIME, n_received=LONG)
-READY_FEATURES = columns(_KEY, columns(rfd_index=DOUBLE), _DENSITY_MEASURES, ready_at=TIME)
+CURRENT_INCOME = columns(_KEY, rfd_index=DOUBLE, ingested_at=TIME, n_received=LONG, batch_no=LONG)
+FEATURE_HALVES = columns(_MODEL_INPUT, ingested_at=TIME, source_name=TEXT, batch_no=LONG)
+READY_FEATURES = columns(_MODEL_INPUT, ready_at=TIME, batch_no=LONG)
 RESOLVED_PRICES = columns(PRICE, neigh_code=LONG, ingested_at=TIME, batch_no=LONG)
 UNRESOLVED_PRICES = columns(PRICE, ingested_at=TIME, batch_no=LONG)
 NAME_TALLIES = columns(ingested_at=TIME, n_prices=LONG, n_unresolved=LONG, batch_no=LONG)
@@ -102,6 +108,7 @@ DAILY_ACCURACY = columns(
     n_correct=LONG,
     accuracy=DOUBLE,
     score_month=DATE,
+    batch_no=LONG,
 )
 LATEST_PROMOTIONS = columns(
     model_name=TEXT,
@@ -111,10 +118,11 @@ LATEST_PROMOTIONS = columns(
     promoted_at=TIME,
     n_promotions=LONG,
     model_bucket=INT,
+    batch_no=LONG,
 )
 
-# Run log and model registry.
-RUNS = columns(
+# Run log, stored predictions and model registry.
+RUN_SUMMARIES = columns(
     run_id=LONG,
     experiment=TEXT,
     batch_id=LONG,
@@ -128,7 +136,10 @@ RUNS = columns(
     weighted_recall=DOUBLE,
     weighted_precision=DOUBLE,
     f1=DOUBLE,
-    class_metrics=ArrayType(columns(metric_name=TEXT, score=DOUBLE)),
+)
+RUNS = columns(RUN_SUMMARIES, class_metrics=ArrayType(columns(metric_name=TEXT, score=DOUBLE)))
+SCORED_ROWS = columns(
+    columns(run_id=LONG), _KEY, label_index=INT, predicted_index=INT, probability=ArrayType(DOUBLE), scored_at=TIME
 )
 REGISTRY_EVENTS = columns(
     event_id=LONG,

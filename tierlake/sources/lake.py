@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierlake import schemas
 from tierlake.runtime.storage import scratch_folder
-from tierlake.schemas import YEAR
+from tierlake.schemas import BATCH, YEAR
 from tierlake.sources.tables import Table
 
 LANDING = "landing"
@@ -28,16 +28,18 @@ LAYOUT = {
     (FORMATTED, "name_map"): (schemas.NAME_MAP,),
     (FORMATTED, "current_density"): (schemas.CURRENT_DENSITY, YEAR),
     (EXPLOITATION, "features"): (schemas.FEATURES, YEAR),
+    (EXPLOITATION, "predictions"): (schemas.PREDICTIONS, YEAR),
     (QUARANTINE, "unmatched_prices"): (schemas.PRICE, YEAR),
     (QUARANTINE, "set_aside_keys"): (schemas.SET_ASIDE_KEYS, YEAR),
     (LIVE, "landed_price"): (schemas.LANDED_PRICE,),
     (LIVE, "price"): (schemas.PRICE, YEAR),
     (LIVE, "income"): (schemas.CURRENT_INCOME, YEAR),
-    (LIVE, "ready_features"): (schemas.READY_FEATURES, YEAR),
-    (LIVE, "resolved_prices"): (schemas.RESOLVED_PRICES, YEAR, "batch_no"),
-    (LIVE, "unresolved_prices"): (schemas.UNRESOLVED_PRICES, "batch_no"),
-    (LIVE, "name_tallies"): (schemas.NAME_TALLIES, "batch_no"),
-    (LIVE, "load_key_counts"): (schemas.LOAD_KEY_COUNTS, "load_date", "batch_no"),
+    (LIVE, "feature_halves"): (schemas.FEATURE_HALVES, YEAR, "source_name", BATCH),
+    (LIVE, "ready_features"): (schemas.READY_FEATURES, YEAR, BATCH),
+    (LIVE, "resolved_prices"): (schemas.RESOLVED_PRICES, YEAR, BATCH),
+    (LIVE, "unresolved_prices"): (schemas.UNRESOLVED_PRICES, BATCH),
+    (LIVE, "name_tallies"): (schemas.NAME_TALLIES, BATCH),
+    (LIVE, "load_key_counts"): (schemas.LOAD_KEY_COUNTS, "load_date", BATCH),
     (LIVE, "load_findings"): (schemas.LOAD_FINDINGS, "load_year"),
     (LIVE, "daily_accuracy"): (schemas.DAILY_ACCURACY, "score_month"),
     (LIVE, "latest_promotions"): (schemas.LATEST_PROMOTIONS, "model_bucket"),

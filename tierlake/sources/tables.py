@@ -39,7 +39,9 @@ class BuildReport:
 class Table:
     """A folder with a declared schema, and one subfolder per value of the `partition_by` columns.
 
-    Every write keeps only the declared columns and returns the number of rows, counted on the way.
+    Every write keeps only the declared columns and counts its rows on the way. A `compact` write first
+    shuffles them by folder, which gives a small folder one file and still spreads a large one over
+    many tasks. Otherwise each task writes a file for every folder that it has rows of.
     """
 
     spark: SparkSession
@@ -51,7 +53,11 @@ class Table:
 
     def is_complete(self) -> bool:
         """Whether a write has committed. Data files alone may be the remains of a stopped job."""
-        return any(storage.exists(self.spark, f"{self.path}/{marker}") for marker in COMMIT_MARKERS)
+        return self._committed_at() is not None
+
+    def is_older_than(self, other: "Table") -> bool:
+        """Whether `other` has been written since this table was, or this one never was."""
+        return (self._committed_at() or 0) < (other._committed_at() or 0)
 
     def create_if_missing(self) -> "Table":
         """Start an empty table, for jobs that only ever add to it."""
@@ -65,60 +71,70 @@ class Table:
             raise IncompleteTableError(f"{self.name} is missing or half-written at {self.path}")
         return self.spark.read.load(self.path, self.file_format, self.schema).select(*self.schema.names)
 
+    def read_beside(self, changes: DataFrame) -> DataFrame:
+        """For a writer: the stored rows of the folders that `changes` touch.
+
+        One value per folder is collected. An earlier merge that was cut short is finished first.
+        """
+        self.create_if_missing()._apply_pending()
+        folder = F.col(self.partition_by[0])
+        touched = [value for (value,) in changes.select(folder).distinct().collect()]
+        return self.read().where(folder.isin(touched) | (folder.isNull() & F.lit(None in touched)))
+
     def build(self, make_rows: Callable[[], DataFrame], force: bool = False) -> BuildReport:
-        """Write the table unless it is complete already. A skip does not even call `make_rows`."""
+        """Write the table without a shuffle, unless it is complete. A skip does not even call `make_rows`."""
         if self.is_complete() and not force:
             log.info("%s is complete, skipped", self.name)
             return BuildReport(self, SKIPPED)
-        return BuildReport(self, WRITTEN, self.overwrite(make_rows()))
+        return BuildReport(self, WRITTEN, self.overwrite(make_rows(), compact=False))
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, *, compact: bool = True) -> int:
         """Replace the whole table, including folders for which `rows` has nothing."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")
+        return self._write(rows, "overwrite", compact, partitionOverwriteMode="static")
 
-    def overwrite_partitions(self, rows: DataFrame) -> int:
+    def overwrite_partitions(self, rows: DataFrame, *, compact: bool = True) -> int:
         """Replace only the folders in which `rows` fall, so that repeating the write is harmless."""
-        return self.create_if_missing()._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        return self.create_if_missing()._write(rows, "overwrite", compact, partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> int:
-        return self._write(rows, "append")
+        return self._write(rows, "append", compact=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store `rows`, one per key, in place of any stored rows with the same keys."""
-        self.merge(rows, lambda stored, new: lookup(stored, new, keys, "left_anti").unionByName(new))
+        self.merge(rows, lambda stored, new: lookup(stored, new.select(*keys), keys, "left_anti").unionByName(new))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the folders that `changes` touch as `combine(their stored rows, changes)`.
 
-        Swapping folders is not atomic. So merged rows that replace stored ones are first written to a
-        pending copy beside the table, and a swap that was cut short is finished by the next merge.
+        If those folders hold nothing yet, the changes are stored as they are. Otherwise the merged rows
+        first go to a pending copy beside the table, because swapping folders is not atomic.
         """
-        pending = replace(self, name=f"{self.name} (pending)", path=f"{self.path}.pending", partition_by=())
-        self.create_if_missing()._apply(pending)
         with cached(changes):
             stored = self.read_beside(changes)
             if stored.isEmpty():
-                self.overwrite_partitions(combine(stored.limit(0), changes))
+                self.overwrite_partitions(changes)
             else:
-                pending.overwrite(combine(stored, changes))
-                self._apply(pending)
+                self._pending().overwrite(combine(stored, changes))
+                self._apply_pending()
 
-    def read_beside(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the folders that `changes` touch. One value per folder is collected."""
-        folder = F.col(self.partition_by[0])
-        touched = [value for (value,) in changes.select(folder).distinct().collect()]
-        return self.read().where(folder.isin(touched) | (folder.isNull() & F.lit(None in touched)))
+    def _committed_at(self) -> int | None:
+        markers = (f"{self.path}/{marker}" for marker in COMMIT_MARKERS)
+        found = next((marker for marker in markers if storage.exists(self.spark, marker)), None)
+        return storage.modified_at(self.spark, found) if found else None
+
+    def _pending(self) -> "Table":
+        return replace(self, name=f"{self.name} (pending)", path=f"{self.path}.pending", file_format="parquet")
 
-    def _apply(self, pending: "Table") -> None:
+    def _apply_pending(self) -> None:
+        pending = self._pending()
         applied = f"{pending.path}/{APPLIED_MARKER}"
         if pending.is_complete() and not storage.exists(self.spark, applied):
-            self.overwrite_partitions(pending.read())
+            self.overwrite_partitions(pending.read(), compact=False)
             storage.touch(self.spark, applied)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+    def _write(self, rows: DataFrame, mode: str, compact: bool, **options: str) -> int:
         rows = conform(rows, self.schema)
-        if self.partition_by:
-            # Gathers a small folder into one file and still spreads a large one over many tasks.
+        if compact and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("n_rows"))

@@ -16,13 +16,11 @@ from tierlake.operators.names import name_map, resolve
 from tierlake.plans.formatting import clean_price
 from tierlake.runtime.frames import cached
 from tierlake.runtime.threads import run_concurrently
-from tierlake.schemas import CODE, LOAD_TIME, NAME, PANEL_KEY, YEAR
+from tierlake.schemas import BATCH, CODE, LOAD_TIME, NAME, PANEL_KEY, YEAR
 from tierlake.settings import Analysis
 from tierlake.sources.lake import FORMATTED, LIVE, Lake
 from tierlake.streaming.sinks import for_each_batch
 
-BATCH = "batch_no"
-
 
 def store_name_map(lake: Lake, income: DataFrame, analysis: Analysis = Analysis()) -> int:
     """Derive the map that `check_names` uses from cleaned income rows, and store it."""
@@ -47,7 +45,7 @@ def check_names(
             unmatched = matched.where(F.col(CODE).isNull())
             # Prices are counted before the match, where a name with two codes has not doubled them.
             counts = (
-                stack({"n_prices": prices, "n_unresolved": unmatched.drop(CODE)}, "tally")
+                stack({"n_prices": prices, "n_unresolved": unmatched}, "tally")
                 .groupBy(LOAD_TIME, BATCH)
                 .agg(*(F.count_if(F.col("tally") == name).alias(name) for name in ("n_prices", "n_unresolved")))
             )

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.operators.cleaning import stamp_load_time, within_periods
+from tierlake.operators.joins import join_repeated, stack
 from tierlake.plans.formatting import clean_density, clean_income, clean_price
-from tierlake.schemas import LOAD_TIME, PANEL_KEY, YEAR
+from tierlake.schemas import BATCH, LOAD_TIME, PANEL_KEY, YEAR
 from tierlake.settings import Analysis
 from tierlake.sources.files import SOURCES, parse_json_lines
 from tierlake.sources.lake import LIVE, Lake
 from tierlake.streaming.arrivals import appended_rows
-from tierlake.streaming.sinks import append_to, upsert_into
+from tierlake.streaming.sinks import accumulate_into, append_to, for_each_batch
+
+SOURCE = "source_name"
 
 
 def land_prices(lake: Lake, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -34,14 +37,17 @@ def upsert_income(
 
     Latest means by load time, not by arrival, and the greater index wins within a load.
     """
-    current = (
-        clean_income(landed, analysis, keep=[LOAD_TIME])
-        .where(F.col(YEAR).isNotNull())
-        .groupBy(*PANEL_KEY)
-        .agg(F.max(F.struct(LOAD_TIME, "rfd_index")).alias("latest"), F.count("*").alias("n_received"))
-        .select(*PANEL_KEY, "latest.rfd_index", f"latest.{LOAD_TIME}", "n_received")
-    )
-    return upsert_into(lake.table(LIVE, "income"), current, PANEL_KEY, interval)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*PANEL_KEY)
+            .agg(F.max(F.struct(LOAD_TIME, "rfd_index")).alias("latest"), F.sum("n_received").alias("n_received"))
+            .select(*PANEL_KEY, "latest.*", "n_received")
+        )
+
+    valid = clean_income(landed, analysis, keep=[LOAD_TIME]).where(F.col(YEAR).isNotNull())
+    received = valid.withColumn("n_received", F.lit(1)).select(*PANEL_KEY, LOAD_TIME, "rfd_index", "n_received")
+    return accumulate_into(lake.table(LIVE, "income"), received, PANEL_KEY, latest, interval)
 
 
 def join_features(
@@ -51,17 +57,29 @@ def join_features(
     analysis: Analysis = Analysis(),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append a row to `live/ready_features` as soon as an income and a density row share a key.
+    """Add a row to `live/ready_features` as soon as an income and a density row share a key.
 
-    Either half may come first, by years, so both are kept as state: just the years under analysis and
-    the columns that a model needs.
+    Either half may come first, by years, so all halves are kept in `live/feature_halves` and each
+    batch is joined to the stored ones of its years. A stream-stream join would hold them all in its
+    state store for ever, and could not split a hot key over several tasks.
     """
-    income = clean_income(landed_income, analysis, keep=[LOAD_TIME]).select(
-        *PANEL_KEY, "rfd_index", F.col(LOAD_TIME).alias("income_at")
-    )
-    density = clean_density(landed_density, keep=[LOAD_TIME])
-    income, density = (
-        within_periods(rows, YEAR, analysis.first_year, analysis.last_year) for rows in (income, density)
-    )
-    ready = income.join(density, list(PANEL_KEY)).withColumn("ready_at", F.greatest("income_at", LOAD_TIME))
-    return append_to(lake.table(LIVE, "ready_features"), ready, interval)
+    halves, ready = lake.table(LIVE, "feature_halves"), lake.table(LIVE, "ready_features")
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        halves.overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_no)), compact=False)
+        is_new = F.col(BATCH) == batch_no
+        new = halves.read().where(is_new)
+        stored = halves.read_beside(new)
+        pairs = _pair(income=new, density=stored).unionByName(_pair(income=stored.where(~is_new), density=new))
+        ready.overwrite_partitions(pairs.withColumn(BATCH, F.lit(batch_no)))
+
+    income = clean_income(landed_income, analysis, keep=[LOAD_TIME]).select(*PANEL_KEY, "rfd_index", LOAD_TIME)
+    both = stack({"income": income, "density": clean_density(landed_density, keep=[LOAD_TIME])}, SOURCE)
+    return for_each_batch(ready, within_periods(both, YEAR, analysis.first_year, analysis.last_year), write, interval)
+
+
+def _pair(income: DataFrame, density: DataFrame) -> DataFrame:
+    """Join the income rows of one set of halves to the density rows of another."""
+    left = income.where(F.col(SOURCE) == "income").select(*PANEL_KEY, "rfd_index", F.col(LOAD_TIME).alias("income_at"))
+    right = clean_density(density.where(F.col(SOURCE) == "density"), keep=[LOAD_TIME])
+    return join_repeated([left, right], PANEL_KEY).withColumn("ready_at", F.greatest("income_at", LOAD_TIME))

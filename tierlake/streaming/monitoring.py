@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.functions.values import utc_date
 from tierlake.sources.lake import LIVE, Lake
-from tierlake.streaming.sinks import upsert_into
-from tierlake.tracking.registry import EVENT_ORDER, promotions
+from tierlake.streaming.sinks import accumulate_into, state_on_disk
+from tierlake.tracking.registry import promotions
 
 # A promotion rewrites one of this many folders. Stored tables depend on the number.
 MODEL_BUCKETS = 16
@@ -18,34 +18,50 @@ def track_daily_accuracy(lake: Lake, scored: DataFrame, interval: str | None = N
 
     A late row updates its own day. Rows whose label is not known yet count as scored only.
     """
-    keys = ["run_id", "score_date"]
-    daily = (
-        scored.withColumn("score_date", utc_date("scored_at"))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_scored"),
-            F.count("label_index").alias("n_labelled"),
-            F.count_if(F.col("predicted_index") == F.col("label_index")).alias("n_correct"),
+    keys, label = ["run_id", "score_date"], F.col("label_index")
+    counted = {
+        "n_scored": F.lit(True),
+        "n_labelled": label.isNotNull(),
+        "n_correct": label == F.col("predicted_index"),
+    }
+
+    def daily(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*keys)
+            .agg(*(F.sum(name).alias(name) for name in counted))
+            .withColumn("accuracy", F.try_divide("n_correct", "n_labelled"))
+            .withColumn("score_month", F.trunc("score_date", "month"))
         )
-        .withColumn("accuracy", F.try_divide("n_correct", "n_labelled"))
-        .withColumn("score_month", F.trunc("score_date", "month"))
+
+    tallies = scored.select(
+        "run_id",
+        utc_date("scored_at").alias("score_date"),
+        *(F.when(condition, 1).otherwise(0).alias(name) for name, condition in counted.items()),
     )
-    return upsert_into(lake.table(LIVE, "daily_accuracy"), daily, keys, interval)
+    return accumulate_into(lake.table(LIVE, "daily_accuracy"), tallies, keys, daily, interval)
 
 
 def track_promotions(lake: Lake, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each model's latest promotion to each stage in `live/latest_promotions`.
 
-    Latest means by event time. An event counts once, however long after it a copy arrives.
+    Latest means by event time. The ids seen are kept as streaming state, so an event counts once,
+    however long after it a copy arrives.
     """
-    keys = ["model_name", "stage_name"]
-    latest = (
+    keys, promotion = ["model_name", "stage_name"], ["promoted_at", "event_id", "target_event_id"]
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*keys)
+            .agg(F.max(F.struct(*promotion)).alias("latest"), F.sum("n_promotions").alias("n_promotions"))
+            .select(*keys, "latest.*", "n_promotions")
+            .withColumn("model_bucket", F.pmod(F.hash("model_name"), F.lit(MODEL_BUCKETS)))
+        )
+
+    first_copies = (
         promotions(events)
-        .dropDuplicates(["event_id"])
-        .groupBy(*keys)
-        .agg(F.max(F.struct(*EVENT_ORDER, "target_event_id")).alias("latest"), F.count("*").alias("n_promotions"))
-        .select(*keys, "latest.*", "n_promotions")
         .withColumnRenamed("event_at", "promoted_at")
-        .withColumn("model_bucket", F.pmod(F.hash("model_name"), F.lit(MODEL_BUCKETS)))
+        .select(*keys, *promotion, F.lit(1).alias("n_promotions"))
+        .dropDuplicates(["event_id"])
     )
-    return upsert_into(lake.table(LIVE, "latest_promotions"), latest, keys, interval)
+    with state_on_disk(lake.spark):
+        return accumulate_into(lake.table(LIVE, "latest_promotions"), first_copies, keys, latest, interval)

@@ -1,21 +1,23 @@
 """Start a stream that writes to a table and can be stopped at any moment.
 
-A stream's checkpoint lies beside its table. Starting the job again continues from there, and every
-sink makes a repeated batch harmless. With an `interval`, such as '10 minutes', a job keeps running;
-without one it works off what has arrived and ends.
+A stream's checkpoint lies beside its table, and the two must be kept or dropped together. Starting the
+job again continues from there, and every sink makes a repeated batch harmless. With an `interval`, such
+as '10 minutes', a job keeps running; without one it works off what has arrived and ends.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierlake.operators.cleaning import conform
+from tierlake.operators.joins import lookup
+from tierlake.schemas import BATCH
 from tierlake.sources.tables import Table
 
-# State grows with the keys, so it is kept on disk and checkpointed by its changes.
-STATE_STORE = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,37 +31,48 @@ def append_to(table: Table, rows: DataFrame, interval: str | None) -> StreamingQ
     return _start(table, writer.partitionBy(*table.partition_by), interval)
 
 
-def upsert_into(table: Table, updates: DataFrame, keys: Sequence[str], interval: str | None) -> StreamingQuery:
-    """Store the rows of an aggregate by `keys` whenever they change."""
+def accumulate_into(
+    table: Table, rows: DataFrame, keys: Sequence[str], total: Callable[[DataFrame], DataFrame], interval: str | None
+) -> StreamingQuery:
+    """Keep running totals in a table, which then is the only state that the stream needs.
+
+    `total` reduces `rows` to one row per key, and must be able to reduce its own results further.
+    A stored row carries the number of the batch that wrote it, so no batch is added to it twice.
+    """
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        def stamped_total(parts: DataFrame) -> DataFrame:
+            return total(parts).withColumn(BATCH, F.lit(batch_no))
 
-    def write(changed: DataFrame, _: int) -> None:
-        # Spark 4.1 fails to cache a batch that claims a sort order. This drops the claim and moves no row.
-        table.upsert(changed.coalesce(changed.rdd.getNumPartitions()), keys)
+        def add(stored: DataFrame, subtotals: DataFrame) -> DataFrame:
+            already_added = stored.where(F.col(BATCH) == batch_no).select(*keys)
+            return stamped_total(stored.unionByName(lookup(subtotals, already_added, keys, "left_anti")))
 
-    return for_each_batch(table, updates, write, interval)
+        table.merge(stamped_total(batch), add)
+
+    return for_each_batch(table, rows, write, interval)
 
 
 def for_each_batch(
     table: Table, rows: DataFrame, write: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
     """Call `write` with each batch and its number. After a stop, the last one may come again."""
-    return _start(table.create_if_missing(), rows.writeStream.outputMode("update").foreachBatch(write), interval)
-
-
-def _start(table: Table, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(table.spark, STATE_STORE):
-        return writer.option("checkpointLocation", f"{table.path}.checkpoint").trigger(**trigger).start()
+    return _start(table.create_if_missing(), rows.writeStream.foreachBatch(write), interval)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a stream to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, unless the session names a store."""
+    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, settings[key])
+        spark.conf.set(key, STATE_ON_DISK[key])
     try:
         yield
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def _start(table: Table, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{table.path}.checkpoint").trigger(**trigger).start()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.values import all_filled
 from tierlake.operators.joins import lookup
-from tierlake.operators.ranking import rank_within, row_number
+from tierlake.operators.ranking import with_row_number
 from tierlake.runtime.frames import materialise
 
 REGISTER, PROMOTE = "register", "promote"
@@ -33,7 +33,7 @@ def promotions(events: DataFrame) -> DataFrame:
 
 def versions(events: DataFrame) -> DataFrame:
     """The registrations, with `model_version` counting from 1 within each model."""
-    numbered = rank_within(materialise(registrations(events)), ["model_name"], model_version=row_number(*EVENT_ORDER))
+    numbered = with_row_number(materialise(registrations(events)), ["model_name"], EVENT_ORDER, "model_version")
     return numbered.withColumn("model_version", F.col("model_version").cast("int"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.labels import split_labels
 from tierlake.operators.metrics import METRICS
-from tierlake.operators.ranking import rank_within, row_number
+from tierlake.operators.ranking import with_row_number
 
 FINISHED, FAILED = "FINISHED", "FAILED"
 TAGS = ("algorithm", "run_status", "data_fingerprint", "label_order")
@@ -25,7 +25,7 @@ def _best_first(metric: str) -> tuple[Column | str, ...]:
 
 def leaderboard(runs: DataFrame, metric: str = "accuracy") -> DataFrame:
     """Finished runs that have the metric, with their `place` in the experiment. The earlier wins a tie."""
-    return rank_within(_competing(runs, metric), ["experiment"], place=row_number(*_best_first(metric)))
+    return with_row_number(_competing(runs, metric), ["experiment"], _best_first(metric), "place")
 
 
 def podium(runs: DataFrame, places: int, metric: str = "accuracy") -> DataFrame:

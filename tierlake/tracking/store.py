@@ -4,12 +4,13 @@ import logging
 import secrets
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.models.fitted import FittedModel
-from tierlake.operators.ranking import rank_within, row_number
+from tierlake.operators.ranking import with_row_number
 from tierlake.runtime.frames import local_frame, materialise
 from tierlake.sources.lake import TRACKING, Lake
 from tierlake.sources.tables import Table
@@ -42,11 +43,11 @@ class ModelStore:
 
     lake: Lake
 
-    @property
+    @cached_property
     def run_log(self) -> Table:
         return self.lake.table(TRACKING, "runs").create_if_missing()
 
-    @property
+    @cached_property
     def registry(self) -> Table:
         return self.lake.table(TRACKING, "registry").create_if_missing()
 
@@ -85,11 +86,15 @@ class ModelStore:
         up_to_it = F.array(F.unix_micros("event_at"), "event_id") <= F.lit(place).cast("array<bigint>")
         return ModelVersion(name, registrations(events).where(up_to_it).count(), run_id)
 
-    def register(self, name: str, run_id: int) -> ModelVersion:
-        """Make a run the next version of a named model."""
+    def register(self, name: str, run_id: int, stage: str | None = None) -> ModelVersion:
+        """Make a run the next version of a named model. With a `stage`, the same write promotes it."""
         number = registrations(self._events_of(name)).count() + 1
-        self._append_event(name, REGISTER, run_id=run_id)
-        log.info("%s: run %d is version %d", name, run_id, number)
+        event_id, now = self._next_event()
+        events = [(event_id, name, REGISTER, run_id, None, None, now)]
+        if stage:
+            events.append((event_id + 1, name, PROMOTE, None, event_id, stage, now))
+        self._append(events)
+        log.info("%s: run %d is version %d, in stage %s", name, run_id, number, stage)
         return ModelVersion(name, number, run_id)
 
     def promote(self, name: str, number: int, stage: str = PRODUCTION) -> None:
@@ -98,7 +103,8 @@ class ModelStore:
         target = in_order.offset(number - 1).first() if number > 0 else None
         if target is None:
             raise LookupError(f"{name!r} has no version {number}")
-        self._append_event(name, PROMOTE, target=target.event_id, stage=stage)
+        event_id, now = self._next_event()
+        self._append([(event_id, name, PROMOTE, None, target.event_id, stage, now)])
         log.info("%s: version %d is in %s", name, number, stage)
 
     def register_winners(self, runs: DataFrame) -> int:
@@ -119,7 +125,7 @@ class ModelStore:
             _event(register_id, REGISTER, run_id=F.col("run_id")),
             _event(register_id + 1, PROMOTE, target=register_id, stage=PRODUCTION),
         )
-        events = rank_within(new, [], turn=row_number("started_at", "run_id")).select(
+        events = with_row_number(new, [], ["started_at", "run_id"], "turn").select(
             F.col("experiment").alias("model_name"), F.lit(now).alias("event_at"), F.inline(pair)
         )
         return self.registry.append(events) // 2
@@ -135,12 +141,9 @@ class ModelStore:
         last_id, last_micros = self.registry.read().agg(F.max("event_id"), F.max(F.unix_micros("event_at"))).first()
         return (last_id or 0) + 1, max(datetime.now(UTC), EPOCH + timedelta(microseconds=last_micros or 0))
 
-    def _append_event(
-        self, name: str, kind: str, run_id: int | None = None, target: int | None = None, stage: str | None = None
-    ) -> None:
-        event_id, now = self._next_event()
-        event = (event_id, name, kind, run_id, target, stage, now)
-        self.registry.append(local_frame(self.lake.spark, [event], self.registry.schema))
+    def _append(self, events: list[tuple]) -> None:
+        """Write a few events as one file, so that readers see all of them or none."""
+        self.registry.append(local_frame(self.lake.spark, events, self.registry.schema).coalesce(1))
 
 
 def _event(
