@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.models.candidates import logistic
-from tierlake.models.fitted import FittedModel
+from tierlake.models.encoding import examples, fit_encoder
 from tierlake.models.splits import arranged
 from tierlake.runtime.frames import local_frame
 from tierlake.settings import Training
@@ -26,15 +26,16 @@ def standardised_coefficients(rows: DataFrame, training: Training, reg_param: fl
     training = replace(training, categorical=())
     classifier = logistic(reg_param).setMaxIter(MAX_ITERATIONS).setTol(TOLERANCE)
     with arranged(rows, training) as laid_out:
-        model = FittedModel.fit(_standardise(laid_out, training.numeric), classifier, training)
+        standardised = _standardise(laid_out, training.numeric)
+        encoder = fit_encoder(standardised, training)
+        regression = classifier.fit(examples(encoder, standardised))
 
-    regression = model.pipeline.stages[-1]
     intercepts = regression.interceptVector.toArray().tolist()
     weights = regression.coefficientMatrix.toArray().tolist()
     objective = regression.summary.objectiveHistory[-1]
     terms = [
         (label, term, value, objective)
-        for label, intercept, slopes in zip(model.labels, intercepts, weights)
+        for label, intercept, slopes in zip(encoder.stages[0].labels, intercepts, weights)
         for term, value in [("intercept", intercept - fmean(intercepts)), *zip(training.numeric, slopes)]
     ]
     schema = f"{training.target} string, term_name string, coefficient double, objective double"

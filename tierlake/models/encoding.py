@@ -44,7 +44,10 @@ def feature_stages(training: Training) -> list[Estimator | Transformer]:
 
 def fit_encoder(rows: DataFrame, training: Training) -> PipelineModel:
     """Learn the class and category numbering from `rows` alone."""
-    return Pipeline(stages=[label_indexer(training.target), *feature_stages(training)]).fit(rows)
+    encoder = Pipeline(stages=[label_indexer(training.target), *feature_stages(training)]).fit(rows)
+    if not encoder.stages[0].labels:
+        raise ValueError("there are no usable rows to fit a model on")
+    return encoder
 
 
 def examples(encoder: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,9 +37,9 @@ class FittedModel:
     def fit(cls, rows: DataFrame, classifier: Estimator, training: Training) -> "FittedModel":
         """Learn the encoders and the classifier from `rows`, which must all be usable."""
         encoder = fit_encoder(rows, training)
-        if not encoder.stages[0].labels:
-            raise ValueError("there are no usable rows to fit a model on")
-        return cls(PipelineModel([*encoder.stages, classifier.copy().fit(examples(encoder, rows))]))
+        model = classifier.copy().fit(examples(encoder, rows))
+        _drop_training_summary(rows.sparkSession, model)
+        return cls(PipelineModel([*encoder.stages, model]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedModel":
@@ -118,3 +118,9 @@ class FittedModel:
             for measure in ("recall", "precision")
         }
         return Evaluation(overall.n_rows or 0, {metric: overall[metric] for metric in METRICS}, per_class)
+
+
+def _drop_training_summary(spark: SparkSession, model: Model) -> None:
+    """A two-class summary holds the session, which Spark 4.1 cannot send to tasks once it has observed a write."""
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())

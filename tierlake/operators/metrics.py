@@ -9,15 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.values import ratio
+from tierlake.functions.values import all_filled, ratio
 
 METRICS = ("accuracy", "weighted_recall", "weighted_precision", "f1")
 
 
 def confusion_counts(scored: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
-    """`n_rows` per model and pair of `actual` and `predicted` class, over the rows that have a label."""
+    """`n_rows` per model and pair of `actual` and `predicted` class, over the rows that have both."""
     return (
-        scored.where(F.col(actual).isNotNull())
+        scored.where(all_filled([actual, predicted]))
         .groupBy(*by, F.col(actual).alias("actual"), F.col(predicted).alias("predicted"))
         .agg(F.count("*").alias("n_rows"))
     )

@@ -12,7 +12,7 @@ from tierlake.schemas import NAME, PANEL_KEY
 from tierlake.settings import Analysis, Training
 from tierlake.sources.lake import EXPLOITATION, FORMATTED, Lake
 from tierlake.tracking.registry import PRODUCTION
-from tierlake.tracking.store import ModelStore
+from tierlake.tracking.store import ModelStore, UnknownModelError
 
 
 def with_tier_probabilities(model: FittedModel, rows: DataFrame, analysis: Analysis = Analysis()) -> DataFrame:
@@ -46,7 +46,7 @@ def review_deployed(store: ModelStore, rows: DataFrame, name: str, stage: str =
     version, model = store.load_model(name, stage)
     run = store.run_log.read().where(F.col("run_id") == version.run_id).first()
     if run is None:
-        raise LookupError(f"run {version.run_id} of {name!r} is not in the run log")
+        raise UnknownModelError(f"run {version.run_id} of {name!r} is not in the run log")
     logged = dict(run.params)
     training = Training(
         target=logged["target"],

@@ -80,6 +80,7 @@ def train(
     store.register(training.model_name, winner.run_id, stage=PRODUCTION)
     version, deployed = store.load_model(training.model_name)
     reloaded = deployed.evaluate(usable.where(held_out(training)))
+    log.info("%s version %d, reloaded: %s", version.name, version.number, reloaded.overall)
     return TrainingReport(fingerprint, usable.count(), runs, winner, version, reloaded)
 
 
@@ -109,6 +110,7 @@ def run_batch(
             lambda: tuned.model.evaluate(usable.where(held_out(training))),
             lambda: store.save_model(run_id, tuned.model),
         )
+        log.info("%s with %s: %s", tuned.candidate.name, tuned.best_setting, validation.overall)
         return Run(run_id, tuned, validation)
 
     try:

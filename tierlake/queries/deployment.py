@@ -13,7 +13,7 @@ from tierlake.operators.metrics import METRICS
 from tierlake.plans.serving import review_deployed, score_sources
 from tierlake.plans.training import TrainingReport, train
 from tierlake.queries.classifiers import LABELLED_KEY, PREDICTION
-from tierlake.queries.inputs import TRAINING, density, income, read_table, usable_training_rows
+from tierlake.queries.inputs import CLEANED_SOURCES_SQL, TRAINING, density, income, read_table, usable_training_rows
 from tierlake.runtime.frames import local_frame
 from tierlake.runtime.threads import map_concurrently
 from tierlake.schemas import PANEL_KEY
@@ -89,6 +89,14 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*PANEL_KEY, *TRAINING.numeric, SCORABLE, *PREDICTION)
 
 
+SCORING_INPUT_SQL = f"""
+WITH {CLEANED_SOURCES_SQL}
+SELECT neigh_code, data_year, rfd_index, population, density_gross, density_net, surface,
+       (isfinite(rfd_index) AND population IS NOT NULL AND isfinite(density_gross) AND isfinite(density_net)
+        AND isfinite(surface)) IS TRUE AS scorable
+FROM income JOIN density_rows USING (neigh_code, data_year)"""
+
+
 def reload_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a release and a rollback: what production predicts after each, beside both originals."""
     store, name = ModelStore(Lake.temporary(spark)), TRAINING.model_name

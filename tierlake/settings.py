@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from tierlake.operators.metrics import METRICS
 from tierlake.schemas import PANEL_KEY
 
 INCOME_FEATURES = ("rfd_index",)
@@ -67,6 +68,8 @@ class Training:
             raise ValueError(f"train_fraction must lie between 0 and 1, not {self.train_fraction}")
         if self.folds < 2:
             raise ValueError(f"cross-validation needs two folds or more, not {self.folds}")
+        if self.metric not in METRICS:
+            raise ValueError(f"metric {self.metric!r} is not one of {METRICS}")
 
     @property
     def features(self) -> tuple[str, ...]:

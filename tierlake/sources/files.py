@@ -20,8 +20,9 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """One record per non-blank line in the column `value`, for a batch or a stream."""
     line = F.col("value")
     # Spark's parser salvages the first fields of some cut-off lines and overlooks text after the
-    # record. In brackets, only a line that is exactly one JSON value makes an array of length one.
-    is_json = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    # record. Put between two keys, only a line that is exactly one JSON value leaves both readable.
+    wrapped = F.concat(F.lit('{"line":'), line, F.lit(',"after line":0}'))
+    is_json = F.json_object_keys(wrapped) == F.lit(["line", "after line"])
     record = F.from_json(F.when(is_json, line), schema, STANDARD_JSON)
     return lines.where(line.rlike(r"\S")).select(record.alias("record")).select("record.*")
 

@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 EPOCH = datetime.fromtimestamp(0, UTC)
 
 
+class UnknownModelError(LookupError):
+    """The registry has no such version, no version in that stage, or no logged run behind it."""
+
+
 def new_id() -> int:
     """A random run or batch id, so that jobs need no shared counter and a retry reuses no model path."""
     return secrets.randbits(62)
@@ -73,7 +77,7 @@ class ModelStore:
         """The version of a named model that holds a stage, and its model, read from storage."""
         version = self.holder(name, stage)
         if version is None:
-            raise LookupError(f"no version of {name!r} is in {stage}")
+            raise UnknownModelError(f"no version of {name!r} is in {stage}")
         return version, self.load_run(version.run_id)
 
     def holder(self, name: str, stage: str = PRODUCTION) -> ModelVersion | None:
@@ -102,7 +106,7 @@ class ModelStore:
         in_order = registrations(self._events_of(name)).orderBy(*EVENT_ORDER)
         target = in_order.offset(number - 1).first() if number > 0 else None
         if target is None:
-            raise LookupError(f"{name!r} has no version {number}")
+            raise UnknownModelError(f"{name!r} has no version {number}")
         event_id, now = self._next_event()
         self._append([(event_id, name, PROMOTE, None, target.event_id, stage, now)])
         log.info("%s: version %d is in %s", name, number, stage)
