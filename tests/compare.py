@@ -1,6 +1,8 @@
 """Compare Spark results with plain SQL run by DuckDB, or with expected rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,9 +46,28 @@ def assert_rows(df: DataFrame, expected: list[tuple]) -> None:
     _assert_same_rows(_rows(df.toArrow()), [tuple(row) for row in expected])
 
 
+def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
+    assert_rows(actual, _rows(expected.select(*actual.columns).toArrow()))
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL gives."""
     actual, expected = df.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     _assert_same_rows(_rows(actual), _rows(expected))
+
+
+def executed_plan(df: DataFrame) -> str:
+    """The physical plan; after an action on `df`, the one that adaptive execution settled on."""
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        df.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def stored_files(folder: str) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change, to show that nothing was rewritten."""
+    files = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    assert files, f"{folder} holds no files"
+    return files
