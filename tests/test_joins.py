@@ -1,20 +1,25 @@
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, executed_plan
-from tierlake.operators.joins import join_repeated, lookup, stack
+from tests.compare import assert_rows, assert_same_frames, executed_plan
+from tierlake.operators import joins
+from tierlake.operators.joins import join_all, join_repeated, lookup, stack
 from tierlake.operators.names import name_map, resolve
 
 N_ROWS = 60_000
 
 
 @pytest.fixture
-def small_cluster(configure):
-    """Scale Spark's size limits down, so that these tables are planned as huge ones would be."""
+def small_cluster(configure, monkeypatch):
+    """Scale the size limits down, so that these tables are planned as huge ones would be."""
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 100)
+    monkeypatch.setattr(joins, "SAMPLE_SHARE", 0.2)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "64")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
 def keyed_rows(spark, value: str, hot: bool) -> DataFrame:
@@ -38,11 +43,22 @@ def test_stack_labels_rows_and_fills_absent_columns(frame):
     assert_rows(stack(tables, "side"), [("left", 1, None), ("right", 3, 2)])
 
 
-@pytest.mark.parametrize(("hot_table", "n_skewed_joins"), [("a", 2), ("b", 2), ("c", 1)])
-def test_a_hot_key_is_split_whichever_table_holds_it(spark, small_cluster, hot_table, n_skewed_joins):
-    joined = join_repeated([keyed_rows(spark, name, hot=name == hot_table) for name in "abc"], ["key"])
-    assert joined.toArrow().num_rows == N_ROWS
-    assert executed_plan(joined).count("skew=true") == n_skewed_joins
+@pytest.mark.parametrize("hot_table", "abc")
+def test_a_hot_key_is_split_whichever_table_holds_it(spark, small_cluster, hot_table):
+    tables = [keyed_rows(spark, name, hot=name == hot_table) for name in "abc"]
+    joined = join_repeated(tables, ["key"])
+    assert_same_frames(joined, join_all(tables, ["key"]))
+    rows_per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert rows_per_task.agg(F.max("count")).first()[0] < N_ROWS / 10
+
+
+def test_a_key_that_is_hot_in_several_tables_gives_each_combination_once(spark, small_cluster):
+    copies = spark.range(250, numPartitions=8)
+    tables = [copies.selectExpr("0L AS key", "id % 2 AS a"), copies.selectExpr("0 AS key", "id AS b")]
+    tables.append(spark.range(4).selectExpr("id % 2 AS key", "id AS c"))
+    joined = join_repeated(tables, ["key"])
+    assert "_salt" in executed_plan(joined)
+    assert_same_frames(joined, join_all(tables, ["key"]))
 
 
 def test_a_hot_name_is_split_when_the_name_map_is_too_large_to_broadcast(spark, small_cluster):

@@ -28,7 +28,8 @@ SHAPES = {
 @pytest.fixture(scope="module", autouse=True)
 def slice_even_small_groups():
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(slicing, "MAX_UNSLICED_ROWS", 2)
+        patch.setattr(slicing, "ROWS_PER_SLICE", 2)
+        patch.setattr(slicing, "MAX_SLICES", 256)
         yield
 
 

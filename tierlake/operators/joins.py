@@ -1,9 +1,4 @@
-"""Joins shaped so that adaptive execution can split a hot key over many tasks.
-
-Spark splits a skewed join only if both sides come straight from a shuffle and nothing downstream
-relies on the join's partitioning. A join that reuses the partitioning of an aggregate or of another
-join misses out, and leaves the whole hot key to one task.
-"""
+"""Joins in which one key may hold any share of the rows."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -12,37 +7,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.values import all_filled
+from tierlake.runtime.frames import pin_summary
+
+# A key is hot in a table if a sample suggests that it has more rows there than one piece should hold.
+ROWS_PER_PIECE = 20_000
+SAMPLE_SHARE = 0.001
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `table` to `rows`, of which any share may have one key. Null is a key like any other.
+    """Join `table`, which has few rows per key, to `rows`. Null is a key like any other.
 
-    A null-safe join hashes its keys in its own way, so it shares its partitioning with no aggregate
-    around it and can always be split. Spark broadcasts `table` only if it finds it small.
+    Adaptive execution splits a hot key only in a join that shares its partitioning with no aggregate
+    or join around it. A null-safe join hashes its keys in its own way, and so always qualifies.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_all(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Inner-join tables without hot keys. All joins share one partitioning, so each is shuffled once."""
+    return reduce(lambda joined, table: joined.join(table, list(keys)), tables)
+
+
 def join_repeated(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Inner-join tables whose keys may repeat without limit. Repeats multiply; null matches nothing.
 
-    Each intermediate result is shuffled again, so that a hot key is split whichever table holds it.
-    Put the widest table last.
+    The keys are sampled first. A table's rows of a hot key are dealt into pieces, and the other tables'
+    rows of that key are copied to every piece. Adaptive execution would not do here: it splits no
+    chain of joins, and goes by compressed bytes, of which a run of equal rows has very few.
     """
-    first, *others = [table.where(all_filled(keys)) for table in tables]
-    joined = first
-    for step, table in enumerate(others):
-        # The step number makes this join's key differ from the partitioning the last one left.
-        key = F.struct(*keys, F.lit(step).alias("step"))
-        joined = joined.withColumn("_key", key).join(table.withColumn("_key", key).drop(*keys), "_key")
-    return joined.drop("_key")
+    by_salt = {f"_salt_{number}": table.where(all_filled(keys)) for number, table in enumerate(tables)}
+    pieces = pin_summary(_pieces_of_hot_keys(by_salt, keys))
+    if pieces.isEmpty():
+        return join_all(tables, keys)
 
+    def salted(own_salt: str, table: DataFrame) -> DataFrame:
+        # The partition separates equal rows. Unlike a random number, it is the same when a task is retried.
+        row_hash = F.xxhash64(F.spark_partition_id(), *table.columns)
+        rows = lookup(table, pieces, keys).fillna(1, list(by_salt))
+        for salt in by_salt:
+            every_piece = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
+            rows = rows.withColumn(salt, F.pmod(row_hash, F.col(salt)) if salt == own_salt else every_piece)
+        return rows
 
-def join_unique(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Inner-join tables with one row per key. No key can be hot, so all share one partitioning."""
-    return reduce(lambda joined, table: joined.join(table, list(keys)), tables)
+    return join_all([salted(*item) for item in by_salt.items()], [*keys, *by_salt]).drop(*by_salt)
+
+
+def _pieces_of_hot_keys(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The keys that are hot in any table, with their number of pieces in a column named after each."""
+    sample = stack({name: table.select(*keys) for name, table in tables.items()}, "_table").sample(SAMPLE_SHARE, seed=0)
+    max_pieces = 4 * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = {name: F.count_if(F.col("_table") == name) / (SAMPLE_SHARE * ROWS_PER_PIECE) for name in tables}
+    return (
+        sample.groupBy(*keys)
+        .agg(*(F.least(F.floor(count) + 1, F.lit(max_pieces)).alias(name) for name, count in needed.items()))
+        .where(F.array_max(F.array(*tables)) > 1)
+    )
 
 
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -38,10 +38,11 @@ def with_ntile(df: DataFrame, group: Sequence[str], order: Order, buckets: int,
     size, start, total = F.count("*"), F.col(SLICE_START), F.col(GROUP_SIZE)
     first = equal_count_bucket(start, total, buckets)
     last = equal_count_bucket(start + F.col(SLICE_SIZE) - 1, total, buckets)
-    sliced = with_slices(df, group, order, size).withColumn(output, F.when(first == last, first))
+    sliced = with_slices(df, group, order, size, _only_bucket=F.when(first == last, first))
 
-    settled = sliced.where(F.col(output).isNotNull()).select(*df.columns, output)
-    placed = _sort_slices(sliced.where(F.col(output).isNull()), group, order, size)
+    only_bucket = F.col("_only_bucket")
+    settled = sliced.where(only_bucket.isNotNull()).select(*df.columns, only_bucket.alias(output))
+    placed = _sort_slices(sliced.where(only_bucket.isNull()), group, order, size)
     bucket = equal_count_bucket(F.col(ROWS_BEFORE), F.col(GROUP_ROWS), buckets)
     return settled.unionByName(placed.select(*df.columns, bucket.alias(output)))
 

@@ -18,22 +18,23 @@ Order = Sequence[Column | str]
 SLICE, SLICE_START, SLICE_SIZE, GROUP_SIZE = "_slice", "_slice_start", "_slice_size", "_group_size"
 _KEY, _ROW_ID = "_sort_key", "_row_id"
 
-MAX_UNSLICED_ROWS = 25_000
-ROWS_PER_SLICE = 1_000_000
+ROWS_PER_SLICE = 500_000
 # Whatever the size of the table, these keep the sample to about a million keys.
-MIN_SLICES, MAX_SLICES = 256, 32_768
+MIN_SLICES, MAX_SLICES = 128, 32_768
 SAMPLES_PER_SLICE = 32
 
 
-def with_slices(df: DataFrame, group: Sequence[str], order: Order, size: Column) -> DataFrame:
+def with_slices(df: DataFrame, group: Sequence[str], order: Order, size: Column, **per_slice: Column) -> DataFrame:
     """Add each row's `SLICE`, and where its group's part of that slice lies within the group.
 
-    That is `SLICE_START`, `SLICE_SIZE` and `GROUP_SIZE`, measured by the aggregate `size`. They are
-    null for a group that lies in one slice, as all do if none has more than `MAX_UNSLICED_ROWS`.
+    That is `SLICE_START`, `SLICE_SIZE` and `GROUP_SIZE`, measured by the aggregate `size`, and the
+    `per_slice` columns derived from them. They are null for a group that lies in one slice. If every
+    group fits a slice, none is cut.
     """
     n_rows, largest_group = df.groupBy(*group).agg(F.count("*").alias("n")).agg(F.sum("n"), F.max("n")).first()
-    if (largest_group or 0) <= MAX_UNSLICED_ROWS:
-        return df.withColumns(dict.fromkeys([SLICE, SLICE_START, SLICE_SIZE, GROUP_SIZE], F.lit(None).cast("long")))
+    if not n_rows or (group and largest_group <= ROWS_PER_SLICE):
+        uncut = dict.fromkeys([SLICE, SLICE_START, SLICE_SIZE, GROUP_SIZE], F.lit(None).cast("long"))
+        return df.withColumns(uncut).withColumns(per_slice)
 
     cuts = CutPoints.sample(df, [*group, *order], n_rows)
     if cuts.has_hot_key:
@@ -42,7 +43,7 @@ def with_slices(df: DataFrame, group: Sequence[str], order: Order, size: Column)
         cuts = CutPoints.sample(df, [*group, *order, _ROW_ID], n_rows)
     sliced = cuts.assign(df)
     # Only the first and the last group of a slice can go on in another, however many groups there are.
-    extents = pin_summary(_extents(sliced, group, size), max_rows=2 * MAX_SLICES)
+    extents = pin_summary(_extents(sliced, group, size).withColumns(per_slice), max_rows=2 * MAX_SLICES)
     return lookup(sliced, extents, [SLICE, *group])
 
 
@@ -73,12 +74,12 @@ class CutPoints:
     @classmethod
     def sample(cls, df: DataFrame, order: Order, n_rows: int) -> "CutPoints":
         spark, key, keys = df.sparkSession, F.struct(*order), F.col("keys")
-        wanted = max(MIN_SLICES, 4 * spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_SLICE)
+        wanted = max(MIN_SLICES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")), n_rows // ROWS_PER_SLICE)
         depth = (min(wanted, MAX_SLICES) - 1).bit_length()
 
         def midpoints(n_ranges: int) -> Column:
-            middles = F.transform(F.sequence(F.lit(0), F.lit(n_ranges - 1)), lambda part: (part + 0.5) / n_ranges)
-            return F.transform(middles, lambda share: F.get(keys, (share * F.size(keys)).cast("int")))
+            middle = f"int((part - 0.5) * size(keys) / {n_ranges})"
+            return F.expr(f"transform(sequence(1, {n_ranges}), part -> get(keys, {middle}))")
 
         levels = {f"level_{level}": midpoints(2**level) for level in range(depth)}
         hot_keys = F.filter(keys, lambda sampled, place: sampled == F.get(keys, place + SAMPLES_PER_SLICE))

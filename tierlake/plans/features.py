@@ -10,9 +10,8 @@ from tierlake import schemas
 from tierlake.functions.labels import bucket_label
 from tierlake.operators.gates import enforce, first_findings
 from tierlake.operators.joins import lookup
-from tierlake.operators.names import resolve
 from tierlake.operators.ranking import percent_ranks, with_ntile
-from tierlake.plans.panel import REASON, Sources, all_combinations, one_row_per_key
+from tierlake.plans.panel import REASON, Sources, all_combinations, match_prices, one_row_per_key
 from tierlake.runtime.frames import materialise
 from tierlake.runtime.threads import run_concurrently
 from tierlake.schemas import CODE, NAME, PANEL_KEY, YEAR
@@ -42,12 +41,10 @@ def build_features(
             repeats multiply and nulls stay, and it is left to the gates to refuse the result.
         strict_names: fail if any price has a name without a code, instead of leaving that price out.
     """
-    sources = sources.within(analysis)
-    matched, unmatched = _match_prices(sources)
+    coded, unmatched = match_prices(sources.within(analysis))
     if strict_names:
         enforce(unmatched.select(NAME).distinct(), "price", "resolved_names")
 
-    coded = sources._replace(price=matched)
     if set_aside:
         joined = one_row_per_key(coded)
     else:
@@ -62,14 +59,6 @@ def build_features(
     )
 
 
-def _match_prices(sources: Sources) -> tuple[DataFrame, DataFrame]:
-    """The prices that have a code, and those that have only their name, from a single join."""
-    no_code = F.col(CODE).isNull()
-    resolved = resolve(sources.price, sources.names(), NAME)
-    stored = materialise(resolved.withColumn(NAME, F.when(no_code, F.col(NAME))))
-    return stored.where(~no_code).drop(NAME), stored.where(no_code).drop(CODE)
-
-
 def _report(unmatched: DataFrame) -> None:
     quoted = [name for (name,) in first_findings(unmatched.select(NAME).distinct()).collect()]
     if quoted:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.values import all_filled, all_of
 from tierlake.operators.cleaning import first_fault, within_periods
-from tierlake.operators.joins import join_repeated, join_unique
+from tierlake.operators.joins import join_all, join_repeated
 from tierlake.operators.names import name_map, resolve
 from tierlake.operators.profiles import coverage
 from tierlake.operators.versions import collapse_keys
+from tierlake.runtime.frames import materialise
 from tierlake.schemas import CODE, NAME, PANEL_KEY, YEAR
 from tierlake.settings import Analysis
 from tierlake.sources.lake import FORMATTED, Lake
@@ -37,9 +38,13 @@ class Sources(NamedTuple):
         """The map from name keys to official codes, across all years of the income rows."""
         return name_map(self.income, CODE, NAME)
 
-    def with_price_codes(self) -> "Sources":
-        """The sources with codes in place of the names of the prices. Prices without a code are left out."""
-        return self._replace(price=resolve(self.price, self.names(), NAME, "inner").drop(NAME))
+
+def match_prices(sources: Sources) -> tuple[Sources, DataFrame]:
+    """The sources with codes in place of the prices' names, and the prices whose name has no code."""
+    no_code = F.col(CODE).isNull()
+    resolved = resolve(sources.price, sources.names(), NAME)
+    stored = materialise(resolved.withColumn(NAME, F.when(no_code, F.col(NAME))))
+    return sources._replace(price=stored.where(~no_code).drop(NAME)), stored.where(no_code).drop(CODE)
 
 
 def all_combinations(coded: Sources) -> DataFrame:
@@ -54,7 +59,7 @@ def one_row_per_key(coded: Sources) -> DataFrame:
     other than the name is missing. Each source is collapsed before the join, so repeats never multiply.
     """
     flags = [f"{name}_agrees" for name in coded._fields]
-    panel = join_unique([collapse_keys(rows, PANEL_KEY, flag) for rows, flag in zip(coded, flags)], PANEL_KEY)
+    panel = join_all([collapse_keys(rows, PANEL_KEY, flag) for rows, flag in zip(coded, flags)], PANEL_KEY)
     values = [column for column in panel.columns if column not in flags]
     rules = {
         "conflicting": all_of(map(F.col, flags)),

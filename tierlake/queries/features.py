@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierlake.operators.gates import DataQualityError
 from tierlake.plans.features import TIER, build_features
-from tierlake.plans.panel import REASON, all_combinations, one_row_per_key, source_coverage
+from tierlake.plans.panel import REASON, all_combinations, match_prices, one_row_per_key, source_coverage
 from tierlake.plans.publishing import feature_contract, publish
 from tierlake.queries.inputs import ANALYSIS, CLEANED_SOURCES_SQL, TRAINING, cleaned_sources
 from tierlake.schemas import NAME, PANEL_KEY, YEAR
@@ -14,8 +14,8 @@ from tierlake.sources.lake import Lake
 
 def join_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, density and price side by side, for every neighbourhood and year that all three cover."""
-    panel = all_combinations(cleaned_sources(spark, data_dir).within(ANALYSIS).with_price_codes())
-    return panel.select(*PANEL_KEY, NAME, "district_code", *TRAINING.numeric, "per_meter")
+    coded, _ = match_prices(cleaned_sources(spark, data_dir).within(ANALYSIS))
+    return all_combinations(coded).select(*PANEL_KEY, NAME, "district_code", *TRAINING.numeric, "per_meter")
 
 
 PANEL_SQL = f"""
@@ -67,8 +67,8 @@ CANDIDATE_FEATURES_SQL = f"{_TIERED_SQL} FROM ({PANEL_SQL})"
 
 def set_aside_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood-years that publishing would quarantine, as 'conflicting' or 'incomplete'."""
-    panel = one_row_per_key(cleaned_sources(spark, data_dir).within(ANALYSIS).with_price_codes())
-    return panel.where(F.col(REASON).isNotNull()).select(*PANEL_KEY, REASON)
+    coded, _ = match_prices(cleaned_sources(spark, data_dir).within(ANALYSIS))
+    return one_row_per_key(coded).where(F.col(REASON).isNotNull()).select(*PANEL_KEY, REASON)
 
 
 _JUDGED_PANEL_SQL = f"""

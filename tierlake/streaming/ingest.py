@@ -67,19 +67,24 @@ def join_features(
 
     def write(batch: DataFrame, batch_no: int) -> None:
         halves.overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_no)), compact=False)
-        is_new = F.col(BATCH) == batch_no
-        new = halves.read().where(is_new)
-        stored = halves.read_beside(new)
-        pairs = _pair(income=new, density=stored).unionByName(_pair(income=stored.where(~is_new), density=new))
-        ready.overwrite_partitions(pairs.withColumn(BATCH, F.lit(batch_no)))
+        stored = halves.read_beside(halves.read().where(F.col(BATCH) == batch_no))
+        ready.overwrite_partitions(_pairs_completed_by(batch_no, stored), compact=False)
 
     income = clean_income(landed_income, analysis, keep=[LOAD_TIME]).select(*PANEL_KEY, "rfd_index", LOAD_TIME)
     both = stack({"income": income, "density": clean_density(landed_density, keep=[LOAD_TIME])}, SOURCE)
     return for_each_batch(ready, within_periods(both, YEAR, analysis.first_year, analysis.last_year), write, interval)
 
 
+def _pairs_completed_by(batch_no: int, halves: DataFrame) -> DataFrame:
+    """New income with any density, and earlier income with new density: each pair comes up just once."""
+    new, earlier = halves.where(F.col(BATCH) == batch_no), halves.where(F.col(BATCH) < batch_no)
+    pairs = _pair(income=new, density=halves)
+    if not earlier.isEmpty():
+        pairs = pairs.unionByName(_pair(income=earlier, density=new))
+    return pairs.withColumns({"ready_at": F.greatest("income_at", LOAD_TIME), BATCH: F.lit(batch_no)})
+
+
 def _pair(income: DataFrame, density: DataFrame) -> DataFrame:
-    """Join the income rows of one set of halves to the density rows of another."""
     left = income.where(F.col(SOURCE) == "income").select(*PANEL_KEY, "rfd_index", F.col(LOAD_TIME).alias("income_at"))
     right = clean_density(density.where(F.col(SOURCE) == "density"), keep=[LOAD_TIME])
-    return join_repeated([left, right], PANEL_KEY).withColumn("ready_at", F.greatest("income_at", LOAD_TIME))
+    return join_repeated([left, right], PANEL_KEY)
