@@ -88,9 +88,9 @@ def test_a_class_missing_from_validation_scores_zero(model, rows):
 def test_two_class_models_score_in_a_session_that_has_observed_rows(rows):
     rows.observe(Observation(), F.count("*")).collect()
     two_tiers = rows.where("tier <> 'mid'")
-    for classifier in (LinearSVC(maxIter=3), logistic(), forest(seed=1, trees=3)):
-        fitted = FittedModel.fit(two_tiers, classifier, SIMPLE)
-        assert fitted.score(two_tiers).where(F.col(PREDICTED) != F.col("tier")).isEmpty()
+    candidates = [Candidate("svm", LinearSVC(), {"maxIter": (2, 3)}), Candidate("forest", forest(seed=1, trees=3))]
+    for tuned in tune(two_tiers, candidates, SIMPLE):
+        assert tuned.model.score(two_tiers).where(F.col(PREDICTED) != F.col("tier")).isEmpty()
 
 
 def test_fitting_needs_rows(rows):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tierlake.models.candidates import logistic
 from tierlake.models.encoding import examples, fit_encoder
+from tierlake.models.fitted import fit_classifier
 from tierlake.models.splits import arranged
 from tierlake.runtime.frames import local_frame
 from tierlake.settings import Training
@@ -28,7 +29,7 @@ def standardised_coefficients(rows: DataFrame, training: Training, reg_param: fl
     with arranged(rows, training) as laid_out:
         standardised = _standardise(laid_out, training.numeric)
         encoder = fit_encoder(standardised, training)
-        regression = classifier.fit(examples(encoder, standardised))
+        regression = fit_classifier(classifier, examples(encoder, standardised), keep_summary=True)
 
     intercepts = regression.interceptVector.toArray().tolist()
     weights = regression.coefficientMatrix.toArray().tolist()

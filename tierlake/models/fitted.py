@@ -1,5 +1,6 @@
 """A fitted classifier together with its encoders: one unit that is saved, loaded and scores raw rows."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -12,7 +13,7 @@ from tierlake.functions.labels import label_at
 from tierlake.functions.values import all_finite
 from tierlake.models.encoding import block_column, examples, fit_encoder
 from tierlake.operators.metrics import METRICS, class_metrics, confusion_counts, overall_metrics
-from tierlake.runtime.frames import cached
+from tierlake.runtime.frames import cached, spread
 from tierlake.settings import Training
 
 PREDICTED, SCORABLE, PROBABILITIES = "predicted_tier", "scorable", "probabilities"
@@ -37,9 +38,7 @@ class FittedModel:
     def fit(cls, rows: DataFrame, classifier: Estimator, training: Training) -> "FittedModel":
         """Learn the encoders and the classifier from `rows`, which must all be usable."""
         encoder = fit_encoder(rows, training)
-        model = classifier.copy().fit(examples(encoder, rows))
-        _drop_training_summary(rows.sparkSession, model)
-        return cls(PipelineModel([*encoder.stages, model]))
+        return cls(PipelineModel([*encoder.stages, fit_classifier(classifier, examples(encoder, rows))]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedModel":
@@ -83,8 +82,10 @@ class FittedModel:
         """
         numeric = self.numeric
         scorable = all_finite(numeric)
+        # Under other names, the caller's columns keep their values and cannot clash with the model's.
+        carried = {name: f"_carried_{name}" for name in rows.columns}
         inputs = rows.select(
-            F.struct("*").alias("_row"),
+            *(F.col(name).alias(alias) for name, alias in carried.items()),
             scorable.alias(SCORABLE),
             *(F.when(scorable, F.col(name).cast("double")).otherwise(0.0).alias(name) for name in numeric),
             *self.categorical,
@@ -94,7 +95,9 @@ class FittedModel:
         if "probability" in scored.columns:
             outputs[PROBABILITIES] = vector_to_array(F.col("probability"))
         return scored.select(
-            "_row.*", SCORABLE, *(F.when(F.col(SCORABLE), value).alias(name) for name, value in outputs.items())
+            *(F.col(alias).alias(name) for name, alias in carried.items()),
+            SCORABLE,
+            *(F.when(F.col(SCORABLE), value).alias(name) for name, value in outputs.items()),
         )
 
     def predict(self, rows: DataFrame, output: str = PREDICTED) -> DataFrame:
@@ -103,7 +106,7 @@ class FittedModel:
 
     def confusion_counts(self, rows: DataFrame) -> DataFrame:
         """Count labelled rows by the names of their `actual` and `predicted` class."""
-        return confusion_counts(self.predict(rows), self.pipeline.stages[0].getInputCol(), PREDICTED)
+        return confusion_counts(self.predict(spread(rows)), self.pipeline.stages[0].getInputCol(), PREDICTED)
 
     def evaluate(self, rows: DataFrame) -> Evaluation:
         """All metrics, from one pass over labelled rows."""
@@ -120,7 +123,13 @@ class FittedModel:
         return Evaluation(overall.n_rows or 0, {metric: overall[metric] for metric in METRICS}, per_class)
 
 
-def _drop_training_summary(spark: SparkSession, model: Model) -> None:
-    """A two-class summary holds the session, which Spark 4.1 cannot send to tasks once it has observed a write."""
-    if getattr(model, "hasSummary", False):
-        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+def fit_classifier(classifier: Estimator, encoded: DataFrame, keep_summary: bool = False) -> Model:
+    """Fit a copy of the classifier, so that several threads can share the original."""
+    if not classifier.hasParam("maxDepth"):
+        # The rows are laid out for trees. Other models take many cheap passes, which go faster in fewer tasks.
+        encoded = encoded.coalesce(math.ceil(encoded.rdd.getNumPartitions() / 4))
+    model = classifier.copy().fit(encoded)
+    if getattr(model, "hasSummary", False) and not keep_summary:
+        # A two-class summary holds the session, which Spark 4.1 cannot send to tasks once it has observed rows.
+        model._java_obj.setSummary(encoded.sparkSession._jvm.scala.Option.empty())
+    return model

@@ -18,10 +18,8 @@ from tierlake.settings import Training
 
 SPLIT_RESOLUTION = 1_000_000
 
-# A small table is spread over up to FEW_TASKS tasks; beyond that, tasks grow to MAX_ROWS_PER_TASK.
-MIN_ROWS_PER_TASK = 4_000
-MAX_ROWS_PER_TASK = 250_000
-FEW_TASKS = 8
+MIN_ROWS_PER_TASK, ROWS_PER_TASK = 500, 50_000
+TASK_STEP, MAX_TASKS = 8, 16_384
 
 
 def usable_rows(df: DataFrame, training: Training) -> DataFrame:
@@ -41,14 +39,20 @@ def fold_no(training: Training, keys: Sequence[str] | None = None) -> Column:
 
 
 @contextmanager
-def arranged(rows: DataFrame, training: Training) -> Iterator[DataFrame]:
-    """Cache what fitting needs of `rows`, in a layout that depends on nothing but the rows.
+def arranged(rows: DataFrame, training: Training, n_fits: int = 1) -> Iterator[DataFrame]:
+    """Cache what `n_fits` fits need of `rows`, in a layout that depends on neither files nor cluster.
 
     A forest draws its bootstrap samples per partition, in row order. Fixing both makes a seeded fit
-    come out the same from any files and on any cluster.
+    repeatable.
     """
-    n_rows = rows.count()
-    tasks = max(1, min(FEW_TASKS, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     needed = list(dict.fromkeys([*training.keys, *training.features, training.target]))
-    with cached(rows.select(needed).repartition(tasks, *needed).sortWithinPartitions(needed)) as laid_out:
+    dealt = rows.select(needed).repartition(_tasks_per_fit(rows.count(), n_fits), *needed)
+    with cached(dealt.sortWithinPartitions(needed)) as laid_out:
         yield laid_out
+
+
+def _tasks_per_fit(n_rows: int, n_fits: int) -> int:
+    """Even a tiny task reports statistics for every tree node, so many fits of a small table get few each."""
+    worthwhile = math.ceil(n_rows / (MIN_ROWS_PER_TASK * n_fits))
+    enough = TASK_STEP * math.ceil(n_rows / (TASK_STEP * ROWS_PER_TASK))
+    return max(1, min(worthwhile, enough, MAX_TASKS))

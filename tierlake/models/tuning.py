@@ -6,6 +6,8 @@ setting. Here each fold is encoded once, and all fits of all candidates share on
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 from statistics import fmean
 
 from pyspark.ml import Estimator
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tierlake.models.candidates import Candidate, Setting
 from tierlake.models.encoding import examples, fit_encoder
-from tierlake.models.fitted import FittedModel
+from tierlake.models.fitted import FittedModel, fit_classifier
 from tierlake.models.splits import arranged, fold_no
 from tierlake.runtime.threads import map_concurrently
 from tierlake.settings import Training
@@ -46,9 +48,10 @@ def tune(rows: DataFrame, candidates: Sequence[Candidate], training: Training) -
     if len({candidate.name for candidate in candidates}) < max(len(candidates), 1):
         raise ValueError("tuning needs one or more candidates with different names")
 
+    undecided = [candidate for candidate in candidates if len(candidate.settings) > 1]
+    all_scores = cross_validate(rows, undecided, training) if undecided else {}
+
     with arranged(rows, training) as laid_out:
-        undecided = [candidate for candidate in candidates if len(candidate.settings) > 1]
-        all_scores = cross_validate(laid_out, undecided, training) if undecided else {}
 
         def refit(candidate: Candidate) -> Tuned:
             scores = all_scores.get(candidate.name, [])
@@ -60,30 +63,34 @@ def tune(rows: DataFrame, candidates: Sequence[Candidate], training: Training) -
 
 def cross_validate(rows: DataFrame, candidates: Sequence[Candidate], training: Training) -> dict[str, list[float]]:
     """By candidate name: each setting's metric on a fold left out of the fit, averaged over the folds."""
-    spark, fold, metric = rows.sparkSession, fold_no(training), EVALUATOR_METRICS[training.metric]
-
-    def encode(number: int) -> tuple[DataFrame, DataFrame]:
-        others, left_out = rows.where(fold != number), rows.where(fold == number)
-        if left_out.isEmpty():
-            raise ValueError(f"there are too few usable rows for {training.folds} folds")
-        encoder = fit_encoder(others, training)
-        return examples(encoder, others), examples(encoder, left_out)
-
-    def try_out(trial: tuple[Estimator, DataFrame, DataFrame]) -> float:
-        classifier, others, left_out = trial
-        predictions = classifier.fit(others).transform(left_out)
-        return MulticlassClassificationEvaluator(metricName=metric).evaluate(predictions)
-
-    folds = map_concurrently(spark, encode, range(1, training.folds + 1), training.parallel_fits)
-    trials = [
-        (candidate.configured(setting), *sides)
-        for candidate in candidates
-        for setting in candidate.settings
-        for sides in folds
-    ]
-    # Grids tend to end with their costliest settings. Starting there leaves the short fits for last.
-    results = reversed(map_concurrently(spark, try_out, reversed(trials), training.parallel_fits))
+    spark = rows.sparkSession
+    settings = [(candidate, setting) for candidate in candidates for setting in candidate.settings]
+
+    with arranged(rows, training, n_fits=len(settings) * training.folds) as laid_out:
+        folds = map_concurrently(spark, partial(_encode_fold, laid_out, training), range(1, training.folds + 1))
+        trials = [(candidate.configured(setting), *fold) for candidate, setting in settings for fold in folds]
+        # Grids tend to end with their costliest settings. Starting there leaves the short fits for last.
+        scores = map_concurrently(
+            spark, lambda trial: _try_out(*trial, training.metric), reversed(trials), training.parallel_fits
+        )
+
+    in_order = reversed(scores)
     return {
-        candidate.name: [fmean(next(results) for _ in folds) for _ in candidate.settings]
+        candidate.name: [fmean(islice(in_order, training.folds)) for _ in candidate.settings]
         for candidate in candidates
     }
+
+
+def _encode_fold(rows: DataFrame, training: Training, number: int) -> tuple[DataFrame, DataFrame]:
+    """The examples of the other folds and of this one, both encoded as the other folds teach."""
+    in_fold = fold_no(training) == number
+    others, left_out = rows.where(~in_fold), rows.where(in_fold)
+    if left_out.isEmpty():
+        raise ValueError(f"there are too few usable rows for {training.folds} folds")
+    encoder = fit_encoder(others, training)
+    return examples(encoder, others), examples(encoder, left_out)
+
+
+def _try_out(classifier: Estimator, others: DataFrame, left_out: DataFrame, metric: str) -> float:
+    predictions = fit_classifier(classifier, others).transform(left_out)
+    return MulticlassClassificationEvaluator(metricName=EVALUATOR_METRICS[metric]).evaluate(predictions)

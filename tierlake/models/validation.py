@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierlake.models.fitted import PREDICTED, FittedModel
 from tierlake.models.splits import arranged, fold_no, held_out
+from tierlake.runtime.frames import materialise, spread
 from tierlake.runtime.threads import map_concurrently
 from tierlake.settings import Training
 
@@ -53,14 +54,14 @@ def predict_from_feature_sets(
 ) -> DataFrame:
     """Add `held_out`, and a prediction from each named subset of the numeric features under its name."""
     variants = [replace(training, numeric=tuple(features)) for features in feature_sets.values()]
-    with arranged(rows.where(~held_out(training)), training) as laid_out:
+    with arranged(rows.where(~held_out(training)), training, len(variants)) as laid_out:
         models = map_concurrently(
             rows.sparkSession,
             lambda variant: FittedModel.fit(laid_out, classifier, variant),
             variants,
             training.parallel_fits,
         )
-    scored = rows.withColumn("held_out", held_out(training))
+    scored = spread(rows).withColumn("held_out", held_out(training))
     for name, model in zip(feature_sets, models):
         scored = model.predict(scored, name)
     return scored
@@ -69,12 +70,16 @@ def predict_from_feature_sets(
 def _fit_and_predict(
     rows: DataFrame, parts: Sequence[tuple[Column, DataFrame]], classifier: Estimator, training: Training
 ) -> DataFrame:
-    """For each part, fit on the rows that meet its condition and predict its own rows."""
-    with arranged(rows, training) as laid_out:
+    """For each part, fit on the rows that meet its condition and predict its own rows.
+
+    The parts are stored one by one. In a single plan, every task would be sent all of the models.
+    """
+    with arranged(rows, training, len(parts)) as laid_out:
 
         def predict(part: tuple[Column, DataFrame]) -> DataFrame:
             learn_from, unseen = part
-            return FittedModel.fit(laid_out.where(learn_from), classifier, training).predict(unseen)
+            model = FittedModel.fit(laid_out.where(learn_from), classifier, training)
+            return materialise(model.predict(spread(unseen)))
 
         predictions = map_concurrently(rows.sparkSession, predict, parts, training.parallel_fits)
     return reduce(DataFrame.unionByName, predictions)

@@ -27,7 +27,9 @@ def score_sources(
     model: FittedModel, income: DataFrame, density: DataFrame, analysis: Analysis = Analysis()
 ) -> DataFrame:
     """Predict a tier for every pair of income and density rows with one key. No price is needed."""
-    return with_tier_probabilities(model, join_repeated([income.drop(NAME), density], PANEL_KEY), analysis)
+    # Scoring costs far more than the join. A shuffled join spreads it over all cores, however few the files.
+    pairs = join_repeated([income.drop(NAME), density.hint("merge")], PANEL_KEY)
+    return with_tier_probabilities(model, pairs, analysis)
 
 
 def publish_predictions(lake: Lake, name: str, stage: str = PRODUCTION) -> int:

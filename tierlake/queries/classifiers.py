@@ -13,7 +13,7 @@ from tierlake.models.tuning import tune
 from tierlake.plans.serving import with_tier_probabilities
 from tierlake.queries.encoding import DISTRICT, WITH_DISTRICT
 from tierlake.queries.inputs import ANALYSIS, TRAINING, usable_training_rows
-from tierlake.runtime.frames import local_frame
+from tierlake.runtime.frames import local_frame, spread
 from tierlake.schemas import CODE, PANEL_KEY, YEAR
 from tierlake.settings import DENSITY_FEATURES, INCOME_FEATURES, Training
 
@@ -27,7 +27,7 @@ def _fit_and_score(
     """Fit on all but the `unseen` rows, and score every row, marking those as `held_out`."""
     with arranged(rows.where(~unseen), training) as laid_out:
         model = FittedModel.fit(laid_out, classifier, training)
-    return model, with_tier_probabilities(model, rows.withColumn("held_out", unseen))
+    return model, with_tier_probabilities(model, spread(rows).withColumn("held_out", unseen))
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tierlake.plans.serving import review_deployed, score_sources
 from tierlake.plans.training import TrainingReport, train
 from tierlake.queries.classifiers import LABELLED_KEY, PREDICTION
 from tierlake.queries.inputs import CLEANED_SOURCES_SQL, TRAINING, density, income, read_table, usable_training_rows
-from tierlake.runtime.frames import local_frame
+from tierlake.runtime.frames import local_frame, spread
 from tierlake.runtime.threads import map_concurrently
 from tierlake.schemas import PANEL_KEY
 from tierlake.settings import Training
@@ -102,7 +102,7 @@ def reload_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     store, name = ModelStore(Lake.temporary(spark)), TRAINING.model_name
     rows = usable_training_rows(spark, data_dir).withColumn("held_out", held_out(TRAINING))
 
-    with arranged(rows.where("NOT held_out"), TRAINING) as laid_out:
+    with arranged(rows.where("NOT held_out"), TRAINING, n_fits=2) as laid_out:
 
         def fit_and_save(classifier: Estimator) -> tuple[int, FittedModel]:
             run_id, model = new_id(), FittedModel.fit(laid_out, classifier, TRAINING)
@@ -111,12 +111,13 @@ def reload_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
         saved = map_concurrently(spark, fit_and_save, [logistic(), forest(TRAINING.seed)])
 
+    scored = spread(rows)
     for run_id, model in saved:
         version = store.register(name, run_id, stage=PRODUCTION)
-        rows = model.predict(rows, f"v{version.number}_tier")
+        scored = model.predict(scored, f"v{version.number}_tier")
     _, promoted = store.load_model(name)
     store.promote(name, 1)
     _, rolled_back = store.load_model(name)
 
-    rows = rolled_back.predict(promoted.predict(rows, "promoted_tier"), "rolled_back_tier")
-    return rows.select(*LABELLED_KEY, "held_out", "v1_tier", "v2_tier", "promoted_tier", "rolled_back_tier")
+    scored = rolled_back.predict(promoted.predict(scored, "promoted_tier"), "rolled_back_tier")
+    return scored.select(*LABELLED_KEY, "held_out", "v1_tier", "v2_tier", "promoted_tier", "rolled_back_tier")

@@ -43,6 +43,12 @@ def pin_summary(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Prepare a scan for costly work per row. One with fewer splits than there are cores is shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the length of a block. Its lineage is kept, so lost blocks are recomputed."""
