@@ -37,6 +37,13 @@ def test_unknown_and_null_names_are_unresolved(prices, known):
     assert_rows(names.unresolved(prices, known, "name", "year"), [("Àlba", 2, 2013, 2016), (None, 1, 2015, 2015)])
 
 
+def test_a_code_is_suggested_only_where_just_one_fits(frame, authority):
+    # Made-up misspellings: an accent, a combining accent with a no-break space, and a tab.
+    expected = [("Àlba", 1, 1), ("A\u0300lba\xa0", 1, 1), ("\ttwin", 2, None), ("Albany", 0, None), (None, 0, None)]
+    misspelt = frame([row[:1] for row in expected], "name string")
+    assert_rows(names.with_likely_code(misspelt, authority, "code", "name"), expected)
+
+
 def test_shared_names_are_ambiguous(prices, known):
     assert_rows(names.ambiguous(prices, known, "name"), [(2, "twin", 2, 1), (3, "twin", 2, 1)])
 

@@ -29,6 +29,7 @@ STATEMENTS = {
     names.resolve_names: names.RESOLVED_PRICES_SQL,
     names.unresolved_names: names.UNRESOLVED_NAMES_SQL,
     names.offender_sample: names.OFFENDER_SAMPLE_SQL,
+    names.suggest_name_matches: names.SUGGESTED_MATCHES_SQL,
     names.ambiguous_names: names.AMBIGUOUS_NAMES_SQL,
     names.price_id_alignment: names.ID_ALIGNMENT_SQL,
     features.join_panel: features.PANEL_SQL,
@@ -48,6 +49,7 @@ STATEMENTS = {
     gates.gate_duplicate_keys: gates.DUPLICATE_KEYS_SQL,
     gates.gate_min_classes: gates.CLASS_COUNTS_SQL,
     profiles.class_balance: profiles.CLASS_BALANCE_SQL,
+    profiles.tier_transitions: profiles.TIER_TRANSITIONS_SQL,
     profiles.dataset_fingerprint: profiles.DATASET_FINGERPRINT_SQL,
     encoding.index_labels: encoding.LABEL_INDICES_SQL,
     encoding.one_hot_encode: encoding.DISTRICT_BLOCKS_SQL,

@@ -1,6 +1,7 @@
 """Reading and testing single values."""
 
 import operator
+import unicodedata
 from collections.abc import Iterable
 from functools import reduce
 
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+# The Latin letters beyond ASCII, and each of them without its accent.
+ACCENTED = "".join(map(chr, range(0xE0, 0x180)))
+UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in ACCENTED)
+
 
 def parse_double(column: str) -> Column:
     """Text as a double. Placeholders such as '-' or 'n/a' give null instead of an error."""
@@ -23,6 +28,12 @@ def name_key(column: str) -> Column:
     return F.lower(F.trim(column))
 
 
+def loose_name_key(column: str) -> Column:
+    """A name key that also ignores accents and the kind and amount of spacing. For suggestions, not joins."""
+    plain = F.regexp_replace(F.translate(F.lower(column), ACCENTED, UNACCENTED), r"\p{M}", "")
+    return F.trim(F.regexp_replace(plain, r"[\s\p{Z}]+", " "))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

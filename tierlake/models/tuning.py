@@ -82,7 +82,7 @@ def cross_validate(rows: DataFrame, candidates: Sequence[Candidate], training: T
 
 
 def _encode_fold(rows: DataFrame, training: Training, number: int) -> tuple[DataFrame, DataFrame]:
-    """The examples of the other folds and of this one, both encoded as the other folds teach."""
+    """The examples of the other folds and of this one, with encoders fitted on the other folds."""
     in_fold = fold_no(training) == number
     others, left_out = rows.where(~in_fold), rows.where(in_fold)
     if left_out.isEmpty():

@@ -7,7 +7,7 @@ by hint. The reports count rows per name before they join, which leaves no hot n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.values import all_filled, name_key
+from tierlake.functions.values import all_filled, loose_name_key, name_key
 from tierlake.operators.joins import lookup
 
 NAME_KEY = "name_key"
@@ -43,6 +43,18 @@ def unresolved(rows: DataFrame, names: DataFrame, name: str, period: str) -> Dat
     return resolve(per_name, names, name, "left_anti")
 
 
+def with_likely_code(rows: DataFrame, authority: DataFrame, code: str, name: str) -> DataFrame:
+    """Add the `n_codes` that bear a row's name apart from accents and spacing, and the code if just one does."""
+    similar = (
+        name_map(authority, code, name)
+        .groupBy(loose_name_key(NAME_KEY).alias(NAME_KEY))
+        .agg(F.count_distinct(code).alias("n_codes"), F.min(code).alias(code))
+        .withColumn(code, F.when(F.col("n_codes") == 1, F.col(code)))
+    )
+    matched = lookup(rows.withColumn(NAME_KEY, loose_name_key(name)), similar, [NAME_KEY])
+    return matched.drop(NAME_KEY).fillna({"n_codes": 0})
+
+
 def ambiguous(rows: DataFrame, names: DataFrame, name: str) -> DataFrame:
     """The map's rows whose name has several codes, with `n_codes` and the `n_rows` it would multiply."""
     uses = names.select(NAME_KEY, F.lit(True).alias("is_code")).unionByName(
@@ -65,7 +77,8 @@ def id_alignment(rows: DataFrame, names: DataFrame, name: str, own_id: str, code
             F.sum(F.when(F.col("aligned"), F.col("count")).otherwise(0)).alias("n_aligned"),
         )
     )
-    known = names.select(NAME_KEY).distinct().withColumn("known", F.lit(True))
+    # Counting the codes makes this start from the same map as the first lookup, so Spark derives it once.
+    known = names.groupBy(NAME_KEY).agg((F.count(code) > 0).alias("known"))
     return (
         lookup(per_name, known, [NAME_KEY])
         .groupBy(by)

@@ -24,6 +24,16 @@ def class_balance(df: DataFrame, period: str, target: str) -> DataFrame:
     return counts.select(period, target, "n_rows", (F.col("n_rows") / total).alias("class_share"))
 
 
+def class_transitions(df: DataFrame, entity: str, period: str, target: str, previous: str) -> DataFrame:
+    """Count entities by their class in a period and their `previous` class in the period just before.
+
+    `df` has one row per entity and period. The shares of one period and previous class add up to 1.
+    """
+    before = df.select(entity, (F.col(period) + 1).alias(period), F.col(target).alias(previous))
+    counts = df.join(before, [entity, period]).groupBy(period, previous, target).agg(F.count("*").alias("n_rows"))
+    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(period, previous)))
+
+
 def coverage(tables: Mapping[str, DataFrame], entity: str, period: str) -> DataFrame:
     """Per period and combination of `has_<table>` flags, the `n_entities` that just those tables hold."""
     keys = {name: table.select(entity, period) for name, table in tables.items()}

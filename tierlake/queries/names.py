@@ -55,6 +55,25 @@ def offender_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 OFFENDER_SAMPLE_SQL = f"SELECT neigh_name FROM ({UNRESOLVED_NAMES_SQL}) ORDER BY 1 NULLS FIRST LIMIT 5"
 
 
+def suggest_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A worklist for repairing unresolved names: the code that each most likely means, if there is one.
+
+    Names of every year count, so an outdated name is recognised too. Nothing is applied automatically.
+    """
+    lost = unresolved_names(spark, data_dir).select(NAME, "n_prices")
+    return names.with_likely_code(lost, income(spark, data_dir), CODE, NAME)
+
+
+_LOOSE_KEY_SQL = r"trim(regexp_replace(strip_accents(lower(neigh_name)), '[\s\p{Z}]+', ' ', 'g'))"
+
+SUGGESTED_MATCHES_SQL = f"""
+WITH {CLEANED_SOURCES_SQL}
+SELECT neigh_name, n_prices, count(neigh_code) AS n_codes, if(n_codes = 1, min(neigh_code), NULL) AS neigh_code
+FROM ({UNRESOLVED_NAMES_SQL})
+LEFT JOIN (SELECT DISTINCT neigh_code, {_LOOSE_KEY_SQL} AS loose_key FROM income) ON loose_key = {_LOOSE_KEY_SQL}
+GROUP BY neigh_name, n_prices"""
+
+
 def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that several codes share, with the number of prices that each of those codes would get."""
     shared = names.ambiguous(analysed(prices(spark, data_dir)), _name_map(spark, data_dir), NAME)

@@ -26,6 +26,26 @@ SELECT data_year, price_tier, count(*) AS n_rows,
 FROM training_rows GROUP BY GROUPING SETS ((data_year, price_tier), (price_tier))"""
 
 
+def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How neighbourhoods move between tiers from one year to the next.
+
+    The more of them stay, the more a random split flatters a model that has seen their other years.
+    """
+    rows = read_table(spark, data_dir, "training_rows")
+    return profiles.class_transitions(rows, CODE, YEAR, TRAINING.target, "previous_tier")
+
+
+TIER_TRANSITIONS_SQL = """
+SELECT data_year, previous_tier, price_tier, count(*) AS n_rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY data_year, previous_tier) AS share
+FROM (
+    SELECT *, lag(price_tier) OVER its_years AS previous_tier FROM training_rows
+    WINDOW its_years AS (PARTITION BY neigh_code ORDER BY data_year)
+    QUALIFY lag(data_year) OVER its_years = data_year - 1
+)
+GROUP BY data_year, previous_tier, price_tier"""
+
+
 def approx_neighbourhood_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many neighbourhoods income and density cover, per year and, under a null year, overall."""
     keys = {

@@ -1,27 +1,26 @@
-"""Streams of the files that arrive in a folder."""
+"""Streams of the files that arrive in a folder.
+
+A batch takes all files that are waiting. Cutting a backlog into smaller batches would make the jobs
+that merge rewrite the same folders once for each. Reader `options` such as `maxBytesPerTrigger` can
+still do so.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tierlake.sources.tables import Table
 
-BATCH_BYTES_PER_CORE = 256 * 1024**2
-
-
-def _reader(spark: SparkSession) -> DataStreamReader:
-    """Work off a backlog in batches sized to the cluster, which also bounds a hot key's share."""
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-
 
-def arriving_lines(spark: SparkSession, path: str) -> DataFrame:
+def arriving_lines(spark: SparkSession, path: str, **options: str | int) -> DataFrame:
     """The lines of text files, in the column `value`."""
-    return _reader(spark).text(path)
+    return spark.readStream.options(**options).text(path)
 
 
-def arriving_rows(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", **options: str | int
+) -> DataFrame:
     """The rows of columnar files in a folder or glob."""
-    return _reader(spark).load(path, file_format, schema)
+    return spark.readStream.load(path, file_format, schema, **options)
 
 
 def appended_rows(table: Table) -> DataFrame:
