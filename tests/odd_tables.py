@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tierlake.queries.inputs import INPUT_SCHEMAS
 
-CODES = [*range(1, 31), 2**40]
+CODES = [*range(1, 91), 2**40]
 YEARS = range(2012, 2019)
 LOADS = [datetime(year, 1, 1, tzinfo=UTC) - timedelta(seconds=early) for year in (2017, 2019, 2021) for early in (0, 1)]
 ODD_NAMES = [None, "", " ", "shared", " SHARED ", "\tplaça 3", "placa 4", "plaça  5", "Plaça 6 "]
@@ -146,4 +146,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
     for name, rows in tables.items():
         dice.shuffle(rows)
         schema = to_arrow_schema(INPUT_SCHEMAS[name])
-        pq.write_table(pa.table(list(map(list, zip(*rows))), schema=schema), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(2):
+            values = [list(column) for column in zip(*rows[part::2])]
+            pq.write_table(pa.table(values, schema=schema), folder / f"{name}.parquet" / f"{part}.parquet")

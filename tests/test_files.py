@@ -63,6 +63,15 @@ def test_a_json_array_cut_off_anywhere_is_one_row_of_nulls(read):
     assert_rows(read("density", *fragments), [(None,) * 9] * len(fragments))
 
 
+def test_text_after_a_json_array_is_not_overlooked(read):
+    assert_rows(read("density", '[{"Any": 1}]\n[{"Any": 2}]', '[{"Any": 3}] junk'), [(None,) * 9] * 2)
+
+
+def test_a_byte_order_mark_or_a_null_element_does_not_cost_a_file(read):
+    rows = read("density", '\ufeff[{"Any": 1}]', '[{"Any": 2}, null, {"Any": 3}]')
+    assert_rows(rows.select("data_year"), [(1,), (2,), (None,), (3,)])
+
+
 def test_json_lines_keep_their_history_nested(read):
     records = [
         {"_id": 1, "neigh_name ": "A", "info": [{"year": 2013, "PerMeter": 2, "Amount": 9}, None]},

@@ -7,24 +7,31 @@ a line or file that is not JSON becomes one row of nulls, which the later stages
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tierlake import schemas
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+BYTE_ORDER_MARK = "\ufeff"
+
+
+def _parse_whole(text: Column, schema: DataType) -> Column:
+    """The value of a text that is exactly one JSON value, and null for any other."""
+    # Spark's parser salvages the start of some cut-off texts and overlooks whatever follows a value.
+    # Put between two keys, only one whole value leaves both of them readable.
+    keys = F.json_object_keys(F.concat(F.lit('{"text":'), text, F.lit(',"after text":0}')))
+    return F.from_json(F.when(keys == F.lit(["text", "after text"]), text), schema, STANDARD_JSON)
+
+
+def _non_blank(texts: DataFrame) -> DataFrame:
+    return texts.where(F.col("value").rlike(r"\S"))
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """One record per non-blank line in the column `value`, for a batch or a stream."""
-    line = F.col("value")
-    # Spark's parser salvages the first fields of some cut-off lines and overlooks text after the
-    # record. Put between two keys, only a line that is exactly one JSON value leaves both readable.
-    wrapped = F.concat(F.lit('{"line":'), line, F.lit(',"after line":0}'))
-    is_json = F.json_object_keys(wrapped) == F.lit(["line", "after line"])
-    record = F.from_json(F.when(is_json, line), schema, STANDARD_JSON)
-    return lines.where(line.rlike(r"\S")).select(record.alias("record")).select("record.*")
+    return _non_blank(lines).select(_parse_whole(F.col("value"), schema).alias("record")).select("record.*")
 
 
 def _read_csv(reader: DataFrameReader, path: str, schema: StructType) -> DataFrame:
@@ -32,7 +39,10 @@ def _read_csv(reader: DataFrameReader, path: str, schema: StructType) -> DataFra
 
 
 def _read_json_array(reader: DataFrameReader, path: str, schema: StructType) -> DataFrame:
-    return reader.options(**STANDARD_JSON).json(path, schema, multiLine=True)
+    body = F.col("value")
+    text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    records = F.coalesce(_parse_whole(text, ArrayType(schema)), F.array(F.lit(None)))
+    return _non_blank(reader.text(path, wholetext=True)).select(F.inline(records))
 
 
 def _read_json_lines(reader: DataFrameReader, path: str, schema: StructType) -> DataFrame:

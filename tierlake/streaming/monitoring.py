@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.functions.values import utc_date
+from tierlake.operators.cleaning import stamp_load_time
 from tierlake.sources.lake import LIVE, Lake
 from tierlake.streaming.sinks import accumulate_into, state_on_disk
 from tierlake.tracking.registry import promotions
@@ -44,7 +45,7 @@ def track_daily_accuracy(lake: Lake, scored: DataFrame, interval: str | None = N
 def track_promotions(lake: Lake, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each model's latest promotion to each stage in `live/latest_promotions`.
 
-    Latest means by event time. The ids seen are kept as streaming state, so an event counts once,
+    Latest means by event time. The events seen are kept as streaming state, so each counts once,
     however long after it a copy arrives.
     """
     keys, promotion = ["model_name", "stage_name"], ["promoted_at", "event_id", "target_event_id"]
@@ -57,11 +58,21 @@ def track_promotions(lake: Lake, events: DataFrame, interval: str | None = None)
             .withColumn("model_bucket", F.pmod(F.hash("model_name"), F.lit(MODEL_BUCKETS)))
         )
 
-    first_copies = (
-        promotions(events)
-        .withColumnRenamed("event_at", "promoted_at")
-        .select(*keys, *promotion, F.lit(1).alias("n_promotions"))
-        .dropDuplicates(["event_id"])
-    )
+    arriving = promotions(events).withColumnRenamed("event_at", "promoted_at").select(*keys, *promotion)
+    new = _first_copies(arriving).withColumn("n_promotions", F.lit(1))
     with state_on_disk(lake.spark):
-        return accumulate_into(lake.table(LIVE, "latest_promotions"), first_copies, keys, latest, interval)
+        return accumulate_into(lake.table(LIVE, "latest_promotions"), new, keys, latest, interval)
+
+
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the first batch that holds it.
+
+    Unlike `dropDuplicates`, an aggregate combines any number of copies before they are shuffled.
+    """
+    return (
+        stamp_load_time(rows, "batch_time")
+        .groupBy(*rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
