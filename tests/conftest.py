@@ -67,7 +67,7 @@ def small_tables() -> str:
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    """Tables with enough training rows to judge a model's accuracy."""
+    """Tables with enough training rows to measure a model's accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -11,7 +11,8 @@ from tests.compare import assert_rows, assert_same_frames
 from tierlake.models import validation
 from tierlake.models.candidates import Candidate, default_candidates, forest, logistic
 from tierlake.models.fitted import PREDICTED, FittedModel
-from tierlake.models.splits import arranged, fold_no, held_out
+from tierlake.models.layout import arranged, fits_at_a_time
+from tierlake.models.splits import fold_no, held_out
 from tierlake.models.tuning import tune
 from tierlake.queries.classifiers import logistic_coefficients
 from tierlake.queries.encoding import train_validation_split
@@ -60,6 +61,11 @@ def test_a_seeded_forest_does_not_depend_on_how_its_rows_were_stored(rows):
     assert_same_frames(scores(rows), scores(rows.repartition(5)))
 
 
+def test_fits_run_side_by_side_only_while_one_cannot_fill_the_cluster(spark):
+    assert fits_at_a_time(spark.range(10, numPartitions=1), Training(parallel_fits=3)) == 3
+    assert fits_at_a_time(spark.range(10**9, numPartitions=10_000), Training(parallel_fits=3)) == 1
+
+
 def test_a_model_has_no_class_besides_those_it_saw(model):
     assert model.labels == ["high", "low", "mid"]
     assert model.pipeline.stages[-1].numClasses == 3

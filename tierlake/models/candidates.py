@@ -31,6 +31,10 @@ class Candidate:
         """Every combination in the grid, with the last parameter varying fastest."""
         return [dict(zip(self.grid, values)) for values in itertools.product(*self.grid.values())]
 
+    @property
+    def has_choice(self) -> bool:
+        return len(self.settings) > 1
+
     def configured(self, setting: Setting) -> Estimator:
         """A separate copy of the classifier with one setting applied."""
         classifier = self.classifier.copy()

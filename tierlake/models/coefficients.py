@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierlake.models.candidates import logistic
 from tierlake.models.encoding import examples, fit_encoder
 from tierlake.models.fitted import fit_classifier
-from tierlake.models.splits import arranged
+from tierlake.models.layout import arranged
 from tierlake.runtime.frames import local_frame
 from tierlake.settings import Training
 

@@ -1,23 +1,23 @@
 """Grid search by cross-validation, for several classifiers at once.
 
 Spark's CrossValidator takes one classifier and one fold at a time, and refits the encoders for every
-setting. Here each fold is encoded once, and all fits of all candidates share one pool.
+setting. Here each fold is encoded once, and candidates, settings and folds all run side by side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from itertools import product
 from statistics import fmean
 
-from pyspark.ml import Estimator
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame
 
 from tierlake.models.candidates import Candidate, Setting
 from tierlake.models.encoding import examples, fit_encoder
 from tierlake.models.fitted import FittedModel, fit_classifier
-from tierlake.models.splits import arranged, fold_no
+from tierlake.models.layout import arranged, fits_at_a_time
+from tierlake.models.splits import fold_no
 from tierlake.runtime.threads import map_concurrently
 from tierlake.settings import Training
 
@@ -43,54 +43,60 @@ class Tuned:
     model: FittedModel
 
 
+@dataclass(frozen=True)
+class Fold:
+    """The examples of one fold and of the `others`, with encoders that were fitted on the others."""
+
+    others: DataFrame
+    left_out: DataFrame
+
+
 def tune(rows: DataFrame, candidates: Sequence[Candidate], training: Training) -> list[Tuned]:
     """Choose each candidate's best setting on usable `rows`, the earlier on a tie, and refit with it."""
     if len({candidate.name for candidate in candidates}) < max(len(candidates), 1):
         raise ValueError("tuning needs one or more candidates with different names")
 
-    undecided = [candidate for candidate in candidates if len(candidate.settings) > 1]
-    all_scores = cross_validate(rows, undecided, training) if undecided else {}
-
-    with arranged(rows, training) as laid_out:
+    with arranged(rows, training) as laid_out, _folds(rows, candidates, training) as folds:
 
-        def refit(candidate: Candidate) -> Tuned:
-            scores = all_scores.get(candidate.name, [])
+        def tune_one(candidate: Candidate) -> Tuned:
+            scores = _cross_validate(candidate, folds, training) if candidate.has_choice else []
             best = candidate.settings[scores.index(max(scores)) if scores else 0]
             return Tuned(candidate, scores, best, FittedModel.fit(laid_out, candidate.configured(best), training))
 
-        return map_concurrently(rows.sparkSession, refit, candidates, training.parallel_fits)
+        return map_concurrently(rows.sparkSession, tune_one, candidates)
 
 
-def cross_validate(rows: DataFrame, candidates: Sequence[Candidate], training: Training) -> dict[str, list[float]]:
-    """By candidate name: each setting's metric on a fold left out of the fit, averaged over the folds."""
-    spark = rows.sparkSession
-    settings = [(candidate, setting) for candidate in candidates for setting in candidate.settings]
+@contextmanager
+def _folds(rows: DataFrame, candidates: Sequence[Candidate], training: Training) -> Iterator[list[Fold]]:
+    """The folds, encoded once for all candidates; none if no candidate has a choice of settings."""
+    n_settings = sum(len(candidate.settings) for candidate in candidates if candidate.has_choice)
+    if not n_settings:
+        yield []
+        return
+    with arranged(rows, training, n_fits=n_settings * training.folds) as laid_out:
+        numbers = range(1, training.folds + 1)
+        yield map_concurrently(rows.sparkSession, lambda number: _encode_fold(laid_out, number, training), numbers)
 
-    with arranged(rows, training, n_fits=len(settings) * training.folds) as laid_out:
-        folds = map_concurrently(spark, partial(_encode_fold, laid_out, training), range(1, training.folds + 1))
-        trials = [(candidate.configured(setting), *fold) for candidate, setting in settings for fold in folds]
-        # Grids tend to end with their costliest settings. Starting there leaves the short fits for last.
-        scores = map_concurrently(
-            spark, lambda trial: _try_out(*trial, training.metric), reversed(trials), training.parallel_fits
-        )
 
-    in_order = reversed(scores)
-    return {
-        candidate.name: [fmean(islice(in_order, training.folds)) for _ in candidate.settings]
-        for candidate in candidates
-    }
-
-
-def _encode_fold(rows: DataFrame, training: Training, number: int) -> tuple[DataFrame, DataFrame]:
-    """The examples of the other folds and of this one, with encoders fitted on the other folds."""
+def _encode_fold(rows: DataFrame, number: int, training: Training) -> Fold:
     in_fold = fold_no(training) == number
     others, left_out = rows.where(~in_fold), rows.where(in_fold)
     if left_out.isEmpty():
         raise ValueError(f"there are too few usable rows for {training.folds} folds")
     encoder = fit_encoder(others, training)
-    return examples(encoder, others), examples(encoder, left_out)
+    return Fold(examples(encoder, others), examples(encoder, left_out))
+
+
+def _cross_validate(candidate: Candidate, folds: Sequence[Fold], training: Training) -> list[float]:
+    """Each setting's metric on the rows left out of the fit, averaged over the folds."""
 
+    def try_out(trial: tuple[Setting, Fold]) -> float:
+        setting, fold = trial
+        predictions = fit_classifier(candidate.configured(setting), fold.others).transform(fold.left_out)
+        return MulticlassClassificationEvaluator(metricName=EVALUATOR_METRICS[training.metric]).evaluate(predictions)
 
-def _try_out(classifier: Estimator, others: DataFrame, left_out: DataFrame, metric: str) -> float:
-    predictions = fit_classifier(classifier, others).transform(left_out)
-    return MulticlassClassificationEvaluator(metricName=EVALUATOR_METRICS[metric]).evaluate(predictions)
+    # Grids tend to end with their costliest settings. Starting there leaves the short fits for last.
+    trials = list(product(candidate.settings, folds))[::-1]
+    typical = folds[0].others
+    scores = map_concurrently(typical.sparkSession, try_out, trials, fits_at_a_time(typical, training))[::-1]
+    return [fmean(scores[start : start + len(folds)]) for start in range(0, len(scores), len(folds))]

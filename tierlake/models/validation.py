@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.models.fitted import PREDICTED, FittedModel
-from tierlake.models.splits import arranged, fold_no, held_out
+from tierlake.models.layout import arranged, fits_at_a_time
+from tierlake.models.splits import fold_no, held_out
 from tierlake.runtime.frames import materialise, spread
 from tierlake.runtime.threads import map_concurrently
 from tierlake.settings import Training
@@ -59,7 +60,7 @@ def predict_from_feature_sets(
             rows.sparkSession,
             lambda variant: FittedModel.fit(laid_out, classifier, variant),
             variants,
-            training.parallel_fits,
+            fits_at_a_time(laid_out, training),
         )
     scored = spread(rows).withColumn("held_out", held_out(training))
     for name, model in zip(feature_sets, models):
@@ -81,5 +82,5 @@ def _fit_and_predict(
             model = FittedModel.fit(laid_out.where(learn_from), classifier, training)
             return materialise(model.predict(spread(unseen)))
 
-        predictions = map_concurrently(rows.sparkSession, predict, parts, training.parallel_fits)
+        predictions = map_concurrently(rows.sparkSession, predict, parts, fits_at_a_time(laid_out, training))
     return reduce(DataFrame.unionByName, predictions)

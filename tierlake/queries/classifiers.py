@@ -8,7 +8,8 @@ from tierlake.models import validation
 from tierlake.models.candidates import default_candidates, forest, logistic
 from tierlake.models.coefficients import standardised_coefficients
 from tierlake.models.fitted import PREDICTED, FittedModel
-from tierlake.models.splits import arranged, held_out
+from tierlake.models.layout import arranged
+from tierlake.models.splits import held_out
 from tierlake.models.tuning import tune
 from tierlake.plans.serving import with_tier_probabilities
 from tierlake.queries.encoding import DISTRICT, WITH_DISTRICT

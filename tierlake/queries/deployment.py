@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.models.candidates import Candidate, forest, logistic
 from tierlake.models.fitted import SCORABLE, FittedModel
-from tierlake.models.splits import arranged, held_out
+from tierlake.models.layout import arranged
+from tierlake.models.splits import held_out
 from tierlake.operators.metrics import METRICS
 from tierlake.plans.serving import review_deployed, score_sources
 from tierlake.plans.training import TrainingReport, train

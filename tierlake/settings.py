@@ -43,7 +43,7 @@ class Training:
         folds: the number of cross-validation folds.
         metric: what tuning and promotion maximise: accuracy, weighted_recall,
             weighted_precision or f1.
-        parallel_fits: how many fits are submitted to the cluster at a time.
+        parallel_fits: the most fits of one candidate that run at a time. Large tables get fewer.
         experiment, model_name: the names used in the run log and in the registry.
     """
 
