@@ -16,6 +16,7 @@ CODES = [*range(1, 91), 2**40]
 YEARS = range(2012, 2019)
 LOADS = [datetime(year, 1, 1, tzinfo=UTC) - timedelta(seconds=early) for year in (2017, 2019, 2021) for early in (0, 1)]
 ODD_NAMES = [None, "", " ", "shared", " SHARED ", "\tplaça 3", "placa 4", "plaça  5", "Plaça 6 "]
+PRICE_ONLY_NAMES = [None, "Nowhere", "Placa 20", "Plaça\xa021", "shàred"]
 ODD_NUMBERS = [None, nan, inf, -inf, 0.0, 7.5]
 
 
@@ -59,7 +60,10 @@ def _landed(dice: Dice) -> dict[str, list[tuple]]:
         for code, name in names
     ]
     tables = {"income_rows": income, "density_rows": density, "price_records": prices}
-    return {name: dice.with_copies([(*row, dice.choice(LOADS)) for row in rows]) for name, rows in tables.items()}
+    landed = {name: dice.with_copies([(*row, dice.choice(LOADS)) for row in rows]) for name, rows in tables.items()}
+    for name, load in zip(PRICE_ONLY_NAMES, LOADS):
+        landed["price_records"].append((1, name, 1, "district", [(2012, 1.0), (2014, nan), (2016, 2.0)], load))
+    return landed
 
 
 def _price_lines(dice: Dice) -> list[tuple]:
