@@ -6,23 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierlake.llm.expressions import document_id, whole_text
 from tierlake.runtime.frames import spread
 
 PORTION_SIZE = 1 << 20
 
 
-def whole_text() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
-
-
-def document_id() -> Column:
-    return F.col("doc_id").cast("long").alias("doc_id")
-
-
 def utf8_texts(docs: DataFrame, *extra: Column) -> DataFrame:
     """`doc_id`, `text` as UTF-8 bytes and the `extra` columns, spread over all cores.
 

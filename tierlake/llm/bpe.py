@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tierlake.llm.batches import document_id, list_column, map_portions, utf8_texts
+from tierlake.llm.batches import list_column, map_portions, utf8_texts
+from tierlake.llm.expressions import document_id
 from tierlake.llm.merge_trees import GAP, Merges
 
 _CACHE_BYTES = 64 << 20
@@ -92,7 +93,8 @@ class Codec:
     def __init__(self, definition: str):
         parts = json.loads(definition)
         model, vocabulary = parts["model"], parts["model"]["vocab"]
-        shell = Tokenizer.from_str(json.dumps(parts | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
+        without_tokens = {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
+        shell = Tokenizer.from_str(json.dumps(parts | without_tokens))
         self._normalise = shell.normalizer.normalize_str if shell.normalizer else str
         self._pre_tokenise = shell.pre_tokenizer.pre_tokenize_str
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.batches import document_id, whole_text
+from tierlake.llm.expressions import document_id, whole_text
 from tierlake.llm.lookups import apply_verdicts, attach
 from tierlake.runtime.frames import materialise
 

@@ -5,14 +5,14 @@ its own fences, which are joined back. Fences lie well outside the quartiles, so
 they remove nothing from a clean source.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm import sketches
-from tierlake.llm.batches import document_id, whole_text
+from tierlake.llm.expressions import document_id, once, whole_text
 from tierlake.llm.lookups import apply_verdicts, broadcast_if_short
 from tierlake.operators.joins import lookup
 from tierlake.runtime.frames import materialise
@@ -118,7 +118,7 @@ def count_traits(docs: DataFrame) -> DataFrame:
         "n_non_letters": F.regexp_count("text", F.lit(NON_LETTER)),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _once(F.col("words"), _count_repeated_words),
+        "n_repeat_words": once(F.col("words"), _count_repeated_words),
     }
     return parts.select("doc_id", "lang", "source", *(n.cast("long").alias(name) for name, n in counts.items()))
 
@@ -155,11 +155,6 @@ def _beyond_fences(signal: Signal, reach: float) -> Column:
     return too_high | (signal.value < usual["lower"] - margin) if signal.two_sided else too_high
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, even where `use` reads it inside a loop over an array."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _count_repeated_words(words: Column) -> Column:
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
     starts = F.sequence(F.lit(0), n_windows - 1)
@@ -185,5 +180,5 @@ def _count_repeated_words(words: Column) -> Column:
     return (
         F.when(n_windows < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-        .otherwise(_once(_once(F.sort_array(windows), starts_of_repeats), covered_words))
+        .otherwise(once(once(F.sort_array(windows), starts_of_repeats), covered_words))
     )

@@ -5,12 +5,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm import bpe
+from tierlake.llm import bpe, mixing
 from tierlake.llm.exact_dedup import find_exact_copies
+from tierlake.llm.licenses import scan_licenses
+from tierlake.llm.lm_scoring import LanguageModel
 from tierlake.llm.quality import judge_quality
 from tierlake.llm.simhash import find_near_copies
+from tierlake.llm.substring_dedup import remove_repeats
+from tierlake.llm.token_counts import count_tokens
 
-WORD_TOKENIZER = "word_bpe_49k.json"
+WORD_TOKENIZER, PIECE_TOKENIZER = "word_bpe_49k.json", "piece_bpe_32k.model"
+CONTEXT_LIMIT = 4_096
+N_FOLDS, HELD_OUT_FOLD = 7, 2
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +65,48 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of three-word shingles, and its group at a distance of up to three bits."""
     groups = find_near_copies(read_documents(spark, data_dir))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's slot in a mix that damps the large sources, and whether the mix reaches that slot."""
+    docs = read_documents(spark, data_dir)
+    return mixing.schedule(docs, mixing.tempered_weights(docs))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        *("doc_id", "n_words", "n_base", "first_word", "last_word"),
+        *(F.array_join(labels, ",").alias(labels) for labels in ("base_labels", "labels")),
+        "score",
+    )
+
+
+def token_lengths(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's length in bytes and tokens, and whether it is too long for one context."""
+    counts = count_tokens(read_documents(spark, data_dir), tokenizer_file(PIECE_TOKENIZER, tokenizer_dir))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_LIMIT).alias("over_limit"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model that learnt from six sevenths of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model = LanguageModel.train(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds, with the spans that repeat."""
+    removed = F.filter("spans", lambda span: span["removed"])
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        (F.size("spans") > 0).alias("has_repeats"),
+        F.size(removed).cast("long").alias("n_removed_spans"),
+        F.aggregate(removed["n_words"], F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed_words"),
+        F.to_json("spans").alias("spans"),
+        F.col("text").alias("clean_text"),
+    )

@@ -127,7 +127,7 @@ def block_masks(max_distance: int, n_prints: int) -> list[int]:
 def _grow_shards(distinct: DataFrame, masks: list[int], n_shards: int, shard_nodes: int) -> DataFrame:
     fingerprint = F.col("fingerprint")
     keys = F.array(*(F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks))
-    nodes = distinct.select(fingerprint, F.explode(keys).alias("key")).withColumn("shard", F.pmod("key", F.lit(n_shards)))
+    nodes = distinct.withColumn("key", F.explode(keys)).withColumn("shard", F.pmod("key", F.lit(n_shards)))
     sizes = nodes.groupBy("shard").agg(F.ceil(F.count("*") / shard_nodes).alias("n_pieces"))
     overfull = broadcast_if_short(materialise(sizes.where("n_pieces > 1")), MAX_BROADCAST_SHARDS)
     address = ["shard", "piece", "n_pieces"]
