@@ -49,6 +49,17 @@ def test_a_crowded_bucket_loses_no_link_and_makes_no_false_one(frame, cell_size)
     assert smallest_reachable(shingles, links) == smallest_reachable(shingles, pairs)
 
 
+def test_a_crowd_around_one_passage_is_not_compared_pair_by_pair(frame):
+    passage = prose(0, 60)
+    texts = [f"{prose(seed, seed % 40 + 3)} {passage}" for seed in range(1, 1_201)]
+    rows = [(str(number).encode(), text.encode(), [1], 1) for number, text in enumerate(texts)]
+    paragraphs = frame(rows, "digest binary, words binary, bands array<long>, n_copies long")
+    verified = link_paragraphs(paragraphs, Banding(), cell_size=20).collect()
+    # Those with up to 11 words of their own are alike to those with 3. No other is even looked at.
+    assert {row.digest for row in verified} == {digest for digest, text, *_ in rows if len(text.split()) <= 71}
+    assert len({row.leader for row in verified}) == 1 and len(verified) < 300
+
+
 def test_a_chain_of_near_copies_keeps_only_its_first_paragraph(documents):
     # No two of these share 30 words in a row, so only their similarity can link them.
     first = prose(1, 55)

@@ -7,11 +7,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.batches import map_portions
 from tierlake.llm.components import LocalGroups
+from tierlake.llm.expressions import once
 from tierlake.llm.lookups import attach
 from tierlake.runtime.frames import materialise
 
@@ -38,6 +39,11 @@ class Banding:
                     return n_bands, n_rows
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The similarity as a fraction, for comparisons without rounding."""
+        return Fraction(self.similarity).limit_denominator().as_integer_ratio()
+
     def shingles(self, words: np.ndarray) -> np.ndarray:
         """From hashes of words, the hash of the shingle that starts at each. The last few run off the end."""
         hashes = np.zeros_like(words)
@@ -67,16 +73,28 @@ def link_paragraphs(paragraphs: DataFrame, banding: Banding, cell_size: int = 1_
     """Links that connect all paragraphs which share a band and are truly alike, and no unlike ones.
 
     `paragraphs` is a stored table of distinct paragraphs: `digest`, `words` (joined by spaces), `bands`
-    and `n_copies`. The most copied paragraph of a bucket is its pivot, and the buckets of one pivot form
-    a circle, so a pair that collides in many bands is verified once. A circle is dealt into cells of
-    about `cell_size`, each with the pivot in it. What a cell connects to the pivot needs no more
-    comparisons, which keeps a huge group of near copies linear. The rest meet every cell of the circle.
+    and `n_copies`. A bucket of more than `cell_size` gives way to the keys of `_prefix_keys`.
+
+    The most typical paragraph of a bucket is its pivot, and the buckets of one pivot form a circle, so a
+    pair that collides in many bands is verified once. A circle is dealt into cells of about `cell_size`,
+    each with the pivot in it. What a cell connects to the pivot needs no more comparisons, which keeps
+    a huge group of near copies linear. The rest meet every cell of the circle.
     """
     digest, pivot, n = F.col("digest"), F.col("pivot"), F.count("*").alias("n")
-    entries = paragraphs.select(digest, "n_copies", F.explode("bands").alias("band"))
-    most_copied = F.max(F.struct("n_copies", digest))["digest"].alias("pivot")
-    buckets = materialise(entries.groupBy("band").agg(n, most_copied).where("n > 1"))
-    members = materialise(attach(entries, buckets, "band", "n").where(pivot != digest).select(pivot, digest).distinct())
+
+    def colliding(entries: DataFrame) -> DataFrame:
+        """The entries whose `key` is shared, with the size `n` and the `pivot` of its bucket."""
+        most_typical = F.min(F.struct("lead", -F.col("n_copies"), digest))["digest"].alias("pivot")
+        buckets = materialise(entries.groupBy("key").agg(n, most_typical).where("n > 1"))
+        return attach(entries, buckets, "key", "n").where("n > 1")
+
+    in_bands = colliding(paragraphs.select(digest, "n_copies", F.lit(0).alias("lead"), F.explode("bands").alias("key")))
+    crowded, members = F.col("n") > cell_size, in_bands.select(pivot, digest)
+    crowd = materialise(paragraphs.join(in_bands.where(crowded).select(digest).distinct(), "digest"))
+    if not crowd.isEmpty():
+        by_prefix = colliding(materialise(_prefix_keys(crowd, banding)))
+        members = in_bands.where(~crowded).select(pivot, digest).union(by_prefix.select(pivot, digest))
+    members = materialise(members.where(pivot != digest).distinct())
 
     def dealt(rows: DataFrame, part: str) -> tuple[DataFrame, DataFrame]:
         """The rows with the `part` of their circle that each is in, and all parts of all circles."""
@@ -99,6 +117,37 @@ def link_paragraphs(paragraphs: DataFrame, banding: Banding, cell_size: int = 1_
     return links.union(verified(meetings, "cell", "party")).select(digest, "leader")
 
 
+def _prefix_keys(crowd: DataFrame, banding: Banding) -> DataFrame:
+    """Keys of which any two alike paragraphs of the crowd share one, and most unlike ones none.
+
+    Crowds form around a common passage, and are mostly unlike because of the words beside it. With each
+    paragraph's shingles ordered from the rarest, take the first that a pair shares. The `lead` shingles
+    before it, on either side, can only add to the union, which bounds the similarity from above.
+    """
+    width, lead = banding.shingle_words, F.col("lead")
+
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - width + 1)
+        return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width))))
+
+    every_shingle = F.explode(once(F.split(F.col("words").cast("string"), " "), shingles)).alias("key")
+    held = materialise(crowd.select("digest", "n_copies", every_shingle))
+    shared = materialise(held.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    own = Window.partitionBy("digest")
+    ordered = attach(held, shared, "key", "n").withColumns(
+        {"lead": F.row_number().over(own.orderBy("n", "key")) - 1, "size": F.count("*").over(own)}
+    )
+
+    def can_match(other_lead: Column | int) -> Column:
+        least, of = banding.ratio
+        return (F.col("size") - lead) * of >= (F.col("size") + other_lead) * least
+
+    prefixes = materialise(ordered.where(F.isnotnull("n") & can_match(0)).drop("n"))
+    best = prefixes.groupBy("key").agg(F.count("*").alias("n"), F.min(lead).alias("least_lead"))
+    hopeful = attach(prefixes, best, "key", "n").where(can_match(F.col("least_lead")))
+    return hopeful.select("digest", "n_copies", "lead", "key")
+
+
 def _verify_cells(members: DataFrame, cell: Sequence[Column | str], banding: Banding) -> DataFrame:
     """Each member with the `leader` of its cluster in its cell. The pivot leads the cluster that it is in."""
 
@@ -133,7 +182,7 @@ def cluster(paragraphs: Sequence[bytes], banding: Banding) -> np.ndarray:
         overlaps += (holds @ holds.T).astype(np.int64)
 
     # overlap / (size + size - overlap) >= similarity, in whole numbers
-    least, of = Fraction(str(banding.similarity)).limit_denominator().as_integer_ratio()
+    least, of = banding.ratio
     groups = LocalGroups(len(sets))
     groups.link(*np.nonzero(np.triu(overlaps * (of + least) >= least * np.add.outer(sizes, sizes), 1)))
     return groups.leaders
