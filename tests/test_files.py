@@ -7,6 +7,9 @@ import pytest
 
 from tests.compare import assert_rows
 from tierlake.sources.files import SOURCES, source_names
+from tierlake.sources.lake import LIVE
+from tierlake.streaming import ingest
+from tierlake.streaming.arrivals import arriving_lines
 
 
 @pytest.fixture
@@ -69,7 +72,28 @@ def test_text_after_a_json_array_is_not_overlooked(read):
 
 def test_a_byte_order_mark_or_a_null_element_does_not_cost_a_file(read):
     rows = read("density", '\ufeff[{"Any": 1}]', '[{"Any": 2}, null, {"Any": 3}]')
-    assert_rows(rows.select("data_year"), [(1,), (2,), (None,), (3,)])
+    assert_rows(rows.select("data_year"), [(1,), (2,), (3,)])
+
+
+STRAY_ELEMENTS = ["5", "true", '"text"', '""', "null", '[{"Any": 9, "year": 9}]', r'"{\"Any\": 9, \"year\": 9}"']
+
+
+def test_an_element_that_is_no_object_gives_no_row_and_costs_no_other(read):
+    template = '[%s, {"Any": 1, "Nom_Barri": "{a"}, %s, {}, {"Any": "2", "Codi_Barri": 3}]'
+    rows = read("density", *(template % (stray, stray) for stray in STRAY_ELEMENTS))
+    expected = [(1, "{a", None), (None, None, None), (None, None, 3)]
+    assert_rows(rows.select("data_year", "neigh_name", "neigh_code"), expected * len(STRAY_ELEMENTS))
+
+
+def test_a_history_keeps_its_length_and_its_prices_beside_an_element_that_is_no_object(spark, read, lake, tmp_path):
+    template = '{"info": [{"year": 2013, "PerMeter": 2}, %s, {"year": 2014, "PerMeter": 0.1}], "neigh_name ": "{a"}'
+    records = read("price", "\n".join(template % stray for stray in STRAY_ELEMENTS))
+    history = [{"data_year": 2013, "per_meter": 2.0}, None, {"data_year": 2014, "per_meter": 0.1}]
+    assert_rows(records.select("neigh_name", "info"), [("{a", history)] * len(STRAY_ELEMENTS))
+
+    ingest.land_prices(lake, arriving_lines(spark, str(tmp_path / "price"))).awaitTermination()
+    ingest.format_prices(lake).awaitTermination()
+    assert_rows(lake.read(LIVE, "price"), [("{a", 2013, 2.0), ("{a", 2014, 0.1)] * len(STRAY_ELEMENTS))
 
 
 def test_json_lines_keep_their_history_nested(read):

@@ -1,7 +1,8 @@
 """The raw sources, and a reader for each of their file formats.
 
 Readers never infer a schema and never fail on bad content: a cell of the wrong type becomes null, and
-a line or file that is not JSON becomes one row of nulls, which the later stages count and drop.
+a line or file that is not JSON becomes one row of nulls, which the later stages count and drop. An element
+that is no object costs only itself: it gives no row in a file's array, and a null in a record's list.
 """
 
 from collections.abc import Mapping
@@ -9,29 +10,68 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tierlake import schemas
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BYTE_ORDER_MARK = "\ufeff"
+QUOTED_BRACE = r'"(\{|\\u007[bB])'
+TEXTS = ArrayType(StringType())
 
 
-def _parse_whole(text: Column, schema: DataType) -> Column:
-    """The value of a text that is exactly one JSON value, and null for any other."""
+def _if_valid(text: Column) -> Column:
+    """A text that is exactly one JSON value, and null for any other."""
     # Spark's parser salvages the start of some cut-off texts and overlooks whatever follows a value.
     # Put between two keys, only one whole value leaves both of them readable.
     keys = F.json_object_keys(F.concat(F.lit('{"text":'), text, F.lit(',"after text":0}')))
-    return F.from_json(F.when(keys == F.lit(["text", "after text"]), text), schema, STANDARD_JSON)
+    return F.when(keys == F.lit(["text", "after text"]), text)
 
 
-def _non_blank(texts: DataFrame) -> DataFrame:
-    return texts.where(F.col("value").rlike(r"\S"))
+def _parse(text: Column, schema: DataType) -> Column:
+    return F.from_json(text, schema, STANDARD_JSON)
+
+
+def _unmistakable(text: Column) -> Column:
+    """The text with every string that begins like an object altered, and null if it has none."""
+    return F.when(text.rlike(QUOTED_BRACE), F.regexp_replace(text, QUOTED_BRACE, '"'))
+
+
+def _parse_each(elements: Column, unmistakable: Column, schema: StructType) -> Column:
+    """Parse the texts of a list's elements one by one, so that one which is no object just becomes null.
+
+    As text, a string has lost its quotes. The same list from `_unmistakable` tells it from an object.
+    """
+    return F.zip_with(
+        elements,
+        F.coalesce(unmistakable, elements),
+        lambda text, telling: F.when(telling.startswith("{"), _parse(text, schema)),
+    )
+
+
+def _valid_texts(texts: DataFrame, text: Column) -> DataFrame:
+    """The column `text` for each row whose `value` is not blank: valid JSON, or null."""
+    return texts.where(F.col("value").rlike(r"\S")).select(_if_valid(text).alias("text"))
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """One record per non-blank line in the column `value`, for a batch or a stream."""
-    return _non_blank(lines).select(_parse_whole(F.col("value"), schema).alias("record")).select("record.*")
+    lists = {part.name: part.dataType.elementType for part in schema if _is_list_of_objects(part.dataType)}
+    shallow = StructType([StructField(part.name, TEXTS) if part.name in lists else part for part in schema])
+    text, record, altered = F.col("text"), F.col("record"), F.col("altered")
+
+    def value(name: str) -> Column:
+        return _parse_each(record[name], altered[name], lists[name]) if name in lists else record[name]
+
+    return (
+        _valid_texts(lines, F.col("value"))
+        .select(_parse(text, shallow).alias("record"), _parse(_unmistakable(text), shallow).alias("altered"))
+        .select(*(value(name).alias(name) for name in schema.names))
+    )
+
+
+def _is_list_of_objects(kind: DataType) -> bool:
+    return isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType)
 
 
 def _read_csv(reader: DataFrameReader, path: str, schema: StructType) -> DataFrame:
@@ -39,10 +79,13 @@ def _read_csv(reader: DataFrameReader, path: str, schema: StructType) -> DataFra
 
 
 def _read_json_array(reader: DataFrameReader, path: str, schema: StructType) -> DataFrame:
-    body = F.col("value")
-    text = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
-    records = F.coalesce(_parse_whole(text, ArrayType(schema)), F.array(F.lit(None)))
-    return _non_blank(reader.text(path, wholetext=True)).select(F.inline(records))
+    body, text = F.col("value"), F.col("text")
+    unmarked = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    # Only a file with an element that is no object needs its elements parsed one by one.
+    one_by_one = _parse_each(_parse(text, TEXTS), _parse(_unmistakable(text), TEXTS), schema)
+    objects = F.array_compact(F.coalesce(_parse(text, ArrayType(schema)), one_by_one))
+    records = F.coalesce(objects, F.array(F.lit(None)))
+    return _valid_texts(reader.text(path, wholetext=True), unmarked).select(F.inline(records))
 
 
 def _read_json_lines(reader: DataFrameReader, path: str, schema: StructType) -> DataFrame:
@@ -58,7 +101,7 @@ class Source:
 
     Attributes:
         file_format: 'csv' (cells bind by position, after one header line), 'json_array' (one array per
-            file, so a file is read by a single task) or 'json_lines'.
+            file, which a single task reads whole and which must stay under 2 GB) or 'json_lines'.
         location: a file, folder or glob, relative to the raw folder. Subfolders are read too.
         schema: the records under their safe column names.
         json_keys: the exact JSON key of each column or nested field that goes by another name in the
