@@ -14,7 +14,6 @@ N_ROWS = 60_000
 def small_cluster(configure, monkeypatch):
     """Scale the size limits down, so that these tables are planned as huge ones would be."""
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 100)
-    monkeypatch.setattr(joins, "SAMPLE_SHARE", 0.2)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "64")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
@@ -61,6 +60,31 @@ def test_a_key_that_is_hot_in_several_tables_gives_each_combination_once(spark,
     assert_same_frames(joined, join_all(tables, ["key"]))
 
 
+def assert_spread(rows: DataFrame, n_rows: int) -> None:
+    largest, total = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert total == n_rows and largest <= n_rows / 4
+
+
+@pytest.mark.parametrize("value", ["id", "0"])
+def test_a_few_repeats_in_every_table_are_split_by_their_product(spark, value):
+    repeats = spark.range(1_000, numPartitions=1)
+    tables = [repeats.selectExpr("if(id < 250, 0, id) AS key", f"{value} AS {name}") for name in "abc"]
+    assert_spread(join_repeated(tables, ["key"]), 250**3 + 750)
+
+
+def test_equal_rows_of_one_input_partition_are_split(spark):
+    copies = spark.range(300_000, numPartitions=1).selectExpr("7L AS key", "'same' AS a")
+    assert_spread(join_repeated([copies, spark.range(100).selectExpr("id AS key", "id AS b")], ["key"]), 300_000)
+
+
+def test_a_name_with_many_codes_and_many_rows_is_split(spark):
+    authority = spark.range(1_000, numPartitions=1).selectExpr("id AS code", "if(id < 500, 'Centre', string(id)) name")
+    prices = spark.range(4_002, numPartitions=1).selectExpr("coalesce(get(array('600', '?'), int(id)), 'centre') name")
+    resolved = resolve(prices, name_map(authority, "code", "name"), "name")
+    assert_spread(resolved, 4_000 * 500 + 2)
+    assert_rows(resolved.where("name <> 'centre'"), [("600", 600), ("?", None)])
+
+
 def test_a_hot_name_is_split_when_the_name_map_is_too_large_to_broadcast(spark, small_cluster):
     authority = spark.range(N_ROWS).selectExpr("id AS code", "string(id) AS name")
     prices = keyed_rows(spark, "price", hot=True).selectExpr("string(key) AS name", "price")

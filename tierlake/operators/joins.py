@@ -1,17 +1,18 @@
 """Joins in which one key may hold any share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.values import all_filled
 from tierlake.runtime.frames import pin_summary
 
-# A key is hot in a table if a sample suggests that it has more rows there than one piece should hold.
+# A key is hot if it has more rows than this in a table or in the result.
 ROWS_PER_PIECE = 20_000
-SAMPLE_SHARE = 0.001
+TASKS_PER_PARTITION = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,37 +34,64 @@ def join_all(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 def join_repeated(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Inner-join tables whose keys may repeat without limit. Repeats multiply; null matches nothing.
 
-    The keys are sampled first. A table's rows of a hot key are dealt into pieces, and the other tables'
-    rows of that key are copied to every piece. Adaptive execution would not do here: it splits no
-    chain of joins, and goes by compressed bytes, of which a run of equal rows has very few.
+    The rows of each key are counted first, and hot keys are joined apart from the others, in pieces.
+    Adaptive execution would not do here: it splits no chain of joins, and goes by the compressed bytes
+    that come in, which say little about the rows that come out.
     """
     by_salt = {f"_salt_{number}": table.where(all_filled(keys)) for number, table in enumerate(tables)}
-    pieces = pin_summary(_pieces_of_hot_keys(by_salt, keys))
-    if pieces.isEmpty():
+    hot = pin_summary(_hot_keys(by_salt, keys))
+    if hot.isEmpty():
         return join_all(tables, keys)
+    others = join_all([lookup(table, hot, keys, "left_anti") for table in by_salt.values()], keys)
+    return others.unionByName(_join_in_pieces(by_salt, hot, keys))
 
-    def salted(own_salt: str, table: DataFrame) -> DataFrame:
-        # The partition separates equal rows. Unlike a random number, it is the same when a task is retried.
-        row_hash = F.xxhash64(F.spark_partition_id(), *table.columns)
-        rows = lookup(table, pieces, keys).fillna(1, list(by_salt))
-        for salt in by_salt:
-            every_piece = F.explode(F.sequence(F.lit(0), F.col(salt) - 1))
-            rows = rows.withColumn(salt, F.pmod(row_hash, F.col(salt)) if salt == own_salt else every_piece)
-        return rows
-
-    return join_all([salted(*item) for item in by_salt.items()], [*keys, *by_salt]).drop(*by_salt)
-
-
-def _pieces_of_hot_keys(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The keys that are hot in any table, with their number of pieces in a column named after each."""
-    sample = stack({name: table.select(*keys) for name, table in tables.items()}, "_table").sample(SAMPLE_SHARE, seed=0)
-    max_pieces = 4 * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = {name: F.count_if(F.col("_table") == name) / (SAMPLE_SHARE * ROWS_PER_PIECE) for name in tables}
-    return (
-        sample.groupBy(*keys)
-        .agg(*(F.least(F.floor(count) + 1, F.lit(max_pieces)).alias(name) for name, count in needed.items()))
-        .where(F.array_max(F.array(*tables)) > 1)
+
+def _hot_keys(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The hot keys, with their rows in a column named after each table.
+
+    A piece of a key takes up to `_side` rows from every table, and so gives about `ROWS_PER_PIECE`.
+    """
+    counts = (
+        stack({name: table.select(*keys) for name, table in tables.items()}, "_table")
+        .groupBy(*keys)
+        .agg(*(F.greatest(F.count_if(F.col("_table") == name), F.lit(1.0)).alias(name) for name in tables))
     )
+    ascending = F.sort_array(F.array(*tables))
+    # Tables with few rows go into a piece whole, which leaves longer sides for the others.
+    sides = [
+        F.pow(ROWS_PER_PIECE / math.prod(ascending[place] for place in range(n_whole)), 1 / (len(tables) - n_whole))
+        for n_whole in range(len(tables))
+    ]
+    hot = counts.where(math.prod(map(F.col, tables)) > ROWS_PER_PIECE)
+    return hot.withColumn("_side", F.floor(F.array_max(F.array(*sides))))
+
+
+def _join_in_pieces(tables: Mapping[str, DataFrame], hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal each table's rows of a hot key over a salt of its own, and copy them over the other salts.
+
+    Equal rows travel as one row with a count, cut into lots that fit a piece, and are written out again
+    after the join. No salt depends on the order of rows, so a retried task deals them in the same way.
+    """
+    side, n_tasks = F.col("_side"), int(hot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def numbers_of_lots(n_rows: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(n_rows) / side) - 1))
+
+    def salted(own_salt: str, table: DataFrame) -> DataFrame:
+        copies, lot = f"{own_salt}_copies", F.col("_lot")
+        rows = lookup(table, hot, keys, "inner")
+        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias(copies)).withColumn("_lot", numbers_of_lots(copies))
+        for salt in tables:
+            own_piece = F.pmod(F.hash(*table.columns) + lot, F.ceil(F.col(salt) / side))
+            rows = rows.withColumn(salt, own_piece if salt == own_salt else numbers_of_lots(salt))
+        lots = rows.select(*table.columns, *tables, F.least(side, F.col(copies) - lot * side).alias(copies))
+        # With a stated number of tasks, adaptive execution cannot reunite pieces because their input is small.
+        return lots.repartition(TASKS_PER_PARTITION * n_tasks, *keys, *tables)
+
+    joined = join_all([salted(*item) for item in tables.items()], [*keys, *tables])
+    copies = [f"{salt}_copies" for salt in tables]
+    every_copy = F.explode(F.sequence(F.lit(1), math.prod(map(F.col, copies))))
+    return joined.withColumn("_copy", every_copy).drop("_copy", *tables, *copies)
 
 
 def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

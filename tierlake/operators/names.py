@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.values import all_filled, loose_name_key, name_key
-from tierlake.operators.joins import lookup
+from tierlake.operators.joins import join_repeated, lookup
+from tierlake.runtime.frames import pin_summary
 
 NAME_KEY = "name_key"
+UNRESOLVED_NAMES = "unresolved_names"
+# A lookup may multiply the rows of a task by this much. Names with more codes are joined in pieces.
+MAX_CODES_IN_LOOKUP = 16
 
 
 def name_spellings(authority: DataFrame, code: str, name: str) -> DataFrame:
@@ -30,7 +34,14 @@ def resolve(rows: DataFrame, names: DataFrame, name: str, how: str = "left") ->
     A row without a match gets a null code; `how='inner'` drops those rows and `how='left_anti'` keeps
     only them.
     """
-    return lookup(rows.withColumn(NAME_KEY, name_key(name)), names, [NAME_KEY], how).drop(NAME_KEY)
+    keyed, key = rows.withColumn(NAME_KEY, name_key(name)), [NAME_KEY]
+    if how in ("left", "inner"):
+        crowded = pin_summary(names.groupBy(NAME_KEY).count().where(F.col("count") > MAX_CODES_IN_LOOKUP))
+        if not crowded.isEmpty():
+            others = lookup(*(lookup(side, crowded, key, "left_anti") for side in (keyed, names)), key, how)
+            multiplied = join_repeated([lookup(side, crowded, key, "left_semi") for side in (keyed, names)], key)
+            return others.unionByName(multiplied).drop(NAME_KEY)
+    return lookup(keyed, names, key, how).drop(NAME_KEY)
 
 
 def unresolved(rows: DataFrame, names: DataFrame, name: str, period: str) -> DataFrame:
