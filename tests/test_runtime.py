@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import executed_plan
 from tierlake.runtime.frames import cached, materialise, pin_summary
-from tierlake.runtime.storage import CHECKPOINT_DIR, scratch_folder
+from tierlake.runtime.storage import CHECKPOINT_DIR, exists, scratch_folder, scratch_scope
 from tierlake.runtime.threads import map_concurrently
 
 
@@ -14,8 +14,17 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_releases_its_own_scratch_folders_and_no_other(spark):
+    earlier = scratch_folder(spark, "earlier")
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+        own = map_concurrently(spark, lambda purpose: scratch_folder(spark, purpose), ["one", "two"])
+        raise ZeroDivisionError
+    later = scratch_folder(spark, "later")
+    assert [exists(spark, folder) for folder in (earlier, *own, later)] == [True, False, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty=lambda key: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "stage")
 

@@ -1,3 +1,5 @@
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -5,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, stored_files
+from tierlake.runtime import storage
 from tierlake.schemas import LONG, TEXT, columns
 from tierlake.sources.tables import SKIPPED, WRITTEN, IncompleteTableError, Table
 
@@ -68,18 +71,71 @@ def test_upsert_rewrites_only_the_folders_that_it_touches(filled, frame):
     assert stored_files(f"{filled.path}/year=2013") == untouched
 
 
-def test_a_merge_that_died_while_swapping_folders_is_finished_by_the_next(filled, frame, monkeypatch):
-    def lose_folder_and_die(*_, **__):
-        for file in Path(filled.path, "year=2014").iterdir():
-            file.unlink()
-        raise ConnectionError
+def test_one_late_row_rewrites_one_bucket_once(spark, table, frame, caplog):
+    table = replace(table, bucket_by=("key",), n_buckets=8)
+    table.overwrite(spark.range(800).selectExpr("2013 + id % 2 AS year", "id div 2 AS key", "'old' AS value"))
+    before = stored_files(table.path)
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "overwrite_partitions", lose_folder_and_die)
-        filled.upsert(frame([(2014, 2, "changed")], SCHEMA), ["year", "key"])
+    with caplog.at_level("INFO", "tierlake"):
+        replace(table, n_buckets=3).upsert(frame([(2014, 7, "late")], SCHEMA), ["year", "key"])
+    (bucket,) = {file.parent for file, _ in before.items() ^ stored_files(table.path).items()}
+    n_rewritten = spark.read.parquet(str(bucket)).count()
+    assert caplog.messages == [f"things: wrote {n_rewritten} rows"] and n_rewritten < 80
+    assert_rows(table.read().groupBy("value").count(), [("old", 799), ("late", 1)])
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(filled, frame):
+    before = stored_files(filled.path)
+    with pytest.raises(Exception, match="a task fails"):
+        filled.overwrite(filled.read().withColumn("value", F.raise_error("a task fails").cast("string")))
+    assert stored_files(filled.path) == before
+    assert_rows(filled.read(), ROWS)
+
+
+def test_a_table_can_be_replaced_by_a_query_of_itself(filled):
+    for _ in range(3):
+        filled.overwrite(filled.read().where("year = 2014").withColumn("key", F.col("key") * 2))
+    assert_rows(filled.read(), [(2014, 8, "b"), (2014, 16, "c")])
+
+
+@contextmanager
+def dying_after(n_moves: int) -> Iterator[None]:
+    move, moves_left = storage.move, iter(range(n_moves))
 
+    def move_or_die(*arguments) -> None:
+        if next(moves_left, None) is None:
+            raise ConnectionError
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(storage, "move", move_or_die)
+        yield
+
+
+@pytest.mark.parametrize(("n_moves", "visible"), [(0, ROWS), (1, ROWS), (2, ROWS[:1])])
+def test_a_replacement_that_died_while_swapping_leaves_one_whole_version(filled, frame, n_moves, visible):
+    with dying_after(n_moves):
+        filled.overwrite(frame(ROWS[:1], SCHEMA))
+    assert_rows(filled.read(), visible)
+    filled.overwrite(frame(ROWS[2:], SCHEMA))
+    assert_rows(filled.read(), ROWS[2:])
+
+
+@pytest.mark.parametrize("n_moves", range(4))
+def test_a_merge_that_died_while_swapping_folders_is_finished_by_the_next(filled, frame, n_moves):
+    changes = [(2014, 2, "changed"), (None, 1, "changed")]
+    with dying_after(n_moves):
+        filled.upsert(frame(changes, SCHEMA), ["year", "key"])
+    filled.upsert(frame([(2015, 1, "new")], SCHEMA), ["year", "key"])
+    assert_rows(filled.read(), [*ROWS[:2], *changes, (2015, 1, "new")])
+
+
+def test_a_merge_that_died_does_not_come_back_after_the_table_was_replaced(filled, frame):
+    with dying_after(1):
+        filled.upsert(frame([(2014, 2, "changed")], SCHEMA), ["year", "key"])
+    filled.overwrite(frame(ROWS[:1], SCHEMA))
     filled.upsert(frame([(2015, 1, "new")], SCHEMA), ["year", "key"])
-    assert_rows(filled.read(), [*ROWS[:2], (2014, 2, "changed"), ROWS[3], (2015, 1, "new")])
+    assert_rows(filled.read(), [ROWS[0], (2015, 1, "new")])
 
 
 def test_a_lake_knows_only_its_own_tables(lake):

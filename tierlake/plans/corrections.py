@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.values import all_filled
 from tierlake.operators.versions import KEPT, latest_per_key, newer_versions
-from tierlake.runtime.frames import cached
 from tierlake.schemas import LOAD_TIME, PANEL_KEY
 from tierlake.settings import DENSITY_FEATURES
 from tierlake.sources.lake import FORMATTED, Lake
@@ -20,17 +19,18 @@ def current_density(lake: Lake) -> Table:
     return lake.table(FORMATTED, "current_density")
 
 
-def _latest(landed: DataFrame) -> DataFrame:
+def latest_density(landed: DataFrame) -> DataFrame:
+    """The winning row of each neighbourhood and year."""
     return latest_per_key(landed.where(all_filled(PANEL_KEY)), PANEL_KEY, VERSION)
 
 
 def reset_density(lake: Lake, landed: DataFrame) -> int:
     """Start the table afresh from landed rows."""
-    return current_density(lake).overwrite(_latest(landed).withColumn(ACTION, F.lit(KEPT)))
+    return current_density(lake).overwrite(latest_density(landed).withColumn(ACTION, F.lit(KEPT)))
 
 
 def merge_density(lake: Lake, landed: DataFrame) -> None:
-    """Merge late and corrected rows. Only years that change are rewritten, so a repeat rewrites none."""
-    table = current_density(lake)
-    with cached(_latest(landed)) as changes:
-        table.upsert(newer_versions(changes, table.read_beside(changes), PANEL_KEY, VERSION, ACTION), PANEL_KEY)
+    """Merge late and corrected rows. Only buckets that change are rewritten, so a repeat rewrites none."""
+    current_density(lake).upsert(
+        latest_density(landed), PANEL_KEY, lambda stored, new: newer_versions(new, stored, PANEL_KEY, VERSION, ACTION)
+    )

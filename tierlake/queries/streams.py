@@ -111,7 +111,7 @@ def stream_latest_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's latest promotion to each stage, from events that come late or twice."""
     lake = Lake.temporary(spark)
     monitoring.track_promotions(lake, stream_table(spark, data_dir, "registry_events")).awaitTermination()
-    return lake.read(LIVE, "latest_promotions").drop("model_bucket", BATCH)
+    return lake.read(LIVE, "latest_promotions").drop(BATCH)
 
 
 LATEST_PROMOTIONS_SQL = """

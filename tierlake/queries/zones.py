@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlake.plans.formatting import account_for_rows, format_landed
 from tierlake.queries.inputs import CLEANED_SOURCES_SQL, LANDED_TABLES, analysed, landed_sources, read_table
 from tierlake.schemas import PANEL_KEY
-from tierlake.sources.lake import FORMATTED, Lake
+from tierlake.sources.lake import FORMATTED, LANDING, Lake
 
 
 def _formatted(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -40,8 +40,10 @@ FORMATTED_PRICE_SQL = f"WITH {CLEANED_SOURCES_SQL} SELECT neigh_name, data_year,
 
 
 def scan_period_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store density by year, then read only the folders of the analysis years and four columns."""
-    return analysed(_formatted(spark, data_dir, "density")).select(*PANEL_KEY, "population", "density_net")
+    """Store all of landed density by year, then read only the folders of the analysis years and four columns."""
+    lake = Lake.temporary(spark)
+    lake.table(LANDING, "density_by_year").overwrite(read_table(spark, data_dir, "density_rows"))
+    return analysed(lake.read(LANDING, "density_by_year")).select(*PANEL_KEY, "population", "density_net")
 
 
 PERIOD_RANGE_SQL = """

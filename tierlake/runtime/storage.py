@@ -3,10 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SCRATCH_SCOPE = "tierlake.scratch.scope"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,15 +34,49 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    file_system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def names_below(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match a glob, both relative to `folder`."""
+    file_system, location = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    found = (status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach. It lasts until the application ends."""
-    path = f"{_shared_folder(spark).rstrip('/')}/tierlake-{purpose}-{uuid.uuid4().hex}"
+    """Make a new folder that every executor can reach.
+
+    It lasts until the enclosing `scratch_scope` ends, or else the application.
+    """
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE) or _shared_folder(spark)
+    path = f"{parent.rstrip('/')}/tierlake-{purpose}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this block and its concurrent jobs make as soon as it ends."""
+    context, folder = spark.sparkContext, scratch_folder(spark, "job")
+    enclosing = context.getLocalProperty(_SCRATCH_SCOPE)
+    context.setLocalProperty(_SCRATCH_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_SCOPE, enclosing)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

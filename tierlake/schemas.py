@@ -81,7 +81,8 @@ PRICE = columns(neigh_name=TEXT, data_year=INT, per_meter=DOUBLE)
 NAME_MAP = columns(neigh_code=LONG, name_key=TEXT)
 CURRENT_DENSITY = columns(DENSITY, ingested_at=TIME, merge_action=TEXT)
 
-# Exploitation zone, and what is kept out of it. The price itself is absent: it gives the tier away.
+# Exploitation zone, and what is kept out of it. The features lack the price, which gives the tier away.
+PANEL = columns(INCOME, _DENSITY_MEASURES, per_meter=DOUBLE)
 FEATURES = columns(INCOME, _DENSITY_MEASURES, income_rank=DOUBLE, price_tier=TEXT)
 TRAINING_ROWS = columns(INCOME, _DENSITY_MEASURES, price_tier=TEXT)
 PREDICTIONS = columns(_MODEL_INPUT, scorable=FLAG, predicted_tier=TEXT, model_version=INT)
@@ -117,7 +118,6 @@ LATEST_PROMOTIONS = columns(
     target_event_id=LONG,
     promoted_at=TIME,
     n_promotions=LONG,
-    model_bucket=INT,
     batch_no=LONG,
 )
 

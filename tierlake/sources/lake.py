@@ -1,12 +1,13 @@
 """The zones of a lake and the tables in them."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlake import schemas
 from tierlake.runtime.storage import scratch_folder
-from tierlake.schemas import BATCH, YEAR
+from tierlake.schemas import BATCH, CODE, YEAR
 from tierlake.sources.tables import Table
 
 LANDING = "landing"
@@ -15,12 +16,14 @@ EXPLOITATION = "exploitation"
 QUARANTINE = "quarantine"
 LIVE = "live"
 TRACKING = "tracking"
+ZONES = (LANDING, FORMATTED, EXPLOITATION, QUARANTINE, LIVE, TRACKING)
 
 # Each table's schema, followed by the columns that name its folders.
 LAYOUT = {
     (LANDING, "income"): (schemas.LANDED_INCOME,),
     (LANDING, "density"): (schemas.LANDED_DENSITY,),
     (LANDING, "price"): (schemas.LANDED_PRICE,),
+    (LANDING, "density_by_year"): (schemas.LANDED_DENSITY, YEAR),
     (LANDING, "density_loads"): (schemas.DENSITY_LOADS, "load_date"),
     (FORMATTED, "income"): (schemas.INCOME, YEAR),
     (FORMATTED, "density"): (schemas.DENSITY, YEAR),
@@ -34,7 +37,7 @@ LAYOUT = {
     (LIVE, "landed_price"): (schemas.LANDED_PRICE,),
     (LIVE, "price"): (schemas.PRICE, YEAR),
     (LIVE, "income"): (schemas.CURRENT_INCOME, YEAR),
-    (LIVE, "feature_halves"): (schemas.FEATURE_HALVES, YEAR, "source_name", BATCH),
+    (LIVE, "feature_halves"): (schemas.FEATURE_HALVES, YEAR, BATCH),
     (LIVE, "ready_features"): (schemas.READY_FEATURES, YEAR, BATCH),
     (LIVE, "resolved_prices"): (schemas.RESOLVED_PRICES, YEAR, BATCH),
     (LIVE, "unresolved_prices"): (schemas.UNRESOLVED_PRICES, BATCH),
@@ -42,31 +45,66 @@ LAYOUT = {
     (LIVE, "load_key_counts"): (schemas.LOAD_KEY_COUNTS, "load_date", BATCH),
     (LIVE, "load_findings"): (schemas.LOAD_FINDINGS, "load_year"),
     (LIVE, "daily_accuracy"): (schemas.DAILY_ACCURACY, "score_month"),
-    (LIVE, "latest_promotions"): (schemas.LATEST_PROMOTIONS, "model_bucket"),
+    (LIVE, "latest_promotions"): (schemas.LATEST_PROMOTIONS,),
     (TRACKING, "runs"): (schemas.RUNS,),
     (TRACKING, "registry"): (schemas.REGISTRY_EVENTS,),
 }
 
+# The tables that are merged into or looked up by key, with the columns whose hash names a row's bucket.
+BUCKET_KEYS = {
+    (FORMATTED, "current_density"): (CODE,),
+    (LIVE, "income"): (CODE,),
+    (LIVE, "feature_halves"): (CODE,),
+    (LIVE, "daily_accuracy"): ("run_id",),
+    (LIVE, "latest_promotions"): ("model_name",),
+}
+
 
 @dataclass(frozen=True)
 class Lake:
-    """A root folder on shared storage that holds each table at `<root>/<zone>/<name>`."""
+    """Folders on shared storage that hold each table at `<root>/<zone>/<name>`.
+
+    Attributes:
+        zones: other locations for any of the zones, by name.
+        n_buckets: the buckets per year or month of new tables that take merges. One changed row rewrites
+            one bucket, so choose the number such that a bucket holds about a gigabyte.
+    """
 
     spark: SparkSession
     root: str
     file_format: str = "parquet"
+    zones: Mapping[str, str] = field(default_factory=dict)
+    n_buckets: int = 4
+
+    def __post_init__(self) -> None:
+        if unknown := self.zones.keys() - ZONES:
+            raise ValueError(f"the zones {sorted(unknown)} are not among {ZONES}")
+        if self.n_buckets < 1:
+            raise ValueError(f"n_buckets must be positive, not {self.n_buckets}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """An empty lake in the cluster's checkpoint folder, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "lake"))
 
-    def table(self, zone: str, name: str) -> Table:
+    def folder(self, zone: str) -> str:
+        return self.zones.get(zone, f"{self.root}/{zone}")
+
+    def table(self, zone: str, name: str, stored_as: str | None = None) -> Table:
+        """A table of the layout. With `stored_as`, a further table of the same kind under that name."""
         if (zone, name) not in LAYOUT:
             raise ValueError(f"there is no table {name!r} in zone {zone!r}")
         schema, *partition_by = LAYOUT[zone, name]
-        path = f"{self.root}/{zone}/{name}"
-        return Table(self.spark, f"{zone}/{name}", path, schema, tuple(partition_by), self.file_format)
+        return Table(
+            self.spark,
+            f"{zone}/{stored_as or name}",
+            f"{self.folder(zone)}/{stored_as or name}",
+            schema,
+            tuple(partition_by),
+            self.file_format,
+            BUCKET_KEYS.get((zone, name), ()),
+            self.n_buckets,
+        )
 
     def read(self, zone: str, name: str) -> DataFrame:
         return self.table(zone, name).read()

@@ -1,26 +1,36 @@
-"""A table stored as a folder of columnar files, and the ways in which jobs write to it."""
+"""A table stored as a folder of columnar files, and the ways in which jobs write to it.
+
+Stored rows are never replaced in place. Their successors are written beside the table and swapped in by
+renaming once they have committed, so a write that fails leaves the table as it was.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierlake.functions.hashing import draw
 from tierlake.operators.cleaning import conform
 from tierlake.operators.joins import lookup
 from tierlake.runtime import storage
 from tierlake.runtime.frames import cached
+from tierlake.schemas import INT, columns
 
 log = logging.getLogger(__name__)
 
 # What a batch write, a streaming file sink and a Delta table leave behind once they have committed.
 COMMIT_MARKERS = ("_SUCCESS", "_spark_metadata", "_delta_log")
-APPLIED_MARKER = "_APPLIED"
+# Formats with a log of their own, which makes every write atomic and must not see folders renamed.
+TRANSACTIONAL_FORMATS = ("delta",)
+BUCKET = "key_bucket"
 
 WRITTEN, SKIPPED = "written", "skipped"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class IncompleteTableError(RuntimeError):
     """A job needs a table that is missing or was left half-written."""
@@ -39,6 +49,9 @@ class BuildReport:
 class Table:
     """A folder with a declared schema, and one subfolder per value of the `partition_by` columns.
 
+    With `bucket_by`, each folder of the first level is split by a hash of those columns, and a merge reads
+    and rewrites single buckets. A table keeps the `n_buckets` with which it was first written.
+
     Every write keeps only the declared columns and counts its rows on the way. A `compact` write first
     shuffles them by folder, which gives a small folder one file and still spreads a large one over
     many tasks. Otherwise each task writes a file for every folder that it has rows of.
@@ -50,6 +63,8 @@ class Table:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    bucket_by: tuple[str, ...] = ()
+    n_buckets: int = 1
 
     def is_complete(self) -> bool:
         """Whether a write has committed. Data files alone may be the remains of a stopped job."""
@@ -61,84 +76,164 @@ class Table:
 
     def create_if_missing(self) -> "Table":
         """Start an empty table, for jobs that only ever add to it."""
+        self._finish_swap()
         if not storage.exists(self.spark, self.path):
             storage.touch(self.spark, f"{self.path}/{COMMIT_MARKERS[0]}")
         return self
 
     def read(self) -> DataFrame:
         """The rows, with the columns in declared order. Filters on a partition column skip folders."""
-        if not self.is_complete():
-            raise IncompleteTableError(f"{self.name} is missing or half-written at {self.path}")
-        return self.spark.read.load(self.path, self.file_format, self.schema).select(*self.schema.names)
+        return self._scan().select(*self.schema.names)
 
     def read_beside(self, changes: DataFrame) -> DataFrame:
-        """For a writer: the stored rows of the folders that `changes` touch.
+        """For a writer: the stored rows of the buckets, or else the folders, that `changes` touch.
 
-        One value per folder is collected. An earlier merge that was cut short is finished first.
+        One value per bucket is collected. An earlier merge that was cut short is finished first.
         """
         self.create_if_missing()._apply_pending()
-        folder = F.col(self.partition_by[0])
-        touched = [value for (value,) in changes.select(folder).distinct().collect()]
-        return self.read().where(folder.isin(touched) | (folder.isNull() & F.lit(None in touched)))
+        return self._scan().where(self._among(self._with_bucket(changes))).select(*self.schema.names)
 
     def build(self, make_rows: Callable[[], DataFrame], force: bool = False) -> BuildReport:
-        """Write the table without a shuffle, unless it is complete. A skip does not even call `make_rows`."""
+        """Write the table, unless it is complete. A skip does not even call `make_rows`."""
         if self.is_complete() and not force:
             log.info("%s is complete, skipped", self.name)
             return BuildReport(self, SKIPPED)
-        return BuildReport(self, WRITTEN, self.overwrite(make_rows(), compact=False))
+        return BuildReport(self, WRITTEN, self.overwrite(make_rows()))
 
-    def overwrite(self, rows: DataFrame, *, compact: bool = True) -> int:
-        """Replace the whole table, including folders for which `rows` has nothing."""
-        return self._write(rows, "overwrite", compact, partitionOverwriteMode="static")
+    def overwrite(self, rows: DataFrame) -> int:
+        """Replace the whole table, including folders for which `rows` has nothing. `rows` may read it.
+
+        The table trades places with `<path>.standby`, which then holds the version before this one.
+        """
+        self._finish_swap()
+        self._apply_pending()
+        if self.file_format in TRANSACTIONAL_FORMATS or not self.is_complete():
+            return self._write(rows, self.path)
+        n_rows = self._write(rows, self._standby)
+        storage.move(self.spark, self.path, self._in_transit)
+        self._finish_swap()
+        return n_rows
 
     def overwrite_partitions(self, rows: DataFrame, *, compact: bool = True) -> int:
-        """Replace only the folders in which `rows` fall, so that repeating the write is harmless."""
-        return self.create_if_missing()._write(rows, "overwrite", compact, partitionOverwriteMode="dynamic")
+        """Replace only the innermost folders in which `rows` fall, so that repeating the write is harmless."""
+        return self.create_if_missing()._write(rows, self.path, scope="dynamic", compact=compact)
 
     def append(self, rows: DataFrame) -> int:
-        return self._write(rows, "append", compact=True)
+        self._finish_swap()
+        return self._write(rows, self.path, mode="append")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store `rows`, one per key, in place of any stored rows with the same keys."""
-        self.merge(rows, lambda stored, new: lookup(stored, new.select(*keys), keys, "left_anti").unionByName(new))
+    def upsert(self, rows: DataFrame, keys: Sequence[str], accept: Combine | None = None) -> None:
+        """Store `rows`, one per key, in place of any stored rows with the same keys.
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the folders that `changes` touch as `combine(their stored rows, changes)`.
-
-        If those folders hold nothing yet, the changes are stored as they are. Otherwise the merged rows
-        first go to a pending copy beside the table, because swapping folders is not atomic.
+        `accept(stored rows, rows)` can narrow them down. A bucket that then gets none is not rewritten.
+        """
+        with (
+            cached(rows),
+            cached(self.read_beside(rows)) as stored,
+            cached(accept(stored, rows) if accept else rows) as new,
+        ):
+            if not new.isEmpty():
+                beside = self._with_bucket(stored).where(self._among(self._with_bucket(new))).drop(BUCKET)
+                self._replace(lookup(beside, new.select(*keys), keys, "left_anti").unionByName(new))
+
+    def merge(self, changes: DataFrame, combine: Combine) -> None:
+        """Rewrite the buckets that `changes` touch as `combine(their stored rows, changes)`.
+
+        If those buckets hold nothing yet, the changes are stored as they are.
         """
         with cached(changes):
             stored = self.read_beside(changes)
-            if stored.isEmpty():
-                self.overwrite_partitions(changes)
-            else:
-                self._pending().overwrite(combine(stored, changes))
-                self._apply_pending()
+            self._replace(changes if stored.isEmpty() else combine(stored, changes))
+
+    def gather_subfolders(self, most: int, label: Column) -> None:
+        """Rewrite the buckets with more than `most` subfolders, with `label` as their last partition column."""
+        self.create_if_missing()._apply_pending()
+        stored, innermost = self._scan(), self.partition_by[-1]
+        crowded = stored.select(*self._unit, innermost).distinct().groupBy(*self._unit).count().where(f"count > {most}")
+        self._replace(stored.where(self._among(crowded)).withColumn(innermost, label))
+
+    @property
+    def _unit(self) -> tuple[str, ...]:
+        """The columns that name the folders which a merge replaces."""
+        return (*self.partition_by[:1], *[BUCKET] * bool(self.bucket_by))
+
+    @property
+    def _standby(self) -> str:
+        return f"{self.path}.standby"
+
+    @property
+    def _in_transit(self) -> str:
+        return f"{self.path}.swap"
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}.pending"
+
+    def _location(self) -> str:
+        """Where the rows are. A swap that was cut short may have left them beside the table."""
+        displaced = not storage.exists(self.spark, self.path) and storage.exists(self.spark, self._in_transit)
+        return self._in_transit if displaced else self.path
 
     def _committed_at(self) -> int | None:
-        markers = (f"{self.path}/{marker}" for marker in COMMIT_MARKERS)
+        location = self._location()
+        markers = (f"{location}/{marker}" for marker in COMMIT_MARKERS)
         found = next((marker for marker in markers if storage.exists(self.spark, marker)), None)
         return storage.modified_at(self.spark, found) if found else None
 
-    def _pending(self) -> "Table":
-        return replace(self, name=f"{self.name} (pending)", path=f"{self.path}.pending", file_format="parquet")
+    def _scan(self) -> DataFrame:
+        if not self.is_complete():
+            raise IncompleteTableError(f"{self.name} is missing or half-written at {self.path}")
+        schema = columns(self.schema, **{BUCKET: INT}) if self.bucket_by else self.schema
+        return self.spark.read.load(self._location(), self.file_format, schema)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return rows
+        recorded = storage.names_below(self.spark, f"{self.path}.buckets", "[0-9]*")
+        n_buckets = int(recorded[0]) if recorded else self.n_buckets
+        storage.touch(self.spark, f"{self.path}.buckets/{n_buckets}")
+        return rows.withColumn(BUCKET, draw(self.bucket_by, n_buckets, 0, "bucket"))
+
+    def _among(self, rows: DataFrame) -> Column:
+        """A filter on the folder names that passes the buckets in which `rows` fall."""
+        name = F.concat_ws("/", *(F.col(column).cast("string") for column in self._unit))
+        return name.isin([value for (value,) in rows.select(name).distinct().collect()])
+
+    def _finish_swap(self) -> None:
+        if storage.exists(self.spark, self._in_transit):
+            if not storage.exists(self.spark, self.path):
+                storage.move(self.spark, self._standby, self.path)
+            storage.move(self.spark, self._in_transit, self._standby)
+            self.spark.catalog.refreshByPath(self.path)
+
+    def _replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the buckets in which they fall."""
+        if self.file_format in TRANSACTIONAL_FORMATS:
+            self.overwrite_partitions(rows)
+        else:
+            self._write(rows, self._pending)
+            self._apply_pending()
 
     def _apply_pending(self) -> None:
-        pending = self._pending()
-        applied = f"{pending.path}/{APPLIED_MARKER}"
-        if pending.is_complete() and not storage.exists(self.spark, applied):
-            self.overwrite_partitions(pending.read(), compact=False)
-            storage.touch(self.spark, applied)
-
-    def _write(self, rows: DataFrame, mode: str, compact: bool, **options: str) -> int:
-        rows = conform(rows, self.schema)
-        if compact and self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        """Move committed buckets into place. What they replace is kept beside them until the next merge."""
+        if not storage.exists(self.spark, f"{self._pending}/{COMMIT_MARKERS[0]}"):
+            return
+        pattern = "/".join(f"{column}=*" for column in self._unit)
+        stored = set(storage.names_below(self.spark, self.path, pattern))
+        for bucket in storage.names_below(self.spark, self._pending, pattern):
+            if bucket in stored:
+                storage.move(self.spark, f"{self.path}/{bucket}", f"{self._pending}/_replaced/{bucket}")
+            storage.move(self.spark, f"{self._pending}/{bucket}", f"{self.path}/{bucket}")
+
+    def _write(
+        self, rows: DataFrame, path: str, mode: str = "overwrite", scope: str = "static", compact: bool = True
+    ) -> int:
+        rows, folders = self._with_bucket(conform(rows, self.schema)), [*self._unit, *self.partition_by[1:]]
+        if compact and folders:
+            rows = rows.hint("rebalance", *folders)
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("n_rows"))
-        counted.write.save(self.path, self.file_format, mode, list(self.partition_by), **options)
+        counted.write.save(path, self.file_format, mode, folders, partitionOverwriteMode=scope)
         n_rows = written.get["n_rows"]
         log.info("%s: wrote %d rows", self.name, n_rows)
         return n_rows

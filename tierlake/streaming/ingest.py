@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.operators.cleaning import stamp_load_time, within_periods
-from tierlake.operators.joins import join_repeated, stack
+from tierlake.operators.joins import join_repeated, lookup, stack
 from tierlake.plans.formatting import clean_density, clean_income, clean_price
+from tierlake.runtime.frames import materialise
+from tierlake.runtime.storage import scratch_scope
 from tierlake.schemas import BATCH, LOAD_TIME, PANEL_KEY, YEAR
 from tierlake.settings import Analysis
 from tierlake.sources.files import SOURCES, parse_json_lines
@@ -15,6 +17,8 @@ from tierlake.streaming.arrivals import appended_rows
 from tierlake.streaming.sinks import accumulate_into, append_to, for_each_batch
 
 SOURCE = "source_name"
+# Every so many batches, the buckets that have more batch folders than this get them united.
+MAX_BATCH_FOLDERS = 16
 
 
 def land_prices(lake: Lake, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -60,28 +64,34 @@ def join_features(
     """Add a row to `live/ready_features` as soon as an income and a density row share a key.
 
     Either half may come first, by years, so all halves are kept in `live/feature_halves` and each
-    batch is joined to the stored ones of its years. A stream-stream join would hold them all in its
-    state store for ever, and could not split a hot key over several tasks.
+    batch reads the buckets of its own keys. A stream-stream join would hold them all in its state store
+    for ever, and could not split a hot key over several tasks.
     """
     halves, ready = lake.table(LIVE, "feature_halves"), lake.table(LIVE, "ready_features")
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        halves.overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_no)), compact=False)
-        stored = halves.read_beside(halves.read().where(F.col(BATCH) == batch_no))
-        ready.overwrite_partitions(_pairs_completed_by(batch_no, stored), compact=False)
+        is_earlier = F.col(BATCH) < batch_no
+        if batch_no and batch_no % MAX_BATCH_FOLDERS == 0:
+            halves.gather_subfolders(MAX_BATCH_FOLDERS, F.when(is_earlier, 0).otherwise(batch_no))
+        halves.overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_no)))
+        new = halves.read().where(F.col(BATCH) == batch_no)
+        with scratch_scope(lake.spark):
+            pairs = _pairs_completed_by(new, halves.read_beside(new).where(is_earlier)) if batch_no else _pair(new, new)
+            stamps = {"ready_at": F.greatest("income_at", LOAD_TIME), BATCH: F.lit(batch_no)}
+            ready.overwrite_partitions(pairs.withColumns(stamps), compact=False)
 
     income = clean_income(landed_income, analysis, keep=[LOAD_TIME]).select(*PANEL_KEY, "rfd_index", LOAD_TIME)
     both = stack({"income": income, "density": clean_density(landed_density, keep=[LOAD_TIME])}, SOURCE)
     return for_each_batch(ready, within_periods(both, YEAR, analysis.first_year, analysis.last_year), write, interval)
 
 
-def _pairs_completed_by(batch_no: int, halves: DataFrame) -> DataFrame:
-    """New income with any density, and earlier income with new density: each pair comes up just once."""
-    new, earlier = halves.where(F.col(BATCH) == batch_no), halves.where(F.col(BATCH) < batch_no)
-    pairs = _pair(income=new, density=halves)
-    if not earlier.isEmpty():
-        pairs = pairs.unionByName(_pair(income=earlier, density=new))
-    return pairs.withColumns({"ready_at": F.greatest("income_at", LOAD_TIME), BATCH: F.lit(batch_no)})
+def _pairs_completed_by(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """New income with any density, and earlier income with new density: each pair comes up just once.
+
+    The earlier halves are read a single time, and only those with a key of the batch are kept.
+    """
+    partners = materialise(lookup(earlier, new.select(*PANEL_KEY).distinct(), PANEL_KEY, "left_semi"))
+    return _pair(income=new, density=new.unionByName(partners)).unionByName(_pair(income=partners, density=new))
 
 
 def _pair(income: DataFrame, density: DataFrame) -> DataFrame:

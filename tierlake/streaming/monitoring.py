@@ -10,9 +10,6 @@ from tierlake.sources.lake import LIVE, Lake
 from tierlake.streaming.sinks import accumulate_into, state_on_disk
 from tierlake.tracking.registry import promotions
 
-# A promotion rewrites one of this many folders. Stored tables depend on the number.
-MODEL_BUCKETS = 16
-
 
 def track_daily_accuracy(lake: Lake, scored: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each run's counts and accuracy per UTC day in `live/daily_accuracy`.
@@ -55,7 +52,6 @@ def track_promotions(lake: Lake, events: DataFrame, interval: str | None = None)
             rows.groupBy(*keys)
             .agg(F.max(F.struct(*promotion)).alias("latest"), F.sum("n_promotions").alias("n_promotions"))
             .select(*keys, "latest.*", "n_promotions")
-            .withColumn("model_bucket", F.pmod(F.hash("model_name"), F.lit(MODEL_BUCKETS)))
         )
 
     arriving = promotions(events).withColumnRenamed("event_at", "promoted_at").select(*keys, *promotion)
