@@ -9,7 +9,7 @@ from tierlake.cli import main
 from tierlake.config import Config
 from tierlake.models.candidates import Candidate
 from tierlake.plans import training
-from tierlake.sources.lake import EXPLOITATION, LANDING
+from tierlake.sources.lake import EXPLOITATION, LANDING, TRACKING
 
 
 @pytest.fixture
@@ -33,6 +33,11 @@ def test_the_example_settings_are_the_defaults():
         ("analysis.frist_year = 2010", "frist_year"),
         ("analysis.first_year = 2020", "after last_year"),
         ("analysis.tiers = ['a', 'a']", "different names"),
+        ("analysis.keys = ['neigh_name']", "all sources have"),
+        ("analysis.rank_measure = 'per_meter'", "two different ones"),
+        ("analysis.tier_column = 'surface'", "new column names"),
+        ("analysis.table_name = '../features'", "plain name"),
+        ("zones.staging = '/data'", "staging"),
         ("training.numeric = ['price_tier']", "cannot also be a feature"),
         ("training.train_fraction = 80", "between 0 and 1"),
         ("training.metric = 'auc'", "auc"),
@@ -70,8 +75,21 @@ def test_from_raw_files_to_predictions_after_a_rollback(lake, raw, monkeypatch,
 
     assert [main(["score", lake.root]), main(["review", lake.root])] == [0, 0]
     assert "logged_accuracy" in capsys.readouterr().out
+    assert main(["explain", lake.root]) == 0 and "rfd_index" in capsys.readouterr().out
     before_the_analysis = lake.read(EXPLOITATION, "predictions").where("data_year = 2012 AND neigh_code % 10 = 5")
     assert_rows(
         before_the_analysis.select("neigh_code", "predicted_tier", "model_version"),
         [(5, "low", 1), (15, "mid", 1), (25, "high", 1)],
     )
+
+
+def test_a_strict_daily_run_refuses_an_unknown_name_before_training(lake, raw, config_file, monkeypatch, caplog):
+    monkeypatch.setattr(training, "default_candidates", lambda seed: [Candidate("tree", DecisionTreeClassifier())])
+    (raw / "price" / "unknown.json").write_text(price_line("Nowhere", {2014: 1.0}))
+    models = raw.parent / "models"
+    daily = ["daily", lake.root, str(raw), "--strict", "--config", config_file(f"zones.tracking = '{models}'")]
+
+    assert main(daily) == 1 and "Nowhere" in caplog.text
+    assert not lake.table(EXPLOITATION, "features").is_complete() and not models.exists()
+    assert [main(["repair", lake.root, "unresolved_names"]), main([*daily, "--resume"])] == [0, 0]
+    assert (models / "models").exists() and not Path(lake.folder(TRACKING)).exists()

@@ -80,7 +80,7 @@ def test_an_error_quotes_only_the_first_five_failures(frame):
         (gate_queries.gate_null_counts, "no_nulls"),
         (gate_queries.gate_duplicate_keys, "unique_key"),
         (gate_queries.gate_min_classes, "min_classes"),
-        (names.unresolved_names, "resolved_names"),
+        (names.unresolved_names, "unresolved_names"),
         (features.contract_report, "no_nulls"),
     ],
 )

@@ -110,3 +110,27 @@ def test_production_predicts_like_the_version_that_holds_it(run):
     unseen = scored[scored.held_out]
     assert 0.55 <= accuracy(unseen, "v1_tier") < accuracy(unseen, "v2_tier")
     assert accuracy(unseen, "v2_tier") >= 0.7
+
+
+def test_income_matters_most_to_the_production_model(run, usable):
+    ranked = run(deployment.production_feature_importance).set_index("feature_name")
+    assert list(ranked.place) == [1, 2, 3, 4, 5] and ranked.importance.is_monotonic_decreasing
+    assert ranked.place["rfd_index"] == 1 and ranked.importance["rfd_index"] >= 0.25
+    assert ranked.importance[["density_net", "surface"]].min() >= 0.05
+    ((n_rows, n_validation, accuracy),) = ranked[["n_rows", "n_validation", "accuracy"]].drop_duplicates().to_numpy()
+    assert n_rows == len(usable) and 0.15 < n_validation / n_rows < 0.25 and accuracy >= 0.7
+
+
+def test_a_failed_call_leaves_production_and_the_finished_runs_alone(run):
+    calls = run(deployment.train_with_failing_candidate)
+    assert list(calls.drop(columns="accuracy").itertuples(index=False, name=None)) == [
+        (1, "forest", "FINISHED", 1),
+        (2, "regression", "FINISHED", 1),
+        (2, "broken", "FAILED", 1),
+        (2, "forest", None, 1),
+        (3, "regression", "FINISHED", 2),
+        (3, "forest", "FINISHED", 2),
+    ]
+    scores = calls.dropna().groupby("candidate").accuracy
+    assert (scores.max() - scores.min() <= 0.001).all()
+    assert scores.min()["regression"] >= 0.55 and scores.min()["forest"] >= 0.7

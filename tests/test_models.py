@@ -11,12 +11,14 @@ from tests.compare import assert_rows, assert_same_frames
 from tierlake.models import validation
 from tierlake.models.candidates import Candidate, default_candidates, forest, logistic
 from tierlake.models.fitted import PREDICTED, FittedModel
+from tierlake.models.importance import permutation_importance, with_each_feature_shuffled
 from tierlake.models.layout import arranged, fits_at_a_time
 from tierlake.models.splits import fold_no, held_out
 from tierlake.models.tuning import tune
 from tierlake.queries.classifiers import logistic_coefficients
-from tierlake.queries.encoding import train_validation_split
+from tierlake.queries.encoding import assemble_features, one_hot_encode, train_validation_split
 from tierlake.queries.inputs import usable_training_rows
+from tierlake.schemas import TRAINING_ROWS
 from tierlake.settings import Training
 
 TIERS = "array('low', 'mid', 'high')"
@@ -52,6 +54,15 @@ def test_the_split_depends_on_the_seed_but_not_on_the_other_rows(rows):
     assert not validation_rows.where(~held_out(Training(keys=SIMPLE.keys, seed=1))).isEmpty()
 
 
+@pytest.mark.parametrize("n_rows", [0, 1])
+def test_without_rows_to_learn_from_the_district_block_is_empty(spark, frame, tmp_path, n_rows):
+    only_the_last_year = [(1, "a", 7, 2017, 1.5, 0, 2.5, 0.0, 3.5, "low")] * n_rows
+    frame(only_the_last_year, TRAINING_ROWS).write.parquet(str(tmp_path / "training_rows.parquet"))
+    assert_rows(one_hot_encode(spark, str(tmp_path)), [(1, 2017, 7, 0, 0, None)] * n_rows)
+    slots = [(1, 2017, 0, 1.5, 5), (1, 2017, 2, 2.5, 5), (1, 2017, 4, 3.5, 5)]
+    assert_rows(assemble_features(spark, str(tmp_path)), slots * n_rows)
+
+
 def test_a_seeded_forest_does_not_depend_on_how_its_rows_were_stored(rows):
     def scores(stored: DataFrame) -> DataFrame:
         with arranged(stored, SIMPLE) as laid_out:
@@ -125,6 +136,33 @@ def test_tuning_scores_equal_those_of_separate_fits_and_the_earlier_wins_a_tie(r
     assert tuned.best_setting == {"maxDepth": 3}
 
 
+def test_a_forests_scores_do_not_depend_on_the_other_candidates(spark):
+    places = spark.range(24_000).selectExpr("id AS code", "0 AS year", "double(id % 300) AS x")
+    noisy = places.withColumn("tier", F.expr(f"{TIERS}[int((x + pmod(hash(code), 150)) / 150)]"))
+    trees = Candidate("forest", forest(seed=1, trees=3), {"maxDepth": (3, 5)})
+    unrelated = Candidate("tree", DecisionTreeClassifier(), {"maxDepth": (1, 2, 3)})
+    (alone,), (_, beside) = tune(noisy, [trees], SIMPLE), tune(noisy, [unrelated, trees], SIMPLE)
+    assert alone.scores == beside.scores
+
+
+def test_shuffling_permutes_one_feature_across_all_rows_in_the_same_way_every_time(rows):
+    shuffled = with_each_feature_shuffled(rows, WITH_AREA)
+    by_x = shuffled.where("shuffled_feature = 'x'")
+    assert_same_frames(shuffled.where("shuffled_feature IS NULL").drop("shuffled_feature"), rows)
+    assert_same_frames(by_x.select("x"), rows)
+    assert_same_frames(by_x.select("area", "tier"), rows)
+    assert 25 < by_x.where(f"tier = {TIERS}[int(x / 10)]").count() < 55
+    assert_same_frames(with_each_feature_shuffled(rows.repartition(7), WITH_AREA), shuffled)
+
+
+def test_only_the_feature_that_a_model_relies_on_is_important(model, rows):
+    first, second = permutation_importance(model, rows, WITH_AREA).collect()
+    assert (first.feature_name, first.place, first.n_validation, first.accuracy) == ("x", 1, 120, 1.0)
+    assert first.importance > 0.5 and abs(second.importance) < 0.05
+    nothing = permutation_importance(model, rows.limit(0), WITH_AREA)
+    assert_rows(nothing, [("area", 0, None, None, None, 1), ("x", 0, None, None, None, 2)])
+
+
 def test_later_periods_do_not_reach_a_prediction(rows):
     relabelled = rows.withColumn("tier", F.expr("if(year = 0, 'old', 'new')")).where("year < 2")
     scored = validation.predict_from_earlier_periods(relabelled, "year", DecisionTreeClassifier(), SIMPLE)

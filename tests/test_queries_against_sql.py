@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.compare import assert_matches_sql, executed_plan
+from tests.compare import assert_matches_sql, assert_same_frames, executed_plan
+from tierlake.operators import joins, slicing
 from tierlake.queries import (
     encoding,
     evaluation,
@@ -39,6 +40,8 @@ STATEMENTS = {
     features.contract_report: features.GATE_VERDICTS_SQL,
     features.publish_feature_table: features.PUBLISHED_FEATURES_SQL,
     features.publish_refused_keeps_previous: features.SURVIVING_TABLE_SQL,
+    features.publish_configured_analyses: features.CONFIGURED_ANALYSES_SQL,
+    features.publish_with_supplied_cleaners: features.CORRECTED_FEATURES_SQL,
     ranks.period_tiers: ranks.DENSITY_TIERS_SQL,
     ranks.period_percent_rank: ranks.INCOME_RANKS_SQL,
     ranks.canonical_order: ranks.CANONICAL_ORDER_SQL,
@@ -58,6 +61,7 @@ STATEMENTS = {
     evaluation.classification_metrics: evaluation.OVERALL_METRICS_SQL,
     evaluation.per_class_metrics: evaluation.CLASS_METRICS_SQL,
     evaluation.confusion_matrix: evaluation.CONFUSION_MATRIX_SQL,
+    evaluation.confusion_matrix_wide: evaluation.CONFUSION_GRID_SQL,
     runs.find_run: runs.TRAINED_VERSIONS_SQL,
     runs.metrics_long: runs.LONG_METRICS_SQL,
     runs.model_leaderboard: runs.LEADERBOARD_SQL,
@@ -83,3 +87,33 @@ def test_query_equals_its_sql(spark, request, query, tables):
     result = query(spark, data_dir)
     assert_matches_sql(result, STATEMENTS[query], data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", executed_plan(result))
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+@pytest.mark.parametrize(
+    "query",
+    [
+        ranks.period_tiers,
+        ranks.period_percent_rank,
+        ranks.tier_method_agreement,
+        features.build_feature_table,
+        features.publish_feature_table,
+        runs.model_leaderboard,
+        registry.model_versions,
+    ],
+)
+def test_query_equals_its_sql_when_groups_are_sliced_and_keys_are_hot(spark, request, monkeypatch, query, tables):
+    monkeypatch.setattr(slicing, "ROWS_PER_SLICE", 2)
+    monkeypatch.setattr(slicing, "MAX_SLICES", 32)
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 1)
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+
+def test_a_period_scan_stores_every_column_and_reads_only_the_needed_ones(spark, small_tables):
+    result = zones.scan_period_range(spark, small_tables)
+    stored = spark.read.parquet(result.inputFiles()[0].rsplit("/", 2)[0])
+    assert_same_frames(spark.read.parquet(f"{small_tables}/density_rows.parquet"), stored)
+    plan = executed_plan(result)
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2013[^]]*<= 2017", plan)
+    assert "ReadSchema: struct<neigh_code:bigint,population:int,density_net:double>" in plan

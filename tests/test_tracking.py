@@ -57,6 +57,14 @@ def test_a_new_version_follows_even_an_event_from_the_future(store, frame):
     assert store.holder("tiers") == ModelVersion("tiers", 2, 2)
 
 
+def test_a_new_version_does_not_revive_a_promotion_of_an_unknown_one(store, frame):
+    events = [(1, "register", 10, None, None), (2, "promote", None, 1, "Staging"), (3, "promote", None, 4, "Staging")]
+    day = datetime(2020, 1, 1, tzinfo=UTC)
+    store.registry.append(frame([(event_id, "tiers", *rest, day) for event_id, *rest in events], REGISTRY_EVENTS))
+    store.register("tiers", 20, stage="Production")
+    assert store.holder("tiers", "Staging") == ModelVersion("tiers", 1, 10)
+
+
 def test_unknown_versions_and_empty_stages_are_errors(store):
     store.register("tiers", 1)
     for number in (0, 2):

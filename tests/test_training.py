@@ -10,7 +10,8 @@ from tierlake.plans.serving import review_deployed
 from tierlake.plans.training import train
 from tierlake.queries.inputs import read_table
 from tierlake.settings import Training
-from tierlake.tracking.runs import batch_winners
+from tierlake.tracking.registry import version_stages
+from tierlake.tracking.runs import batch_winners, winners_of_whole_batches
 from tierlake.tracking.store import ModelStore
 
 TRAINING = Training(seed=7, train_fraction=0.7)
@@ -66,3 +67,32 @@ def test_only_a_finished_run_on_the_same_data_causes_a_skip(store, rows):
     requests = [rows, rows, rows.where("data_year < 2017")]
     reports = [train(store, data, TRAINING, [tree("tree", 2)], skip_if_trained=True) for data in requests]
     assert [report and report.version.number for report in reports] == [1, None, 2]
+
+
+def test_a_retry_promotes_the_winner_of_a_batch_that_stopped_before_registering(store, rows, monkeypatch):
+    candidates = [tree("stump", 1), tree("tree", 4)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ModelStore, "register", lambda *_, **__: 1 / 0)
+        train(store, rows, TRAINING, candidates, skip_if_trained=True)
+    assert [train(store, rows, TRAINING, candidates, skip_if_trained=True) for _ in range(2)] == [None, None]
+
+    versions = version_stages(store.registry.read()).join(store.run_log.read(), "run_id")
+    assert_rows(versions.select("algorithm", "model_version", "stage_name"), [("tree", 1, "Production")])
+
+
+def test_a_failing_candidate_costs_no_finished_run_and_its_batch_causes_no_skip(store, rows):
+    with pytest.raises(Exception, match="Labels MUST be in"):
+        train(store, rows, TRAINING, [tree("first", 2), Candidate("two classes only", LinearSVC()), tree("last", 2)])
+    logged = store.run_log.read()
+    assert_rows(logged.select("algorithm", "run_status"), [("first", "FINISHED"), ("two classes only", "FAILED")])
+    assert store.load_run(logged.where("algorithm = 'first'").first().run_id).labels
+    assert winners_of_whole_batches(logged.where("run_status = 'FINISHED'")).isEmpty()
+    assert train(store, rows, TRAINING, [tree("first", 2)], skip_if_trained=True).version.number == 1
+
+
+def test_a_single_candidate_can_learn_from_all_rows(store, rows):
+    marked = rows.withColumn("price_tier", F.when(held_out(Training()), "held out").otherwise(F.col("price_tier")))
+    report = train(store, marked, Training(train_fraction=1), [tree("tree", 2)])
+    assert "held out" in report.winner.tuned.model.labels and report.reloaded.overall["accuracy"] is None
+    with pytest.raises(ValueError, match="needs held-out rows"):
+        train(store, rows, Training(train_fraction=1), [tree("stump", 1), tree("tree", 2)])

@@ -1,18 +1,20 @@
 """From raw files to the published feature table."""
 
 import shutil
+from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_rows, executed_plan, stored_files
-from tests.small_town import expected_features, price_line, write_raw_files
+from tests.small_town import CODES, expected_features, price_line, write_raw_files
 from tierlake.operators.gates import DataQualityError
 from tierlake.plans.formatting import format_landed
 from tierlake.plans.landing import land
 from tierlake.plans.panel import Sources
 from tierlake.plans.publishing import publish
+from tierlake.plans.repairs import remove_offenders
 from tierlake.plans.workflows import build_lake, refresh
 from tierlake.settings import Analysis
 from tierlake.sources.lake import EXPLOITATION, FORMATTED, LANDING, QUARANTINE, Lake
@@ -115,7 +117,7 @@ def test_a_refresh_quarantines_bad_rows_and_reports_the_tiers_that_moved(built,
 @pytest.mark.parametrize(
     ("options", "gate"),
     [
-        ({"strict_names": True}, "resolved_names"),
+        ({"strict_names": True}, "unresolved_names"),
         ({"set_aside": False}, "unique_key"),
         ({"analysis": Analysis(1990, 1991)}, "not_empty"),
     ],
@@ -132,3 +134,38 @@ def test_a_refused_rebuild_changes_no_file(built, raw, options, gate):
 def test_years_and_tiers_are_settings(built):
     report = publish(built, force=True, analysis=Analysis(2012, 2012, ("a", "b", "c", "d")), strict_names=True)
     assert report.class_balance == {"a": 8, "b": 8, "c": 7, "d": 7}
+
+
+def test_a_second_analysis_is_published_elsewhere_with_its_own_measures(built, tmp_path):
+    analysis = Analysis(
+        2014, 2014, ("poor", "rich"), keys=("neigh_code",), tier_measure="rfd_index", rank_measure="per_meter",
+        tier_column="wealth", rank_column="price_rank", table_name="halves",
+    )
+    before = stored_files(built.folder(EXPLOITATION)) | stored_files(built.folder(QUARANTINE))
+    table = publish(replace(built, zones={EXPLOITATION: str(tmp_path / "elsewhere")}), analysis=analysis).table
+
+    assert table.path == str(tmp_path / "elsewhere" / "halves") and "rfd_index" not in table.read().columns
+    expected = [(code, 2014, 2014.0 + code, (code - 1) / 29, "poor" if code <= 15 else "rich") for code in CODES]
+    assert_rows(table.read().select("neigh_code", "data_year", "per_meter", "price_rank", "wealth"), expected)
+    assert before.items() <= stored_files(built.root).items()
+
+
+def test_a_supplied_cleaner_replaces_that_of_its_source_alone(built):
+    format_landed(built, force=True, cleaners={"density": lambda landed: landed.where("neigh_code = 5")})
+    assert [rows.count() for rows in Sources.read(built)] == [120, 4, 120]
+    with pytest.raises(ValueError, match="rents"):
+        format_landed(built, cleaners={"rents": lambda landed: landed})
+
+
+def test_repairs_remove_just_what_stops_a_strict_build(built, raw):
+    land_more_prices(built, raw, price_line("plaça, 5", {2013: 2018}), price_line("Nowhere", {2012: 1.0, 2015: 2.0}))
+    (raw / "density" / "late.json").write_text('[{"Any": 2014, "Codi_Barri": 6, "Població": 1}]', encoding="utf-8")
+    land(built, str(raw), "density", force=True)
+
+    for gate, observed in [("unresolved_names", 1), ("no_nulls", 3), ("unique_key", 1)]:
+        with pytest.raises(DataQualityError) as refusal:
+            build_lake(built, str(raw), strict=True)
+        assert (refusal.value.gate, refusal.value.observed) == (gate, observed)
+        remove_offenders(built, gate)
+    assert build_lake(built, str(raw), strict=True)[-1].n_rows == 88
+    assert [rows.count() for rows in Sources.read(built)] == [120, 118, 122]

@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 
 from tierlake.config import Config
 from tierlake.operators.gates import DataQualityError
-from tierlake.plans import formatting, landing, publishing, serving, workflows
+from tierlake.plans import formatting, landing, publishing, repairs, serving, workflows
 from tierlake.sources.files import ALL, SOURCES
-from tierlake.sources.lake import EXPLOITATION, Lake
+from tierlake.sources.lake import Lake
 from tierlake.sources.tables import IncompleteTableError
 from tierlake.tracking.registry import PRODUCTION
 from tierlake.tracking.store import ModelStore, UnknownModelError
@@ -33,14 +33,14 @@ def _publish(lake: Lake, config: Config, force: bool, strict: bool) -> None:
     publishing.publish(lake, force=force, analysis=config.analysis, set_aside=not strict, strict_names=strict)
 
 
-def _build(lake: Lake, config: Config, raw: str, force: bool) -> None:
+def _build(lake: Lake, config: Config, raw: str, force: bool, strict: bool) -> None:
     """Land, format and publish, continuing where a stopped build left off."""
-    workflows.build_lake(lake, raw, force=force, analysis=config.analysis, sources=config.sources)
+    workflows.build_lake(lake, raw, force=force, analysis=config.analysis, sources=config.sources, strict=strict)
 
 
-def _refresh(lake: Lake, config: Config) -> None:
+def _refresh(lake: Lake, config: Config, strict: bool) -> None:
     """Format and publish again, and count the neighbourhood-years that changed tier."""
-    workflows.refresh(lake, config.analysis).groupBy("change_kind").count().orderBy("change_kind").show()
+    workflows.refresh(lake, config.analysis, strict=strict).groupBy("change_kind").count().orderBy("change_kind").show()
 
 
 def _train(lake: Lake, config: Config, skip_if_trained: bool) -> None:
@@ -48,9 +48,14 @@ def _train(lake: Lake, config: Config, skip_if_trained: bool) -> None:
     workflows.train_on_published(lake, config.training, config.analysis, skip_if_trained=skip_if_trained)
 
 
-def _daily(lake: Lake, config: Config, raw: str) -> None:
+def _daily(lake: Lake, config: Config, raw: str, strict: bool, resume: bool) -> None:
     """Rebuild every zone from the raw files, then train."""
-    workflows.daily_run(lake, raw, config.training, config.analysis, config.sources)
+    workflows.daily_run(lake, raw, config.training, config.analysis, config.sources, strict=strict, resume=resume)
+
+
+def _repair(lake: Lake, config: Config, gate: str) -> None:
+    """Take the rows that made a strict run fail a gate out of the formatted zone."""
+    repairs.remove_offenders(lake, gate, config.analysis)
 
 
 def _promote(lake: Lake, config: Config, version: int, stage: str) -> None:
@@ -65,17 +70,26 @@ def _score(lake: Lake, config: Config, stage: str) -> None:
 
 def _review(lake: Lake, config: Config, stage: str) -> None:
     """Print the deployed model's confusion matrix on its validation rows."""
-    features = lake.read(EXPLOITATION, "features")
+    features = publishing.published_table(lake, config.analysis).read()
     cells = serving.review_deployed(ModelStore(lake), features, config.training.model_name, stage)
     cells.orderBy("actual_tier", "predicted_tier").show(len(config.analysis.tiers) ** 2)
 
 
+def _explain(lake: Lake, config: Config, stage: str) -> None:
+    """Print how much validation accuracy the deployed model owes to each feature."""
+    features = publishing.published_table(lake, config.analysis).read()
+    ranked = serving.explain_deployed(ModelStore(lake), features, config.training.model_name, stage)
+    ranked.show(len(features.columns))
+
+
 ARGUMENTS = {
+    "gate": {"choices": repairs.REPAIRABLE_GATES, "help": "the gate that was failed"},
     "raw": {"help": "the folder that holds the raw files"},
     "version": {"type": int, "help": "the number of the model version"},
     "--source": {"choices": [*SOURCES, ALL], "default": ALL, "help": "the source to work on (default: all)"},
     "--force": {"action": "store_true", "help": "replace tables that are complete already"},
     "--strict": {"action": "store_true", "help": "fail on unknown names and bad keys instead of quarantining them"},
+    "--resume": {"action": "store_true", "help": "keep the tables that are complete and current"},
     "--skip-if-trained": {"action": "store_true", "help": "do nothing if a run has finished on the same data version"},
     "--stage": {"default": PRODUCTION, "help": f"the stage in the registry (default: {PRODUCTION})"},
 }
@@ -84,13 +98,15 @@ JOBS = {
     "land": (_land, ["raw", "--source", "--force"]),
     "format": (_format, ["--source", "--force"]),
     "publish": (_publish, ["--force", "--strict"]),
-    "build": (_build, ["raw", "--force"]),
-    "refresh": (_refresh, []),
+    "build": (_build, ["raw", "--force", "--strict"]),
+    "refresh": (_refresh, ["--strict"]),
     "train": (_train, ["--skip-if-trained"]),
-    "daily": (_daily, ["raw"]),
+    "daily": (_daily, ["raw", "--strict", "--resume"]),
+    "repair": (_repair, ["gate"]),
     "promote": (_promote, ["version", "--stage"]),
     "score": (_score, ["--stage"]),
     "review": (_review, ["--stage"]),
+    "explain": (_explain, ["--stage"]),
 }
 
 
@@ -117,7 +133,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierlake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tierlake").getOrCreate()
-    lake = Lake(spark, options.pop("lake"), options.pop("table_format"))
+    lake = Lake(spark, options.pop("lake"), options.pop("table_format"), config.zones)
     try:
         job(lake, config, **options)
     except (DataQualityError, IncompleteTableError, UnknownModelError) as refusal:

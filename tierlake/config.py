@@ -8,29 +8,36 @@ from typing import Any, TypeVar
 
 from tierlake.settings import Analysis, Training
 from tierlake.sources.files import SOURCES, Source
+from tierlake.sources.lake import ZONES
 
 Section = TypeVar("Section")
 
 
 @dataclass(frozen=True)
 class Config:
-    """The sections `[analysis]`, `[training]` and `[sources.<name>]`, whose keys are attribute names."""
+    """The sections `[analysis]`, `[training]` and `[sources.<name>]`, whose keys are attribute names.
+
+    The section `[zones]` gives the location of each zone that does not lie in the lake's root folder.
+    """
 
     analysis: Analysis = Analysis()
     training: Training = Training()
     sources: Mapping[str, Source] = field(default_factory=SOURCES.copy)
+    zones: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def read(cls, path: str) -> "Config":
         """Raises a `ValueError` for an unknown key, so that a misspelt setting cannot go unnoticed."""
         document = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        sources = document.get("sources", {})
+        sources, zones = document.get("sources", {}), document.get("zones", {})
         _reject_unknown(document, [section.name for section in fields(cls)])
         _reject_unknown(sources, list(SOURCES))
+        _reject_unknown(zones, list(ZONES))
         return cls(
             _updated(Analysis(), document.get("analysis", {})),
             _updated(Training(), document.get("training", {})),
             {name: _updated(source, sources.get(name, {})) for name, source in SOURCES.items()},
+            zones,
         )
 
 

@@ -29,7 +29,7 @@ def standardised_coefficients(rows: DataFrame, training: Training, reg_param: fl
     with arranged(rows, training) as laid_out:
         standardised = _standardise(laid_out, training.numeric)
         encoder = fit_encoder(standardised, training)
-        regression = fit_classifier(classifier, examples(encoder, standardised), keep_summary=True)
+        regression = fit_classifier(classifier, examples(encoder, standardised), training, keep_summary=True)
 
     intercepts = regression.interceptVector.toArray().tolist()
     weights = regression.coefficientMatrix.toArray().tolist()

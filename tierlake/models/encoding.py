@@ -1,10 +1,9 @@
 """From table columns to a class index and a feature vector."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tierlake.settings import Training
 
@@ -25,29 +24,43 @@ def label_indexer(target: str) -> StringIndexer:
     return StringIndexer(inputCol=target, outputCol=LABEL, handleInvalid="keep")
 
 
-def category_stages(categories: Sequence[str]) -> list[Estimator]:
-    """One-hot encode all categories in one pass. A value not seen in fitting gets a block of zeros."""
-    if not categories:
-        return []
-    indices = [index_column(category) for category in categories]
-    return [
-        StringIndexer(inputCols=list(categories), outputCols=indices, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indices, outputCols=[block_column(category) for category in categories]),
-    ]
-
+def fit_feature_encoder(rows: DataFrame, training: Training) -> PipelineModel:
+    """Learn to build the feature vector: the numeric features unscaled, then a one-hot block per category.
 
-def feature_stages(training: Training) -> list[Estimator | Transformer]:
-    """Build the feature vector: the numeric features unscaled, then one block per category."""
-    slots = [*training.numeric, *map(block_column, training.categorical)]
-    return [*category_stages(training.categorical), VectorAssembler(inputCols=slots, outputCol=FEATURES)]
+    A value not seen in `rows` gets a block of zeros. A category of which no value was seen gets no block.
+    """
+    stages, blocks = [], []
+    if training.categorical:
+        indices = [index_column(category) for category in training.categorical]
+        indexer = StringIndexer(inputCols=list(training.categorical), outputCols=indices, handleInvalid="keep")
+        stages.append(indexer.fit(rows))
+        seen = [category for category, values in zip(training.categorical, stages[0].labelsArray) if values]
+        blocks = [block_column(category) for category in seen]
+        if seen:
+            encoder = OneHotEncoder(inputCols=[index_column(category) for category in seen], outputCols=blocks)
+            stages.append(encoder.fit(stages[0].transform(rows)))
+    return PipelineModel([*stages, VectorAssembler(inputCols=[*training.numeric, *blocks], outputCol=FEATURES)])
 
 
 def fit_encoder(rows: DataFrame, training: Training) -> PipelineModel:
     """Learn the class and category numbering from `rows` alone."""
-    encoder = Pipeline(stages=[label_indexer(training.target), *feature_stages(training)]).fit(rows)
-    if not encoder.stages[0].labels:
+    classes = label_indexer(training.target).fit(rows)
+    if not classes.labels:
         raise ValueError("there are no usable rows to fit a model on")
-    return encoder
+    return PipelineModel([classes, *fit_feature_encoder(rows, training).stages])
+
+
+def vector_size(vector: str) -> Column:
+    parts = F.unwrap_udt(vector)
+    return F.coalesce(parts["size"], F.size(parts["values"]))
+
+
+def filled_slots(vector: str) -> Column:
+    """The `slot_no` and `feature_value` of each slot that is not 0. A sparse vector is never made dense."""
+    parts = F.unwrap_udt(vector)
+    numbers = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, place: place))
+    slots = F.arrays_zip(numbers.alias("slot_no"), parts["values"].alias("feature_value"))
+    return F.filter(slots, lambda slot: slot["feature_value"] != 0)
 
 
 def examples(encoder: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tierlake.functions.values import all_finite
 from tierlake.models.encoding import block_column, examples, fit_encoder
 from tierlake.operators.metrics import METRICS, class_metrics, confusion_counts, overall_metrics
 from tierlake.runtime.frames import cached, spread
+from tierlake.runtime.storage import scratch_folder
 from tierlake.settings import Training
 
 PREDICTED, SCORABLE, PROBABILITIES = "predicted_tier", "scorable", "probabilities"
@@ -38,7 +39,7 @@ class FittedModel:
     def fit(cls, rows: DataFrame, classifier: Estimator, training: Training) -> "FittedModel":
         """Learn the encoders and the classifier from `rows`, which must all be usable."""
         encoder = fit_encoder(rows, training)
-        return cls(PipelineModel([*encoder.stages, fit_classifier(classifier, examples(encoder, rows))]))
+        return cls(PipelineModel([*encoder.stages, fit_classifier(classifier, examples(encoder, rows), training)]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedModel":
@@ -123,13 +124,16 @@ class FittedModel:
         return Evaluation(overall.n_rows or 0, {metric: overall[metric] for metric in METRICS}, per_class)
 
 
-def fit_classifier(classifier: Estimator, encoded: DataFrame, keep_summary: bool = False) -> Model:
+def fit_classifier(classifier: Estimator, encoded: DataFrame, training: Training, keep_summary: bool = False) -> Model:
     """Fit a copy of the classifier, so that several threads can share the original."""
     if not classifier.hasParam("maxDepth"):
-        # The rows are laid out for trees. Other models take many cheap passes, which go faster in fewer tasks.
-        encoded = encoded.coalesce(math.ceil(encoded.rdd.getNumPartitions() / 4))
+        n_partitions = max(encoded.rdd.getNumPartitions(), 1)
+        encoded = encoded.coalesce(math.ceil(n_partitions / training.partitions_per_linear_task))
     model = classifier.copy().fit(encoded)
-    if getattr(model, "hasSummary", False) and not keep_summary:
-        # A two-class summary holds the session, which Spark 4.1 cannot send to tasks once it has observed rows.
-        model._java_obj.setSummary(encoded.sparkSession._jvm.scala.Option.empty())
+    if getattr(model, "hasSummary", False) and model.numClasses <= 2 and not keep_summary:
+        # A two-class summary holds the session, which Spark 4.1 cannot send to tasks once it has observed
+        # rows. A saved model comes back without its summary.
+        path = f"{scratch_folder(encoded.sparkSession, 'model')}/classifier"
+        model.save(path)
+        return model.load(path)
     return model

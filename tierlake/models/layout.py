@@ -9,21 +9,22 @@ from pyspark.sql import DataFrame
 from tierlake.runtime.frames import cached
 from tierlake.settings import Training
 
-MIN_ROWS_PER_TASK, ROWS_PER_TASK = 500, 50_000
+# Even a tiny task reports statistics for every tree node, so a small table gets few.
+MIN_ROWS_PER_TASK, ROWS_PER_TASK = 8_000, 50_000
 # Task counts rise in steps that usual core counts divide, so that the last wave of tasks is a full one.
-TASK_STEP, MAX_TASKS = 8, 16_384
+TASK_STEP = 8
 TASKS_PER_CORE = 4
 
 
 @contextmanager
-def arranged(rows: DataFrame, training: Training, n_fits: int = 1) -> Iterator[DataFrame]:
-    """Cache what `n_fits` fits need of `rows`, in a layout that depends on neither files nor cluster.
+def arranged(rows: DataFrame, training: Training, n_rows: int | None = None) -> Iterator[DataFrame]:
+    """Cache what fits need of `rows`, in a layout that depends on nothing but those rows.
 
     A forest draws its bootstrap samples per partition, in row order. Fixing both makes a seeded fit
-    repeatable.
+    repeatable, whatever files, cluster and other fits there are. Pass `n_rows` if it is known already.
     """
     needed = list(dict.fromkeys([*training.keys, *training.features, training.target]))
-    dealt = rows.select(needed).repartition(_tasks_per_fit(rows.count(), n_fits), *needed)
+    dealt = rows.select(needed).repartition(_tasks_per_fit(rows.count() if n_rows is None else n_rows), *needed)
     with cached(dealt.sortWithinPartitions(needed)) as laid_out:
         yield laid_out
 
@@ -31,11 +32,9 @@ def arranged(rows: DataFrame, training: Training, n_fits: int = 1) -> Iterator[D
 def fits_at_a_time(laid_out: DataFrame, training: Training) -> int:
     """Every running fit caches its own copy of the rows, so run only enough to keep the cores busy."""
     cores = laid_out.sparkSession.sparkContext.defaultParallelism
-    return min(training.parallel_fits, math.ceil(TASKS_PER_CORE * cores / laid_out.rdd.getNumPartitions()))
+    return min(training.parallel_fits, math.ceil(TASKS_PER_CORE * cores / max(laid_out.rdd.getNumPartitions(), 1)))
 
 
-def _tasks_per_fit(n_rows: int, n_fits: int) -> int:
-    """Even a tiny task reports statistics for every tree node, so many fits of a small table get few each."""
-    worthwhile = math.ceil(n_rows / (MIN_ROWS_PER_TASK * n_fits))
+def _tasks_per_fit(n_rows: int) -> int:
     enough = TASK_STEP * math.ceil(n_rows / (TASK_STEP * ROWS_PER_TASK))
-    return max(1, min(worthwhile, enough, MAX_TASKS))
+    return max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), enough))

@@ -16,9 +16,13 @@ from tierlake.settings import Training
 SPLIT_RESOLUTION = 1_000_000
 
 
+def is_usable(training: Training) -> Column:
+    """True for rows with a label and finite numeric features."""
+    return all_finite(training.numeric) & F.col(training.target).isNotNull()
+
+
 def usable_rows(df: DataFrame, training: Training) -> DataFrame:
-    """The rows with a label and finite numeric features."""
-    return df.where(all_finite(training.numeric) & F.col(training.target).isNotNull())
+    return df.where(is_usable(training))
 
 
 def held_out(training: Training) -> Column:

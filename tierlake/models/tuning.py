@@ -1,23 +1,25 @@
 """Grid search by cross-validation, for several classifiers at once.
 
 Spark's CrossValidator takes one classifier and one fold at a time, and refits the encoders for every
-setting. Here each fold is encoded once, and candidates, settings and folds all run side by side.
+setting. Here each fold is encoded and cached once, and settings and folds run side by side.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tierlake.models.candidates import Candidate, Setting
 from tierlake.models.encoding import examples, fit_encoder
 from tierlake.models.fitted import FittedModel, fit_classifier
 from tierlake.models.layout import arranged, fits_at_a_time
 from tierlake.models.splits import fold_no
+from tierlake.runtime.frames import cached
 from tierlake.runtime.threads import map_concurrently
 from tierlake.settings import Training
 
@@ -53,38 +55,46 @@ class Fold:
 
 def tune(rows: DataFrame, candidates: Sequence[Candidate], training: Training) -> list[Tuned]:
     """Choose each candidate's best setting on usable `rows`, the earlier on a tie, and refit with it."""
+    with tuner(rows, candidates, training) as tune_one:
+        return map_concurrently(rows.sparkSession, tune_one, candidates)
+
+
+@contextmanager
+def tuner(
+    rows: DataFrame, candidates: Sequence[Candidate], training: Training, fold_sizes: Sequence[int] | None = None
+) -> Iterator[Callable[[Candidate], Tuned]]:
+    """Lay out the rows and encode the folds once, and give a function that tunes any of the candidates.
+
+    A candidate's result does not depend on the others. Pass `fold_sizes` if they are known already.
+    """
     if len({candidate.name for candidate in candidates}) < max(len(candidates), 1):
         raise ValueError("tuning needs one or more candidates with different names")
+    fold_sizes = fold_sizes or rows.agg(count_folds(training)).first()[0]
+    needs_folds = any(candidate.has_choice for candidate in candidates)
+    if needs_folds and not all(fold_sizes):
+        raise ValueError(f"there are too few usable rows for {training.folds} folds")
+
+    with arranged(rows, training, sum(fold_sizes)) as laid_out, ExitStack() as caches:
 
-    with arranged(rows, training) as laid_out, _folds(rows, candidates, training) as folds:
+        def encode_fold(number: int) -> Fold:
+            in_fold = fold_no(training) == number
+            parts = laid_out.where(~in_fold), laid_out.where(in_fold)
+            encoder = fit_encoder(parts[0], training)
+            return Fold(*(caches.enter_context(cached(examples(encoder, part))) for part in parts))
 
         def tune_one(candidate: Candidate) -> Tuned:
             scores = _cross_validate(candidate, folds, training) if candidate.has_choice else []
             best = candidate.settings[scores.index(max(scores)) if scores else 0]
             return Tuned(candidate, scores, best, FittedModel.fit(laid_out, candidate.configured(best), training))
 
-        return map_concurrently(rows.sparkSession, tune_one, candidates)
+        folds = map_concurrently(rows.sparkSession, encode_fold, range(1, training.folds + 1)) if needs_folds else []
+        yield tune_one
 
 
-@contextmanager
-def _folds(rows: DataFrame, candidates: Sequence[Candidate], training: Training) -> Iterator[list[Fold]]:
-    """The folds, encoded once for all candidates; none if no candidate has a choice of settings."""
-    n_settings = sum(len(candidate.settings) for candidate in candidates if candidate.has_choice)
-    if not n_settings:
-        yield []
-        return
-    with arranged(rows, training, n_fits=n_settings * training.folds) as laid_out:
-        numbers = range(1, training.folds + 1)
-        yield map_concurrently(rows.sparkSession, lambda number: _encode_fold(laid_out, number, training), numbers)
-
-
-def _encode_fold(rows: DataFrame, number: int, training: Training) -> Fold:
-    in_fold = fold_no(training) == number
-    others, left_out = rows.where(~in_fold), rows.where(in_fold)
-    if left_out.isEmpty():
-        raise ValueError(f"there are too few usable rows for {training.folds} folds")
-    encoder = fit_encoder(others, training)
-    return Fold(examples(encoder, others), examples(encoder, left_out))
+def count_folds(training: Training, included: Column | None = None) -> Column:
+    """An aggregate that gives the number of rows, or of the `included` ones, in each fold."""
+    fold = fold_no(training) if included is None else F.when(included, fold_no(training))
+    return F.array(*(F.count_if(fold == number) for number in range(1, training.folds + 1)))
 
 
 def _cross_validate(candidate: Candidate, folds: Sequence[Fold], training: Training) -> list[float]:
@@ -92,7 +102,7 @@ def _cross_validate(candidate: Candidate, folds: Sequence[Fold], training: Train
 
     def try_out(trial: tuple[Setting, Fold]) -> float:
         setting, fold = trial
-        predictions = fit_classifier(candidate.configured(setting), fold.others).transform(fold.left_out)
+        predictions = fit_classifier(candidate.configured(setting), fold.others, training).transform(fold.left_out)
         return MulticlassClassificationEvaluator(metricName=EVALUATOR_METRICS[training.metric]).evaluate(predictions)
 
     # Grids tend to end with their costliest settings. Starting there leaves the short fits for last.

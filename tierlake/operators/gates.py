@@ -19,11 +19,14 @@ QUOTED_FINDINGS = 5
 
 
 class DataQualityError(Exception):
-    """A table failed a gate. `findings` holds the first few offending rows, as dictionaries."""
+    """A table failed a gate. `findings` holds the first few offending rows, as dictionaries.
 
-    def __init__(self, table: str, gate: str, findings: list[dict]):
-        super().__init__(table, gate, findings)
-        self.table, self.gate, self.findings = table, gate, findings
+    `observed` is the figure that the gate measured, such as the number of all offenders, if it has one.
+    """
+
+    def __init__(self, table: str, gate: str, findings: list[dict], observed: int | None = None):
+        super().__init__(table, gate, findings, observed)
+        self.table, self.gate, self.findings, self.observed = table, gate, findings, observed
 
     def __str__(self) -> str:
         return f"{self.table} failed the gate {self.gate}: {self.findings}"
@@ -161,7 +164,7 @@ class TableContract:
         """Raise a `DataQualityError` for the first gate that `df` fails."""
         failure = self.report(df).where("first_failure").first()
         if failure:
-            raise DataQualityError(self.name, failure.gate_name, [{"observed": failure.observed}])
+            raise DataQualityError(self.name, failure.gate_name, [{"observed": failure.observed}], failure.observed)
 
     def _measure(self, df: DataFrame) -> DataFrame:
         """One row of figures, from a pass by class that shuffles next to nothing and a pass by key."""

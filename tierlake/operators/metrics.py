@@ -78,6 +78,17 @@ def confusion_matrix(counts: DataFrame, models: DataFrame, model: str) -> DataFr
     return cells.join(counts, [model, "actual", "predicted"], "left").fillna(0, ["n_rows"])
 
 
+def confusion_grid(counts: DataFrame, models: DataFrame, model: str, classes: Sequence[str]) -> DataFrame:
+    """`confusion_matrix` with a row per actual class, a column `as_<class>` per predicted one, and `as_other`.
+
+    Columns go by name, so they line up between models that number their classes differently.
+    """
+    name = F.col("predicted_name")
+    columns = {f"as_{label}": name == label for label in classes} | {"as_other": ~name.isin(*classes)}
+    totals = [F.sum(F.when(belongs, F.col("n_rows")).otherwise(0)).alias(title) for title, belongs in columns.items()]
+    return confusion_matrix(counts, models, model).groupBy(model, "actual", "actual_name").agg(*totals)
+
+
 def _scored(models: DataFrame, counts: DataFrame, model: str) -> DataFrame:
     # Using the counts keeps this branch equal to the other, so that both share one scan and shuffle.
     return models.join(counts.where(F.col("n_rows") > 0), model, "left_semi")

@@ -61,11 +61,14 @@ def approx_entity_counts(df: DataFrame, entity: str, period: str, by: str) -> Da
     )
 
 
-def dataset_fingerprint(df: DataFrame) -> DataFrame:
-    """One row that identifies a version of a table by its size and schema. It is blind to edited values."""
+def dataset_fingerprint(df: DataFrame, *figures: Column) -> DataFrame:
+    """One row that identifies a version of a table by its size and schema. It is blind to edited values.
+
+    Further aggregates given as `figures` come from the same pass.
+    """
     digest = F.sha2(F.concat_ws("|", F.col("n_rows").cast("string"), "schema_text"), 256)
     return (
-        df.agg(F.count("*").alias("n_rows"))
+        df.agg(F.count("*").alias("n_rows"), *figures)
         .withColumn("schema_text", F.lit(df.schema.simpleString()))
         .withColumn("data_fingerprint", F.substring(digest, 1, FINGERPRINT_DIGITS))
     )

@@ -1,7 +1,7 @@
 """Keys that were delivered more than once: resent, corrected or contradicted.
 
-Versions are compared by the min or max of a struct. Those combine on the map side, so a key with any
-number of rows costs each task one shuffled row.
+Versions are compared by minima and maxima. Those combine on the map side, so a key with any number of
+rows costs each task one shuffled row.
 """
 
 from collections.abc import Sequence
@@ -9,16 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.values import all_filled
+from tierlake.functions.values import all_filled, all_of
 
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 
 
 def collapse_keys(df: DataFrame, keys: Sequence[str], agreed: str) -> DataFrame:
-    """One row per key. The flag `agreed` says whether all its rows were equal, nulls and NaN included."""
-    values = F.struct(*(column for column in df.columns if column not in keys))
-    extremes = df.groupBy(*keys).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
-    return extremes.select(*keys, "least.*", (F.col("least") == F.col("greatest")).alias(agreed))
+    """One row per key. The flag `agreed` says whether all its rows were equal, nulls and NaN included.
+
+    Where they were not, each column holds its least value. Taking the columns one by one lets tables of
+    numbers use a hash aggregate, where the extremes of a struct would need a sort.
+    """
+    values = [column for column in df.columns if column not in keys]
+    constant = (F.min(name).eqNullSafe(F.max(name)) & F.count(name).isin(0, F.count("*")) for name in values)
+    return df.groupBy(*keys).agg(all_of(constant).alias(agreed), *(F.min(name).alias(name) for name in values))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The feature table: the joined sources, with a yearly price tier in place of the price."""
+"""The feature table: the joined sources, with a yearly tier in place of the measure that it is cut from."""
 
 import logging
 from dataclasses import dataclass
@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake import schemas
 from tierlake.functions.labels import bucket_label
-from tierlake.operators.gates import enforce, first_findings
+from tierlake.operators.gates import DataQualityError, first_findings
 from tierlake.operators.joins import lookup
+from tierlake.operators.names import UNRESOLVED_NAMES
 from tierlake.operators.ranking import percent_ranks, with_ntile
 from tierlake.plans.panel import REASON, Sources, all_combinations, match_prices, one_row_per_key
 from tierlake.runtime.frames import materialise
@@ -19,8 +19,6 @@ from tierlake.settings import Analysis
 
 log = logging.getLogger(__name__)
 
-TIER, RANK = "price_tier", "income_rank"
-
 
 @dataclass(frozen=True)
 class FeatureBuild:
@@ -34,7 +32,7 @@ class FeatureBuild:
 def build_features(
     sources: Sources, analysis: Analysis = Analysis(), *, set_aside: bool = True, strict_names: bool = False
 ) -> FeatureBuild:
-    """Join the sources over the years under analysis, then tier the prices and rank the incomes.
+    """Join the sources over the years under analysis, then add each year's tiers and ranks.
 
     Args:
         set_aside: leave out conflicting and incomplete keys, and count plain repeats once. Otherwise
@@ -42,13 +40,13 @@ def build_features(
         strict_names: fail if any price has a name without a code, instead of leaving that price out.
     """
     coded, unmatched = match_prices(sources.within(analysis))
-    if strict_names:
-        enforce(unmatched.select(NAME).distinct(), "price", "resolved_names")
+    if strict_names and (quoted := _first_names(unmatched)):
+        raise DataQualityError("price", UNRESOLVED_NAMES, [{NAME: name} for name in quoted], unmatched.count())
 
     if set_aside:
-        joined = one_row_per_key(coded)
+        joined = one_row_per_key(coded, analysis.keys)
     else:
-        joined = all_combinations(coded).withColumn(REASON, F.lit(None).cast("string"))
+        joined = all_combinations(coded, analysis.keys).withColumn(REASON, F.lit(None).cast("string"))
     panel, _ = run_concurrently(joined.sparkSession, lambda: materialise(joined), lambda: _report(unmatched))
 
     accepted = F.col(REASON).isNull()
@@ -59,32 +57,36 @@ def build_features(
     )
 
 
+def _first_names(unmatched: DataFrame) -> list[str | None]:
+    return [name for (name,) in first_findings(unmatched.select(NAME).distinct()).collect()]
+
+
 def _report(unmatched: DataFrame) -> None:
-    quoted = [name for (name,) in first_findings(unmatched.select(NAME).distinct()).collect()]
-    if quoted:
+    if quoted := _first_names(unmatched):
         log.warning("left out %d prices whose names have no code, such as %s", unmatched.count(), quoted)
 
 
 def _tier_and_rank(panel: DataFrame, analysis: Analysis, unique_keys: bool) -> DataFrame:
-    # Equal prices are ordered by the values that tell rows apart, so a rebuild gives the same tiers.
-    tie_breakers = [CODE] if unique_keys else [c for c in schemas.FEATURES.names if c not in (YEAR, RANK, TIER)]
+    # Equal measures are ordered by the values that tell rows apart, so a rebuild gives the same tiers.
+    tie_breakers = [CODE] if unique_keys else [name for name in analysis.schema.names[:-2] if name != YEAR]
     bucketed, ranks = run_concurrently(
         panel.sparkSession,
-        lambda: with_ntile(panel, [YEAR], ["per_meter", *tie_breakers], len(analysis.tiers), "bucket_no"),
-        lambda: percent_ranks(panel, [YEAR], "rfd_index", RANK),
+        lambda: with_ntile(panel, [YEAR], [analysis.tier_measure, *tie_breakers], len(analysis.tiers), "bucket_no"),
+        lambda: percent_ranks(panel, [YEAR], analysis.rank_measure, analysis.rank_column),
     )
-    tiered = bucketed.withColumn(TIER, bucket_label(F.col("bucket_no"), analysis.tiers))
-    return lookup(tiered, ranks, [YEAR, "rfd_index"]).select(*schemas.FEATURES.names)
+    tiered = bucketed.withColumn(analysis.tier_column, bucket_label(F.col("bucket_no"), analysis.tiers))
+    return lookup(tiered, ranks, [YEAR, analysis.rank_measure]).select(*analysis.schema.names)
 
 
-def tier_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def tier_changes(old: DataFrame, new: DataFrame, analysis: Analysis = Analysis()) -> DataFrame:
     """Each key of two published tables, with its `change_kind`: 'added', 'removed', 'moved' or 'same'."""
-    before = old.select(*PANEL_KEY, F.col(TIER).alias("old_tier"))
-    after = new.select(*PANEL_KEY, F.col(TIER).alias("new_tier"), F.col(RANK).alias("new_income_rank"))
+    keys, tier, rank = list(analysis.keys), F.col(analysis.tier_column), analysis.rank_column
+    before = old.select(*keys, tier.alias("old_tier"))
+    after = new.select(*keys, tier.alias("new_tier"), F.col(rank).alias(f"new_{rank}"))
     kind = (
         F.when(F.col("old_tier").isNull(), "added")
         .when(F.col("new_tier").isNull(), "removed")
         .when(F.col("old_tier") != F.col("new_tier"), "moved")
         .otherwise("same")
     )
-    return before.join(after, list(PANEL_KEY), "full").withColumn("change_kind", kind)
+    return before.join(after, keys, "full").withColumn("change_kind", kind)

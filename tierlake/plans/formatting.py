@@ -4,7 +4,7 @@ Nothing here depends on the years under analysis, and no repeat is removed: whic
 counts is for the readers to decide.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ from tierlake.sources.files import ALL, source_names
 from tierlake.sources.lake import FORMATTED, LANDING, Lake
 from tierlake.sources.tables import BuildReport
 
+# From a source's landed rows to at least the columns of its formatted table, by the name of the source.
+Cleaners = Mapping[str, Callable[[DataFrame], DataFrame]]
+
 
 def code_rules(analysis: Analysis) -> Rules:
     return {"null_code": F.col(CODE).isNotNull(), "unknown_area": F.col(CODE) != analysis.unknown_area_code}
@@ -57,13 +60,17 @@ def format_landed(
     force: bool = False,
     analysis: Analysis = Analysis(),
     landed: Mapping[str, DataFrame] | None = None,
+    cleaners: Cleaners | None = None,
 ) -> dict[str, BuildReport]:
     """Clean one source or all, replacing every year of its formatted table.
 
     A complete table is skipped, unless `force` is set. The rows come from the lake's landing zone, or
-    from `landed` if they were landed elsewhere.
+    from `landed` if they were landed elsewhere. `cleaners` replace the built-in cleaning of their sources.
     """
-    cleaners = {"income": lambda rows: clean_income(rows, analysis), "density": clean_density, "price": clean_price}
+    built_in = {"income": lambda rows: clean_income(rows, analysis), "density": clean_density, "price": clean_price}
+    cleaners = {**built_in, **(cleaners or {})}
+    if unknown := cleaners.keys() - built_in.keys():
+        raise ValueError(f"there are cleaners for {sorted(unknown)}, but the sources are {list(built_in)}")
 
     def format_one(name: str) -> BuildReport:
         return lake.table(FORMATTED, name).build(

@@ -1,5 +1,6 @@
 """Bring the three formatted sources together, one neighbourhood and year at a time."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,11 @@ class Sources(NamedTuple):
         """Only the years under analysis. Stored folders of other years are not read."""
         return Sources(*(within_periods(rows, YEAR, analysis.first_year, analysis.last_year) for rows in self))
 
+    def joinable_on(self, keys: Sequence[str]) -> "Sources":
+        """Where code or year is not among the join keys, income alone supplies it."""
+        others = [column for column in PANEL_KEY if column not in keys]
+        return self._replace(density=self.density.drop(*others), price=self.price.drop(*others))
+
     def names(self) -> DataFrame:
         """The map from name keys to official codes, across all years of the income rows."""
         return name_map(self.income, CODE, NAME)
@@ -47,19 +53,19 @@ def match_prices(sources: Sources) -> tuple[Sources, DataFrame]:
     return sources._replace(price=stored.where(~no_code).drop(NAME)), stored.where(no_code).drop(CODE)
 
 
-def all_combinations(coded: Sources) -> DataFrame:
+def all_combinations(coded: Sources, keys: Sequence[str] = PANEL_KEY) -> DataFrame:
     """Every income row, density row and coded price that share a key. Nothing is filled in or removed."""
-    return join_repeated([coded.price, coded.density, coded.income], PANEL_KEY)
+    return join_repeated(coded.joinable_on(keys)[::-1], keys)
 
 
-def one_row_per_key(coded: Sources) -> DataFrame:
+def one_row_per_key(coded: Sources, keys: Sequence[str] = PANEL_KEY) -> DataFrame:
     """Each key that all sources hold, with the `reason` why it cannot be trained on, or null.
 
     The reason is 'conflicting' if a source has different versions of it, and 'incomplete' if a value
     other than the name is missing. Each source is collapsed before the join, so repeats never multiply.
     """
     flags = [f"{name}_agrees" for name in coded._fields]
-    panel = join_all([collapse_keys(rows, PANEL_KEY, flag) for rows, flag in zip(coded, flags)], PANEL_KEY)
+    panel = join_all([collapse_keys(rows, keys, flag) for rows, flag in zip(coded.joinable_on(keys), flags)], keys)
     values = [column for column in panel.columns if column not in flags]
     rules = {
         "conflicting": all_of(map(F.col, flags)),

@@ -1,18 +1,18 @@
 """Publishing: build the feature table, and replace the stored one only if it passes every gate."""
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from tierlake import schemas
 from tierlake.operators.gates import TableContract
-from tierlake.plans.features import TIER, build_features
+from tierlake.plans.features import FeatureBuild, build_features
 from tierlake.plans.panel import Sources
 from tierlake.runtime.frames import cached
+from tierlake.runtime.storage import scratch_scope
 from tierlake.runtime.threads import run_concurrently
-from tierlake.schemas import NAME, PANEL_KEY
+from tierlake.schemas import NAME
 from tierlake.settings import Analysis
 from tierlake.sources.lake import EXPLOITATION, QUARANTINE, Lake
-from tierlake.sources.tables import SKIPPED, WRITTEN, BuildReport
+from tierlake.sources.tables import SKIPPED, WRITTEN, BuildReport, Table
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +26,24 @@ class PublishReport(BuildReport):
     n_set_aside_keys: int | None = None
 
 
+def published_table(lake: Lake, analysis: Analysis = Analysis()) -> Table:
+    return replace(lake.table(EXPLOITATION, "features", analysis.table_name), schema=analysis.schema)
+
+
+def quarantine_table(lake: Lake, kind: str, analysis: Analysis = Analysis()) -> Table:
+    """The 'unmatched_prices' or 'set_aside_keys' of an analysis. All but the standard one lead with their name."""
+    is_standard = analysis.table_name == Analysis.table_name
+    return lake.table(QUARANTINE, kind, kind if is_standard else f"{analysis.table_name}_{kind}")
+
+
 def feature_contract(analysis: Analysis = Analysis()) -> TableContract:
-    """One complete row per neighbourhood and year, every tier present, and no price."""
+    """One complete row per key, every tier present, and not the measure that the tiers were cut from."""
     return TableContract(
-        name="features",
-        columns=tuple(schemas.FEATURES.names),
+        name=analysis.table_name,
+        columns=tuple(analysis.schema.names),
         nullable=(NAME,),
-        keys=PANEL_KEY,
-        target=TIER,
+        keys=analysis.keys,
+        target=analysis.tier_column,
         min_classes=len(analysis.tiers),
     )
 
@@ -55,19 +65,24 @@ def publish(
     Raises:
         DataQualityError: a gate failed. Nothing in the lake has changed.
     """
-    table = lake.table(EXPLOITATION, "features")
+    table = published_table(lake, analysis)
     if table.is_complete() and not force:
         log.info("%s is complete, skipped", table.name)
         return PublishReport(table, SKIPPED)
 
-    build = build_features(sources or Sources.read(lake), analysis, set_aside=set_aside, strict_names=strict_names)
+    with scratch_scope(lake.spark):
+        build = build_features(sources or Sources.read(lake), analysis, set_aside=set_aside, strict_names=strict_names)
+        return _gate_and_write(lake, table, build, analysis)
+
+
+def _gate_and_write(lake: Lake, table: Table, build: FeatureBuild, analysis: Analysis) -> PublishReport:
     with cached(build.rows) as rows:
         feature_contract(analysis).enforce(rows)
         balance, n_unmatched, n_set_aside = run_concurrently(
             lake.spark,
-            lambda: dict(rows.groupBy(TIER).count().collect()),
-            lambda: lake.table(QUARANTINE, "unmatched_prices").overwrite(build.unmatched_prices),
-            lambda: lake.table(QUARANTINE, "set_aside_keys").overwrite(build.set_aside_keys),
+            lambda: dict(rows.groupBy(analysis.tier_column).count().collect()),
+            lambda: quarantine_table(lake, "unmatched_prices", analysis).overwrite(build.unmatched_prices),
+            lambda: quarantine_table(lake, "set_aside_keys", analysis).overwrite(build.set_aside_keys),
         )
         # Written last, so that a complete feature table implies a complete quarantine.
         n_rows = table.overwrite(rows)

@@ -1,9 +1,10 @@
-"""Using the deployed model: score the sources with it, and review it on its validation rows."""
+"""Using the deployed model: score the sources with it, and review and explain it on its validation rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierlake.models.fitted import PROBABILITIES, FittedModel
+from tierlake.models.importance import permutation_importance
 from tierlake.models.splits import held_out, usable_rows
 from tierlake.operators.joins import join_repeated
 from tierlake.operators.metrics import class_metrics
@@ -45,20 +46,7 @@ def review_deployed(store: ModelStore, rows: DataFrame, name: str, stage: str =
     Only what was stored is used: the model gives the classes and features, and its logged run the
     split. Each cell has its actual class's recall and its predicted class's precision.
     """
-    version, model = store.load_model(name, stage)
-    run = store.run_log.read().where(F.col("run_id") == version.run_id).first()
-    if run is None:
-        raise UnknownModelError(f"run {version.run_id} of {name!r} is not in the run log")
-    logged = dict(run.params)
-    training = Training(
-        target=logged["target"],
-        numeric=tuple(model.numeric),
-        categorical=tuple(model.categorical),
-        keys=tuple(logged["split_keys"].split(",")),
-        train_fraction=float(logged["train_fraction"]),
-        seed=int(logged["split_seed"]),
-    )
-
+    model, training, run = _deployed(store, name, stage)
     usable = usable_rows(rows, training)
     counts = materialise(model.confusion_counts(usable.where(held_out(training))))
     per_class = class_metrics(counts)
@@ -83,3 +71,32 @@ def review_deployed(store: ModelStore, rows: DataFrame, name: str, stage: str =
             F.lit(usable.count()).cast("long").alias("n_usable"),
         )
     )
+
+
+def explain_deployed(store: ModelStore, rows: DataFrame, name: str, stage: str = PRODUCTION) -> DataFrame:
+    """The `permutation_importance` of the deployed model's features on its held-out rows, without a refit.
+
+    `n_rows` counts all usable rows.
+    """
+    model, training, _ = _deployed(store, name, stage)
+    usable = usable_rows(rows, training)
+    ranked = permutation_importance(model, usable.where(held_out(training)), training)
+    return ranked.select("feature_name", F.lit(usable.count()).cast("long").alias("n_rows"), *ranked.columns[1:])
+
+
+def _deployed(store: ModelStore, name: str, stage: str) -> tuple[FittedModel, Training, Row]:
+    """The model in a stage, the settings that recreate its split, and its logged run."""
+    version, model = store.load_model(name, stage)
+    run = store.run_log.read().where(F.col("run_id") == version.run_id).first()
+    if run is None:
+        raise UnknownModelError(f"run {version.run_id} of {name!r} is not in the run log")
+    logged = dict(run.params)
+    training = Training(
+        target=logged["target"],
+        numeric=tuple(model.numeric),
+        categorical=tuple(model.categorical),
+        keys=tuple(logged["split_keys"].split(",")),
+        train_fraction=float(logged["train_fraction"]),
+        seed=int(logged["split_seed"]),
+    )
+    return model, training, run

@@ -1,24 +1,26 @@
 """Training: tune the candidates, log every run, promote the best and prove that it loads again."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierlake import schemas
 from tierlake.functions.labels import LABEL_SEPARATOR
 from tierlake.models.candidates import Candidate, default_candidates
-from tierlake.models.fitted import Evaluation
-from tierlake.models.splits import held_out, usable_rows
-from tierlake.models.tuning import Tuned, tune
+from tierlake.models.fitted import Evaluation, FittedModel
+from tierlake.models.splits import held_out, is_usable, usable_rows
+from tierlake.models.tuning import Tuned, count_folds, tuner
+from tierlake.operators.metrics import METRICS
 from tierlake.operators.profiles import dataset_fingerprint
 from tierlake.runtime.frames import local_frame
-from tierlake.runtime.threads import map_concurrently, run_concurrently
+from tierlake.runtime.threads import run_concurrently
 from tierlake.settings import Training
 from tierlake.tracking.registry import PRODUCTION
-from tierlake.tracking.runs import FAILED, FINISHED
+from tierlake.tracking.runs import BATCH_SIZE, FAILED, FINISHED
 from tierlake.tracking.store import ModelStore, ModelVersion, new_id
 
 log = logging.getLogger(__name__)
@@ -49,10 +51,6 @@ class TrainingReport:
     reloaded: Evaluation
 
 
-def fingerprint_of(rows: DataFrame) -> str:
-    return dataset_fingerprint(rows).first().data_fingerprint
-
-
 def train(
     store: ModelStore,
     rows: DataFrame,
@@ -63,66 +61,79 @@ def train(
 ) -> TrainingReport | None:
     """Put the best of the candidates into production. The earlier candidate wins a tie.
 
-    The held-out rows take no part in tuning or fitting. With `skip_if_trained`, nothing is done and
-    None is returned if the experiment has a finished run on the same data fingerprint, which makes a
-    retry free. That fingerprint covers size and schema only, so leave it off after edits in place.
+    The held-out rows take no part in tuning or fitting. A candidate that fails ends the call with its
+    error: the runs before it stay logged and saved, and nothing is registered.
+
+    With `skip_if_trained`, nothing is fitted and None is returned if a whole batch of the experiment has
+    finished on the same data fingerprint, which makes a retry free. If that batch was stopped before it
+    could promote its winner, the retry does so. The fingerprint covers size and schema only, so leave
+    this off after edits in place.
     """
-    fingerprint = fingerprint_of(rows)
-    if skip_if_trained and store.finished_run(training.experiment, fingerprint) is not None:
-        log.info("%s has a finished run on the data %s, skipped", training.experiment, fingerprint)
-        return None
+    candidates = default_candidates(training.seed) if candidates is None else candidates
+    if training.train_fraction == 1 and len(candidates) > 1:
+        raise ValueError("choosing between candidates needs held-out rows")
+    n_usable = F.count_if(is_usable(training)).alias("n_usable")
+    fold_sizes = count_folds(training, is_usable(training) & ~held_out(training)).alias("fold_sizes")
+    data = dataset_fingerprint(rows, n_usable, fold_sizes).first()
+
+    if skip_if_trained:
+        earlier_winner = store.finished_winner(training.experiment, data.data_fingerprint, training.metric)
+        if earlier_winner is not None:
+            store.deploy_once(training.model_name, earlier_winner)
+            log.info("%s has a finished batch on the data %s, skipped", training.experiment, data.data_fingerprint)
+            return None
 
     usable = usable_rows(rows, training)
-    candidates = default_candidates(training.seed) if candidates is None else candidates
-    runs = run_batch(store, usable, fingerprint, training, candidates)
+    with tuner(usable.where(~held_out(training)), candidates, training, data.fold_sizes) as tune:
+        runs = _run_batch(store, usable, data.data_fingerprint, training, candidates, tune)
 
     winner = max(runs, key=lambda run: run.validation.overall[training.metric])
     store.register(training.model_name, winner.run_id, stage=PRODUCTION)
     version, deployed = store.load_model(training.model_name)
-    reloaded = deployed.evaluate(usable.where(held_out(training)))
+    reloaded = _validate(deployed, usable, training)
     log.info("%s version %d, reloaded: %s", version.name, version.number, reloaded.overall)
-    return TrainingReport(fingerprint, usable.count(), runs, winner, version, reloaded)
+    return TrainingReport(data.data_fingerprint, data.n_usable, runs, winner, version, reloaded)
 
 
-def run_batch(
-    store: ModelStore, usable: DataFrame, fingerprint: str, training: Training, candidates: Sequence[Candidate]
+def _run_batch(
+    store: ModelStore,
+    usable: DataFrame,
+    fingerprint: str,
+    training: Training,
+    candidates: Sequence[Candidate],
+    tune: Callable[[Candidate], Tuned],
 ) -> list[Run]:
-    """Tune, validate, save and log each candidate. A run is logged as finished only once it is saved."""
-    spark, batch_id = usable.sparkSession, new_id()
-    # Consecutive ids let readers of the log break ties in the order of the candidates.
-    run_ids = {candidate.name: batch_id + position for position, candidate in enumerate(candidates)}
-    batch = {
-        "experiment": training.experiment,
-        "batch_id": batch_id,
-        "started_at": datetime.now(UTC),
-        "data_fingerprint": fingerprint,
-    }
-
-    def log_runs(details: dict[str, dict]) -> None:
-        records = [batch | {"run_id": run_ids[name], "algorithm": name} | own for name, own in details.items()]
-        values = [[record.get(column) for column in schemas.RUNS.names] for record in records]
-        store.log_runs(local_frame(spark, values, schemas.RUNS).coalesce(1))
+    """Tune, validate, save and log one candidate after another. A run counts as finished once it is saved."""
+    spark, batch_id, runs = usable.sparkSession, new_id(), []
+    batch = {"experiment": training.experiment, "batch_id": batch_id, "data_fingerprint": fingerprint}
 
-    def finish(tuned: Tuned) -> Run:
-        run_id = run_ids[tuned.candidate.name]
+    def complete(run_id: int, candidate: Candidate) -> Run:
+        tuned = tune(candidate)
         validation, _ = run_concurrently(
-            spark,
-            lambda: tuned.model.evaluate(usable.where(held_out(training))),
-            lambda: store.save_model(run_id, tuned.model),
+            spark, lambda: _validate(tuned.model, usable, training), lambda: store.save_model(run_id, tuned.model)
         )
-        log.info("%s with %s: %s", tuned.candidate.name, tuned.best_setting, validation.overall)
+        log.info("%s with %s: %s", candidate.name, tuned.best_setting, validation.overall)
         return Run(run_id, tuned, validation)
 
-    try:
-        runs = map_concurrently(spark, finish, tune(usable.where(~held_out(training)), candidates, training))
-    except Exception:
-        log_runs({name: {"run_status": FAILED} for name in run_ids})
-        raise
-    log_runs({run.algorithm: _details(run, training) for run in runs})
+    # Consecutive ids let readers of the log break ties in the order of the candidates.
+    for run_id, candidate in enumerate(candidates, start=batch_id):
+        record = {"run_id": run_id, "algorithm": candidate.name, "started_at": datetime.now(UTC), "run_status": FAILED}
+        try:
+            runs.append(complete(run_id, candidate))
+            record |= _details(runs[-1], training, len(candidates))
+        finally:
+            values = [(batch | record).get(column) for column in schemas.RUNS.names]
+            store.run_log.append(local_frame(spark, [values], schemas.RUNS))
     return runs
 
 
-def _details(run: Run, training: Training) -> dict:
+def _validate(model: FittedModel, usable: DataFrame, training: Training) -> Evaluation:
+    if training.train_fraction == 1:
+        return Evaluation(0, dict.fromkeys(METRICS), {})
+    return model.evaluate(usable.where(held_out(training)))
+
+
+def _details(run: Run, training: Training, batch_size: int) -> dict:
     """What the log keeps of a finished run: enough to read its predictions and to fit it again."""
     candidate = run.tuned.candidate
     classifier = candidate.configured(run.tuned.best_setting)
@@ -136,6 +147,7 @@ def _details(run: Run, training: Training) -> dict:
         "split_seed": training.seed,
         "cv_folds": training.folds,
         "grid_size": len(candidate.settings),
+        BATCH_SIZE: batch_size,
     }
     for parameter, value in classifier.extractParamMap().items():
         if classifier.isSet(parameter):

@@ -5,17 +5,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from tierlake.plans.features import TIER, tier_changes
-from tierlake.plans.formatting import format_landed
+from tierlake.plans.features import tier_changes
+from tierlake.plans.formatting import Cleaners, format_landed
 from tierlake.plans.landing import land
-from tierlake.plans.publishing import feature_contract, publish
+from tierlake.plans.publishing import feature_contract, publish, published_table
 from tierlake.plans.training import TrainingReport, train
 from tierlake.runtime.frames import materialise
 from tierlake.runtime.threads import map_concurrently
-from tierlake.schemas import PANEL_KEY
 from tierlake.settings import Analysis, Training
 from tierlake.sources.files import SOURCES, Source
-from tierlake.sources.lake import EXPLOITATION, FORMATTED, Lake
+from tierlake.sources.lake import FORMATTED, Lake
 from tierlake.sources.tables import WRITTEN, BuildReport, Table
 from tierlake.tracking.store import ModelStore
 
@@ -27,40 +26,46 @@ def build_lake(
     force: bool = False,
     analysis: Analysis = Analysis(),
     sources: Mapping[str, Source] = SOURCES,
+    cleaners: Cleaners | None = None,
+    strict: bool = False,
 ) -> list[BuildReport]:
     """Land, format and publish, with the three sources side by side until they are joined.
 
     Unforced, this resumes a stopped build. A table is kept if it is complete and none of the tables
-    that it is made from has been written since.
+    that it is made from has been written since. A `strict` build sets nothing aside: an unknown name, a
+    null or a repeated key raises a `DataQualityError`, and the published table stays as it was.
     """
     load_time = datetime.now(UTC)
 
     def prepare(name: str) -> tuple[BuildReport, BuildReport]:
         landed = land(lake, raw_folder, name, force=force, load_time=load_time, sources=sources)[name]
         stale = _outdates(landed, lake.table(FORMATTED, name))
-        return landed, format_landed(lake, name, force=stale, analysis=analysis)[name]
+        return landed, format_landed(lake, name, force=stale, analysis=analysis, cleaners=cleaners)[name]
 
     reports = [report for chain in map_concurrently(lake.spark, prepare, sources) for report in chain]
-    stale = any(_outdates(report, lake.table(EXPLOITATION, "features")) for report in reports)
-    return [*reports, publish(lake, force=stale, analysis=analysis)]
+    stale = any(_outdates(report, published_table(lake, analysis)) for report in reports)
+    return [*reports, publish(lake, force=stale, analysis=analysis, set_aside=not strict, strict_names=strict)]
 
 
 def _outdates(upstream: BuildReport, table: Table) -> bool:
     return upstream.outcome == WRITTEN or table.is_older_than(upstream.table)
 
 
-def refresh(lake: Lake, analysis: Analysis = Analysis()) -> DataFrame:
+def refresh(
+    lake: Lake, analysis: Analysis = Analysis(), *, cleaners: Cleaners | None = None, strict: bool = False
+) -> DataFrame:
     """Rebuild a published lake from its landing zone, and return how each key's tier has changed."""
-    before = materialise(lake.read(EXPLOITATION, "features").select(*PANEL_KEY, TIER))
-    format_landed(lake, force=True, analysis=analysis)
-    return tier_changes(before, publish(lake, force=True, analysis=analysis).table.read())
+    before = materialise(published_table(lake, analysis).read().select(*analysis.keys, analysis.tier_column))
+    format_landed(lake, force=True, analysis=analysis, cleaners=cleaners)
+    report = publish(lake, force=True, analysis=analysis, set_aside=not strict, strict_names=strict)
+    return tier_changes(before, report.table.read(), analysis)
 
 
 def train_on_published(
     lake: Lake, training: Training = Training(), analysis: Analysis = Analysis(), *, skip_if_trained: bool = False
 ) -> TrainingReport | None:
     """Check the stored feature table against its contract, then train on it and promote the winner."""
-    features = lake.read(EXPLOITATION, "features")
+    features = published_table(lake, analysis).read()
     feature_contract(analysis).enforce(features)
     return train(ModelStore(lake), features, training, skip_if_trained=skip_if_trained)
 
@@ -71,7 +76,17 @@ def daily_run(
     training: Training = Training(),
     analysis: Analysis = Analysis(),
     sources: Mapping[str, Source] = SOURCES,
+    *,
+    cleaners: Cleaners | None = None,
+    strict: bool = False,
+    resume: bool = False,
 ) -> tuple[list[BuildReport], TrainingReport]:
-    """Rebuild every zone from the raw files, which picks up late data, and retrain."""
-    tables = build_lake(lake, raw_folder, force=True, analysis=analysis, sources=sources)
+    """Rebuild every zone from the raw files, which picks up late data, and retrain.
+
+    A `strict` run that is refused publishes, trains and registers nothing. With `resume`, tables that
+    are complete and current are kept, so a run can go on from where it stopped, or after a repair.
+    """
+    tables = build_lake(
+        lake, raw_folder, force=not resume, analysis=analysis, sources=sources, cleaners=cleaners, strict=strict
+    )
     return tables, train_on_published(lake, training, analysis)

@@ -1,17 +1,20 @@
 """Taking a model to production and using it from there. Each job starts with an empty registry."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import PySparkException
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierlake.models.candidates import Candidate, forest, logistic
 from tierlake.models.fitted import SCORABLE, FittedModel
 from tierlake.models.layout import arranged
 from tierlake.models.splits import held_out
 from tierlake.operators.metrics import METRICS
-from tierlake.plans.serving import review_deployed, score_sources
+from tierlake.plans.serving import explain_deployed, review_deployed, score_sources
 from tierlake.plans.training import TrainingReport, train
 from tierlake.queries.classifiers import LABELLED_KEY, PREDICTION
 from tierlake.queries.inputs import CLEANED_SOURCES_SQL, TRAINING, density, income, read_table, usable_training_rows
@@ -81,6 +84,33 @@ def deployed_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_deployed(store, read_table(spark, data_dir, "training_rows"), TRAINING.model_name)
 
 
+def production_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy a forest, then rank its features by the validation accuracy that shuffling each one costs."""
+    store, rows = ModelStore(Lake.temporary(spark)), read_table(spark, data_dir, "training_rows")
+    train(store, rows, TRAINING, [Candidate("random_forest", forest(TRAINING.seed))])
+    return explain_deployed(store, rows, TRAINING.model_name)
+
+
+def train_with_failing_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a training call that fails between two good ones: what each logs, and what is in production."""
+    store, rows = ModelStore(Lake.temporary(spark)), read_table(spark, data_dir, "training_rows")
+    regression, trees = Candidate("regression", logistic()), Candidate("forest", forest(TRAINING.seed))
+    broken = Candidate("broken", logistic().setWeightCol("no_such_column"))
+
+    outcomes, earlier_runs = [], []
+    for call_no, candidates in enumerate([[trees], [regression, broken, trees], [regression, trees]], start=1):
+        with suppress(*[PySparkException] if broken in candidates else []):
+            train(store, rows, TRAINING, candidates)
+        new_runs = store.run_log.read().where(~F.col("run_id").isin(earlier_runs)).collect()
+        earlier_runs += [run.run_id for run in new_runs]
+        logged = {run.algorithm: (run.run_status, run.accuracy) for run in new_runs}
+        version, _ = store.load_model(TRAINING.model_name)
+        outcomes += [(call_no, one.name, *logged.get(one.name, (None, None)), version.number) for one in candidates]
+    return local_frame(
+        spark, outcomes, "call_no int, candidate string, run_status string, accuracy double, production_version int"
+    )
+
+
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a forest, and let the loaded copy predict every neighbourhood-year with income and density."""
     store, run_id = ModelStore(Lake.temporary(spark)), new_id()
@@ -103,7 +133,7 @@ def reload_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     store, name = ModelStore(Lake.temporary(spark)), TRAINING.model_name
     rows = usable_training_rows(spark, data_dir).withColumn("held_out", held_out(TRAINING))
 
-    with arranged(rows.where("NOT held_out"), TRAINING, n_fits=2) as laid_out:
+    with arranged(rows.where("NOT held_out"), TRAINING) as laid_out:
 
         def fit_and_save(classifier: Estimator) -> tuple[int, FittedModel]:
             run_id, model = new_id(), FittedModel.fit(laid_out, classifier, TRAINING)

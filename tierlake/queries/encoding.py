@@ -4,8 +4,6 @@ Encodings are learned from the years before the last one under analysis and appl
 they would be when a model meets a new year.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,14 +59,13 @@ FROM (SELECT *, (FROM learned) AS tiers FROM training_rows)"""
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's district index and the slot that is set in its one-hot block; none for a new district."""
     rows = read_table(spark, data_dir, "training_rows")
-    encoder = Pipeline(stages=encoding.category_stages([DISTRICT])).fit(earlier_years(rows))
-    blocks = encoder.transform(rows).withColumn("block", vector_to_array(F.col(encoding.block_column(DISTRICT))))
-    return blocks.select(
+    encoder = encoding.fit_feature_encoder(earlier_years(rows), Training(numeric=(), categorical=(DISTRICT,)))
+    return encoder.transform(rows).select(
         *PANEL_KEY,
         DISTRICT,
         F.col(encoding.index_column(DISTRICT)).cast("int").alias("category_index"),
-        F.size("block").alias("block_size"),
-        (F.nullif(F.array_position("block", 1.0), F.lit(0)) - 1).cast("int").alias("hot_slot"),
+        encoding.vector_size(encoding.FEATURES).alias("block_size"),
+        F.get(encoding.filled_slots(encoding.FEATURES), 0)["slot_no"].alias("hot_slot"),
     )
 
 
@@ -86,13 +83,9 @@ LEFT JOIN learned USING (district_code)"""
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero slots of each usable row's vector: the numeric features, then the district block."""
     rows = usable_training_rows(spark, data_dir)
-    encoder = Pipeline(stages=encoding.feature_stages(WITH_DISTRICT)).fit(earlier_years(rows))
-    vectors = encoder.transform(rows).select(*PANEL_KEY, vector_to_array(F.col(encoding.FEATURES)).alias("slots"))
-    return (
-        vectors.withColumn("vector_size", F.size("slots"))
-        .select(*PANEL_KEY, F.posexplode_outer("slots").alias("slot_no", "feature_value"), "vector_size")
-        .where(F.col("feature_value") != 0)
-    )
+    vectors = encoding.fit_feature_encoder(earlier_years(rows), WITH_DISTRICT).transform(rows)
+    slots, size = encoding.filled_slots(encoding.FEATURES), encoding.vector_size(encoding.FEATURES)
+    return vectors.select(*PANEL_KEY, F.inline(slots), size.alias("vector_size"))
 
 
 FEATURE_SLOTS_SQL = """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.operators import metrics
-from tierlake.queries.inputs import read_table
+from tierlake.queries.inputs import ANALYSIS, read_table
 from tierlake.schemas import PANEL_KEY
 from tierlake.tracking.runs import decode, label_orders
 
@@ -93,3 +93,24 @@ SELECT run_id, a.class_index AS actual_index, p.class_index AS predicted_index,
        a.class_name AS actual_tier, p.class_name AS predicted_tier,
        count(*) FILTER (s.label_index = a.class_index AND s.predicted_index = p.class_index) AS n_rows
 FROM classes a JOIN classes p USING (run_id) JOIN labelled s USING (run_id) GROUP BY 1, 2, 3, 4, 5"""
+
+
+def confusion_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's confusion matrix as a grid, with a row per actual tier and a column per predicted one."""
+    runs = label_orders(read_table(spark, data_dir, "training_runs"))
+    grid = metrics.confusion_grid(_counts(spark, data_dir), runs, "run_id", ANALYSIS.tiers)
+    return grid.withColumnsRenamed({"actual": "actual_index", "actual_name": "actual_tier"})
+
+
+CONFUSION_GRID_SQL = f"""
+WITH {_RUN_CLASSES_SQL}
+SELECT run_id, actual_index, actual_tier, count(*) FILTER (named = 'low') AS as_low,
+       count(*) FILTER (named = 'mid') AS as_mid, count(*) FILTER (named = 'high') AS as_high,
+       count(named) - as_low - as_mid - as_high AS as_other
+FROM (
+    SELECT a.run_id, a.class_index AS actual_index, a.class_name AS actual_tier,
+           if(s.label_index = a.class_index, p.class_name, NULL) AS named
+    FROM classes a JOIN labelled s USING (run_id)
+    LEFT JOIN classes p ON p.run_id = s.run_id AND p.class_index = s.predicted_index
+)
+GROUP BY run_id, actual_index, actual_tier"""

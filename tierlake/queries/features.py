@@ -1,15 +1,35 @@
 """Joining the sources into the feature table, and publishing it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.operators.gates import DataQualityError
-from tierlake.plans.features import TIER, build_features
+from tierlake.operators.joins import stack
+from tierlake.operators.versions import latest_per_key
+from tierlake.plans.corrections import latest_density
+from tierlake.plans.features import build_features
+from tierlake.plans.formatting import clean_income, format_landed
 from tierlake.plans.panel import REASON, all_combinations, match_prices, one_row_per_key, source_coverage
 from tierlake.plans.publishing import feature_contract, publish
-from tierlake.queries.inputs import ANALYSIS, CLEANED_SOURCES_SQL, TRAINING, cleaned_sources
-from tierlake.schemas import NAME, PANEL_KEY, YEAR
-from tierlake.sources.lake import Lake
+from tierlake.queries.inputs import ANALYSIS, CLEANED_SOURCES_SQL, TRAINING, cleaned_sources, landed_sources
+from tierlake.runtime.storage import scratch_folder
+from tierlake.runtime.threads import map_concurrently
+from tierlake.schemas import LOAD_TIME, NAME, PANEL, PANEL_KEY, YEAR
+from tierlake.settings import Analysis
+from tierlake.sources.lake import EXPLOITATION, FORMATTED, LANDING, Lake
+
+PRICE_TIERS = Analysis(table_name="price_tiers", tier_column="tier", rank_column="measure_rank")
+INCOME_TIERS = replace(
+    PRICE_TIERS,
+    table_name="income_tiers",
+    first_year=2014,
+    last_year=2016,
+    tier_measure="rfd_index",
+    tiers=("q1", "q2", "q3", "q4", "q5"),
+    rank_measure="density_net",
+)
 
 
 def join_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +109,63 @@ def publish_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISHED_FEATURES_SQL = f"{_TIERED_SQL} FROM ({_JUDGED_PANEL_SQL}) WHERE reason IS NULL"
 
 
+def publish_configured_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish price thirds and income fifths from one formatted zone, in a lake whose zones lie apart."""
+    zones = {zone: scratch_folder(spark, zone) for zone in (LANDING, FORMATTED, EXPLOITATION)}
+    lake, landed = replace(Lake.temporary(spark), zones=zones), landed_sources(spark, data_dir)
+    map_concurrently(spark, lambda name: lake.table(LANDING, name).overwrite(landed[name]), landed)
+    format_landed(lake)
+    analyses = [PRICE_TIERS, INCOME_TIERS]
+    reports = map_concurrently(spark, lambda analysis: publish(lake, analysis=analysis), analyses)
+    published = {analysis.table_name: report.table.read() for analysis, report in zip(analyses, reports)}
+    return stack(published, "table_name").select("table_name", *PANEL.names, "measure_rank", "tier")
+
+
+CONFIGURED_ANALYSES_SQL = f"""
+SELECT 'price_tiers' AS table_name, * EXCLUDE (income_rank, price_tier), NULL::DOUBLE AS per_meter,
+       income_rank AS measure_rank, price_tier AS tier
+FROM ({PUBLISHED_FEATURES_SQL})
+UNION ALL
+SELECT 'income_tiers', neigh_code, neigh_name, district_code, data_year, NULL, population, density_gross,
+       density_net, surface, per_meter, percent_rank() OVER (PARTITION BY data_year ORDER BY density_net),
+       'q' || ntile(5) OVER (PARTITION BY data_year ORDER BY rfd_index, neigh_code)
+FROM ({_JUDGED_PANEL_SQL.replace("2013 AND 2017", "2014 AND 2016")}) WHERE reason IS NULL"""
+
+
+def corrected_income(landed: DataFrame) -> DataFrame:
+    """A cleaner that reads decimal commas, and keeps the latest valid row of each neighbourhood and year."""
+    valid = clean_income(landed.withColumn("rfd_raw", F.translate("rfd_raw", ",", ".")), ANALYSIS, keep=[LOAD_TIME])
+    return latest_per_key(valid.where(F.isnotnull(YEAR)), PANEL_KEY, [LOAD_TIME, "rfd_index", "district_code", NAME])
+
+
+def publish_with_supplied_cleaners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feature table with corrections applied in formatting, so that they make no conflicts."""
+    lake, cleaners = Lake.temporary(spark), {"income": corrected_income, "density": latest_density}
+    format_landed(lake, landed=landed_sources(spark, data_dir), cleaners=cleaners)
+    return publish(lake).table.read()
+
+
+CORRECTED_FEATURES_SQL = f"""
+WITH latest_income AS (
+    FROM (SELECT * REPLACE (replace(rfd_raw, ',', '.') AS rfd_raw) FROM income_rows)
+    WHERE TRY_CAST(rfd_raw AS DOUBLE) IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY neigh_code, data_year
+        ORDER BY ingested_at DESC, TRY_CAST(rfd_raw AS DOUBLE) DESC, district_code DESC NULLS LAST,
+                 neigh_name DESC NULLS LAST
+    ) = 1
+), latest_density AS (
+    FROM density_rows
+    QUALIFY row_number() OVER (
+        PARTITION BY neigh_code, data_year
+        ORDER BY ingested_at DESC, population DESC NULLS LAST, density_gross DESC NULLS LAST,
+                 density_net DESC NULLS LAST, surface DESC NULLS LAST
+    ) = 1
+)
+FROM (WITH income_rows AS (FROM latest_income), density_rows AS (FROM latest_density) FROM ({PUBLISHED_FEATURES_SQL}))
+"""
+
+
 def contract_report(spark: SparkSession, data_dir: str, enforced: bool = False) -> DataFrame:
     """Every gate's verdict on the table as joined, marking the one that would stop its publication."""
     candidate = build_feature_table(spark, data_dir)
@@ -133,7 +210,7 @@ def publish_refused_keeps_previous(spark: SparkSession, data_dir: str) -> DataFr
         failed_gate = refusal.gate
     return (
         table.read()
-        .groupBy(YEAR, TIER)
+        .groupBy(YEAR, ANALYSIS.tier_column)
         .agg(F.count("*").alias("n_rows"), F.sum("population").alias("total_population"))
         .withColumn("failed_gate", F.lit(failed_gate).cast("string"))
     )

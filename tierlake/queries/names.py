@@ -37,7 +37,7 @@ def unresolved_names(spark: SparkSession, data_dir: str, enforced: bool = False)
     """The price names without a code, with how many prices and which years are lost with them."""
     findings = names.unresolved(analysed(prices(spark, data_dir)), _name_map(spark, data_dir), NAME, YEAR)
     if enforced:
-        enforce(findings.select(NAME), "price", "resolved_names")
+        enforce(findings.select(NAME), "price", names.UNRESOLVED_NAMES)
     return findings.toDF(NAME, "n_prices", "first_year", "last_year")
 
 

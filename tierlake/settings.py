@@ -1,12 +1,17 @@
-"""What a run may vary: the years and tiers of the analysis, and how models are trained."""
+"""What a run may vary: what the analysis tiers and ranks, and how models are trained."""
 
+import re
 from dataclasses import dataclass
 
+from pyspark.sql.types import StructType
+
+from tierlake import schemas
 from tierlake.operators.metrics import METRICS
 from tierlake.schemas import PANEL_KEY
 
 INCOME_FEATURES = ("rfd_index",)
 DENSITY_FEATURES = ("population", "density_gross", "density_net", "surface")
+MEASURES = (*INCOME_FEATURES, *DENSITY_FEATURES, "per_meter")
 
 
 @dataclass(frozen=True)
@@ -15,20 +20,45 @@ class Analysis:
 
     Attributes:
         first_year, last_year: the years analysed, both included.
-        tiers: the names of the price tiers, cheapest first.
+        tiers: the names of the tiers, lowest first.
         unknown_area_code: the code under which the income source files people it cannot place.
+        keys: the columns on which the sources are joined, and in which the published rows are unique.
+        tier_measure, tier_column: what is cut into tiers each year, and the column for the tier. The
+            measure is not published, since it would give the tier away.
+        rank_measure, rank_column: what is ranked each year, and the column for its rank from 0 to 1.
+        table_name: the name of the published table. Analyses with different names share a lake.
     """
 
     first_year: int = 2013
     last_year: int = 2017
     tiers: tuple[str, ...] = ("low", "mid", "high")
     unknown_area_code: int = 99
+    keys: tuple[str, ...] = PANEL_KEY
+    tier_measure: str = "per_meter"
+    tier_column: str = "price_tier"
+    rank_measure: str = "rfd_index"
+    rank_column: str = "income_rank"
+    table_name: str = "features"
 
     def __post_init__(self) -> None:
         if self.first_year > self.last_year:
             raise ValueError(f"first_year {self.first_year} is after last_year {self.last_year}")
         if len(self.tiers) < 2 or len(set(self.tiers)) < len(self.tiers):
             raise ValueError(f"tiers must be two or more different names, not {self.tiers}")
+        if not self.keys or len(set(self.keys) & set(PANEL_KEY)) < len(self.keys):
+            raise ValueError(f"keys must be among the columns {PANEL_KEY} that all sources have, not {self.keys}")
+        if len({self.tier_measure, self.rank_measure} & set(MEASURES)) < 2:
+            raise ValueError(f"tier_measure and rank_measure must be two different ones of {MEASURES}")
+        if len({self.tier_column, self.rank_column} - set(schemas.PANEL.names)) < 2:
+            raise ValueError("tier_column and rank_column must be two new column names")
+        if not re.fullmatch(r"[^\W_]\w*", self.table_name):
+            raise ValueError(f"table_name must be a plain name, not {self.table_name!r}")
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of the published table."""
+        kept = StructType([column for column in schemas.PANEL if column.name != self.tier_measure])
+        return schemas.columns(kept, **{self.rank_column: schemas.DOUBLE, self.tier_column: schemas.TEXT})
 
 
 @dataclass(frozen=True)
@@ -39,11 +69,14 @@ class Training:
         target: the column to predict.
         numeric, categorical: the feature columns, in the order of the feature vector.
         keys: the columns that identify a row. They alone decide its split and its fold.
-        train_fraction: the share of rows that is not held out for validation.
+        train_fraction: the share of rows that is not held out for validation. With 1, a single
+            candidate learns from all rows and is logged without metrics.
         folds: the number of cross-validation folds.
         metric: what tuning and promotion maximise: accuracy, weighted_recall,
             weighted_precision or f1.
         parallel_fits: the most fits of one candidate that run at a time. Large tables get fewer.
+        partitions_per_linear_task: rows are laid out for trees. Other models take many cheap passes,
+            which go faster if each task takes several of those partitions.
         experiment, model_name: the names used in the run log and in the registry.
     """
 
@@ -56,6 +89,7 @@ class Training:
     seed: int = 42
     metric: str = "accuracy"
     parallel_fits: int = 8
+    partitions_per_linear_task: int = 4
     experiment: str = "price_tier"
     model_name: str = "price_tier"
 
@@ -64,10 +98,12 @@ class Training:
             raise ValueError("at least one feature is needed")
         if self.target in self.features:
             raise ValueError(f"the target {self.target!r} cannot also be a feature")
-        if not 0 < self.train_fraction < 1:
+        if not 0 < self.train_fraction <= 1:
             raise ValueError(f"train_fraction must lie between 0 and 1, not {self.train_fraction}")
         if self.folds < 2:
             raise ValueError(f"cross-validation needs two folds or more, not {self.folds}")
+        if min(self.parallel_fits, self.partitions_per_linear_task) < 1:
+            raise ValueError("parallel_fits and partitions_per_linear_task must be positive")
         if self.metric not in METRICS:
             raise ValueError(f"metric {self.metric!r} is not one of {METRICS}")
 

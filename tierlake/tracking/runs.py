@@ -9,6 +9,8 @@ from tierlake.operators.ranking import with_row_number
 
 FINISHED, FAILED = "FINISHED", "FAILED"
 TAGS = ("algorithm", "run_status", "data_fingerprint", "label_order")
+# The param in which a run says how many candidates its batch has.
+BATCH_SIZE = "batch_size"
 
 
 def _is_finished() -> Column:
@@ -58,6 +60,22 @@ def trained_versions(runs: DataFrame) -> DataFrame:
     )
 
 
+def winners_of_whole_batches(runs: DataFrame, metric: str = "accuracy") -> DataFrame:
+    """The best `run_id` and the `started_at` of each batch whose candidates have all finished.
+
+    A batch that was stopped between two candidates has logged fewer runs than its `BATCH_SIZE`.
+    """
+    announced = F.get(F.filter("params", lambda param: param.param_name == BATCH_SIZE), 0).param_value.try_cast("int")
+    is_whole = F.bool_and(_is_finished()) & (F.count("*") >= F.coalesce(F.max(announced), F.lit(0)))
+    best = F.min(F.struct(F.isnull(metric), *_best_first(metric))).run_id
+    return (
+        runs.groupBy("batch_id")
+        .agg(best.alias("run_id"), F.min("started_at").alias("started_at"), is_whole.alias("is_whole"))
+        .where("is_whole")
+        .drop("is_whole")
+    )
+
+
 def metrics_in_long_form(runs: DataFrame) -> DataFrame:
     """One row per finished run and overall metric, missing scores included."""
     return runs.where(_is_finished()).unpivot(

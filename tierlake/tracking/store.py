@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tierlake.models.fitted import FittedModel
 from tierlake.operators.ranking import with_row_number
+from tierlake.runtime import storage
 from tierlake.runtime.frames import local_frame, materialise
 from tierlake.sources.lake import TRACKING, Lake
 from tierlake.sources.tables import Table
 from tierlake.tracking.registry import EVENT_ORDER, PRODUCTION, PROMOTE, REGISTER, registrations, stage_holders
-from tierlake.tracking.runs import podium, trained_versions
+from tierlake.tracking.runs import podium, winners_of_whole_batches
 
 log = logging.getLogger(__name__)
 
@@ -61,10 +62,11 @@ class ModelStore:
         new = runs.join(logged.select("run_id"), "run_id", "left_anti")
         return self.run_log.append(new.unionByName(logged.limit(0), allowMissingColumns=True))
 
-    def finished_run(self, experiment: str, fingerprint: str) -> int | None:
-        """The id of the latest run that finished on this version of the data, if any did."""
+    def finished_winner(self, experiment: str, fingerprint: str, metric: str = "accuracy") -> int | None:
+        """The best run of the latest batch that finished on this version of the data, if any did."""
         wanted = (F.col("experiment") == experiment) & (F.col("data_fingerprint") == fingerprint)
-        found = trained_versions(self.run_log.read().where(wanted)).first()
+        winners = winners_of_whole_batches(self.run_log.read().where(wanted), metric)
+        found = winners.orderBy(F.desc("started_at"), "run_id").first()
         return found.run_id if found else None
 
     def save_model(self, run_id: int, model: FittedModel) -> None:
@@ -101,6 +103,12 @@ class ModelStore:
         log.info("%s: run %d is version %d, in stage %s", name, run_id, number, stage)
         return ModelVersion(name, number, run_id)
 
+    def deploy_once(self, name: str, run_id: int) -> None:
+        """Put a saved run into production, unless it is a version already. A later rollback thus stands."""
+        is_new = registrations(self._events_of(name)).where(F.col("run_id") == run_id).isEmpty()
+        if is_new and storage.exists(self.lake.spark, self._model_path(run_id)):
+            self.register(name, run_id, stage=PRODUCTION)
+
     def promote(self, name: str, number: int, stage: str = PRODUCTION) -> None:
         """Move a version to a stage, which archives the earlier holder. An older one is a rollback."""
         in_order = registrations(self._events_of(name)).orderBy(*EVENT_ORDER)
@@ -135,14 +143,18 @@ class ModelStore:
         return self.registry.append(events) // 2
 
     def _model_path(self, run_id: int) -> str:
-        return f"{self.lake.root}/{TRACKING}/models/{run_id}"
+        return f"{self.lake.folder(TRACKING)}/models/{run_id}"
 
     def _events_of(self, name: str) -> DataFrame:
         return self.registry.read().where(F.col("model_name") == name)
 
     def _next_event(self) -> tuple[int, datetime]:
-        """An id and a time that sort after every stored event, even one dated in the future."""
-        last_id, last_micros = self.registry.read().agg(F.max("event_id"), F.max(F.unix_micros("event_at"))).first()
+        """An id and a time that sort after every stored event, even one dated in the future.
+
+        The id also exceeds every target, or a promotion of an unknown version could come to name a new one.
+        """
+        greatest_id = F.max(F.greatest("event_id", "target_event_id"))
+        last_id, last_micros = self.registry.read().agg(greatest_id, F.max(F.unix_micros("event_at"))).first()
         return (last_id or 0) + 1, max(datetime.now(UTC), EPOCH + timedelta(microseconds=last_micros or 0))
 
     def _append(self, events: list[tuple]) -> None:
