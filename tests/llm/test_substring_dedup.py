@@ -1,3 +1,4 @@
+import json
 import random
 from itertools import combinations
 
@@ -6,7 +7,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, lower_ascii, prose, smallest_reachable, split_words, stored_texts
-from tierlake.llm import substring_dedup
+from tierlake.llm import batches, substring_dedup
 from tierlake.llm.minhash import Banding, link_paragraphs
 from tierlake.llm.passages import PassageRules, Passages
 from tierlake.llm.queries import repeated_passages
@@ -27,7 +28,7 @@ def test_pairs_at_the_threshold_collide_and_unrelated_ones_do_not():
     # One changed word in 49 leaves 40 of 50 shingles in common.
     originals = [prose(seed, 49) for seed in range(3_000)]
     first, second = (
-        Passages([text.encode() for text in texts], PassageRules()).bands
+        Passages([text.encode() for text in texts], PassageRules(min_words=49)).paragraphs()[2]
         for texts in (originals, [edited(text, 20) for text in originals])
     )
     assert (first == second).any(axis=1).mean() >= 0.997
@@ -61,7 +62,7 @@ def test_a_crowd_around_one_passage_is_not_compared_pair_by_pair(frame):
 
 
 def test_a_chain_of_near_copies_keeps_only_its_first_paragraph(documents):
-    # No two of these share 30 words in a row, so only their similarity can link them.
+    # No two of these share 50 words in a row, so only their similarity can link them.
     first = prose(1, 55)
     near, nearly_near = edited(first, 26), edited(first, 26, 29)
     unlike = edited(first, 5, 15, 25, 35, 45, mark="other")
@@ -87,31 +88,41 @@ def test_passages_pasted_inside_lines_are_cut_out_exactly(documents, monkeypatch
 
 
 def test_short_repeats_are_left_alone(documents):
-    footer = prose(0, 29)
+    footer = prose(0, 49)
     assert find_repeats(documents(f"{prose(seed, 200, 45)}\n{footer}" for seed in range(1, 50))).isEmpty()
 
 
-def test_repeats_within_a_text_repeated_rows_and_null_ids(documents):
+@pytest.mark.parametrize("n_tasks", [1, 8])
+def test_repeats_within_a_text_repeated_rows_and_null_ids(documents, monkeypatch, n_tasks):
+    monkeypatch.setattr(batches, "spread", lambda texts: texts.repartition(n_tasks))
     own, twice, shared = (prose(seed, 60) for seed in range(3))
     docs = documents([f"{own} and {own}", twice, twice, shared, shared], ids=[1, 2, 2, None, 9])
-    size = len(own.encode())
-    assert_rows(
-        find_repeats(docs).where("doc_id = 1").drop("checksum"),
-        [(1, 0, size, 60, False, 1), (1, size + 5, 2 * size + 5, 60, True, 1)],
-    )
+    spans = [(1, 0, 60, False), (1, 61, 121, True), (9, 0, 60, False), (None, 0, 60, True)]
+    assert_rows(find_repeats(docs).drop("checksum"), spans)
     cleaned = remove_repeats(docs).select("doc_id", "text")
     assert_rows(cleaned, [(1, f"{own} and "), (2, twice), (2, twice), (None, ""), (9, shared)])
 
 
-def test_every_long_repeat_in_the_sample_corpus_is_found_and_nothing_else_is_touched(spark, medium_tables):
-    texts, rows = stored_texts(medium_tables), by_id(repeated_passages(spark, medium_tables))
-    long_seen, short_seen = set(), set()
-    for doc_id, text in sorted(texts.items()):
-        before = len(long_seen), len(short_seen)
-        long_seen.update(long := list(map(hash, windows(text, 50))))
-        short_seen.update(short := list(map(hash, windows(text, 12))))
-        if len(long_seen) < before[0] + len(long):
-            assert rows[doc_id].n_removed_words >= 30
-        if len(short_seen) == before[1] + len(short):
-            assert rows[doc_id].clean_text == text
-        assert len(split_words(rows[doc_id].clean_text)) == len(split_words(text)) - rows[doc_id].n_removed_words
+def test_the_sample_corpus_loses_exactly_what_a_comparison_of_everything_finds(spark, medium_tables):
+    texts = dict(sorted(stored_texts(medium_tables).items()))
+    doomed, seen, paragraphs = {doc_id: set() for doc_id in texts}, set(), {}
+    for doc_id, text in texts.items():
+        for start, window in enumerate(map(hash, windows(text, 50))):
+            doomed[doc_id].update(range(start, start + 50) if window in seen else ())
+            seen.add(window)
+        end = 0
+        for line in text.split("\n"):
+            start, end = end, end + len(split_words(line))
+            if end - start >= 50:
+                paragraphs[doc_id, start, end] = set(map(hash, windows(line, 5)))
+    overlapping = (pair for pair in combinations(paragraphs.items(), 2) if not pair[0][1].isdisjoint(pair[1][1]))
+    links = [(one, other) for (one, left), (other, right) in overlapping if alike(left, right)]
+    for (doc_id, start, end), first in smallest_reachable(paragraphs, links).items():
+        doomed[doc_id].update(range(start, end) if first != (doc_id, start, end) else ())
+
+    for doc_id, row in by_id(repeated_passages(spark, medium_tables)).items():
+        words, spans = split_words(texts.pop(doc_id)), [span for span in json.loads(row.spans) if span["removed"]]
+        assert {n for span in spans for n in range(span["first_word"], span["end_word"])} == doomed[doc_id]
+        assert split_words(row.clean_text) == [word for n, word in enumerate(words) if n not in doomed[doc_id]]
+        assert (row.n_removed_spans, row.n_removed_words) == (len(spans), len(doomed[doc_id]))
+    assert not texts

@@ -19,10 +19,15 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame
     """Left-join one row per group to the groups' members. Both tables should be stored ones.
 
     The column `size` of `groups` counts the members. Only `MAX_HOT_KEYS` groups can each hold more than
-    that fraction of the rows. Those are broadcast, so their members are never shuffled by `key`.
+    that fraction of the rows. Those are broadcast, and their members pass the join of the others salted.
     """
-    hot = F.broadcast(groups.where(F.col(size) > rows.count() / MAX_HOT_KEYS))
-    return lookup(rows.join(hot, key, "left_anti"), groups, [key]).unionByName(rows.join(hot, key))
+    values = [column for column in groups.columns if column != key]
+    packed = groups.select(key, F.struct(*values).alias("_group"))
+    hot = packed.where(F.col("_group")[size] > rows.count() / MAX_HOT_KEYS).toDF(key, "_hot_group")
+    salt = F.when(F.isnotnull("_hot_group"), F.hash(F.spark_partition_id(), *rows.columns)).otherwise(0)
+    salted = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)
+    joined = lookup(salted, packed.withColumn("_salt", F.lit(0)), [key, "_salt"])
+    return joined.select(*rows.columns, *(F.coalesce("_hot_group", "_group")[name].alias(name) for name in values))
 
 
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:

@@ -44,13 +44,6 @@ class Banding:
         """The similarity as a fraction, for comparisons without rounding."""
         return Fraction(self.similarity).limit_denominator().as_integer_ratio()
 
-    def shingles(self, words: np.ndarray) -> np.ndarray:
-        """From hashes of words, the hash of the shingle that starts at each. The last few run off the end."""
-        hashes = np.zeros_like(words)
-        for offset in range(self.shingle_words):
-            hashes = _mix(hashes + np.roll(words, -offset))
-        return hashes
-
     def keys(self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A row of band keys for each paragraph. Paragraphs are ascending ranges of words."""
         n_bands, n_rows = self.shape
@@ -64,6 +57,15 @@ class Banding:
         return keys.view(np.int64)
 
 
+def stretch_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """From the hashes of words, that of every `width` words in a row, by joining ever longer stretches."""
+    hashes, covered = words, 1
+    while covered < width:
+        shift = min(covered, width - covered)
+        hashes, covered = _mix(hashes[:-shift] * _MIXER + hashes[shift:]), covered + shift
+    return hashes
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     values = values * _MIXER
     return values ^ (values >> 32)

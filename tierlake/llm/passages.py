@@ -1,31 +1,33 @@
-"""Cut texts into the passages that substring deduplication compares.
+"""Cut texts into the passages that substring deduplication compares: paragraphs and windows.
 
-A paragraph is a line. Pasted text often has no line of its own, so lines are not enough: in every run of
-`sure_words` words, the stretch of `min_words` words with the smallest hash is taken as an excerpt. The
-choice depends on the words alone, so two texts that share such a run always share an excerpt.
+A paragraph is a line of at least `min_words` words. Pasted text often has no line of its own, so every
+stretch of `min_words` words counts too, as a window. Windows are too many to shuffle. Each is represented
+by its anchor, the stretch of `anchor_words` words in it that has the smallest hash. Equal windows have
+equal anchors, and about ten neighbouring windows share one (Schleimer, Wilkerson and Aiken, 2003).
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import xxhash
 
 from tierlake.llm.batches import ranges
-from tierlake.llm.minhash import Banding
+from tierlake.llm.minhash import Banding, stretch_hashes
 
 
 @dataclass(frozen=True)
 class PassageRules:
-    """Repeats of `sure_words` words are always found, and none shorter than `min_words` is."""
+    """Nothing shorter than `min_words` counts as a repeat. `anchor_words` affects the cost, not the result."""
 
-    min_words: int = 30
-    sure_words: int = 50
+    min_words: int = 50
+    anchor_words: int = 30
     banding: Banding = Banding()
 
     def __post_init__(self):
-        if not self.banding.shingle_words <= self.min_words <= self.sure_words:
-            raise ValueError("min_words must lie between the length of a shingle and sure_words")
+        if not all(0 < n <= self.min_words for n in (self.anchor_words, self.banding.shingle_words)):
+            raise ValueError("anchors and shingles must hold from one to min_words words")
 
 
 class Passages:
@@ -33,52 +35,49 @@ class Passages:
 
     Attributes:
         first_words: the number of each text's first word, and at the end the number of all words.
-        paragraphs, paragraph_ends, bands: each paragraph's first word, the word after it, and its keys.
-        excerpts, excerpt_keys: each excerpt's first word and its key.
     """
 
-    def __init__(self, texts: Sequence[bytes], rules: PassageRules):
-        self._rules, joined = rules, b"\n".join(texts)
-        self._words, self._bytes = joined.lower().split(), np.frombuffer(joined, np.uint8)
+    def __init__(self, texts: Sequence[bytes], rules: PassageRules = PassageRules()):
+        self._rules, self._joined = rules, b"\n".join(texts)
+        self._bytes = np.frombuffer(self._joined, np.uint8)
         in_word = (self._bytes != 0x20) & ((self._bytes < 0x09) | (self._bytes > 0x0D))
         self._starts, self._ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T.copy()
         self._text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         self.first_words = np.searchsorted(self._starts, self._text_starts)
-        shingles = rules.banding.shingles(np.fromiter(map(xxhash.xxh3_64_intdigest, self._words), np.uint64))
 
-        line_ends = np.searchsorted(self._starts, np.append(np.flatnonzero(self._bytes == 0x0A), len(joined)))
-        lengths = np.diff(line_ends, prepend=0)
-        self.paragraph_ends = line_ends[lengths >= rules.min_words]
-        self.paragraphs = self.paragraph_ends - lengths[lengths >= rules.min_words]
-        self.bands = rules.banding.keys(shingles, self.paragraphs, self.paragraph_ends)
-
-        sums, span = np.cumsum(np.append(np.uint64(0), shingles)), rules.min_words - rules.banding.shingle_words + 1
-        stretches = (sums[span:] - sums[:-span]).view(np.int64)
-        runs = ranges(self.first_words[:-1], np.maximum(np.diff(self.first_words) - rules.sure_words + 1, 0))
-        chosen = _first_minima(stretches, rules.sure_words - rules.min_words + 1)[runs]
-        self.excerpts = chosen[np.diff(chosen, prepend=-1) != 0]
-        self.excerpt_keys = stretches[self.excerpts]
+    def paragraphs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each paragraph's first word, the word after its last, and its row of band keys."""
+        line_ends = np.searchsorted(self._starts, np.append(np.flatnonzero(self._bytes == 0x0A), len(self._bytes)))
+        line_starts, banding = np.append(0, line_ends[:-1]), self._rules.banding
+        is_long = line_ends - line_starts >= self._rules.min_words
+        starts, ends = line_starts[is_long], line_ends[is_long]
+        return starts, ends, banding.keys(stretch_hashes(self._hashes, banding.shingle_words), starts, ends)
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each window's first word, the first word of its anchor, and the anchor's hash."""
+        width, hashes = self._rules.min_words, self.hashes(self._rules.anchor_words)
+        starts = ranges(self.first_words[:-1], np.maximum(np.diff(self.first_words) - width + 1, 0))
+        anchors = _first_minima(hashes, width - self._rules.anchor_words + 1)[starts]
+        return starts, anchors, hashes[anchors]
+
+    def hashes(self, width: int) -> np.ndarray:
+        """The hash of the `width` words from each word on."""
+        return stretch_hashes(self._hashes, width).view(np.int64)
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first_words, words, side="right") - 1
 
-    def with_margins(self, excerpts: np.ndarray) -> np.ndarray:
-        """Add every stretch near the ends of each chain of `excerpts`, to find where a repeat really ends."""
-        margin = self._rules.sure_words - self._rules.min_words
-        texts = self.text_of(excerpts)
-        breaks = (np.diff(excerpts) > margin + 1) | (np.diff(texts) != 0)
-        opens, closes = np.append(True, breaks)[: len(texts)], np.append(breaks, True)[: len(texts)]
-        first = np.maximum(excerpts - margin * opens, self.first_words[texts])
-        last = np.minimum(excerpts + margin * closes, self.first_words[texts + 1] - self._rules.min_words)
-        return np.unique(ranges(first, last - first + 1))
-
-    def spelling(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        return [b" ".join(self._words[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-
-    def byte_spans(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where ranges of words begin and end in their own texts."""
-        origins = self._text_starts[self.text_of(starts)]
-        return self._starts[starts] - origins, self._ends[ends - 1] - origins
+    def spelling(self, start: int, end: int) -> bytes:
+        return b" ".join(self._joined[self._starts[start] : self._ends[end - 1]].lower().split())
+
+    def byte_span(self, text: int, start: int, end: int) -> tuple[int, int]:
+        """Where a range of the words of one text begins and ends in it."""
+        first, origin = self.first_words[text], self._text_starts[text]
+        return self._starts[first + start] - origin, self._ends[first + end - 1] - origin
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self._joined.lower().split()), np.uint64, len(self._starts))
 
 
 def _first_minima(values: np.ndarray, width: int) -> np.ndarray:

@@ -102,11 +102,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one holds, with the spans that repeat."""
     removed = F.filter("spans", lambda span: span["removed"])
+    n_words = F.aggregate(removed, F.lit(0), lambda total, span: total + span["end_word"] - span["first_word"])
     return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         (F.size("spans") > 0).alias("has_repeats"),
         F.size(removed).cast("long").alias("n_removed_spans"),
-        F.aggregate(removed["n_words"], F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed_words"),
+        n_words.cast("long").alias("n_removed_words"),
         F.to_json("spans").alias("spans"),
         F.col("text").alias("clean_text"),
     )

@@ -1,19 +1,21 @@
-"""Remove passages that repeat, exactly or nearly, while the rest of each document stays.
-
-1. Every paragraph gets MinHash band keys, and every excerpt one key (see `passages`). Only keys are
-   shuffled, and most passages share none and are done with.
-2. The others are read again. Identical ones collapse into one by a digest of their words.
-3. Distinct paragraphs that collide are verified by exact Jaccard similarity (see `minhash`).
-4. In each connected component, the occurrence with the smallest id and offset stays.
+"""Remove long passages that repeat, exactly or nearly, while the rest of each document stays.
+
+1. Every paragraph gets MinHash band keys. Only keys are shuffled, and most paragraphs share none.
+2. The others are read again. Identical ones collapse into one, and distinct ones that collide are
+   verified by their exact Jaccard similarity (see `minhash`).
+3. In each connected component, the paragraph with the smallest id and offset stays.
+4. A passage that was pasted inside a line makes no paragraph alike. So the anchors of all windows travel
+   with the band keys (see `passages`), and an exact comparison of the windows with shared anchors follows.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.batches import list_column, map_portions, utf8_texts
@@ -27,35 +29,26 @@ from tierlake.runtime.frames import materialise
 
 # Rows with one id and different texts are told apart by a checksum of the text.
 _ROW = ["doc_id", "checksum"]
-_PORTIONS_COMBINED = 32
+_SPAN = [*_ROW, "first_word", "end_word"]
+_SPAN_TYPES = "doc_id long, checksum int, first_word int, end_word int"
+# A task combines the keys of this many portions, so a passage that is everywhere leaves it once for each.
+_PORTIONS_COMBINED = 16
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def find_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), **sizes: int) -> DataFrame:
-    """Every repeated span: `doc_id`, `checksum` of its text, `start`, `end`, `n_words`, `removed`, `first_doc_id`.
+    """Every repeated span: `doc_id`, the `checksum` of its text, `first_word`, `end_word` and `removed`.
 
-    Offsets count UTF-8 bytes, and overlapping passages of the same fate are merged. A span that is not
-    `removed` is a first occurrence. `first_doc_id` is the smallest id that keeps a part of the span.
-    Repeats within a text count too. Rows that are equal in id and text are one document and do not
-    repeat each other. A null id comes after all others. `sizes` go to `link_paragraphs`.
+    Words count from 0 and the end is excluded. Passages of the same fate that touch are merged. A span that
+    is not `removed` is a first occurrence, by id and offset; a null id comes last. Repeats within a text
+    count too. Rows that are equal in id and text are one document and do not repeat each other. `sizes`
+    go to `link_paragraphs`.
     """
-    passages = materialise(_read_suspects(docs, materialise(_find_suspects(docs, rules)), rules))
-    paragraphs = materialise(
-        passages.where(F.isnotnull("words"))
-        .groupBy("digest")
-        .agg(F.first("words").alias("words"), F.first("bands").alias("bands"), F.count("*").alias("n_copies"))
-    )
-    roots = connected_components(link_paragraphs(paragraphs, rules.banding, **sizes)).toDF("digest", "root")
-
-    place = F.struct(F.isnull("doc_id").alias("last"), *_ROW, "start")
-    extent = [F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n")]
-    every_member = roots.union(roots.select("root", "root").distinct())
-    distinct = passages.groupBy("digest").agg(*extent).join(every_member, "digest", "left")
-    repeated = materialise(distinct.where("first != last or root is not null"))
-    clusters = repeated.where("root is not null").groupBy("root").agg(F.min("first").alias("earliest"))
-    rooted = repeated.withColumn("root", F.coalesce("root", "digest"))
-    keepers = lookup(rooted, clusters, ["root"]).select("digest", "n", F.coalesce("earliest", "first").alias("keeper"))
-    occurrences = attach(passages.drop("words", "bands"), keepers, "digest", "n").where(F.isnotnull("keeper"))
-    return _merge_overlaps(occurrences.withColumn("removed", place != F.col("keeper")))
+    with _releasing_shuffles(docs.sparkSession):
+        suspects = materialise(_find_suspects(docs, rules))
+        marked = materialise(_join_findings(utf8_texts(docs, _checksum()), suspects, ["doc_id"], "inner"))
+        spans = _repeated_paragraphs(marked, rules, **sizes).unionByName(_repeated_windows(marked, rules))
+        return materialise(_merge_overlaps(spans))
 
 
 def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), **sizes: int) -> DataFrame:
@@ -63,30 +56,47 @@ def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), **size
 
     A text with nothing to remove stays as it is, null included. White space around a span stays.
     """
-    span = F.struct("start", "end", "n_words", "removed", "first_doc_id")
-    by_row = find_repeats(docs, rules, **sizes).groupBy(*_ROW)
-    found = materialise(by_row.agg(F.sort_array(F.collect_list(span)).alias("spans")))
-    rows = _join_findings(docs.select(document_id(), "text", _checksum()), found, _ROW)
-
-    text, cuts = F.col("text").cast("binary"), F.col("cuts")
+    spans = F.sort_array(F.collect_list(F.struct("first_word", "end_word", "removed"))).alias("spans")
+    found = materialise(find_repeats(docs, rules, **sizes).groupBy(*_ROW).agg(spans))
+    rows = _join_findings(docs.select(document_id(), F.col("text").cast("binary"), _checksum()), found, _ROW, "left")
 
-    def between(end: Column, start: Column) -> Column:
-        return text.substr(end + 1, start - end).cast("string")
-
-    kept = F.zip_with(F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], F.length(text)), between)
-    return (
-        rows.withColumn("spans", F.coalesce("spans", F.array()))
-        .withColumn("cuts", F.filter("spans", lambda one: one["removed"]))
-        .withColumn("text", F.when(F.size(cuts) > 0, F.array_join(kept, "")).otherwise(F.col("text")))
-        .select("doc_id", "text", "spans")
-    )
+    def cut(portions: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for portion in portions:
+            texts = portion["text"].to_pylist()
+            words = Passages([text or b"" for text in texts])
+            for number, repeats in enumerate(portion["spans"].to_pylist()):
+                gaps = [words.byte_span(number, r["first_word"], r["end_word"]) for r in repeats if r["removed"]]
+                if gaps:
+                    starts, ends = zip(*gaps)
+                    texts[number] = b"".join(texts[number][a:b] for a, b in zip([0, *ends], [*starts, None]))
+            yield [portion["doc_id"], texts, portion["spans"]]
+
+    schema = "doc_id long, text binary, spans array<struct<first_word:int,end_word:int,removed:boolean>>"
+    cleaned = map_portions(rows.withColumn("spans", F.coalesce("spans", F.array())), cut, schema)
+    return cleaned.withColumn("text", F.col("text").cast("string"))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Every step is stored, so Spark can drop its shuffle files at once, instead of at some garbage collection."""
+    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, earlier)
 
 
 def _checksum() -> Column:
     return F.hash(whole_text()).alias("checksum")
 
 
-def _join_findings(rows: DataFrame, findings: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+def _place() -> Column:
+    """The order of occurrences."""
+    return F.struct(F.isnull("doc_id").alias("is_last"), *_ROW, "first_word")
+
+
+def _join_findings(rows: DataFrame, findings: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join a stored table with a row per key. If its keys are few, texts without findings are not shuffled."""
     if findings.count() > MAX_BROADCAST_IDS:
         return lookup(rows, findings, keys, how)
@@ -95,73 +105,146 @@ def _join_findings(rows: DataFrame, findings: DataFrame, keys: list[str], how: s
     return joined if how == "inner" else joined.unionByName(lookup(rows, affected, keys, "anti"), True)
 
 
-def _find_suspects(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per `doc_id`, the passages that share a key with another, as `marks`.
+def _combined(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(tables, _PORTIONS_COMBINED)):
+        yield from (batch for batch in pa.concat_tables(some).combine_chunks().to_batches() if len(batch))
 
-    A mark is twice the number of the passage's first word in its text, plus one for a paragraph.
-    """
+
+def _repeats_previous(*columns: np.ndarray | pa.Array) -> np.ndarray:
+    """Which rows equal the row before them in all the columns."""
+    return np.append(False, np.all([np.diff(column) == 0 for column in columns], axis=0))
+
+
+def _find_suspects(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per `doc_id`, the first words of the `paragraphs` and `anchors` that share a key with another."""
 
     def keys_of(portion: pa.RecordBatch) -> pa.Table:
-        cut = Passages(portion["text"].to_pylist(), rules)
-        marks = np.append(2 * cut.excerpts, np.repeat(2 * cut.paragraphs + 1, cut.bands.shape[1]))
-        texts = cut.text_of(marks // 2)
-        keys, ids = np.append(cut.excerpt_keys, cut.bands), portion["doc_id"].take(texts)
-        return pa.table({"key": keys, "doc_id": ids, "mark": marks - 2 * cut.first_words[texts]})
+        words = Passages(portion["text"].to_pylist(), rules)
+        (paragraphs, _, bands), (_, anchors, hashes) = words.paragraphs(), words.windows()
+        is_new = np.diff(anchors, prepend=-1) != 0
+        starts = np.append(np.repeat(paragraphs, bands.shape[1]), anchors[is_new])
+        texts = words.text_of(starts)
+        # The lowest bit of a mark is set for a paragraph.
+        marks = 2 * (starts - words.first_words[texts]) + (np.arange(len(starts)) < bands.size)
+        return pa.table([np.append(bands, hashes[is_new]), portion["doc_id"].take(texts), marks], ["key", "id", "mark"])
 
     def task(portions: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        tables = map(keys_of, portions)
-        while some := list(islice(tables, _PORTIONS_COMBINED)):
-            keys, ids, marks = (column.combine_chunks() for column in pa.concat_tables(some).sort_by("key").columns)
-            keys = keys.to_numpy()
-            follows = np.append(False, keys[1:] == keys[:-1])[: len(keys)]
+        for batch in _combined(map(keys_of, portions)):
+            keys, ids, marks = batch.sort_by("key").columns
+            follows = _repeats_previous(keys)
             # A key that repeats here is known to be shared. It is sent once, and its other rows are scattered.
-            yield [keys + follows * np.arange(len(keys)), ids, marks, follows | np.roll(follows, -1)]
+            yield [keys.to_numpy() + follows * np.arange(len(keys)), ids, marks, follows | np.roll(follows, -1)]
 
     keyed = map_portions(utf8_texts(docs), task, "key long, doc_id long, mark int, known boolean")
-    shared = F.col("known") | (F.count("*").over(Window.partitionBy("key")) > 1)
-    suspects = keyed.withColumn("shared", shared).where("shared")
-    return suspects.groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+    shared, mark = F.col("known") | (F.count("*").over(Window.partitionBy("key")) > 1), F.col("mark")
+    kinds = enumerate(["anchors", "paragraphs"])
+    starts = [F.collect_set(F.when(mark % 2 == bit, F.shiftright(mark, 1))).alias(kind) for bit, kind in kinds]
+    return keyed.withColumn("shared", shared).where("shared").groupBy("doc_id").agg(*starts)
+
+
+def _are_marked(starts: np.ndarray, marks: pa.ListArray, words: Passages) -> np.ndarray:
+    return np.isin(starts, marks.flatten().to_numpy() + np.repeat(words.first_words[:-1], marks.value_lengths()))
+
+
+def _spans(portion: pa.RecordBatch, words: Passages, starts: np.ndarray, ends: np.ndarray) -> list:
+    """The columns that say where ranges of a portion's words lie in their documents."""
+    texts = words.text_of(starts)
+    offsets = ((bound - words.first_words[texts]).astype(np.int32) for bound in (starts, ends))
+    return [*(portion[name].take(texts) for name in _ROW), *offsets]
 
 
-def _read_suspects(docs: DataFrame, suspects: DataFrame, rules: PassageRules) -> DataFrame:
-    """Where each suspect passage lies and its 128-bit `digest`; for a paragraph also `words` and `bands`."""
+def _repeated_paragraphs(marked: DataFrame, rules: PassageRules, **sizes: int) -> DataFrame:
+    """Every paragraph that is like another, and whether it is `removed`."""
 
     def task(portions: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for portion in portions:
-            cut, marks = Passages(portion["text"].to_pylist(), rules), portion["marks"]
-            wanted = marks.flatten().to_numpy() + 2 * np.repeat(cut.first_words[:-1], marks.value_lengths())
-            chosen = np.isin(2 * cut.paragraphs + 1, wanted)
-            excerpts = cut.with_margins(cut.excerpts[np.isin(2 * cut.excerpts, wanted)])
-            starts = np.append(cut.paragraphs[chosen], excerpts)
-            ends = np.append(cut.paragraph_ends[chosen], excerpts + rules.min_words)
-            texts, spellings, bands = cut.text_of(starts), cut.spelling(starts, ends), cut.bands[chosen]
-            yield [
-                *(portion[name].take(texts) for name in _ROW),
-                *cut.byte_spans(starts, ends),
-                *(words - cut.first_words[texts] for words in (starts, ends)),
-                [xxhash.xxh3_128_digest(spelling) for spelling in spellings],
-                spellings[: len(bands)] + [None] * len(excerpts),
-                list_column(bands.ravel(), np.repeat([bands.shape[1], 0], [len(bands), len(excerpts)])),
-            ]
-
-    place = "doc_id long, checksum int, start int, end int, first_word int, end_word int"
-    marked = _join_findings(utf8_texts(docs, _checksum()), suspects, ["doc_id"], "inner")
-    return map_portions(marked, task, f"{place}, digest binary, words binary, bands array<long>")
-
-
-def _merge_overlaps(occurrences: DataFrame) -> DataFrame:
+            words = Passages(portion["text"].to_pylist(), rules)
+            every = words.paragraphs()
+            chosen = _are_marked(every[0], portion["paragraphs"], words)
+            starts, ends, bands = (column[chosen] for column in every)
+            spellings = list(map(words.spelling, starts, ends))
+            keys = list_column(bands.ravel(), np.full(len(bands), bands.shape[1]))
+            yield [*_spans(portion, words, starts, ends), list(map(xxhash.xxh3_128_digest, spellings)), spellings, keys]
+
+    schema = f"{_SPAN_TYPES}, digest binary, words binary, bands array<long>"
+    copies = materialise(map_portions(marked.where("size(paragraphs) > 0").drop("anchors"), task, schema))
+    content = (F.first(name).alias(name) for name in ("words", "bands"))
+    extent = F.min(_place()).alias("first"), (F.min(_place()) != F.max(_place())).alias("recurs")
+    distinct = materialise(copies.groupBy("digest").agg(*content, F.count("*").alias("n_copies"), *extent))
+    roots = connected_components(link_paragraphs(distinct.drop("first", "recurs"), rules.banding, **sizes))
+
+    every_member = roots.union(roots.select("root", "root").distinct()).toDF("digest", "root")
+    in_clusters = distinct.drop("words", "bands").join(every_member, "digest", "left")
+    repeated = materialise(in_clusters.where("recurs or root is not null"))
+    earliest = repeated.where("root is not null").groupBy("root").agg(F.min("first").alias("earliest"))
+    keepers = lookup(repeated.withColumn("root", F.coalesce("root", "digest")), earliest, ["root"]).select(
+        "digest", "n_copies", F.coalesce("earliest", "first").alias("keeper")
+    )
+    judged = attach(copies.drop("words", "bands"), keepers, "digest", "n_copies").where(F.isnotnull("keeper"))
+    return judged.select(*_SPAN, (_place() != F.col("keeper")).alias("removed"))
+
+
+def _repeated_windows(marked: DataFrame, rules: PassageRules) -> DataFrame:
+    """Every window that occurs more than once, and whether it is `removed`. 96 bits of hashes identify it."""
+
+    def windows_of(portion: pa.RecordBatch) -> pa.Table:
+        words = Passages(portion["text"].to_pylist(), rules)
+        starts, anchors, anchor_hashes = words.windows()
+        chosen = _are_marked(anchors, portion["anchors"], words)
+        starts = starts[chosen]
+        identity = [words.hashes(rules.min_words)[starts], anchor_hashes[chosen].astype(np.int32)]
+        return pa.table(_spans(portion, words, starts, starts + rules.min_words) + identity, [*_SPAN, "key", "check"])
+
+    def task(portions: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in _combined(map(windows_of, portions)):
+            is_first, has_later = _settle_locally(batch)
+            yield [*batch.filter(is_first).columns, has_later[is_first]]
+            # Only first occurrences have to meet those of other tasks. The others leave as whole runs.
+            later = batch.filter(~is_first)
+            if len(later):
+                in_step = later["first_word"].to_numpy() - np.arange(len(later))
+                opens = ~_repeats_previous(*_row_order(later), in_step)
+                *firsts, _ = later.filter(opens).select(_SPAN).columns
+                yield [*firsts, later["end_word"].filter(np.roll(opens, -1)), *[pa.nulls(opens.sum())] * 3]
+
+    schema = f"{_SPAN_TYPES}, key long, check int, has_later boolean"
+    windows = map_portions(marked.where("size(anchors) > 0").drop("paragraphs"), task, schema)
+    scattered = windows.withColumn("key", F.coalesce("key", F.xxhash64(*_SPAN)))
+    equal = Window.partitionBy("key", "check")
+    removed = F.isnull("check") | (_place() != F.min(_place()).over(equal))
+    repeated = F.col("has_later") | (_place() != F.max(_place()).over(equal))
+    judged = scattered.select(*_SPAN, removed.alias("removed"), repeated.alias("repeated"))
+    return judged.where("removed or repeated").drop("repeated")
+
+
+def _row_order(batch: pa.RecordBatch) -> list[np.ndarray]:
+    ids = batch["doc_id"]
+    return [np.asarray(column) for column in (ids.is_null(), ids.fill_null(0), batch["checksum"])]
+
+
+def _settle_locally(windows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows are the first of their kind in this batch, and which have an equal one at a later place."""
+    identity = [windows[name].to_numpy() for name in ("key", "check")]
+    place = [*_row_order(windows), windows["first_word"].to_numpy()]
+    order = np.lexsort([*identity, *place][::-1])
+    opens_kind = ~_repeats_previous(*(column[order] for column in identity))
+    # Repeated rows are at the same place, and so share a number.
+    numbers = np.cumsum(opens_kind | ~_repeats_previous(*(column[order] for column in place)))
+    kinds = np.cumsum(opens_kind) - 1
+    is_first, has_later = np.empty((2, len(order)), bool)
+    is_first[order] = numbers == numbers[opens_kind][kinds]
+    has_later[order] = numbers < numbers[np.roll(opens_kind, -1)][kinds]
+    return is_first, has_later
+
+
+def _merge_overlaps(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*_ROW, "removed").orderBy("first_word")
     reached = F.max("end_word").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.coalesce(reached, F.lit(-1)) < F.col("first_word"), F.col("first_word"))
     return (
-        occurrences.withColumn("opening", opening)
-        .withColumn("opening", F.max("opening").over(in_order))
-        .groupBy(*_ROW, "removed", "opening")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            (F.max("end_word") - F.col("opening")).alias("n_words"),
-            F.min("keeper.doc_id").alias("first_doc_id"),
-        )
-        .select(*_ROW, "start", "end", "n_words", "removed", "first_doc_id")
+        spans.withColumn("opening", opening)
+        .withColumn("first_word", F.max("opening").over(in_order))
+        .groupBy(*_ROW, "removed", "first_word")
+        .agg(F.max("end_word").alias("end_word"))
+        .select(*_SPAN, "removed")
     )
