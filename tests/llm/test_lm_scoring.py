@@ -40,6 +40,15 @@ def test_the_network_learns_from_noise_contrast_and_stays_normalised():
         assert (10 ** model.log10_probabilities(everything)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_a_rare_word_repeated_endlessly_does_not_derail_the_training():
+    tokens = np.arange(60_000) * 7 % 100
+    model = LogBilinear(Network(), np.append(np.bincount(tokens), np.ones(2_000, int)))
+    examples, chance = with_contexts(tokens, np.array([len(tokens)]), 3), np.random.default_rng(0)
+    for lesson in (np.full((100_000, 4), 2_000), examples):
+        model.learn(lesson, chance)
+    assert np.abs(model.weights).max() < 20 and model.log10_probabilities(examples).mean() > -0.2
+
+
 @pytest.mark.parametrize("head_size", [3, 1_000])
 def test_counts_are_exact_inside_and_outside_the_head(documents, head_size):
     training, others = [*ODD_TEXTS, " a b a ", "x" * 70 + " a", prose(1, 50)], ["A B unseen", "x" * 70, prose(1, 90)]

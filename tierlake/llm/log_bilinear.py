@@ -17,6 +17,9 @@ from tierlake.llm.batches import ranges
 END = 0
 _NOISE_SLOTS = 1 << 20
 _SCORED_AT_ONCE = 2_048
+_SHUFFLED_AT_ONCE = 1 << 18
+# These keep steps moderate for rows that a batch hits rarely, for the position matrices and along long vectors.
+_EXTRA_HITS, _POSITION_RATE, _MAX_SQUARED_LENGTH = 4, 0.1, 4
 
 
 @dataclass(frozen=True)
@@ -27,7 +30,7 @@ class Network:
     width: int = 16
     noise_samples: int = 2
     batch_size: int = 512
-    learning_rate: float = 0.1
+    learning_rate: float = 1.0
 
 
 def with_contexts(tokens: np.ndarray, lengths: np.ndarray, context: int) -> np.ndarray:
@@ -56,10 +59,6 @@ class LogBilinear:
         self._classes = slice(n_tokens, n_tokens + len(first_tokens))
         self._log_priors = np.log(np.concatenate([slots, self._class_slots]), dtype=np.float32)
 
-        # A row that a batch hits many times takes smaller steps, so that their sum stays moderate.
-        hits = network.batch_size * np.concatenate([slots, self._class_slots]) / slots.sum()
-        self._rates = (network.learning_rate / np.sqrt(1 + hits)).astype(np.float32)
-
         if weights is None:
             vectors = np.random.default_rng(0).normal(0, 0.1, (n_tokens + self._classes.stop, network.width))
             weights = np.vstack([vectors, *[np.eye(network.width)] * network.context])
@@ -68,25 +67,13 @@ class LogBilinear:
 
     def learn(self, examples: np.ndarray, random: np.random.Generator) -> None:
         """One shuffled pass of gradient steps that teach the model to tell real tokens from unigram noise."""
-        n_noise, batch_size = self._network.noise_samples, self._network.batch_size
-        is_real = np.repeat(np.float32([1, 0]), [2, 2 * n_noise])
-        examples = examples.take(random.permutation(len(examples)), axis=0)
-        all_candidates = self._with_noise(examples[:, -1], random)
-        for start in range(0, len(examples), batch_size):
-            contexts, candidates = examples[start : start + batch_size, :-1], all_candidates[start : start + batch_size]
-            seen, predicted = self._predict(contexts)
-            vectors = self._outputs.take(candidates, axis=0)
-            # The noise is the prior, which therefore cancels out of the odds that a candidate is real.
-            log_odds = np.einsum("ncw,nw->nc", vectors, predicted) - math.log(n_noise)
-            errors = is_real - 0.5 - 0.5 * np.tanh(0.5 * log_odds)
-            pull = np.matmul(errors[:, None, :], vectors)[:, 0].clip(-1, 1)
-            pull[:, 0] = 0
-
-            steps = np.einsum("nc,nw->ncw", errors * self._rates[candidates], predicted.clip(-2, 2))
-            _add_to_rows(self._outputs, candidates, steps)
-            steps = (pull @ self._positions.T).reshape(*contexts.shape, -1) * self._rates[contexts][..., None]
-            _add_to_rows(self._inputs, contexts, steps)
-            self._positions += (self._network.learning_rate / batch_size) * (seen.T @ pull)
+        batch_size = self._network.batch_size
+        for first in range(0, len(examples), _SHUFFLED_AT_ONCE):
+            some = examples[first : first + _SHUFFLED_AT_ONCE]
+            some = some.take(random.permutation(len(some)), axis=0)
+            candidates = self._with_noise(some[:, -1], random)
+            for start in range(0, len(some), batch_size):
+                self._step(some[start : start + batch_size, :-1], candidates[start : start + batch_size])
 
     def log10_probabilities(self, examples: np.ndarray) -> np.ndarray:
         """The normalised log-probability of each example's last token after the others."""
@@ -103,6 +90,27 @@ class LogBilinear:
                 result[chosen] = of_class + self._log_softmax(predicted, members, batch[:, -1] - members.start)
         return result / math.log(10)
 
+    def _step(self, contexts: np.ndarray, candidates: np.ndarray) -> None:
+        seen, predicted = self._predict(contexts)
+        vectors = self._outputs.take(candidates, axis=0)
+        # The noise is the prior, which therefore cancels out of the odds that a candidate is real.
+        log_odds = np.einsum("ncw,nw->nc", vectors, predicted) - math.log(self._network.noise_samples)
+        errors = -0.5 - 0.5 * np.tanh(0.5 * log_odds)
+        errors[:, :2] += 1
+        pull = _shortened(np.matmul(errors[:, None, :], vectors)[:, 0])
+        pull[:, 0] = 0
+
+        steps = np.einsum("nc,nw->ncw", errors * self._rates(candidates), _shortened(predicted))
+        _add_to_rows(self._outputs, candidates, steps)
+        steps = (pull @ self._positions.T).reshape(*contexts.shape, -1) * self._rates(contexts)[..., None]
+        _add_to_rows(self._inputs, contexts, steps)
+        self._positions += (self._network.learning_rate * _POSITION_RATE / self._network.batch_size) * (seen.T @ pull)
+
+    def _rates(self, rows: np.ndarray) -> np.ndarray:
+        """A row that a batch hits many times moves by about the mean of its gradients, not by their sum."""
+        hits = np.bincount(rows.ravel())[rows]
+        return np.divide(self._network.learning_rate, hits + _EXTRA_HITS, dtype=np.float32)
+
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         seen = self._inputs.take(contexts, axis=0).reshape(len(contexts), -1)
         predicted = seen @ self._positions
@@ -126,6 +134,11 @@ class LogBilinear:
         return np.column_stack([tokens, first_class + classes, self._noise[slots], first_class + noise_classes])
 
 
+def _shortened(vectors: np.ndarray) -> np.ndarray:
+    """Scale long vectors down by their squared length, so that a step along one cannot overshoot."""
+    return vectors / np.maximum(np.einsum("nw,nw->n", vectors, vectors) / _MAX_SQUARED_LENGTH, 1)[:, None]
+
+
 def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
     width = matrix.shape[1]
     np.add.at(matrix.reshape(-1), (rows.reshape(-1, 1) * width + np.arange(width)).ravel(), steps.ravel())
