@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierlake.functions.values import utc_date
 from tierlake.operators.cleaning import stamp_load_time
+from tierlake.runtime.session import by_default
 from tierlake.sources.lake import LIVE, Lake
-from tierlake.streaming.sinks import accumulate_into, state_on_disk
+from tierlake.streaming.sinks import STATE_ON_DISK, accumulate_into
 from tierlake.tracking.registry import promotions
 
 
@@ -56,7 +57,7 @@ def track_promotions(lake: Lake, events: DataFrame, interval: str | None = None)
 
     arriving = promotions(events).withColumnRenamed("event_at", "promoted_at").select(*keys, *promotion)
     new = _first_copies(arriving).withColumn("n_promotions", F.lit(1))
-    with state_on_disk(lake.spark):
+    with by_default(lake.spark, STATE_ON_DISK):
         return accumulate_into(lake.table(LIVE, "latest_promotions"), new, keys, latest, interval)
 
 

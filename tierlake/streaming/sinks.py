@@ -5,10 +5,9 @@ job again continues from there, and every sink makes a repeated batch harmless.
 as '10 minutes', a job keeps running; without one it works off what has arrived and ends.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -17,6 +16,7 @@ from tierlake.operators.joins import lookup
 from tierlake.schemas import BATCH
 from tierlake.sources.tables import Table
 
+# Streams that are started under these settings keep their state in RocksDB.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,19 +60,6 @@ def for_each_batch(
     return _start(table.create_if_missing(), rows.writeStream.outputMode("update").foreachBatch(write), interval)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session names a store."""
-    unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def _start(table: Table, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{table.path}.checkpoint").trigger(**trigger).start()
