@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "kept key n row size digest words block slot spans marks score rank fingerprint lane ids".split()
+CLASHING_NAMES = "kept key n row size digest words block slot spans position score rank fingerprint lane ids".split()
 
 
 @pytest.fixture(scope="session")

@@ -5,10 +5,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.compare import assert_same_frames, executed_plan
+from tests.compare import assert_rows, assert_same_frames, executed_plan
 from tests.llm.corpus import DOCUMENTS, stored_texts
 from tierlake.llm import mixing
 from tierlake.llm.queries import source_schedule
+from tierlake.runtime.frames import materialise
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +58,14 @@ def test_the_mix_is_fair_until_a_source_runs_out(corpus):
     assert [row.doc_id for row in mixing.mix(docs, weights).collect()] == [row.doc_id for row in chosen]
 
 
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_the_order_of_a_mix_can_be_recovered_from_its_files(corpus, configure, is_stored):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    mixed = mixing.mix(corpus({"a": 300, "b": 200}).withColumnRenamed("lang", "position"), {"a": 3, "b": 2})
+    numbered = mixing.with_stored_position(materialise(mixed) if is_stored else mixed)
+    assert_rows(numbered.select("position", "doc_id"), list(enumerate(row.doc_id for row in mixed.collect())))
+
+
 def test_blocks_can_be_measured_by_a_column(corpus):
     docs = corpus({"a": 400, "b": 400, "c": 9})
     rows = mixing.schedule(docs, {"a": 3, "b": 1}, block_size=50, size="n_chars").collect()

@@ -15,7 +15,7 @@ from tierlake.runtime.frames import spread
 PORTION_SIZE = 1 << 20
 
 
-def utf8_texts(docs: DataFrame, *extra: Column) -> DataFrame:
+def utf8_texts(docs: DataFrame, *extra: Column | str) -> DataFrame:
     """`doc_id`, `text` as UTF-8 bytes and the `extra` columns, spread over all cores.
 
     Methods of `bytes` know only ASCII case and ASCII white space, which is what the operators want.

@@ -7,7 +7,7 @@ repeated rows and null ids pass through.
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -30,13 +30,13 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
 }
 
 
-def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """`doc_id` and the token `ids` of the whole text, without added tokens, truncation or padding.
+def encode(docs: DataFrame, tokenizer_file: str, keep: Sequence[str] = ()) -> DataFrame:
+    """`doc_id`, the `keep` columns and the token `ids` of the whole text, with nothing added or cut off.
 
     A special token that is spelt out in a text becomes that token. An empty text has no ids.
     """
     return _with_codec(
-        utf8_texts(docs), "text", tokenizer_file, lambda codec, texts: [codec.encode(texts)], "ids array<int>"
+        utf8_texts(docs, *keep), "text", tokenizer_file, lambda codec, texts: [codec.encode(texts)], "ids array<int>"
     )
 
 
@@ -46,28 +46,30 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return _with_codec(rows, "ids", tokenizer_file, lambda codec, ids: [codec.decode(ids)], "decoded string")
 
 
-def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """`doc_id`, `ids` and the text `decoded` from them in one pass, to show what a tokenizer loses."""
+def round_trip(docs: DataFrame, tokenizer_file: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns of `encode` and the text `decoded` from them in one pass, to show what a tokenizer loses."""
 
     def both_ways(codec: Codec, texts: pa.Array) -> list[pa.Array]:
         ids = codec.encode(texts)
         return [ids, codec.decode(ids)]
 
-    return _with_codec(utf8_texts(docs), "text", tokenizer_file, both_ways, "ids array<int>, decoded string")
+    return _with_codec(utf8_texts(docs, *keep), "text", tokenizer_file, both_ways, "ids array<int>, decoded string")
 
 
 def _with_codec(rows: DataFrame, column: str, tokenizer_file: str, convert: Callable, schema: str) -> DataFrame:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _require_supported(json.loads(definition))
     shared = rows.sparkSession.sparkContext.broadcast(definition)
+    carried = dict(rows.drop(column).dtypes)
 
     def task(portions: Iterator[pa.RecordBatch]) -> Iterator[list]:
         codec = None
         for portion in portions:
             codec = codec or Codec(shared.value)
-            yield [portion["doc_id"], *convert(codec, portion[column])]
+            yield [*(portion[name] for name in carried), *convert(codec, portion[column])]
 
-    return map_portions(rows, task, f"doc_id long, {schema}", column)
+    carried_schema = ", ".join(f"`{name}` {kind}" for name, kind in carried.items())
+    return map_portions(rows, task, f"{carried_schema}, {schema}", column)
 
 
 def _require_supported(definition: dict) -> None:
@@ -101,7 +103,9 @@ class Codec:
         self._added = {token["content"]: token["id"] for token in parts["added_tokens"]}
         spellings = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
         self._split_at_added = re.compile(f"({spellings})").split
-        self._drops_white_space = all(self._words(f"a{space}b") == ["a", "b"] for space in " \t\n\v\f\r")
+        self._drops_white_space = all(
+            self._words(f"a{space}b") == ["a", "b"] and space not in spellings for space in " \t\n\v\f\r"
+        )
 
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
         self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])

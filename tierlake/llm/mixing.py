@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from statistics import median
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +66,24 @@ def mix(docs: DataFrame, weights: Weights, block_size: int = 1, size: str | None
     return placed.where("selected").orderBy("slot", "offset").select("row.*")
 
 
+def with_stored_position(docs: DataFrame, output: str = "position") -> DataFrame:
+    """Number the rows of a stored mix from 0, in the order in which they were written.
+
+    A scan returns files in any order, so the order is recovered from their names and sizes, and no row is
+    sorted. Rows that do not come straight from Parquet files are stored first.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        located = docs.select(F.struct("*").alias("row"), origin.file_path.alias("file"), origin.row_index.alias("n"))
+    except AnalysisException:
+        return with_stored_position(materialise(docs), output)
+    # This window sees one row per file.
+    start = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    starts = materialise(located.groupBy("file").count().select("file", start.alias("start")))
+    placed = located.join(broadcast_if_short(starts, MAX_BROADCAST_BUCKETS), "file")
+    return placed.select(F.col("row").withField(output, F.col("start") + F.col("n")).alias("row")).select("row.*")
+
+
 def slots_per_period(weights: Sequence[float]) -> list[int]:
     """Whole numbers in the proportion of `weights`, exactly so if their sum can stay within `MAX_PERIOD`."""
     if not all(0 <= weight < math.inf for weight in weights):
