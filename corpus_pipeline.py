@@ -14,7 +14,7 @@ from tierlake.llm.exact_dedup import drop_exact_copies
 from tierlake.llm.quality import drop_low_quality
 from tierlake.llm.queries import WORD_TOKENIZER, read_documents, tokenizer_file
 from tierlake.llm.simhash import drop_near_copies
-from tierlake.runtime.frames import materialise
+from tierlake.runtime.storage import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +38,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token `ids`, their number, and a digest of the text that they decode to."""
-    return bpe.round_trip(docs, tokenizer_file(WORD_TOKENIZER)).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    """Each document's `position` in the mix, its token `ids`, their number, and a digest of their decoding."""
+    coded = bpe.round_trip(mixing.with_stored_position(docs), tokenizer_file(WORD_TOKENIZER), keep=["position"])
+    summary = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return coded.withColumns(summary).drop("decoded")
 
 
 STAGES = [
@@ -56,6 +56,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is stored as Parquet in the shared folder and read again."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
