@@ -18,6 +18,7 @@ from tierlake.llm.token_counts import count_tokens
 
 OPERATORS = {
     "bpe": lambda docs: bpe.round_trip(docs, tokenizer_file(WORD_TOKENIZER)),
+    "encoding_stage": lambda docs: corpus_pipeline.encode_texts(docs.sparkSession, docs, ""),
     "exact_dedup": partial(find_exact_copies, keep="largest"),
     "mixing": lambda docs: mixing.schedule(docs, mixing.tempered_weights(docs)),
     "quality": judge_quality,

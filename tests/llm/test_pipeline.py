@@ -1,5 +1,3 @@
-from collections import Counter
-
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -18,7 +16,8 @@ def test_the_decisions_of_every_stage_reach_the_result(spark, frame, tmp_path):
     result = by_id(corpus_pipeline.run(spark, str(tmp_path)))
     assert result.keys() & {121, 122, 123, 200, 201, 202, 203} == {121, 123, 201}
     # The weights are 2 : 1 : 1. After 30 full periods, the first slot of the next one still has a document.
-    assert Counter(source for n, _, _, source, _ in rows if n in result) == {"crawl": 61, "books": 30, "code": 30}
+    in_order = sorted((result[n].position, source) for n, _, _, source, _ in rows if n in result)
+    assert in_order == list(enumerate(["crawl", "books", "code", "crawl"] * 30 + ["crawl"]))
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     assert all(row.ids == tokenizer.encode(texts[n], add_special_tokens=False).ids for n, row in result.items())
 
