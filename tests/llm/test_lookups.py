@@ -1,15 +1,19 @@
+from functools import partial
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_frames
-from tierlake.llm.lookups import attach
+from tierlake.llm.lookups import attach, salted_lookup
 from tierlake.runtime.frames import materialise
 
 
-def test_a_group_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, configure):
+@pytest.mark.parametrize("join", [partial(attach, size="n"), salted_lookup])
+def test_a_group_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, configure, join):
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = materialise(spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id div 2) AS key", "id"))
     groups = materialise(rows.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last")).where("n > 1"))
-    attached = attach(rows, groups, "key", "n")
+    attached = join(rows, groups, "key")
     assert_same_frames(attached, rows.join(groups, "key", "left"))
     assert attached.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000 / 6

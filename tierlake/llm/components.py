@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tierlake.operators.joins import lookup
+from tierlake.llm.lookups import salted_lookup
 from tierlake.runtime.frames import materialise
 
 
@@ -32,15 +32,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves have no row. This alternates large-star and small-star steps (Kiveris et al., 2014),
     which never add links and finish in a number of passes that grows with the logarithm of a component's
-    size. Neighbours are never gathered in a list: minima combine on the map side, and the lookups are of
-    the kind that adaptive execution splits. Every pass is stored in the shared folder.
+    size. Neighbours are never gathered in a list: minima combine on the map side, and lookups are salted.
+    Every pass is stored in the shared folder.
     """
     node, root, lowest = F.col("node"), F.col("root"), F.col("lowest")
     ends = links.columns
     edges = materialise(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where(node != root))
 
     def with_lowest_neighbour_of(end: str, graph: DataFrame) -> DataFrame:
-        return lookup(graph, graph.groupBy(node.alias(end)).agg(F.min("root").alias("lowest")), [end])
+        return salted_lookup(graph, graph.groupBy(node.alias(end)).agg(F.min("root").alias("lowest")), end)
 
     unsettled = not edges.isEmpty()
     while unsettled:
@@ -57,3 +57,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialise(distinct.observe(progress, F.bool_or("moved").alias("moved")).drop("moved"))
         unsettled = progress.get["moved"]
     return edges
+
+
+def with_component_minimum(nodes: DataFrame, links: DataFrame, key: str, value: str, output: str) -> DataFrame:
+    """Add to a stored table of nodes the smallest `value` in each one's component; null for one without links."""
+    roots = connected_components(links)
+    members = roots.union(roots.select("root", "root").distinct()).toDF(key, "root")
+    minima = members.join(nodes.select(key, value), key).groupBy("root").agg(F.min(value).alias(output))
+    return nodes.join(salted_lookup(members, minima, "root").drop("root"), key, "left")

@@ -7,6 +7,7 @@ from tierlake.operators.joins import lookup
 from tierlake.runtime.frames import materialise
 
 MAX_HOT_KEYS = 2_000
+SALTS_PER_TASK = 32
 MAX_BROADCAST_IDS = 1_000_000
 
 
@@ -30,6 +31,17 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame
     return joined.select(*rows.columns, *(F.coalesce("_hot_group", "_group")[name].alias(name) for name in values))
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join one row per key to distinct `rows`, without knowing which keys are hot.
+
+    Every key is salted, and its row of `table` is copied to just the salts that occur.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS_PER_TASK * n_tasks)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_id` has a true `kept` in `verdicts`.
 

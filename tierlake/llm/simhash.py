@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.batches import map_portions, utf8_texts
 from tierlake.llm.bk_trees import Forest
-from tierlake.llm.components import LocalGroups, connected_components
+from tierlake.llm.components import LocalGroups, with_component_minimum
 from tierlake.llm.lookups import apply_verdicts, attach, broadcast_if_short
 from tierlake.operators.joins import lookup
 from tierlake.runtime.frames import materialise
@@ -39,16 +39,12 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """
     prints = materialise(fingerprints(docs, shingle_words))
     distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
-    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance, **sizes))
+    links = link_fingerprints(distinct.select("fingerprint"), max_distance, **sizes)
+    named = with_component_minimum(distinct, links, "fingerprint", "first", "smallest")
+    shared = materialise(named.where("n > 1 or smallest is not null"))
 
-    every_member = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
-    shared = materialise(distinct.join(every_member, "fingerprint", "left").where("n > 1 or root is not null"))
-    names = shared.where("root is not null").groupBy("root").agg(F.min("first").alias("smallest"))
-    rooted = shared.withColumn("root", F.coalesce("root", "fingerprint"))
-    named = lookup(rooted, names, ["root"]).select("fingerprint", "n", F.coalesce("smallest", "first").alias("name"))
-
-    component = F.coalesce("name", "doc_id")
-    return attach(prints, named, "fingerprint", "n").select(
+    component = F.coalesce("smallest", "first", "doc_id")
+    return attach(prints, shared, "fingerprint", "n").select(
         "doc_id", "fingerprint", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
