@@ -92,9 +92,9 @@ def link_paragraphs(paragraphs: DataFrame, banding: Banding, cell_size: int = 1_
 
     in_bands = colliding(paragraphs.select(digest, "n_copies", F.lit(0).alias("lead"), F.explode("bands").alias("key")))
     crowded, members = F.col("n") > cell_size, in_bands.select(pivot, digest)
-    crowd = materialise(paragraphs.join(in_bands.where(crowded).select(digest).distinct(), "digest"))
+    crowd = materialise(in_bands.where(crowded).select(digest).distinct())
     if not crowd.isEmpty():
-        by_prefix = colliding(materialise(_prefix_keys(crowd, banding)))
+        by_prefix = colliding(materialise(_prefix_keys(paragraphs.join(crowd, "digest"), banding)))
         members = in_bands.where(~crowded).select(pivot, digest).union(by_prefix.select(pivot, digest))
     members = materialise(members.where(pivot != digest).distinct())
 

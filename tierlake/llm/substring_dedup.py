@@ -9,23 +9,23 @@
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.batches import list_column, map_portions, utf8_texts
-from tierlake.llm.components import connected_components
+from tierlake.llm.components import with_component_minimum
 from tierlake.llm.expressions import document_id, whole_text
-from tierlake.llm.lookups import MAX_BROADCAST_IDS, attach
+from tierlake.llm.lookups import MAX_BROADCAST_IDS, MAX_HOT_KEYS, attach
 from tierlake.llm.minhash import link_paragraphs
 from tierlake.llm.passages import PassageRules, Passages
 from tierlake.operators.joins import lookup
 from tierlake.runtime.frames import materialise
+from tierlake.runtime.session import by_default
 
 # Rows with one id and different texts are told apart by a checksum of the text.
 _ROW = ["doc_id", "checksum"]
@@ -33,7 +33,14 @@ _SPAN = [*_ROW, "first_word", "end_word"]
 _SPAN_TYPES = "doc_id long, checksum int, first_word int, end_word int"
 # A task combines the keys of this many portions, so a passage that is everywhere leaves it once for each.
 _PORTIONS_COMBINED = 16
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TEXTS_SAMPLED = 5_000
+_SETTINGS = {
+    # Every step is stored, so its shuffle files can go at once, instead of at some garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # What a task combines depends on the order of its rows. If a retry differs, all its readers start again.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def find_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), **sizes: int) -> DataFrame:
@@ -44,7 +51,7 @@ def find_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), **sizes:
     count too. Rows that are equal in id and text are one document and do not repeat each other. `sizes`
     go to `link_paragraphs`.
     """
-    with _releasing_shuffles(docs.sparkSession):
+    with by_default(docs.sparkSession, _SETTINGS):
         suspects = materialise(_find_suspects(docs, rules))
         marked = materialise(_join_findings(utf8_texts(docs, _checksum()), suspects, ["doc_id"], "inner"))
         spans = _repeated_paragraphs(marked, rules, **sizes).unionByName(_repeated_windows(marked, rules))
@@ -76,17 +83,6 @@ def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), **size
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Every step is stored, so Spark can drop its shuffle files at once, instead of at some garbage collection."""
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
-
-
 def _checksum() -> Column:
     return F.hash(whole_text()).alias("checksum")
 
@@ -171,15 +167,10 @@ def _repeated_paragraphs(marked: DataFrame, rules: PassageRules, **sizes: int) -
     content = (F.first(name).alias(name) for name in ("words", "bands"))
     extent = F.min(_place()).alias("first"), (F.min(_place()) != F.max(_place())).alias("recurs")
     distinct = materialise(copies.groupBy("digest").agg(*content, F.count("*").alias("n_copies"), *extent))
-    roots = connected_components(link_paragraphs(distinct.drop("first", "recurs"), rules.banding, **sizes))
-
-    every_member = roots.union(roots.select("root", "root").distinct()).toDF("digest", "root")
-    in_clusters = distinct.drop("words", "bands").join(every_member, "digest", "left")
-    repeated = materialise(in_clusters.where("recurs or root is not null"))
-    earliest = repeated.where("root is not null").groupBy("root").agg(F.min("first").alias("earliest"))
-    keepers = lookup(repeated.withColumn("root", F.coalesce("root", "digest")), earliest, ["root"]).select(
-        "digest", "n_copies", F.coalesce("earliest", "first").alias("keeper")
-    )
+    links = link_paragraphs(distinct.drop("first", "recurs"), rules.banding, **sizes)
+    clustered = with_component_minimum(distinct, links, "digest", "first", "earliest")
+    repeated = clustered.where("recurs or earliest is not null")
+    keepers = materialise(repeated.select("digest", "n_copies", F.coalesce("earliest", "first").alias("keeper")))
     judged = attach(copies.drop("words", "bands"), keepers, "digest", "n_copies").where(F.isnotnull("keeper"))
     return judged.select(*_SPAN, (_place() != F.col("keeper")).alias("removed"))
 
@@ -193,7 +184,7 @@ def _repeated_windows(marked: DataFrame, rules: PassageRules) -> DataFrame:
         chosen = _are_marked(anchors, portion["anchors"], words)
         starts = starts[chosen]
         identity = [words.hashes(rules.min_words)[starts], anchor_hashes[chosen].astype(np.int32)]
-        return pa.table(_spans(portion, words, starts, starts + rules.min_words) + identity, [*_SPAN, "key", "check"])
+        return pa.table(_spans(portion, words, starts, starts + rules.min_words) + identity, [*_SPAN, "key", "anchor"])
 
     def task(portions: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in _combined(map(windows_of, portions)):
@@ -207,14 +198,40 @@ def _repeated_windows(marked: DataFrame, rules: PassageRules) -> DataFrame:
                 *firsts, _ = later.filter(opens).select(_SPAN).columns
                 yield [*firsts, later["end_word"].filter(np.roll(opens, -1)), *[pa.nulls(opens.sum())] * 3]
 
-    schema = f"{_SPAN_TYPES}, key long, check int, has_later boolean"
-    windows = map_portions(marked.where("size(anchors) > 0").drop("paragraphs"), task, schema)
-    scattered = windows.withColumn("key", F.coalesce("key", F.xxhash64(*_SPAN)))
-    equal = Window.partitionBy("key", "check")
-    removed = F.isnull("check") | (_place() != F.min(_place()).over(equal))
-    repeated = F.col("has_later") | (_place() != F.max(_place()).over(equal))
-    judged = scattered.select(*_SPAN, removed.alias("removed"), repeated.alias("repeated"))
-    return judged.where("removed or repeated").drop("repeated")
+    schema = f"{_SPAN_TYPES}, key long, anchor int, has_later boolean"
+    texts = marked.where("size(anchors) > 0").drop("paragraphs")
+    sample = texts.sample(min(1.0, _TEXTS_SAMPLED / max(marked.count(), 1)), seed=0)
+    return _settle_globally(map_portions(texts, task, schema), map_portions(sample, task, schema), rules)
+
+
+def _settle_globally(windows: DataFrame, sample: DataFrame, rules: PassageRules) -> DataFrame:
+    """Compare the tasks' first occurrences. Rows without an anchor are runs that a task has removed already.
+
+    The windows of an anchor travel together, so they compress well and can be merged where they arrive.
+    Those of the anchors that are most common in `sample` are salted, which evens out the tasks and has no
+    effect on the result.
+    """
+    counts = sample.where(F.isnotnull("anchor")).groupBy("anchor").count()
+    hot = F.broadcast(materialise(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)))
+    is_run = F.isnull("anchor")
+    salt = F.when(is_run, F.hash(*_SPAN)).when(F.isnotnull("count"), F.hash("key"))
+    dealt = windows.join(hot, "anchor", "left").withColumn("salt", salt).drop("count").repartition("anchor", "salt")
+
+    equal = Window.partitionBy("key", "anchor", "salt").orderBy(F.asc_nulls_last("doc_id"), "checksum", "first_word")
+    n_equal = F.count("*").over(equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    verdicts = {
+        "removed": is_run | (F.rank().over(equal) > 1),
+        "has_later": F.col("has_later") | (F.count("*").over(equal) < n_equal),
+    }
+    # Windows that begin less than their length apart overlap.
+    overlapping = F.floor(F.col("first_word") / rules.min_words)
+    return (
+        dealt.withColumns(verdicts)
+        .where("removed or has_later")
+        .groupBy(*_ROW, "removed", overlapping)
+        .agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
+        .select(*_SPAN, "removed")
+    )
 
 
 def _row_order(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -224,7 +241,7 @@ def _row_order(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 def _settle_locally(windows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Which windows are the first of their kind in this batch, and which have an equal one at a later place."""
-    identity = [windows[name].to_numpy() for name in ("key", "check")]
+    identity = [windows[name].to_numpy() for name in ("key", "anchor")]
     place = [*_row_order(windows), windows["first_word"].to_numpy()]
     order = np.lexsort([*identity, *place][::-1])
     opens_kind = ~_repeats_previous(*(column[order] for column in identity))
