@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.queries.inputs import CLEANED_SOURCES_SQL, income, stream_table
-from tierlake.schemas import BATCH
+from tierlake.schemas import BATCH, BATCH_GROUP
 from tierlake.sources.lake import LIVE, Lake
 from tierlake.streaming import gates, ingest, monitoring
 
@@ -49,7 +49,7 @@ def stream_panel_join(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     halves = (stream_table(spark, data_dir, table) for table in ("income_rows", "density_rows"))
     ingest.join_features(lake, *halves).awaitTermination()
-    return lake.read(LIVE, "ready_features").drop(BATCH)
+    return lake.read(LIVE, "ready_features").drop(BATCH, BATCH_GROUP)
 
 
 READY_FEATURES_SQL = f"""

@@ -22,7 +22,7 @@ CODE = "neigh_code"
 NAME = "neigh_name"
 YEAR = "data_year"
 LOAD_TIME = "ingested_at"
-BATCH = "batch_no"
+BATCH, BATCH_GROUP = "batch_no", "batch_group"
 PANEL_KEY = (CODE, YEAR)
 
 INT, LONG, DOUBLE, TEXT = IntegerType(), LongType(), DoubleType(), StringType()
@@ -90,11 +90,12 @@ SET_ASIDE_KEYS = columns(_KEY, reason=TEXT)
 
 # Tables that streaming jobs keep up to date.
 CURRENT_INCOME = columns(_KEY, rfd_index=DOUBLE, ingested_at=TIME, n_received=LONG, batch_no=LONG)
+_BATCH = columns(batch_group=LONG, batch_no=LONG)
 FEATURE_HALVES = columns(_MODEL_INPUT, ingested_at=TIME, source_name=TEXT, batch_no=LONG)
-READY_FEATURES = columns(_MODEL_INPUT, ready_at=TIME, batch_no=LONG)
-RESOLVED_PRICES = columns(PRICE, neigh_code=LONG, ingested_at=TIME, batch_no=LONG)
-UNRESOLVED_PRICES = columns(PRICE, ingested_at=TIME, batch_no=LONG)
-NAME_TALLIES = columns(ingested_at=TIME, n_prices=LONG, n_unresolved=LONG, batch_no=LONG)
+READY_FEATURES = columns(_MODEL_INPUT, _BATCH, ready_at=TIME)
+RESOLVED_PRICES = columns(PRICE, _BATCH, neigh_code=LONG, ingested_at=TIME)
+UNRESOLVED_PRICES = columns(PRICE, _BATCH, ingested_at=TIME)
+NAME_TALLIES = columns(_BATCH, ingested_at=TIME, n_prices=LONG, n_unresolved=LONG)
 LOAD_KEY_COUNTS = columns(
     _KEY, ingested_at=TIME, n_rows=LONG, n_incomplete=LONG, load_date=DATE, batch_no=LONG
 )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierlake import schemas
 from tierlake.runtime.storage import scratch_folder
-from tierlake.schemas import BATCH, CODE, YEAR
+from tierlake.schemas import BATCH, BATCH_GROUP, CODE, YEAR
 from tierlake.sources.tables import Table
 
 LANDING = "landing"
@@ -38,10 +38,10 @@ LAYOUT = {
     (LIVE, "price"): (schemas.PRICE, YEAR),
     (LIVE, "income"): (schemas.CURRENT_INCOME, YEAR),
     (LIVE, "feature_halves"): (schemas.FEATURE_HALVES, YEAR, BATCH),
-    (LIVE, "ready_features"): (schemas.READY_FEATURES, YEAR, BATCH),
-    (LIVE, "resolved_prices"): (schemas.RESOLVED_PRICES, YEAR, BATCH),
-    (LIVE, "unresolved_prices"): (schemas.UNRESOLVED_PRICES, BATCH),
-    (LIVE, "name_tallies"): (schemas.NAME_TALLIES, BATCH),
+    (LIVE, "ready_features"): (schemas.READY_FEATURES, YEAR, BATCH_GROUP, BATCH),
+    (LIVE, "resolved_prices"): (schemas.RESOLVED_PRICES, YEAR, BATCH_GROUP, BATCH),
+    (LIVE, "unresolved_prices"): (schemas.UNRESOLVED_PRICES, BATCH_GROUP, BATCH),
+    (LIVE, "name_tallies"): (schemas.NAME_TALLIES, BATCH_GROUP, BATCH),
     (LIVE, "load_key_counts"): (schemas.LOAD_KEY_COUNTS, "load_date", BATCH),
     (LIVE, "load_findings"): (schemas.LOAD_FINDINGS, "load_year"),
     (LIVE, "daily_accuracy"): (schemas.DAILY_ACCURACY, "score_month"),

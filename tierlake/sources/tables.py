@@ -91,7 +91,8 @@ class Table:
         One value per bucket is collected. An earlier merge that was cut short is finished first.
         """
         self.create_if_missing()._apply_pending()
-        return self._scan().where(self._among(self._with_bucket(changes))).select(*self.schema.names)
+        touched = self._buckets_of(self._with_bucket(changes))
+        return self._scan().where(self._bucket_name.isin(touched)).select(*self.schema.names)
 
     def build(self, make_rows: Callable[[], DataFrame], force: bool = False) -> BuildReport:
         """Write the table, unless it is complete. A skip does not even call `make_rows`."""
@@ -132,8 +133,8 @@ class Table:
             cached(self.read_beside(rows)) as stored,
             cached(accept(stored, rows) if accept else rows) as new,
         ):
-            if not new.isEmpty():
-                beside = self._with_bucket(stored).where(self._among(self._with_bucket(new))).drop(BUCKET)
+            if touched := self._buckets_of(self._with_bucket(new)):
+                beside = self._with_bucket(stored).where(self._bucket_name.isin(touched)).drop(BUCKET)
                 self._replace(lookup(beside, new.select(*keys), keys, "left_anti").unionByName(new))
 
     def merge(self, changes: DataFrame, combine: Combine) -> None:
@@ -150,12 +151,22 @@ class Table:
         self.create_if_missing()._apply_pending()
         stored, innermost = self._scan(), self.partition_by[-1]
         crowded = stored.select(*self._unit, innermost).distinct().groupBy(*self._unit).count().where(f"count > {most}")
-        self._replace(stored.where(self._among(crowded)).withColumn(innermost, label))
+        if buckets := self._buckets_of(crowded):
+            self._replace(stored.where(self._bucket_name.isin(buckets)).withColumn(innermost, label))
 
     @property
-    def _unit(self) -> tuple[str, ...]:
-        """The columns that name the folders which a merge replaces."""
-        return (*self.partition_by[:1], *[BUCKET] * bool(self.bucket_by))
+    def _folders(self) -> list[str]:
+        bucket = [BUCKET] if self.bucket_by else []
+        return [*self.partition_by[:1], *bucket, *self.partition_by[1:]]
+
+    @property
+    def _unit(self) -> list[str]:
+        """The columns that name the buckets, which a merge replaces with all their subfolders."""
+        return self._folders[:-1] if len(self.partition_by) > 1 else self._folders
+
+    @property
+    def _bucket_name(self) -> Column:
+        return F.concat_ws("/", *(F.col(column).cast("string") for column in self._unit))
 
     @property
     def _standby(self) -> str:
@@ -194,10 +205,8 @@ class Table:
         storage.touch(self.spark, f"{self.path}.buckets/{n_buckets}")
         return rows.withColumn(BUCKET, draw(self.bucket_by, n_buckets, 0, "bucket"))
 
-    def _among(self, rows: DataFrame) -> Column:
-        """A filter on the folder names that passes the buckets in which `rows` fall."""
-        name = F.concat_ws("/", *(F.col(column).cast("string") for column in self._unit))
-        return name.isin([value for (value,) in rows.select(name).distinct().collect()])
+    def _buckets_of(self, rows: DataFrame) -> list[str]:
+        return [name for (name,) in rows.select(self._bucket_name).distinct().collect()]
 
     def _finish_swap(self) -> None:
         if storage.exists(self.spark, self._in_transit):
@@ -228,7 +237,7 @@ class Table:
     def _write(
         self, rows: DataFrame, path: str, mode: str = "overwrite", scope: str = "static", compact: bool = True
     ) -> int:
-        rows, folders = self._with_bucket(conform(rows, self.schema)), [*self._unit, *self.partition_by[1:]]
+        rows, folders = self._with_bucket(conform(rows, self.schema)), self._folders
         if compact and folders:
             rows = rows.hint("rebalance", *folders)
         written = Observation()

@@ -16,10 +16,10 @@ from tierlake.operators.names import name_map, resolve
 from tierlake.plans.formatting import clean_price
 from tierlake.runtime.frames import cached
 from tierlake.runtime.threads import run_concurrently
-from tierlake.schemas import BATCH, CODE, LOAD_TIME, NAME, PANEL_KEY, YEAR
+from tierlake.schemas import CODE, LOAD_TIME, NAME, PANEL_KEY, YEAR
 from tierlake.settings import Analysis
 from tierlake.sources.lake import FORMATTED, LIVE, Lake
-from tierlake.streaming.sinks import for_each_batch
+from tierlake.streaming.sinks import file_batch, for_each_batch
 
 
 def store_name_map(lake: Lake, income: DataFrame, analysis: Analysis = Analysis()) -> int:
@@ -40,20 +40,19 @@ def check_names(
     )
 
     def write(prices: DataFrame, batch_no: int) -> None:
-        prices = prices.withColumn(BATCH, F.lit(batch_no))
         with cached(resolve(prices, lake.read(FORMATTED, "name_map"), NAME)) as matched:
             unmatched = matched.where(F.col(CODE).isNull())
             # Prices are counted before the match, where a name with two codes has not doubled them.
             counts = (
                 stack({"n_prices": prices, "n_unresolved": unmatched}, "tally")
-                .groupBy(LOAD_TIME, BATCH)
+                .groupBy(LOAD_TIME)
                 .agg(*(F.count_if(F.col("tally") == name).alias(name) for name in ("n_prices", "n_unresolved")))
             )
             run_concurrently(
                 lake.spark,
-                lambda: resolved.overwrite_partitions(matched.where(F.col(CODE).isNotNull())),
-                lambda: quarantine.overwrite_partitions(unmatched),
-                lambda: tallies.overwrite_partitions(counts),
+                lambda: file_batch(resolved, matched.where(F.col(CODE).isNotNull()), batch_no),
+                lambda: file_batch(quarantine, unmatched, batch_no),
+                lambda: file_batch(tallies, counts, batch_no),
             )
 
     yearly = clean_price(landed_prices, keep=[LOAD_TIME])
@@ -83,10 +82,10 @@ def check_loads(lake: Lake, landed_density: DataFrame, interval: str | None = No
         counted = (
             rows.groupBy(LOAD_TIME, *PANEL_KEY)
             .agg(F.count("*").alias("n_rows"), F.count_if(~F.col("complete")).alias("n_incomplete"))
-            .withColumns({"load_date": utc_date(LOAD_TIME), BATCH: F.lit(batch_no)})
+            .withColumn("load_date", utc_date(LOAD_TIME))
         )
         with cached(counted):
-            key_counts.overwrite_partitions(counted)
+            file_batch(key_counts, counted, batch_no)
             findings.upsert(_judge_loads(key_counts.read_beside(counted)), [LOAD_TIME])
 
     needed = landed_density.select(LOAD_TIME, *PANEL_KEY, all_filled(schemas.DENSITY.names).alias("complete"))

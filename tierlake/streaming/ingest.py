@@ -14,11 +14,9 @@ from tierlake.settings import Analysis
 from tierlake.sources.files import SOURCES, parse_json_lines
 from tierlake.sources.lake import LIVE, Lake
 from tierlake.streaming.arrivals import appended_rows
-from tierlake.streaming.sinks import accumulate_into, append_to, for_each_batch
+from tierlake.streaming.sinks import accumulate_into, append_to, file_batch, for_each_batch
 
 SOURCE = "source_name"
-# Every so many batches, the buckets that have more batch folders than this get them united.
-MAX_BATCH_FOLDERS = 16
 
 
 def land_prices(lake: Lake, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -70,15 +68,14 @@ def join_features(
     halves, ready = lake.table(LIVE, "feature_halves"), lake.table(LIVE, "ready_features")
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        is_earlier = F.col(BATCH) < batch_no
-        if batch_no and batch_no % MAX_BATCH_FOLDERS == 0:
-            halves.gather_subfolders(MAX_BATCH_FOLDERS, F.when(is_earlier, 0).otherwise(batch_no))
-        halves.overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_no)))
+        file_batch(halves, batch, batch_no)
         new = halves.read().where(F.col(BATCH) == batch_no)
         with scratch_scope(lake.spark):
-            pairs = _pairs_completed_by(new, halves.read_beside(new).where(is_earlier)) if batch_no else _pair(new, new)
-            stamps = {"ready_at": F.greatest("income_at", LOAD_TIME), BATCH: F.lit(batch_no)}
-            ready.overwrite_partitions(pairs.withColumns(stamps), compact=False)
+            if batch_no:
+                pairs = _pairs_completed_by(new, halves.read_beside(new).where(F.col(BATCH) < batch_no))
+            else:
+                pairs = _pair(income=new, density=new)
+            file_batch(ready, pairs.withColumn("ready_at", F.greatest("income_at", LOAD_TIME)), batch_no, compact=False)
 
     income = clean_income(landed_income, analysis, keep=[LOAD_TIME]).select(*PANEL_KEY, "rfd_index", LOAD_TIME)
     both = stack({"income": income, "density": clean_density(landed_density, keep=[LOAD_TIME])}, SOURCE)

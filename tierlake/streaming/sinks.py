@@ -13,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tierlake.operators.cleaning import conform
 from tierlake.operators.joins import lookup
-from tierlake.schemas import BATCH
+from tierlake.schemas import BATCH, BATCH_GROUP
 from tierlake.sources.tables import Table
 
+BATCHES_PER_GROUP = 32
 # Streams that are started under these settings keep their state in RocksDB.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,6 +54,19 @@ def accumulate_into(
     return for_each_batch(table, rows, write, interval)
 
 
+def file_batch(table: Table, rows: DataFrame, batch_no: int, *, compact: bool = True) -> None:
+    """Store a batch in folders named after its number, so that a repeat replaces its own earlier output.
+
+    Now and then, earlier batches are united under the number 0. A table with a folder per `BATCH_GROUP`
+    has each finished group rewritten once. In any other, only crowded buckets are.
+    """
+    group, place = divmod(batch_no, BATCHES_PER_GROUP)
+    if group and not place:
+        most = 1 if BATCH_GROUP in table.partition_by else BATCHES_PER_GROUP
+        table.gather_subfolders(most, F.when(F.col(BATCH) < batch_no, 0).otherwise(batch_no))
+    table.overwrite_partitions(rows.withColumns({BATCH_GROUP: F.lit(group), BATCH: F.lit(batch_no)}), compact=compact)
+
+
 def for_each_batch(
     table: Table, rows: DataFrame, write: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
