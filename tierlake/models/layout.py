@@ -9,22 +9,27 @@ from pyspark.sql import DataFrame
 from tierlake.runtime.frames import cached
 from tierlake.settings import Training
 
-# Even a tiny task reports statistics for every tree node, so a small table gets few.
-MIN_ROWS_PER_TASK, ROWS_PER_TASK = 8_000, 50_000
+ROWS_PER_TASK = 50_000
+# Even a tiny task reports statistics for every tree node, so a small table gets few. Tuning fills the
+# cores with concurrent fits and needs fewer still.
+MIN_ROWS_PER_TASK, MIN_ROWS_PER_TUNING_TASK = 3_000, 8_000
 # Task counts rise in steps that usual core counts divide, so that the last wave of tasks is a full one.
 TASK_STEP = 8
 TASKS_PER_CORE = 4
 
 
 @contextmanager
-def arranged(rows: DataFrame, training: Training, n_rows: int | None = None) -> Iterator[DataFrame]:
-    """Cache what fits need of `rows`, in a layout that depends on nothing but those rows.
+def arranged(
+    rows: DataFrame, training: Training, n_rows: int | None = None, min_rows_per_task: int = MIN_ROWS_PER_TASK
+) -> Iterator[DataFrame]:
+    """Cache what fits need of `rows`, in a layout that depends on neither files, cluster nor other fits.
 
     A forest draws its bootstrap samples per partition, in row order. Fixing both makes a seeded fit
-    repeatable, whatever files, cluster and other fits there are. Pass `n_rows` if it is known already.
+    repeatable. Pass `n_rows` if it is known already.
     """
     needed = list(dict.fromkeys([*training.keys, *training.features, training.target]))
-    dealt = rows.select(needed).repartition(_tasks_per_fit(rows.count() if n_rows is None else n_rows), *needed)
+    n_tasks = _tasks_per_fit(rows.count() if n_rows is None else n_rows, min_rows_per_task)
+    dealt = rows.select(needed).repartition(n_tasks, *needed)
     with cached(dealt.sortWithinPartitions(needed)) as laid_out:
         yield laid_out
 
@@ -35,6 +40,6 @@ def fits_at_a_time(laid_out: DataFrame, training: Training) -> int:
     return min(training.parallel_fits, math.ceil(TASKS_PER_CORE * cores / max(laid_out.rdd.getNumPartitions(), 1)))
 
 
-def _tasks_per_fit(n_rows: int) -> int:
+def _tasks_per_fit(n_rows: int, min_rows_per_task: int) -> int:
     enough = TASK_STEP * math.ceil(n_rows / (TASK_STEP * ROWS_PER_TASK))
-    return max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), enough))
+    return max(1, min(math.ceil(n_rows / min_rows_per_task), enough))

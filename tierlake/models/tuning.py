@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tierlake.models.candidates import Candidate, Setting
 from tierlake.models.encoding import examples, fit_encoder
 from tierlake.models.fitted import FittedModel, fit_classifier
-from tierlake.models.layout import arranged, fits_at_a_time
+from tierlake.models.layout import MIN_ROWS_PER_TUNING_TASK, arranged, fits_at_a_time
 from tierlake.models.splits import fold_no
 from tierlake.runtime.frames import cached
 from tierlake.runtime.threads import map_concurrently
@@ -74,7 +74,7 @@ def tuner(
     if needs_folds and not all(fold_sizes):
         raise ValueError(f"there are too few usable rows for {training.folds} folds")
 
-    with arranged(rows, training, sum(fold_sizes)) as laid_out, ExitStack() as caches:
+    with arranged(rows, training, sum(fold_sizes), MIN_ROWS_PER_TUNING_TASK) as laid_out, ExitStack() as caches:
 
         def encode_fold(number: int) -> Fold:
             in_fold = fold_no(training) == number
