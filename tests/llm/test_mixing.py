@@ -84,6 +84,10 @@ def test_the_order_depends_on_neither_layout_nor_buckets(corpus, monkeypatch):
     assert_same_frames(mixing.schedule(docs.repartition(5), weights), usual)
 
 
+def test_a_tiny_source_is_neither_left_out_nor_ends_the_mix(corpus):
+    assert mixing.mix(corpus({"web": 30_000, "rare": 1}), {"web": 30_000, "rare": 1}).count() == 30_001
+
+
 def test_large_sources_are_damped_and_surplus_ones_pooled(corpus):
     docs = corpus({"huge": 900, "usual": 100, "tiny": 1, None: 2})
     assert mixing.tempered_weights(docs, max_sources=2) == {"huge": 300, "usual": 100, None: 3}

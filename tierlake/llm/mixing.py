@@ -53,8 +53,9 @@ def schedule(
     `selected`. A repeated row or a null id is a document like any other.
 
     Weights are scaled to a sum of one over the sources that are present. If they have no common
-    denominator up to `MAX_PERIOD`, they are rounded to one; `weight` is the share in force. A source
-    without a share has nulls for its times and is not selected.
+    denominator up to `MAX_PERIOD`, they are rounded to one; `weight` is the share in force. A weight too
+    small for that gets one slot per period, which stays idle once its source has run out. A source without
+    a weight has nulls for its times and is not selected.
     """
     placed = _place(docs, F.struct(document_id(), "source"), weights, block_size, size, seed)
     return placed.select("row.*", "weight", "block", "release", "deadline", "slot", "selected")
@@ -91,7 +92,7 @@ def slots_per_period(weights: Sequence[float]) -> list[int]:
     total = sum(weights) or 1
     shares = [Fraction(weight / total).limit_denominator(MAX_PERIOD**2) for weight in weights]
     period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [math.floor(share * period) for share in shares]
+    return [max(math.floor(share * period), int(weight > 0)) for share, weight in zip(shares, weights)]
 
 
 def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
@@ -109,8 +110,8 @@ def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
 
 
 def _place(docs: DataFrame, row: Column, weights: Weights, block_size: int, size: str | None, seed: int) -> DataFrame:
-    if block_size < 1:
-        raise ValueError("block_size must be positive")
+    if block_size < 1 or len(weights) >= MAX_PERIOD:
+        raise ValueError(f"block_size must be positive, and there must be fewer than {MAX_PERIOD} weights")
     # A lane is a source with its own weight, or the pool of all others, which comes first.
     named = sorted(source for source in weights if source is not None)
     lane = F.coalesce(F.array_position(constant(named, "array<string>"), F.col("source")), F.lit(0)).cast("int")
@@ -125,9 +126,14 @@ def _place(docs: DataFrame, row: Column, weights: Weights, block_size: int, size
     sizes = {found.lane: found.size for found in lanes}
     n_blocks = [math.ceil(Fraction(sizes.get(number, 0), block_size)) for number in range(len(named) + 1)]
 
-    quotas = slots_per_period([weights.get(source, 0) * bool(n) for source, n in zip([None, *named], n_blocks)])
-    period, slots = sum(quotas), earliest_deadline_first(quotas)
-    end = min((n // len(own) * period + own[n % len(own)] for n, own in zip(n_blocks, slots) if own), default=0)
+    in_force = [weights.get(source, 0) if n else 0 for source, n in zip([None, *named], n_blocks)]
+    quotas = slots_per_period(in_force)
+    period, slots, least_weight = sum(quotas), earliest_deadline_first(quotas), sum(in_force) / MAX_PERIOD
+    first_idle_slots = [
+        n // len(own) * period + own[n % len(own)]
+        for n, own, weight in zip(n_blocks, slots, in_force)
+        if own and weight >= least_weight
+    ]
 
     lane, quota, block = F.col("lane"), F.col("quota"), F.col("block")
     slot = F.expr("block div quota") * period + constant(slots, "array<array<int>>")[lane][(block % quota).cast("int")]
@@ -142,7 +148,7 @@ def _place(docs: DataFrame, row: Column, weights: Weights, block_size: int, size
         .withColumn("quota", constant([n or None for n in quotas], "array<long>")[lane])
         .withColumn("block", F.expr(f"offset div {block_size}"))
         .withColumns(times)
-        .withColumn("selected", F.coalesce(F.col("slot") < end, F.lit(False)))
+        .withColumn("selected", F.coalesce(F.col("slot") < min(first_idle_slots, default=0), F.lit(False)))
     )
 
 
