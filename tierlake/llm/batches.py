@@ -13,6 +13,7 @@ from tierlake.llm.expressions import document_id, whole_text
 from tierlake.runtime.frames import spread
 
 PORTION_SIZE = 1 << 20
+ROWS_COMBINED = 400_000
 
 
 def utf8_texts(docs: DataFrame, *extra: Column | str) -> DataFrame:
@@ -61,3 +62,20 @@ def list_column(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.Lis
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all ranges `start, ..., start + length - 1`, one range after another."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def combined(tables: Iterable[pa.Table], n_rows: int = ROWS_COMBINED) -> Iterator[pa.RecordBatch]:
+    """Regroup a task's results into batches of up to `n_rows`, within which it can combine equal keys."""
+    waiting = None
+    for table in tables:
+        waiting = pa.concat_tables([waiting, table]) if waiting else table
+        while len(waiting) >= n_rows:
+            yield from waiting[:n_rows].combine_chunks().to_batches()
+            waiting = waiting[n_rows:]
+    if waiting:
+        yield from waiting.combine_chunks().to_batches()
+
+
+def repeats_previous(*columns: np.ndarray | pa.Array) -> np.ndarray:
+    """Which rows equal the row before them in all the columns."""
+    return np.append(False, np.all([np.diff(column) == 0 for column in columns], axis=0))

@@ -173,13 +173,14 @@ def cluster(paragraphs: Sequence[bytes], banding: Banding) -> np.ndarray:
     sizes, numbers = np.array([len(shingles) for shingles in sets]), {}
     shingles = np.array([numbers.setdefault(shingle, len(numbers)) for shingle in chain.from_iterable(sets)], int)
     is_shared = np.bincount(shingles)[shingles] > 1
-    owners = np.repeat(np.arange(len(sets)), sizes)[is_shared]
-    shared, columns = np.unique(shingles[is_shared], return_inverse=True)
+    in_order = np.flatnonzero(is_shared)[np.argsort(shingles[is_shared])]
+    owners = np.repeat(np.arange(len(sets)), sizes)[in_order]
+    shared, columns = np.unique(shingles[in_order], return_inverse=True)
 
     overlaps = np.zeros((len(sets), len(sets)), np.int64)
     for first in range(0, len(shared), _SHINGLES_AT_ONCE):
         holds = np.zeros((len(sets), min(_SHINGLES_AT_ONCE, len(shared) - first)), np.float32)
-        chosen = (columns >= first) & (columns < first + _SHINGLES_AT_ONCE)
+        chosen = slice(*np.searchsorted(columns, [first, first + _SHINGLES_AT_ONCE]))
         holds[owners[chosen], columns[chosen] - first] = 1
         overlaps += (holds @ holds.T).astype(np.int64)
 

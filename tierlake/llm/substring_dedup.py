@@ -9,7 +9,6 @@
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +16,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.llm.batches import list_column, map_portions, utf8_texts
+from tierlake.llm.batches import combined, list_column, map_portions, repeats_previous, utf8_texts
 from tierlake.llm.components import with_component_minimum
-from tierlake.llm.expressions import document_id, whole_text
-from tierlake.llm.lookups import MAX_BROADCAST_IDS, MAX_HOT_KEYS, attach
+from tierlake.llm.expressions import document_id
+from tierlake.llm.lookups import MAX_BROADCAST_IDS, attach
 from tierlake.llm.minhash import link_paragraphs
 from tierlake.llm.passages import PassageRules, Passages
+from tierlake.llm.spans import ROW, SPAN, SPAN_TYPES, are_marked, checksum, merge_overlaps, span_columns
+from tierlake.llm.windows import repeated_windows
 from tierlake.operators.joins import lookup
 from tierlake.runtime.frames import materialise
 from tierlake.runtime.session import by_default
 
-# Rows with one id and different texts are told apart by a checksum of the text.
-_ROW = ["doc_id", "checksum"]
-_SPAN = [*_ROW, "first_word", "end_word"]
-_SPAN_TYPES = "doc_id long, checksum int, first_word int, end_word int"
-# A task combines the keys of this many portions, so a passage that is everywhere leaves it once for each.
-_PORTIONS_COMBINED = 16
-_TEXTS_SAMPLED = 5_000
 _SETTINGS = {
     # Every step is stored, so its shuffle files can go at once, instead of at some garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -52,10 +46,12 @@ def find_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), **sizes:
     go to `link_paragraphs`.
     """
     with by_default(docs.sparkSession, _SETTINGS):
-        suspects = materialise(_find_suspects(docs, rules))
-        marked = materialise(_join_findings(utf8_texts(docs, _checksum()), suspects, ["doc_id"], "inner"))
-        spans = _repeated_paragraphs(marked, rules, **sizes).unionByName(_repeated_windows(marked, rules))
-        return materialise(_merge_overlaps(spans))
+        texts, suspects = utf8_texts(docs, checksum()), materialise(_find_suspects(docs, rules))
+        if suspects.count() <= MAX_BROADCAST_IDS:
+            texts = lookup(texts, F.broadcast(suspects.select("doc_id")), ["doc_id"], "semi")
+        marked = materialise(lookup(texts, suspects, ["doc_id"], "inner"))
+        spans = _repeated_paragraphs(marked, rules, **sizes).unionByName(repeated_windows(marked, rules))
+        return materialise(merge_overlaps(spans))
 
 
 def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), **sizes: int) -> DataFrame:
@@ -63,9 +59,11 @@ def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), **size
 
     A text with nothing to remove stays as it is, null included. White space around a span stays.
     """
-    spans = F.sort_array(F.collect_list(F.struct("first_word", "end_word", "removed"))).alias("spans")
-    found = materialise(find_repeats(docs, rules, **sizes).groupBy(*_ROW).agg(spans))
-    rows = _join_findings(docs.select(document_id(), F.col("text").cast("binary"), _checksum()), found, _ROW, "left")
+    spans = find_repeats(docs, rules, **sizes)
+    in_order = F.sort_array(F.collect_list(F.struct("first_word", "end_word", "removed")))
+    found = spans.groupBy(*ROW).agg(in_order.alias("spans"))
+    rows = docs.select(document_id(), F.col("text").cast("binary"), checksum())
+    rows = lookup(rows, F.broadcast(found) if spans.count() <= MAX_BROADCAST_IDS else found, ROW)
 
     def cut(portions: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for portion in portions:
@@ -83,32 +81,9 @@ def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), **size
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
-def _checksum() -> Column:
-    return F.hash(whole_text()).alias("checksum")
-
-
 def _place() -> Column:
     """The order of occurrences."""
-    return F.struct(F.isnull("doc_id").alias("is_last"), *_ROW, "first_word")
-
-
-def _join_findings(rows: DataFrame, findings: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join a stored table with a row per key. If its keys are few, texts without findings are not shuffled."""
-    if findings.count() > MAX_BROADCAST_IDS:
-        return lookup(rows, findings, keys, how)
-    affected = F.broadcast(findings.select(*keys))
-    joined = lookup(lookup(rows, affected, keys, "semi"), findings, keys, how)
-    return joined if how == "inner" else joined.unionByName(lookup(rows, affected, keys, "anti"), True)
-
-
-def _combined(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(tables, _PORTIONS_COMBINED)):
-        yield from (batch for batch in pa.concat_tables(some).combine_chunks().to_batches() if len(batch))
-
-
-def _repeats_previous(*columns: np.ndarray | pa.Array) -> np.ndarray:
-    """Which rows equal the row before them in all the columns."""
-    return np.append(False, np.all([np.diff(column) == 0 for column in columns], axis=0))
+    return F.struct(F.isnull("doc_id").alias("is_last"), *ROW, "first_word")
 
 
 def _find_suspects(docs: DataFrame, rules: PassageRules) -> DataFrame:
@@ -125,9 +100,9 @@ def _find_suspects(docs: DataFrame, rules: PassageRules) -> DataFrame:
         return pa.table([np.append(bands, hashes[is_new]), portion["doc_id"].take(texts), marks], ["key", "id", "mark"])
 
     def task(portions: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in _combined(map(keys_of, portions)):
+        for batch in combined(map(keys_of, portions)):
             keys, ids, marks = batch.sort_by("key").columns
-            follows = _repeats_previous(keys)
+            follows = repeats_previous(keys)
             # A key that repeats here is known to be shared. It is sent once, and its other rows are scattered.
             yield [keys.to_numpy() + follows * np.arange(len(keys)), ids, marks, follows | np.roll(follows, -1)]
 
@@ -138,17 +113,6 @@ def _find_suspects(docs: DataFrame, rules: PassageRules) -> DataFrame:
     return keyed.withColumn("shared", shared).where("shared").groupBy("doc_id").agg(*starts)
 
 
-def _are_marked(starts: np.ndarray, marks: pa.ListArray, words: Passages) -> np.ndarray:
-    return np.isin(starts, marks.flatten().to_numpy() + np.repeat(words.first_words[:-1], marks.value_lengths()))
-
-
-def _spans(portion: pa.RecordBatch, words: Passages, starts: np.ndarray, ends: np.ndarray) -> list:
-    """The columns that say where ranges of a portion's words lie in their documents."""
-    texts = words.text_of(starts)
-    offsets = ((bound - words.first_words[texts]).astype(np.int32) for bound in (starts, ends))
-    return [*(portion[name].take(texts) for name in _ROW), *offsets]
-
-
 def _repeated_paragraphs(marked: DataFrame, rules: PassageRules, **sizes: int) -> DataFrame:
     """Every paragraph that is like another, and whether it is `removed`."""
 
@@ -156,13 +120,14 @@ def _repeated_paragraphs(marked: DataFrame, rules: PassageRules, **sizes: int) -
         for portion in portions:
             words = Passages(portion["text"].to_pylist(), rules)
             every = words.paragraphs()
-            chosen = _are_marked(every[0], portion["paragraphs"], words)
+            chosen = are_marked(every[0], portion["paragraphs"], words)
             starts, ends, bands = (column[chosen] for column in every)
             spellings = list(map(words.spelling, starts, ends))
             keys = list_column(bands.ravel(), np.full(len(bands), bands.shape[1]))
-            yield [*_spans(portion, words, starts, ends), list(map(xxhash.xxh3_128_digest, spellings)), spellings, keys]
+            digests = list(map(xxhash.xxh3_128_digest, spellings))
+            yield [*span_columns(portion, words, starts, ends), digests, spellings, keys]
 
-    schema = f"{_SPAN_TYPES}, digest binary, words binary, bands array<long>"
+    schema = f"{SPAN_TYPES}, digest binary, words binary, bands array<long>"
     copies = materialise(map_portions(marked.where("size(paragraphs) > 0").drop("anchors"), task, schema))
     content = (F.first(name).alias(name) for name in ("words", "bands"))
     extent = F.min(_place()).alias("first"), (F.min(_place()) != F.max(_place())).alias("recurs")
@@ -172,96 +137,4 @@ def _repeated_paragraphs(marked: DataFrame, rules: PassageRules, **sizes: int) -
     repeated = clustered.where("recurs or earliest is not null")
     keepers = materialise(repeated.select("digest", "n_copies", F.coalesce("earliest", "first").alias("keeper")))
     judged = attach(copies.drop("words", "bands"), keepers, "digest", "n_copies").where(F.isnotnull("keeper"))
-    return judged.select(*_SPAN, (_place() != F.col("keeper")).alias("removed"))
-
-
-def _repeated_windows(marked: DataFrame, rules: PassageRules) -> DataFrame:
-    """Every window that occurs more than once, and whether it is `removed`. 96 bits of hashes identify it."""
-
-    def windows_of(portion: pa.RecordBatch) -> pa.Table:
-        words = Passages(portion["text"].to_pylist(), rules)
-        starts, anchors, anchor_hashes = words.windows()
-        chosen = _are_marked(anchors, portion["anchors"], words)
-        starts = starts[chosen]
-        identity = [words.hashes(rules.min_words)[starts], anchor_hashes[chosen].astype(np.int32)]
-        return pa.table(_spans(portion, words, starts, starts + rules.min_words) + identity, [*_SPAN, "key", "anchor"])
-
-    def task(portions: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in _combined(map(windows_of, portions)):
-            is_first, has_later = _settle_locally(batch)
-            yield [*batch.filter(is_first).columns, has_later[is_first]]
-            # Only first occurrences have to meet those of other tasks. The others leave as whole runs.
-            later = batch.filter(~is_first)
-            if len(later):
-                in_step = later["first_word"].to_numpy() - np.arange(len(later))
-                opens = ~_repeats_previous(*_row_order(later), in_step)
-                *firsts, _ = later.filter(opens).select(_SPAN).columns
-                yield [*firsts, later["end_word"].filter(np.roll(opens, -1)), *[pa.nulls(opens.sum())] * 3]
-
-    schema = f"{_SPAN_TYPES}, key long, anchor int, has_later boolean"
-    texts = marked.where("size(anchors) > 0").drop("paragraphs")
-    sample = texts.sample(min(1.0, _TEXTS_SAMPLED / max(marked.count(), 1)), seed=0)
-    return _settle_globally(map_portions(texts, task, schema), map_portions(sample, task, schema), rules)
-
-
-def _settle_globally(windows: DataFrame, sample: DataFrame, rules: PassageRules) -> DataFrame:
-    """Compare the tasks' first occurrences. Rows without an anchor are runs that a task has removed already.
-
-    The windows of an anchor travel together, so they compress well and can be merged where they arrive.
-    Those of the anchors that are most common in `sample` are salted, which evens out the tasks and has no
-    effect on the result.
-    """
-    counts = sample.where(F.isnotnull("anchor")).groupBy("anchor").count()
-    hot = F.broadcast(materialise(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)))
-    is_run = F.isnull("anchor")
-    salt = F.when(is_run, F.hash(*_SPAN)).when(F.isnotnull("count"), F.hash("key"))
-    dealt = windows.join(hot, "anchor", "left").withColumn("salt", salt).drop("count").repartition("anchor", "salt")
-
-    equal = Window.partitionBy("key", "anchor", "salt").orderBy(F.asc_nulls_last("doc_id"), "checksum", "first_word")
-    n_equal = F.count("*").over(equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    verdicts = {
-        "removed": is_run | (F.rank().over(equal) > 1),
-        "has_later": F.col("has_later") | (F.count("*").over(equal) < n_equal),
-    }
-    # Windows that begin less than their length apart overlap.
-    overlapping = F.floor(F.col("first_word") / rules.min_words)
-    return (
-        dealt.withColumns(verdicts)
-        .where("removed or has_later")
-        .groupBy(*_ROW, "removed", overlapping)
-        .agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
-        .select(*_SPAN, "removed")
-    )
-
-
-def _row_order(batch: pa.RecordBatch) -> list[np.ndarray]:
-    ids = batch["doc_id"]
-    return [np.asarray(column) for column in (ids.is_null(), ids.fill_null(0), batch["checksum"])]
-
-
-def _settle_locally(windows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows are the first of their kind in this batch, and which have an equal one at a later place."""
-    identity = [windows[name].to_numpy() for name in ("key", "anchor")]
-    place = [*_row_order(windows), windows["first_word"].to_numpy()]
-    order = np.lexsort([*identity, *place][::-1])
-    opens_kind = ~_repeats_previous(*(column[order] for column in identity))
-    # Repeated rows are at the same place, and so share a number.
-    numbers = np.cumsum(opens_kind | ~_repeats_previous(*(column[order] for column in place)))
-    kinds = np.cumsum(opens_kind) - 1
-    is_first, has_later = np.empty((2, len(order)), bool)
-    is_first[order] = numbers == numbers[opens_kind][kinds]
-    has_later[order] = numbers < numbers[np.roll(opens_kind, -1)][kinds]
-    return is_first, has_later
-
-
-def _merge_overlaps(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*_ROW, "removed").orderBy("first_word")
-    reached = F.max("end_word").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
-    opening = F.when(F.coalesce(reached, F.lit(-1)) < F.col("first_word"), F.col("first_word"))
-    return (
-        spans.withColumn("opening", opening)
-        .withColumn("first_word", F.max("opening").over(in_order))
-        .groupBy(*_ROW, "removed", "first_word")
-        .agg(F.max("end_word").alias("end_word"))
-        .select(*_SPAN, "removed")
-    )
+    return judged.select(*SPAN, (_place() != F.col("keeper")).alias("removed"))
