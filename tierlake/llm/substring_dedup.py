@@ -28,13 +28,8 @@ from tierlake.operators.joins import lookup
 from tierlake.runtime.frames import materialise
 from tierlake.runtime.session import by_default
 
-_SETTINGS = {
-    # Every step is stored, so its shuffle files can go at once, instead of at some garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # What a task combines depends on the order of its rows. If a retry differs, all its readers start again.
-    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-}
+# Every step is stored, so its shuffle files can go at once, instead of at some garbage collection.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def find_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), **sizes: int) -> DataFrame:
@@ -106,7 +101,9 @@ def _find_suspects(docs: DataFrame, rules: PassageRules) -> DataFrame:
             # A key that repeats here is known to be shared. It is sent once, and its other rows are scattered.
             yield [keys.to_numpy() + follows * np.arange(len(keys)), ids, marks, follows | np.roll(follows, -1)]
 
-    keyed = map_portions(utf8_texts(docs), task, "key long, doc_id long, mark int, known boolean")
+    # What a task combines depends on the order of its texts, which must be the same when it is retried.
+    texts = utf8_texts(docs).sortWithinPartitions("doc_id", "text")
+    keyed = map_portions(texts, task, "key long, doc_id long, mark int, known boolean")
     shared, mark = F.col("known") | (F.count("*").over(Window.partitionBy("key")) > 1), F.col("mark")
     kinds = enumerate(["anchors", "paragraphs"])
     starts = [F.collect_set(F.when(mark % 2 == bit, F.shiftright(mark, 1))).alias(kind) for bit, kind in kinds]
