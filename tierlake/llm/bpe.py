@@ -8,7 +8,7 @@ repeated rows and null ids pass through.
 import json
 import re
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -100,12 +100,11 @@ class Codec:
         self._normalise = shell.normalizer.normalize_str if shell.normalizer else str
         self._pre_tokenise = shell.pre_tokenizer.pre_tokenize_str
 
-        self._added = {token["content"]: token["id"] for token in parts["added_tokens"]}
-        spellings = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
-        self._split_at_added = re.compile(f"({spellings})").split
-        self._drops_white_space = all(
-            self._words(f"a{space}b") == ["a", "b"] and space not in spellings for space in " \t\n\v\f\r"
-        )
+        added = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        self._added = {token.encode(): np.int32(number).tobytes() for token, number in added.items()}
+        spellings = b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or b"(?!)"
+        self._split_at_added = re.compile(b"(%s)" % spellings).split
+        self._drops_white_space = all(self._words([b"a%cb" % space])[0] == ["a", "b"] for space in b" \t\n\v\f\r")
 
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
         self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
@@ -115,17 +114,16 @@ class Codec:
         )
 
         self._spells_bytes = parts["decoder"] is not None
-        tokens = {number: token for token, number in (vocabulary | self._added).items()}
+        tokens = {number: token for token, number in (vocabulary | added).items()}
         self._spellings = pa.array([self._spell(tokens.get(number)) for number in range(max(tokens) + 1)], pa.binary())
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known, self._known_bytes = dict(self._added), 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of UTF-8 texts. Where white space only separates, what lies between it is encoded once."""
-        stretches = [text.split() if self._drops_white_space else [text] for text in texts.to_pylist()]
+        stretches = [self._stretches(text) for text in texts.to_pylist()]
         if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._learn(list(set(chain.from_iterable(stretches)).difference(self._known)))
+            self._known, self._known_bytes = dict(self._added), 0
+        self._learn(list(dict.fromkeys(filterfalse(self._known.__contains__, chain.from_iterable(stretches)))))
         packed = [b"".join(map(self._known.__getitem__, of_text)) for of_text in stretches]
         return list_column(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
 
@@ -147,25 +145,33 @@ class Codec:
         as_bytes = self._spells_bytes and all(char in _BYTE_OF for char in token)
         return bytes(map(_BYTE_OF.get, token)) if as_bytes else token.encode()
 
-    def _words(self, text: str) -> list[str | int]:
-        """The words of a text in the byte alphabet, and among them the ids of added tokens."""
-        words = []
-        for place, part in enumerate(self._split_at_added(text)):
-            words += [self._added[part]] if place % 2 else [w for w, _ in self._pre_tokenise(self._normalise(part))]
-        return words
+    def _stretches(self, text: bytes) -> list[bytes]:
+        parts = self._split_at_added(text)
+        if not self._drops_white_space:
+            return parts
+        stretches = parts[0].split()
+        for token, following in zip(parts[1::2], parts[2::2]):
+            stretches += [token, *following.split()]
+        return stretches
+
+    def _words(self, stretches: list[bytes]) -> tuple[list[str], list[int]]:
+        """The words of all stretches in the byte alphabet, and the bounds between the stretches among them."""
+        words, bounds = [], [0]
+        for stretch in stretches:
+            for word, _ in self._pre_tokenise(self._normalise(stretch.decode(errors="replace"))):
+                words.append(word)
+            bounds.append(len(words))
+        return words, bounds
 
     def _learn(self, stretches: list[bytes]) -> None:
-        split = [self._words(stretch.decode(errors="replace")) for stretch in stretches]
-        packed = {number: np.int32(number).tobytes() for number in self._added.values()}
-        words = list(set(chain.from_iterable(split)).difference(packed))
-        lengths = np.array([len(word) for word in words], np.int64)
+        words, bounds = self._words(stretches)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
         codes, last = np.frombuffer("".join(words).encode("utf-16-le"), "<u2"), np.cumsum(lengths) - 1
         symbols = self._inner_id[codes]
         symbols[last] = self._final_id[codes[last]]
 
         merged = self._merges.apply(symbols, lengths)
-        ids, ends = merged[merged != GAP].astype(np.int32).tobytes(), 4 * np.cumsum(merged != GAP)[last]
-        packed.update(zip(words, (ids[start:end] for start, end in pairwise([0, *ends.tolist()]))))
-        encoded = [b"".join(map(packed.__getitem__, of_stretch)) for of_stretch in split]
-        self._known.update(zip(stretches, encoded))
-        self._known_bytes += sum(map(len, chain(stretches, encoded))) + _CACHE_ENTRY_OVERHEAD * len(stretches)
+        ids = merged[merged != GAP].astype(np.int32).tobytes()
+        cuts = 4 * np.append(0, np.cumsum(merged != GAP)[last])[bounds]
+        self._known.update(zip(stretches, [ids[start:end] for start, end in pairwise(cuts.tolist())]))
+        self._known_bytes += sum(map(len, stretches)) + len(ids) + _CACHE_ENTRY_OVERHEAD * len(stretches)
