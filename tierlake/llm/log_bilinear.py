@@ -32,6 +32,10 @@ class Network:
     batch_size: int = 512
     learning_rate: float = 1.0
 
+    def __post_init__(self):
+        if self.width % 2:
+            raise ValueError("width must be even")
+
 
 def with_contexts(tokens: np.ndarray, lengths: np.ndarray, context: int) -> np.ndarray:
     """For texts laid end to end, a row per token: the `context` tokens before it, or `END`, then itself."""
@@ -140,5 +144,8 @@ def _shortened(vectors: np.ndarray) -> np.ndarray:
 
 
 def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
-    width = matrix.shape[1]
-    np.add.at(matrix.reshape(-1), (rows.reshape(-1, 1) * width + np.arange(width)).ravel(), steps.ravel())
+    """Add steps to rows that may repeat. Seen as complex numbers, two entries go in one addition."""
+    cells, values = matrix.view(np.complex64), steps.view(np.complex64).reshape(rows.size, -1)
+    firsts = rows.ravel() * cells.shape[1]
+    for column in range(cells.shape[1]):
+        np.add.at(cells.reshape(-1)[column:], firsts, values[:, column])
