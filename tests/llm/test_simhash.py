@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, edited, lower_ascii, prose, smallest_rea
 from tierlake.llm import bk_trees
 from tierlake.llm.bk_trees import Forest, hamming
 from tierlake.llm.queries import near_copies
-from tierlake.llm.simhash import block_masks, drop_near_copies, find_near_copies, link_fingerprints
+from tierlake.llm.simhash import block_masks, drop_near_copies, find_near_copies, link_fingerprints, plan_visits
 
 
 def simhash_by_hand(text: str | None) -> int:
@@ -65,6 +65,25 @@ def test_split_shards_lose_no_link_whether_broadcast_or_not(frame, configure, ma
     assert ("BroadcastHashJoin" in executed_plan(links)) == bool(max_broadcast_nodes)
 
 
+@pytest.mark.parametrize("radius", [0, 1, 3])
+def test_the_cells_of_one_crowded_tree_lose_no_lone_pair(frame, radius):
+    chance, shared = random.Random(radius), block_masks(3, 0)[0]
+    free_bits = [1 << bit for bit in range(64) if not shared >> bit & 1]
+    originals = [sum(chance.sample(free_bits, 24)) for _ in range(300)]
+    copies = [value ^ sum(chance.sample(free_bits, chance.randint(1, 4))) for value in originals]
+    prints = np.array(originals + copies, np.uint64).view(np.int64).tolist()
+    links = link_fingerprints(frame([(value,) for value in prints], "fingerprint long"), radius, shard_nodes=8)
+    expected = {frozenset(pair) for pair in combinations(prints, 2) if close(*pair, radius)}
+    assert set(map(frozenset, links.collect())) == expected
+
+
+def test_a_cell_probes_only_the_cells_within_the_radius(frame):
+    schema = "shard long, cell long, piece long, bits int, keys binary, values binary"
+    shards = frame([(0, cell, 0, 10, b"", b"") for cell in range(1_024)], schema)
+    n_near = 10 + 45 + 120
+    assert plan_visits(shards, 3).count() == 1_024 + 1_024 * n_near // 2
+
+
 def test_the_report_equals_a_comparison_of_all_pairs(spark, documents, small_tables, tmp_path):
     original = prose(1, 400)
     texts = [*ODD_TEXTS, *stored_texts(small_tables).values(), prose(2, 70_000)]

@@ -3,6 +3,10 @@
 Two fingerprints that differ in at most r bits agree in at least k of r + k bit blocks (Manku et al.,
 2007). Each choice of k blocks and each value of them has a tree, so a fingerprint visits a few small
 trees and still meets every neighbour. Trees are built on the executors, in shards of bounded size.
+
+A huge group of near copies still overfills its trees. Those are cut into cells by folding each
+fingerprint onto a few bits with XOR. Folding cannot widen a distance, so a cell only probes the cells
+whose numbers are within r bits of its own, which are about (log2 of all cells) ** r / r! many.
 """
 
 import math
@@ -12,7 +16,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.batches import map_portions, utf8_texts
@@ -26,6 +30,7 @@ SEED = 42
 MEAN_TREE_SIZE = 256
 MAX_BROADCAST_SHARDS = 100_000
 _SHINGLES_AT_ONCE = 65_535
+_ADDRESS = ["shard", "cell", "piece"]
 _FOREST_COLUMNS = ", ".join(f"{name} binary" for name in Forest._fields)
 
 
@@ -86,7 +91,7 @@ def link_fingerprints(
     Args:
         distinct: a stored table with every `fingerprint` once.
         shard_nodes: about the most nodes in a shard. A fuller one, such as a large group of near copies
-            makes, is dealt into pieces, and each piece probes the others in tasks of its own.
+            makes, is cut into cells, and a cell that is still too full is dealt into pieces.
         max_broadcast_nodes: up to so many nodes, of at most 32 bytes each, all shards are broadcast.
             Beyond that, a shuffle copies each shard to just the tasks that probe it.
     """
@@ -95,17 +100,32 @@ def link_fingerprints(
     n_nodes = n_prints * len(masks)
     shards = materialise(_grow_shards(distinct, masks, 2 * n_nodes // shard_nodes + 1, shard_nodes))
 
-    piece, meeting = F.col("piece"), ["shard", "piece", "visitor"]
-    visited = F.explode(F.sequence(F.lit(0), piece))
-    probes = shards.select("shard", visited, piece, "keys", "values").toDF(*meeting, "probe_keys", "probe_values")
+    probes = plan_visits(shards, max_distance)
     if n_nodes <= max_broadcast_nodes:
-        meetings = probes.repartition(*meeting).join(F.broadcast(shards), ["shard", "piece"])
-    else:
-        copies = shards.withColumn("visitor", F.explode(F.sequence(piece, F.col("n_pieces") - 1)))
-        meetings = probes.join(copies, meeting)
+        probes, shards = probes.repartition(*_ADDRESS), F.broadcast(shards)
+    meetings = probes.join(shards, _ADDRESS)
     return map_portions(meetings, lambda portions: _probe(portions, max_distance), "left long, right long", "values")
 
 
+def plan_visits(shards: DataFrame, max_distance: int) -> DataFrame:
+    """The nodes of each piece, as `probe_keys` and `probe_values`, under the address of every piece they probe.
+
+    A piece probes itself, and of two pieces in near cells the later one probes the earlier.
+    """
+    near = F.array("cell")
+    for _ in range(max_distance):
+        near = F.array_distinct(F.flatten(F.transform(near, _with_one_bit_flipped)))
+    visitors = shards.select(
+        "shard",
+        F.explode(F.filter(near, lambda cell: cell <= F.col("cell"))).alias("cell"),
+        F.struct("cell", "piece").alias("visitor"),
+        F.col("keys").alias("probe_keys"),
+        F.col("values").alias("probe_values"),
+    )
+    visits = visitors.join(shards.select(_ADDRESS), ["shard", "cell"])
+    return visits.where(F.struct("cell", "piece") <= F.col("visitor")).drop("visitor")
+
+
 def block_masks(max_distance: int, n_prints: int) -> list[int]:
     """Signed bit masks, under one of which any two close fingerprints agree.
 
@@ -124,24 +144,47 @@ def _grow_shards(distinct: DataFrame, masks: list[int], n_shards: int, shard_nod
     fingerprint = F.col("fingerprint")
     keys = F.array(*(F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks))
     nodes = distinct.withColumn("key", F.explode(keys)).withColumn("shard", F.pmod("key", F.lit(n_shards)))
-    sizes = nodes.groupBy("shard").agg(F.ceil(F.count("*") / shard_nodes).alias("n_pieces"))
-    overfull = broadcast_if_short(materialise(sizes.where("n_pieces > 1")), MAX_BROADCAST_SHARDS)
-    address = ["shard", "piece", "n_pieces"]
+    nodes = _with_fullness(nodes, ["shard"], shard_nodes).withColumn("bits", F.ceil(F.log2("fullness")).cast("int"))
+    nodes = nodes.drop("fullness").withColumn("cell", _folded(fingerprint, F.col("bits")))
 
     def grow(members: pa.Table) -> pa.Table:
         forest = Forest.grow(members["key"].to_numpy(), members["fingerprint"].to_numpy())
         arrays = {name: [array.tobytes()] for name, array in forest._asdict().items()}
-        return pa.table({name: members[name][:1] for name in address} | arrays)
+        return pa.table({name: members[name][:1] for name in [*_ADDRESS, "bits"]} | arrays)
 
     return (
-        lookup(nodes, overfull, ["shard"])
-        .fillna({"n_pieces": 1})
-        .withColumn("piece", F.pmod(F.xxhash64(fingerprint), "n_pieces"))
-        .groupBy(*address)
-        .applyInArrow(grow, f"shard long, piece long, n_pieces long, {_FOREST_COLUMNS}")
+        _with_fullness(nodes, ["shard", "cell"], shard_nodes)
+        .withColumn("piece", F.pmod(F.xxhash64(fingerprint), "fullness"))
+        .groupBy(*_ADDRESS)
+        .applyInArrow(grow, f"shard long, cell long, piece long, bits int, {_FOREST_COLUMNS}")
     )
 
 
+def _with_fullness(nodes: DataFrame, group: list[str], capacity: int) -> DataFrame:
+    """Add `fullness`: how many parts of `capacity` nodes the node's group fills."""
+    sizes = nodes.groupBy(*group).agg(F.ceil(F.count("*") / capacity).alias("fullness"))
+    overfull = broadcast_if_short(materialise(sizes.where("fullness > 1")), MAX_BROADCAST_SHARDS)
+    return lookup(nodes, overfull, group).fillna({"fullness": 1})
+
+
+def _folded(fingerprint: Column, bits: Column) -> Column:
+    """The XOR of all stretches of `bits` bits. A changed bit of the fingerprint changes one bit of the result."""
+    shifts, zero = F.sequence(F.lit(0), F.lit(63), bits), F.lit(0).cast("long")
+    total = F.aggregate(shifts, zero, lambda so_far, n: so_far.bitwiseXOR(_shifted("rightunsigned", fingerprint, n)))
+    return F.when(bits > 0, F.pmod(total, _shifted("left", zero + 1, bits))).otherwise(zero)
+
+
+def _with_one_bit_flipped(cell: Column) -> Column:
+    """The number `cell` itself, and every number of `bits` bits that differs from it in one."""
+    places, one = F.sequence(F.lit(0), "bits"), F.lit(1).cast("long")
+    return F.transform(places, lambda place: cell.bitwiseXOR(F.shiftright(_shifted("left", one, place), 1)))
+
+
+def _shifted(direction: str, value: Column, places: Column) -> Column:
+    # PySpark's own shift functions take only a constant number of places.
+    return F.call_function(f"shift{direction}", value, places)
+
+
 def _probe(portions: Iterator[pa.RecordBatch], radius: int) -> Iterator[list]:
     for meeting in (row for portion in portions for row in portion.to_pylist()):
         columns = ["probe_keys", "probe_values", *Forest._fields]
