@@ -2,7 +2,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tierlake.llm.batches import combined, portions
+from tierlake.llm.batches import combined, portions, split_words
 
 
 @given(st.lists(st.none() | st.binary(max_size=30)))
@@ -18,3 +18,10 @@ def test_combined_batches_hold_every_row_and_are_never_empty_or_too_long(parts):
     tables = (pa.table({"key": pa.array(part, pa.int64())}) for part in parts)
     batches = [batch["key"].to_pylist() for batch in combined(tables, 5)]
     assert sum(batches, []) == sum(parts, []) and all(0 < len(batch) <= 5 for batch in batches)
+
+
+@given(st.lists(st.text(" \t\n\v\f\r\x1c\x85\xa0aé", max_size=8).map(str.encode) | st.binary(max_size=8)))
+def test_words_are_split_at_ascii_white_space_alone(texts):
+    words, per_text = split_words(pa.array([b"cut off", *texts], pa.binary())[1:])
+    assert words.to_pylist() == [word for text in texts for word in text.split()]
+    assert per_text.tolist() == [len(text.split()) for text in texts]

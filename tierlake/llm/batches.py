@@ -59,6 +59,16 @@ def list_column(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.Lis
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """What lies between ASCII white space in all `texts`, as bytes in a row, and the number of words per text."""
+    pieces = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+    words = pieces.values.view(pa.binary())
+    # White space at either end of a text leaves an empty piece.
+    is_word = pc.binary_length(words).to_numpy() > 0
+    bounds = pieces.offsets.to_numpy()
+    return words.filter(is_word), np.diff(bounds - np.searchsorted(np.flatnonzero(~is_word), bounds))
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all ranges `start, ..., start + length - 1`, one range after another."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
