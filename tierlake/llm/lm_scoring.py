@@ -11,7 +11,6 @@ fetches the counts of the remaining words meets no hot key from the training tex
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.batches import PORTION_SIZE, list_column, map_portions, utf8_texts
-from tierlake.llm.log_bilinear import LogBilinear, Network, with_contexts
+from tierlake.llm.batches import PORTION_SIZE, list_column, map_portions, split_words, utf8_texts
+from tierlake.llm.log_bilinear import END, LogBilinear, Network, with_contexts
 from tierlake.operators.joins import lookup
 from tierlake.runtime.frames import materialise
 
@@ -29,6 +28,8 @@ from tierlake.runtime.frames import materialise
 _END_WORD, _RARE_WORD = b"", b" "
 _RARE, _NOT_IN_HEAD = 1, -1
 _MAX_HEAD_WORD_BYTES = 64
+# Every portion hashes a vocabulary anew, which takes large portions to pay off.
+_PORTION_SIZE = 4 * PORTION_SIZE
 _WEIGHT_SLICES, _AVERAGED_AT_ONCE = 256, 1_024
 
 
@@ -53,7 +54,7 @@ class Vocabulary:
 
     @classmethod
     def count(cls, docs: DataFrame, n_modelled: int, head_size: int) -> "Vocabulary":
-        partial = map_portions(utf8_texts(docs), _count_words, "word binary, n long", size=4 * PORTION_SIZE)
+        partial = map_portions(utf8_texts(docs), _count_words, "word binary, n long", size=_PORTION_SIZE)
         table = materialise(partial.groupBy("word").agg(F.sum("n").alias("n")))
         length, n = F.length("word"), F.col("n")
         n_tokens, n_distinct, n_ends = (
@@ -62,7 +63,7 @@ class Vocabulary:
         # At most 32 * head_size words can be this frequent, however large the corpus is.
         frequent = table.where(length.between(1, _MAX_HEAD_WORD_BYTES) & (n >= n_tokens / (32 * head_size)))
         head = frequent.orderBy(n.desc(), "word").limit(head_size).toArrow()
-        words = docs.sparkSession.sparkContext.broadcast([_END_WORD, _RARE_WORD, *head["word"].to_pylist()])
+        words = docs.sparkSession.sparkContext.broadcast(pa.array([_END_WORD, _RARE_WORD, *head["word"].to_pylist()]))
         counts = np.array([n_ends, 0, *head["n"].to_pylist()])
         return cls(table, n_tokens, n_distinct, words, counts, min(n_modelled + 2, len(counts)))
 
@@ -138,17 +139,17 @@ class LanguageModel:
         def task(portions: Iterator[pa.RecordBatch]) -> Iterator[list]:
             weights, head_counts = shared.value
             model, log_counts = LogBilinear(network, counts, weights), np.log10(np.append(head_counts, 0) + 1)
-            for portion, words, ids, lengths in _look_up(portions, head):
+            for portion in portions:
+                ids, lengths, tail = _look_up(portion, head.value)
                 tokens, log_count, in_tail = _modelled(ids, len(counts)), log_counts[ids], ids == _NOT_IN_HEAD
                 log_probability = model.log10_probabilities(with_contexts(tokens, lengths, network.context))
                 rare = tokens == _RARE
                 per_token = log_count > 0, rare, log_count, log_probability + rare * log_count, in_tail
                 *sums, n_tail = (np.add.reduceat(values, np.cumsum(lengths) - lengths) for values in per_token)
-                tail = pa.array([words[place] for place in np.flatnonzero(in_tail).tolist()], pa.binary())
                 yield [portion["doc_id"], lengths, *sums, list_column(tail, n_tail)]
 
         sums = "n_tokens long, n_known long, n_rare long, of_head double, of_model double"
-        return map_portions(utf8_texts(docs), task, f"doc_id long, {sums}, tail array<binary>")
+        return map_portions(utf8_texts(docs), task, f"doc_id long, {sums}, tail array<binary>", size=_PORTION_SIZE)
 
     def _weights_after(self, docs: DataFrame, step: int) -> np.ndarray:
         """The mean of what the tasks learn from `docs`, weighted by their tokens and summed in a tree."""
@@ -160,7 +161,8 @@ class LanguageModel:
             learner = TaskContext.get().partitionId()
             model, random = LogBilinear(network, counts, start.value), np.random.default_rng([step, learner])
             n_seen = 0
-            for _, _, ids, lengths in _look_up(portions, head):
+            for portion in portions:
+                ids, lengths, _ = _look_up(portion, head.value[: len(counts)])
                 model.learn(with_contexts(_modelled(ids, len(counts)), lengths, network.context), random)
                 n_seen += len(ids)
             if n_seen:
@@ -178,25 +180,22 @@ class LanguageModel:
         return np.frombuffer(mean, np.float32).reshape(self.weights.shape) if mean else self.weights
 
 
+def _words(portion: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    return split_words(pc.ascii_lower(portion["text"].cast(pa.binary()).view(pa.string())))
+
+
 def _count_words(portions: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for portion in portions:
-        texts = pc.ascii_lower(portion["text"].cast(pa.binary()).view(pa.string()))
-        words, counts = pc.value_counts(pc.ascii_split_whitespace(texts).flatten()).flatten()
-        # White space at either end of a text leaves an empty piece.
-        is_word = pc.not_equal(words, "")
-        yield [words.filter(is_word).view(pa.binary()), counts.filter(is_word)]
+        yield pc.value_counts(_words(portion)[0]).flatten()
         yield [[_END_WORD], [len(portion)]]
 
 
-def _look_up(portions: Iterator[pa.RecordBatch], head: Broadcast) -> Iterator[tuple]:
-    """Each portion with all its tokens in a row, their ids in the head, and their number per text."""
-    id_of = None
-    for portion in portions:
-        id_of = id_of or {word: number for number, word in enumerate(head.value)}
-        texts = [[*text.lower().split(), _END_WORD] for text in portion["text"].to_pylist()]
-        words = list(chain.from_iterable(texts))
-        ids = np.fromiter(map(id_of.get, words, repeat(_NOT_IN_HEAD)), np.int64, len(words))
-        yield portion, words, ids, np.array([len(text) for text in texts])
+def _look_up(portion: pa.RecordBatch, known: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The ids of a portion's tokens among the `known` ones, their number per text, and the words without an id."""
+    words, n_words = _words(portion)
+    found = pc.index_in(words, known)
+    ids = np.insert(found.fill_null(_NOT_IN_HEAD).to_numpy(), np.cumsum(n_words), END)
+    return ids, n_words + 1, words.filter(found.is_null())
 
 
 def _modelled(ids: np.ndarray, n_modelled: int) -> np.ndarray:
