@@ -52,6 +52,16 @@ def test_any_text_is_coded_as_the_library_does(name, monkeypatch):
     check()
 
 
+@pytest.mark.parametrize("first_step", ["NFC", "NFD", "NFKC"])
+def test_every_latin_character_is_coded_as_the_library_does(first_step):
+    definition = json.loads(Path(tokenizer_file(WORD_TOKENIZER)).read_text())
+    definition["normalizer"]["normalizers"][0] = {"type": first_step}
+    codec, library = bpe.Codec(json.dumps(definition)), Tokenizer.from_str(json.dumps(definition))
+    texts = [f"{char} E{char}b {char * 2}7 '{char} .{char}'S" for char in map(chr, range(0x400))]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert codec.encode(pa.array([text.encode() for text in texts])).to_pylist() == expected
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_odd_texts_and_huge_words(documents, name):
     texts = [*ODD_TEXTS, "a" * 50_001, prose(1, 10_000).replace(" ", "")]

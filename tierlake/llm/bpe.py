@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole texts, for byte-level vocabularies in `tokenizers` JSON files.
 
-The file's own normaliser and pre-tokeniser find the words, and `merge_trees` merges them. The work is a
+`pre_tokens` finds the words by the file's own rules, and `merge_trees` merges within them. The work is a
 map without a shuffle; only the vocabulary file is broadcast. Every input row gives one output row, so
 repeated rows and null ids pass through.
 """
@@ -15,19 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from tierlake.llm.batches import list_column, map_portions, utf8_texts
+from tierlake.llm.batches import list_column, map_portions, split_words, utf8_texts
 from tierlake.llm.expressions import document_id
 from tierlake.llm.merge_trees import GAP, Merges
+from tierlake.llm.pre_tokens import BYTE_OF, WordFinder
 
 _CACHE_BYTES = 64 << 20
 _CACHE_ENTRY_OVERHEAD = 110
-# A byte-level vocabulary writes these bytes as themselves, and the others as code points from 256 on.
-_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
-    chr(256 + number): byte for number, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)))
-}
 
 
 def encode(docs: DataFrame, tokenizer_file: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +77,7 @@ def _require_supported(definition: dict) -> None:
         "a subword prefix": model.get("continuing_subword_prefix"),
         "ignore_merges": model.get("ignore_merges"),
         "its kind of decoder": definition["decoder"] and definition["decoder"]["type"] != "ByteLevel",
-        "bytes without a token": any(char + end not in model["vocab"] for char in _BYTE_OF for end in endings),
+        "bytes without a token": any(char + end not in model["vocab"] for char in BYTE_OF for end in endings),
         "added tokens that are not literal": any(token[f] for token in definition["added_tokens"] for f in flags),
     }
     if found := [feature for feature, present in unsupported.items() if present]:
@@ -95,21 +90,17 @@ class Codec:
     def __init__(self, definition: str):
         parts = json.loads(definition)
         model, vocabulary = parts["model"], parts["model"]["vocab"]
-        without_tokens = {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
-        shell = Tokenizer.from_str(json.dumps(parts | without_tokens))
-        self._normalise = shell.normalizer.normalize_str if shell.normalizer else str
-        self._pre_tokenise = shell.pre_tokenizer.pre_tokenize_str
+        self._finder = WordFinder(parts)
 
         added = {token["content"]: token["id"] for token in parts["added_tokens"]}
         self._added = {token.encode(): np.int32(number).tobytes() for token, number in added.items()}
         spellings = b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or b"(?!)"
         self._split_at_added = re.compile(b"(%s)" % spellings).split
-        self._drops_white_space = all(self._words([b"a%cb" % space])[0] == ["a", "b"] for space in b" \t\n\v\f\r")
 
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
         self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
         self._inner_id, self._final_id = (
-            np.array([vocabulary.get(chr(code) + ending, GAP) for code in range(512)])
+            np.array([vocabulary[char + ending] for char in sorted(BYTE_OF, key=BYTE_OF.get)])
             for ending in ("", model.get("end_of_word_suffix") or "")
         )
 
@@ -120,12 +111,15 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of UTF-8 texts. Where white space only separates, what lies between it is encoded once."""
-        stretches = [self._stretches(text) for text in texts.to_pylist()]
+        stretches, per_text = self._stretches(texts)
+        numbered = pc.dictionary_encode(stretches)
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = dict(self._added), 0
-        self._learn(list(dict.fromkeys(filterfalse(self._known.__contains__, chain.from_iterable(stretches)))))
-        packed = [b"".join(map(self._known.__getitem__, of_text)) for of_text in stretches]
-        return list_column(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
+        self._learn(list(filterfalse(self._known.__contains__, distinct)))
+        packed = pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(numbered.indices)
+        joined = pc.binary_join(list_column(packed, per_text), b"").to_pylist()
+        return list_column(np.frombuffer(b"".join(joined), np.int32), [len(ids) // 4 for ids in joined])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Without a decoder in the file, tokens are joined by spaces, as the `tokenizers` library does."""
@@ -142,31 +136,23 @@ class Codec:
     def _spell(self, token: str | None) -> bytes | None:
         if token is None:
             return None
-        as_bytes = self._spells_bytes and all(char in _BYTE_OF for char in token)
-        return bytes(map(_BYTE_OF.get, token)) if as_bytes else token.encode()
-
-    def _stretches(self, text: bytes) -> list[bytes]:
-        parts = self._split_at_added(text)
-        if not self._drops_white_space:
-            return parts
-        stretches = parts[0].split()
-        for token, following in zip(parts[1::2], parts[2::2]):
-            stretches += [token, *following.split()]
-        return stretches
-
-    def _words(self, stretches: list[bytes]) -> tuple[list[str], list[int]]:
-        """The words of all stretches in the byte alphabet, and the bounds between the stretches among them."""
+        as_bytes = self._spells_bytes and all(char in BYTE_OF for char in token)
+        return bytes(map(BYTE_OF.get, token)) if as_bytes else token.encode()
+
+    def _stretches(self, texts: pa.Array) -> tuple[pa.Array, Sequence[int]]:
+        """The parts of all texts that can be encoded on their own, and their number per text."""
+        parts = [self._split_at_added(text) for text in texts.to_pylist()]
+        if self._finder.drops_white_space:
+            return split_words(pa.array(map(b" ".join, parts), pa.binary()))
+        return pa.array(chain.from_iterable(parts), pa.binary()), list(map(len, parts))
+
+    def _learn(self, stretches: list[bytes]) -> None:
         words, bounds = [], [0]
         for stretch in stretches:
-            for word, _ in self._pre_tokenise(self._normalise(stretch.decode(errors="replace"))):
-                words.append(word)
+            words += self._finder.words(stretch.decode(errors="replace"))
             bounds.append(len(words))
-        return words, bounds
-
-    def _learn(self, stretches: list[bytes]) -> None:
-        words, bounds = self._words(stretches)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        codes, last = np.frombuffer("".join(words).encode("utf-16-le"), "<u2"), np.cumsum(lengths) - 1
+        codes, last = np.frombuffer(b"".join(words), np.uint8), np.cumsum(lengths) - 1
         symbols = self._inner_id[codes]
         symbols[last] = self._final_id[codes[last]]
 
