@@ -62,6 +62,7 @@ STATEMENTS = {
     evaluation.per_class_metrics: evaluation.CLASS_METRICS_SQL,
     evaluation.confusion_matrix: evaluation.CONFUSION_MATRIX_SQL,
     evaluation.confusion_matrix_wide: evaluation.CONFUSION_GRID_SQL,
+    evaluation.probability_calibration: evaluation.CALIBRATION_SQL,
     runs.find_run: runs.TRAINED_VERSIONS_SQL,
     runs.metrics_long: runs.LONG_METRICS_SQL,
     runs.model_leaderboard: runs.LEADERBOARD_SQL,

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tierlake.config import Config
+from tierlake.operators.drift import population_stability
 from tierlake.operators.gates import DataQualityError
 from tierlake.plans import formatting, landing, publishing, repairs, serving, workflows
+from tierlake.schemas import YEAR
 from tierlake.sources.files import ALL, SOURCES
 from tierlake.sources.lake import Lake
 from tierlake.sources.tables import IncompleteTableError
@@ -82,6 +84,13 @@ def _explain(lake: Lake, config: Config, stage: str) -> None:
     ranked.show(len(features.columns))
 
 
+def _drift(lake: Lake, config: Config) -> None:
+    """Print how far each feature of each published year lies from the years before the last."""
+    analysis, numeric = config.analysis, config.training.numeric
+    report = population_stability(publishing.published_table(lake, analysis).read(), YEAR, numeric, analysis.last_year)
+    report.orderBy(YEAR, "feature_name").show((analysis.last_year - analysis.first_year + 1) * len(numeric))
+
+
 ARGUMENTS = {
     "gate": {"choices": repairs.REPAIRABLE_GATES, "help": "the gate that was failed"},
     "raw": {"help": "the folder that holds the raw files"},
@@ -107,6 +116,7 @@ JOBS = {
     "score": (_score, ["--stage"]),
     "review": (_review, ["--stage"]),
     "explain": (_explain, ["--stage"]),
+    "drift": (_drift, []),
 }
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.operators import metrics
+from tierlake.operators import calibration, metrics
 from tierlake.queries.inputs import ANALYSIS, read_table
 from tierlake.schemas import PANEL_KEY
 from tierlake.tracking.runs import decode, label_orders
@@ -114,3 +114,26 @@ FROM (
     LEFT JOIN classes p ON p.run_id = s.run_id AND p.class_index = s.predicted_index
 )
 GROUP BY run_id, actual_index, actual_tier"""
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run is right as often as its probabilities claim, with its log loss."""
+    scored = read_table(spark, data_dir, "scored_rows")
+    bins = calibration.confidence_bins(scored, "label_index", "predicted_index", "probability", by=["run_id"])
+    return calibration.calibration_metrics(bins, by=["run_id"])
+
+
+CALIBRATION_SQL = """
+WITH labelled AS (
+    SELECT run_id, label_index = predicted_index AS correct,
+           if(predicted_index >= 0, probability[predicted_index + 1], NULL) AS confidence,
+           if(label_index >= 0, probability[label_index + 1], NULL) AS chance
+    FROM scored_rows WHERE label_index IS NOT NULL
+), bins AS (
+    SELECT run_id, count(*) AS n, count(*) FILTER (correct) AS hits, sum(confidence) AS claimed,
+           sum(-ln(if(chance BETWEEN 1e-15 AND 1, chance, 1e-15))) AS loss
+    FROM labelled WHERE confidence BETWEEN 0 AND 1 GROUP BY run_id, least(floor(confidence * 10), 9)
+)
+SELECT run_id, sum(n)::BIGINT AS n_rows, sum(hits) / n_rows AS accuracy, sum(claimed) / n_rows AS mean_confidence,
+       sum(abs(hits - claimed)) / n_rows AS calibration_error, sum(loss) / n_rows AS log_loss
+FROM bins GROUP BY run_id"""

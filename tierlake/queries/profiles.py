@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlake.operators import profiles
 from tierlake.operators.cleaning import keep_valid
+from tierlake.operators.drift import population_stability
 from tierlake.operators.joins import stack
 from tierlake.plans.formatting import clean_income, code_rules
 from tierlake.queries.inputs import ANALYSIS, LANDED_TABLES, TRAINING, read_as_stored, read_table
@@ -46,6 +47,12 @@ FROM (
 GROUP BY data_year, previous_tier, price_tier"""
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in each year lies from that of all years before the last."""
+    rows = read_table(spark, data_dir, "training_rows")
+    return population_stability(rows, YEAR, TRAINING.numeric, ANALYSIS.last_year)
+
+
 def approx_neighbourhood_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many neighbourhoods income and density cover, per year and, under a null year, overall."""
     keys = {
