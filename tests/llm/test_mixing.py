@@ -1,13 +1,13 @@
+import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from tests.compare import assert_rows, assert_same_frames, executed_plan
 from tests.llm.corpus import DOCUMENTS, stored_texts
-from tierlake.llm import mixing
+from tierlake.llm import deadlines, mixing
 from tierlake.llm.queries import source_schedule
 from tierlake.runtime.frames import materialise
 
@@ -29,19 +29,69 @@ def assert_fair(order: list, weights: dict) -> None:
         assert all(abs(given_so_far[name] - weight * elapsed) < 1 for name, weight in weights.items())
 
 
-@given(st.lists(st.integers(0, 40), min_size=1, max_size=12).filter(any))
-def test_any_quotas_are_interleaved_fairly(quotas):
-    owners = {slot: source for source, slots in enumerate(mixing.earliest_deadline_first(quotas)) for slot in slots}
-    weights = {source: Fraction(quota, sum(quotas)) for source, quota in enumerate(quotas)}
-    assert_fair([owners[slot] for slot in range(sum(quotas))] * 2, weights)
-
-
-def test_weights_become_whole_quotas():
-    assert mixing.slots_per_period([0.5, 0.3, 0, 0.2]) == [5, 3, 0, 2]
-    assert mixing.slots_per_period([1 / 3, 2 / 3]) == [1, 2]
-    assert mixing.slots_per_period([1, 2**0.5]) == [4_142, 5_857]
-    with pytest.raises(ValueError, match="finite"):
-        mixing.slots_per_period([1, float("nan")])
+def slot_by_slot(sizes: dict, shares: dict) -> list:
+    """The source of each slot by earliest deadline, until that source has run out."""
+    order, used = [], Counter()
+    while True:
+        released = [name for name, share in shares.items() if share and used[name] // share <= len(order)]
+        source = min(released, key=lambda name: (math.ceil((used[name] + 1) / shares[name]), name))
+        if used[source] == sizes[source]:
+            return order
+        order.append(source)
+        used[source] += 1
+
+
+def assert_mixed_as_requested(docs, sizes: dict, weights: dict) -> Counter:
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    shares = {source: weight / sum(exact.values()) for source, weight in exact.items()}
+    rows = mixing.schedule(docs, weights).collect()
+    chosen = sorted((row.slot, row.source) for row in rows if row.selected)
+    assert_fair([source for _, source in chosen], shares)
+    assert chosen == list(enumerate(slot_by_slot(sizes, shares)))
+    assert all(math.isclose(row.weight, shares[row.source], rel_tol=1e-12) for row in rows)
+    timed = [row for row in rows if row.weight]
+    assert len({row.slot for row in timed if row.release <= row.slot < row.deadline}) == len(timed)
+    return Counter(source for _, source in chosen)
+
+
+@pytest.mark.parametrize("slots_per_span", [5, deadlines.SLOTS_PER_SPAN])
+def test_any_quotas_are_interleaved_fairly(frame, monkeypatch, slots_per_span):
+    monkeypatch.setattr(deadlines, "SLOTS_PER_SPAN", slots_per_span)
+    chance, cases, blocks = random.Random(0), [], []
+    # Each case fills two whole periods, so all can follow one another in a single schedule.
+    for _ in range(100):
+        quotas = [chance.randint(0, chance.choice([3, 40])) for _ in range(chance.randint(0, 11))]
+        quotas.insert(chance.randint(0, len(quotas)), chance.randint(1, 40))
+        shares = {lane: Fraction(quota, sum(quotas)) for lane, quota in enumerate(quotas)}
+        sizes, start = {lane: 2 * quota for lane, quota in enumerate(quotas)}, len(blocks)
+        for lane, share in shares.items():
+            blocks += [(lane, n, start + n // share, start + math.ceil((n + 1) / share)) for n in range(sizes[lane])]
+        cases.append((range(start, len(blocks)), sizes, shares))
+
+    placed = deadlines.earliest_deadline_first(frame(blocks, "lane long, block long, release long, deadline long"))
+    owners = dict(placed.select("slot", "lane").collect())
+    for slots, sizes, shares in cases:
+        assert_fair([owners[slot] for slot in slots], shares)
+        assert [owners[slot] for slot in slots] == slot_by_slot(sizes, shares)
+
+
+@pytest.mark.parametrize("weights", [[0.5, 0.3, 0, 0.2], [1 / 3, 2 / 3], [1, 2**0.5], [1e-30, 3e-30]])
+def test_weights_are_followed_as_given(corpus, weights):
+    sizes = dict.fromkeys("abcd"[: len(weights)], 50)
+    assert_mixed_as_requested(corpus(sizes), sizes, dict(zip(sizes, weights)))
+
+
+@pytest.mark.parametrize("weight, complaint", [(math.nan, "finite"), (math.inf, "finite"), (1e-30, "so small")])
+def test_impossible_weights_are_refused(corpus, weight, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        mixing.schedule(corpus({"a": 1, "b": 1}), {"a": 1, "b": weight})
+
+
+def test_a_long_skewed_mix_stays_within_one_block_of_the_requested_weights(corpus):
+    sizes = {"web": 40_000, "books": 20_000, "code": 1_234, "small": 9, "rare": 1}
+    weights = sizes | {"web": 20_000 * 2**0.5}
+    kept = assert_mixed_as_requested(corpus(sizes), sizes, weights)
+    assert all(kept[source] == size for source, size in sizes.items() if source != "web")
 
 
 def test_the_mix_is_fair_until_a_source_runs_out(corpus):

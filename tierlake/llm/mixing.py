@@ -2,28 +2,30 @@
 
 Block j (from 0) of a source with weight w is released at slot floor(j / w) and due before slot
 ceil((j + 1) / w). Giving each slot to the released block with the earliest deadline meets all deadlines,
-so after t slots every source is less than one block away from w * t. With rational weights that order
-repeats. One period is worked out from the weights alone, and each block finds its slot by arithmetic.
+so after t slots every source is less than one block away from w * t. Those times follow from the weights
+by arithmetic, and `deadlines` hands out the slots on the cluster.
 """
 
-import heapq
-import math
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
+from decimal import Decimal
 from statistics import median
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.llm.expressions import constant, document_id
+from tierlake.llm.deadlines import earliest_deadline_first
+from tierlake.llm.expressions import document_id
 from tierlake.llm.lookups import broadcast_if_short
-from tierlake.runtime.frames import materialise
+from tierlake.operators.joins import lookup
+from tierlake.runtime.frames import local_frame, materialise, pin_summary
 
-# The weight under the key None is shared by all sources that have none of their own, null included.
-Weights = Mapping[str | None, float]
+# A mapping, or a table with one row per `source` and its `weight`. The weight under the key None is shared
+# by all sources that have none of their own, null included.
+Weights = Mapping[str | None, float] | DataFrame
 
-MAX_PERIOD = 10_000
+# A quota times a block number fits Spark's 38 digits, so times are worked out without rounding.
+QUOTA_DIGITS, BLOCK_DIGITS = 24, 13
 ROWS_PER_BUCKET, MIN_BUCKET_BITS = 20_000, 8
 MAX_BROADCAST_BUCKETS = 500_000
 
@@ -52,10 +54,8 @@ def schedule(
     in which it begins. The mix ends at the first slot whose source has run out; later blocks are not
     `selected`. A repeated row or a null id is a document like any other.
 
-    Weights are scaled to a sum of one over the sources that are present. If they have no common
-    denominator up to `MAX_PERIOD`, they are rounded to one; `weight` is the share in force. A weight too
-    small for that gets one slot per period, which stays idle once its source has run out. A source without
-    a weight has nulls for its times and is not selected.
+    Weights are scaled to a sum of one over the sources that are present. `weight` is that share. A source
+    without a weight has nulls for its times and is not selected.
     """
     placed = _place(docs, F.struct(document_id(), "source"), weights, block_size, size, seed)
     return placed.select("row.*", "weight", "block", "release", "deadline", "slot", "selected")
@@ -85,71 +85,72 @@ def with_stored_position(docs: DataFrame, output: str = "position") -> DataFrame
     return placed.select(F.col("row").withField(output, F.col("start") + F.col("n")).alias("row")).select("row.*")
 
 
-def slots_per_period(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the proportion of `weights`, exactly so if their sum can stay within `MAX_PERIOD`."""
-    if not all(0 <= weight < math.inf for weight in weights):
-        raise ValueError("weights must be finite and not negative")
-    total = sum(weights) or 1
-    shares = [Fraction(weight / total).limit_denominator(MAX_PERIOD**2) for weight in weights]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [max(math.floor(share * period), int(weight > 0)) for share, weight in zip(shares, weights)]
-
-
-def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period. Of equal deadlines, the earlier source goes first."""
-    period, slots, released = sum(quotas), [[] for _ in quotas], []
-    waiting = [(0, source) for source, quota in enumerate(quotas) if quota]
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            heapq.heappush(released, (math.ceil(Fraction((len(slots[source]) + 1) * period, quotas[source])), source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // quotas[source], source))
-    return slots
-
-
 def _place(docs: DataFrame, row: Column, weights: Weights, block_size: int, size: str | None, seed: int) -> DataFrame:
-    if block_size < 1 or len(weights) >= MAX_PERIOD:
-        raise ValueError(f"block_size must be positive, and there must be fewer than {MAX_PERIOD} weights")
-    # A lane is a source with its own weight, or the pool of all others, which comes first.
-    named = sorted(source for source in weights if source is not None)
-    lane = F.coalesce(F.array_position(constant(named, "array<string>"), F.col("source")), F.lit(0)).cast("int")
+    if block_size < 1:
+        raise ValueError("block_size must be positive")
+    weights = _weight_table(docs, weights)
     rows = docs.select(
         row.alias("row"),
         document_id(),
-        lane.alias("lane"),
+        F.col("source").cast("string"),
         F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "source").alias("draw"),
         (F.greatest(size, F.lit(0)) if size else F.lit(1)).cast("long").alias("size"),
     )
-    lanes = rows.groupBy("lane").agg(F.count("*").alias("n_rows"), F.sum("size").alias("size")).collect()
-    sizes = {found.lane: found.size for found in lanes}
-    n_blocks = [math.ceil(Fraction(sizes.get(number, 0), block_size)) for number in range(len(named) + 1)]
-
-    in_force = [weights.get(source, 0) if n else 0 for source, n in zip([None, *named], n_blocks)]
-    quotas = slots_per_period(in_force)
-    period, slots, least_weight = sum(quotas), earliest_deadline_first(quotas), sum(in_force) / MAX_PERIOD
-    first_idle_slots = [
-        n // len(own) * period + own[n % len(own)]
-        for n, own, weight in zip(n_blocks, slots, in_force)
-        if own and weight >= least_weight
-    ]
-
-    lane, quota, block = F.col("lane"), F.col("quota"), F.col("block")
-    slot = F.expr("block div quota") * period + constant(slots, "array<array<int>>")[lane][(block % quota).cast("int")]
-    times = {
-        "weight": F.coalesce(quota / max(period, 1), F.lit(0.0)),
-        "release": F.expr(f"block * {period} div quota"),
-        "deadline": F.expr(f"((block + 1) * {period} + quota - 1) div quota"),
-        "slot": slot,
-    }
-    return (
-        _with_offsets(rows, max((found.n_rows for found in lanes), default=0))
-        .withColumn("quota", constant([n or None for n in quotas], "array<long>")[lane])
-        .withColumn("block", F.expr(f"offset div {block_size}"))
-        .withColumns(times)
-        .withColumn("selected", F.coalesce(F.col("slot") < min(first_idle_slots, default=0), F.lit(False)))
-    )
+    # A lane is a source with its own weight, or null for the pool of all others.
+    rows = lookup(rows, weights.select("lane", F.col("lane").alias("source")), ["source"]).drop("source")
+    n_blocks = F.expr(f"(sum(size) + {block_size - 1}) div {block_size}").alias("n_blocks")
+    lanes = materialise(lookup(rows.groupBy("lane").agg(F.count("*").alias("n_rows"), n_blocks), weights, ["lane"]))
+    quotas = _with_quotas(lanes.where("weight > 0 and n_blocks > 0"))
+
+    slots = materialise(earliest_deadline_first(_blocks(quotas)))
+    first_missing = quotas.select("lane", F.col("n_blocks").alias("block"))
+    end = lookup(slots, first_missing, ["lane", "block"], "semi").agg(F.min("slot")).first()[0] or 0
+
+    rows = _with_offsets(rows, lanes.agg(F.max("n_rows")).first()[0] or 0)
+    rows = lookup(rows.withColumn("block", F.expr(f"offset div {block_size}")), slots, ["lane", "block"])
+    verdicts = {"weight": F.coalesce("weight", F.lit(0.0)), "selected": F.coalesce(F.col("slot") < end, F.lit(False))}
+    # The alias hides the files of the joined tables, which `with_stored_position` would take for those of the mix.
+    return lookup(rows, quotas.select("lane", "weight"), ["lane"]).withColumns(verdicts).alias("placed")
+
+
+def _weight_table(docs: DataFrame, weights: Weights) -> DataFrame:
+    if not isinstance(weights, DataFrame):
+        listed = [(source, float(weight)) for source, weight in weights.items()]
+        weights = local_frame(docs.sparkSession, listed, "source string, weight double")
+    table = pin_summary(weights.select(F.col("source").cast("string").alias("lane"), F.col("weight").cast("double")))
+    is_valid = F.expr("count(*) = 1 and count_if(weight >= 0 and weight < double('inf')) = 1")
+    if not table.groupBy("lane").agg(is_valid.alias("is_valid")).where("not is_valid").isEmpty():
+        raise ValueError("weights must be finite and not negative, and no source may have two")
+    return table
+
+
+def _with_quotas(lanes: DataFrame) -> DataFrame:
+    """Turn each `weight` into a share of one, which is also the whole number `quota` over the `total` of those.
+
+    Only the decimal point of a weight is moved, so 0.6 and 0.3 are exactly as 2 to 1.
+    """
+    whole = f"decimal({QUOTA_DIGITS}, 0)"
+    shift = QUOTA_DIGITS - 2 - Decimal(lanes.agg(F.sum("weight")).first()[0] or 1).adjusted()
+    parts = F.split(F.col("weight").cast("string"), "E")
+    exponent = F.coalesce(F.get(parts, 1).cast("int"), F.lit(0)) + shift
+    lanes = lanes.withColumn("quota", F.concat_ws("E", parts[0], exponent.cast("string")).cast(whole))
+    total = lanes.agg(F.sum("quota")).first()[0] or Decimal(1)
+    share = F.col("weight") / float(total.scaleb(-shift))
+    quotas = pin_summary(lanes.withColumns({"total": F.lit(total).cast(whole), "weight": share}))
+    if not quotas.where(F.col("n_blocks") + 1 > F.col("weight") * 2**62).isEmpty():
+        raise ValueError("a weight is so small that the slots of its source do not fit 64 bits")
+    return quotas
+
+
+def _blocks(quotas: DataFrame) -> DataFrame:
+    """The `release` and `deadline` of every block of each lane, and of the first one that it lacks."""
+    firsts = F.explode(F.sequence(F.lit(0), "n_blocks", F.lit(ROWS_PER_BUCKET)))
+    numbers = F.explode(F.sequence("first", F.least(F.col("first") + ROWS_PER_BUCKET - 1, "n_blocks")))
+    n_tasks = quotas.sparkSession.sparkContext.defaultParallelism
+    blocks = quotas.withColumn("first", firsts).repartition(n_tasks, "lane", "first").withColumn("block", numbers)
+    elapsed = f"cast(block as decimal({BLOCK_DIGITS}, 0)) * total"
+    release, deadline = f"{elapsed} div quota", f"({elapsed} + total + quota - 1) div quota"
+    return blocks.select("lane", "block", F.expr(release).alias("release"), F.expr(deadline).alias("deadline"))
 
 
 def _with_offsets(rows: DataFrame, largest_lane: int) -> DataFrame:
@@ -166,4 +167,4 @@ def _with_offsets(rows: DataFrame, largest_lane: int) -> DataFrame:
     start = size_before(Window.partitionBy("lane").orderBy("bucket")).alias("start")
     starts = materialise(rows.groupBy(*bucket).agg(F.sum("size").alias("size")).select(*bucket, start))
     offset = F.col("start") + size_before(Window.partitionBy(*bucket).orderBy("draw", "doc_id", "size"))
-    return rows.join(broadcast_if_short(starts, MAX_BROADCAST_BUCKETS), bucket).withColumn("offset", offset)
+    return lookup(rows, broadcast_if_short(starts, MAX_BROADCAST_BUCKETS), bucket).withColumn("offset", offset)
