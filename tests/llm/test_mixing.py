@@ -138,9 +138,18 @@ def test_a_tiny_source_is_neither_left_out_nor_ends_the_mix(corpus):
     assert mixing.mix(corpus({"web": 30_000, "rare": 1}), {"web": 30_000, "rare": 1}).count() == 30_001
 
 
-def test_large_sources_are_damped_and_surplus_ones_pooled(corpus):
-    docs = corpus({"huge": 900, "usual": 100, "tiny": 1, None: 2})
-    assert mixing.tempered_weights(docs, max_sources=2) == {"huge": 300, "usual": 100, None: 3}
+def test_sources_above_the_median_of_all_are_damped(corpus):
+    docs = corpus({"huge": 900, "large": 400, "usual": 100, "tiny": 1, None: 2})
+    weights = dict(mixing.tempered_weights(docs).collect())
+    assert weights == {"huge": 300, "large": 200, "usual": 100, "tiny": 1, None: 2}
+
+
+def test_a_long_tail_of_sources_keeps_all_its_documents(corpus):
+    tail = {f"site{number}": 2 for number in range(10_500)}
+    docs = corpus(tail | {"huge": 800})
+    kept = mixing.mix(docs, mixing.tempered_weights(docs)).groupBy("source").count()
+    # The large source weighs 40, and also gets the one slot after all weights are used up.
+    assert_rows(kept, [*tail.items(), ("huge", 41)])
 
 
 def test_the_sample_corpus_is_scheduled_without_python(spark, small_tables):

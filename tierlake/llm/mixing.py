@@ -8,7 +8,6 @@ by arithmetic, and `deadlines` hands out the slots on the cluster.
 
 from collections.abc import Mapping
 from decimal import Decimal
-from statistics import median
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
@@ -30,18 +29,15 @@ ROWS_PER_BUCKET, MIN_BUCKET_BITS = 20_000, 8
 MAX_BROADCAST_BUCKETS = 500_000
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_sources: int = 200) -> dict[str | None, float]:
-    """Weights that damp large sources and ask no source for more documents than it has.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Every `source` with a `weight` that damps large ones and asks none for more documents than it has.
 
     A source k times as large as the median one gets k ** exponent times its weight, and smaller ones
-    weigh what they hold. Sources beyond the `max_sources` largest are pooled with the null source.
+    weigh what they hold. The null source is a source like any other.
     """
-    sizes = materialise(docs.groupBy("source").agg(F.count("*").alias("n")))
-    counts = dict(sizes.dropna().orderBy(F.desc("n"), "source").take(max_sources))
-    if pooled := (sizes.agg(F.sum("n")).first()[0] or 0) - sum(counts.values()):
-        counts[None] = pooled
-    usual = median(counts.values()) if counts else 1
-    return {source: min(n, usual * (n / usual) ** exponent) for source, n in counts.items()}
+    sizes, n = materialise(docs.groupBy("source").agg(F.count("*").alias("n"))), F.col("n")
+    usual = sizes.agg(F.median(n)).first()[0] or 1
+    return sizes.select("source", F.least(n, usual * (n / usual) ** exponent).alias("weight"))
 
 
 def schedule(
