@@ -1,6 +1,6 @@
 import json
 import random
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
@@ -23,6 +23,18 @@ def alike(left: set, right: set) -> bool:
     return 5 * len(left & right) >= 4 * len(left | right)
 
 
+def pieces(text: str) -> list[str]:
+    """A text's long lines, its long blocks of short lines, and the runs between those."""
+
+    def is_long(piece: str) -> bool:
+        return len(split_words(piece)) >= 50
+
+    parts = text.split("\n")
+    for stands_alone in (lambda line: is_long(line) or not split_words(line), is_long):
+        parts = [part for alone, run in groupby(parts, stands_alone) for part in (run if alone else [" ".join(run)])]
+    return parts
+
+
 def test_pairs_at_the_threshold_collide_and_unrelated_ones_do_not():
     assert Banding().shape == (10, 3)
     # One changed word in 49 leaves 40 of 50 shingles in common.
@@ -73,6 +85,17 @@ def test_a_chain_of_near_copies_keeps_only_its_first_paragraph(documents):
     assert_rows(remove_repeats(documents(texts)).select("doc_id", "text"), list(enumerate(expected)))
 
 
+def test_near_copies_that_span_short_lines_are_removed(documents):
+    first = prose(1, 96)
+    # The edits leave no 50 equal words in a row.
+    wrapped, listed = (edited(first, 48, mark=mark).split() for mark in ("wrapped", "listed"))
+    wrapped = "\n".join(" ".join(wrapped[start : start + 12]) for start in range(0, 96, 12))
+    listed = "\n\n".join(" ".join(listed[start : start + 32]) for start in range(0, 96, 32))
+    texts = [first, f"{prose(2, 70, 12)}\n\n{wrapped}\n\n{prose(3, 9)}", f"{prose(4, 60)}\n{listed}", prose(5, 30)]
+    expected = [text.replace(wrapped, "").replace(listed, "") for text in texts]
+    assert_rows(remove_repeats(documents(texts)).select("doc_id", "text"), list(enumerate(expected)))
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 1_000])
 def test_passages_pasted_inside_lines_are_cut_out_exactly(documents, monkeypatch, max_broadcast):
     monkeypatch.setattr(substring_dedup, "MAX_BROADCAST_IDS", max_broadcast)
@@ -111,10 +134,10 @@ def test_the_sample_corpus_loses_exactly_what_a_comparison_of_everything_finds(s
             doomed[doc_id].update(range(start, start + 50) if window in seen else ())
             seen.add(window)
         end = 0
-        for line in text.split("\n"):
-            start, end = end, end + len(split_words(line))
+        for piece in pieces(text):
+            start, end = end, end + len(split_words(piece))
             if end - start >= 50:
-                paragraphs[doc_id, start, end] = set(map(hash, windows(line, 5)))
+                paragraphs[doc_id, start, end] = set(map(hash, windows(piece, 5)))
     overlapping = (pair for pair in combinations(paragraphs.items(), 2) if not pair[0][1].isdisjoint(pair[1][1]))
     links = [(one, other) for (one, left), (other, right) in overlapping if alike(left, right)]
     for (doc_id, start, end), first in smallest_reachable(paragraphs, links).items():

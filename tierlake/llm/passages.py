@@ -1,9 +1,12 @@
 """Cut texts into the passages that substring deduplication compares: paragraphs and windows.
 
-A paragraph is a line of at least `min_words` words. Pasted text often has no line of its own, so every
-stretch of `min_words` words counts too, as a window. Windows are too many to shuffle. Each is represented
-by its anchor, the stretch of `anchor_words` words in it that has the smallest hash. Equal windows have
-equal anchors, and about ten neighbouring windows share one (Schleimer, Wilkerson and Aiken, 2003).
+A paragraph has at least `min_words` words. It is one line, or else a block of shorter lines up to a blank or
+long line, as in hard-wrapped text, or else a whole run of the lines that those two kinds leave over.
+
+Pasted text often has no line of its own, so every stretch of `min_words` words counts too, as a window.
+Windows are too many to shuffle. Each is represented by its anchor, the stretch of `anchor_words` words in it
+that has the smallest hash. Equal windows have equal anchors, and about ten neighbouring windows share one
+(Schleimer, Wilkerson and Aiken, 2003).
 """
 
 from collections.abc import Sequence
@@ -47,10 +50,14 @@ class Passages:
 
     def paragraphs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each paragraph's first word, the word after its last, and its row of band keys."""
-        line_ends = np.searchsorted(self._starts, np.append(np.flatnonzero(self._bytes == 0x0A), len(self._bytes)))
-        line_starts, banding = np.append(0, line_ends[:-1]), self._rules.banding
-        is_long = line_ends - line_starts >= self._rules.min_words
-        starts, ends = line_starts[is_long], line_ends[is_long]
+        breaks, banding = np.searchsorted(self._starts, np.flatnonzero(self._bytes == 0x0A)), self._rules.banding
+        bounds, blank_lines = self.first_words, breaks[1:][np.diff(breaks) == 0]
+        # Each pass keeps the paragraphs of the one before it, and joins more of the rest.
+        for cuts in (breaks, blank_lines, self.first_words):
+            edges = np.union1d(bounds, cuts)
+            is_long = np.diff(edges) >= self._rules.min_words
+            starts, ends = edges[:-1][is_long], edges[1:][is_long]
+            bounds = np.concatenate([self.first_words, starts, ends])
         return starts, ends, banding.keys(stretch_hashes(self._hashes, banding.shingle_words), starts, ends)
 
     def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
