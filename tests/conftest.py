@@ -1,3 +1,4 @@
+import logging
 import os
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -29,6 +30,15 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def restored_log_level() -> Iterator[None]:
+    """The command line turns on the library's progress messages, which must not reach later tests."""
+    logger = logging.getLogger("tierlake")
+    level = logger.level
+    yield
+    logger.setLevel(level)
+
+
 @pytest.fixture(scope="session")
 def frame(spark) -> Callable[..., DataFrame]:
     """Make a DataFrame from a list of rows and a schema."""
