@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.labels import label_at
 from tierlake.functions.values import all_finite
 from tierlake.models.encoding import block_column, examples, fit_encoder
+from tierlake.models.forests import gains_from_counting, grow_forest
 from tierlake.operators.metrics import METRICS, class_metrics, confusion_counts, overall_metrics
 from tierlake.runtime.frames import cached, spread
 from tierlake.runtime.storage import scratch_folder
@@ -124,12 +125,19 @@ class FittedModel:
         return Evaluation(overall.n_rows or 0, {metric: overall[metric] for metric in METRICS}, per_class)
 
 
+def in_tasks_for(classifier: Estimator, encoded: DataFrame, training: Training) -> DataFrame:
+    """Rows are laid out for trees. Any other classifier takes several of those partitions per task."""
+    if classifier.hasParam("maxDepth"):
+        return encoded
+    n_partitions = max(encoded.rdd.getNumPartitions(), 1)
+    return encoded.coalesce(math.ceil(n_partitions / training.partitions_per_linear_task))
+
+
 def fit_classifier(classifier: Estimator, encoded: DataFrame, training: Training, keep_summary: bool = False) -> Model:
     """Fit a copy of the classifier, so that several threads can share the original."""
-    if not classifier.hasParam("maxDepth"):
-        n_partitions = max(encoded.rdd.getNumPartitions(), 1)
-        encoded = encoded.coalesce(math.ceil(n_partitions / training.partitions_per_linear_task))
-    model = classifier.copy().fit(encoded)
+    if not keep_summary and gains_from_counting([classifier], encoded):
+        return grow_forest(classifier, encoded)
+    model = classifier.copy().fit(in_tasks_for(classifier, encoded, training))
     if getattr(model, "hasSummary", False) and model.numClasses <= 2 and not keep_summary:
         # A two-class summary holds the session, which Spark 4.1 cannot send to tasks once it has observed
         # rows. A saved model comes back without its summary.

@@ -10,13 +10,15 @@ from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
+from pyspark.ml import Estimator
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.models.candidates import Candidate, Setting
 from tierlake.models.encoding import examples, fit_encoder
-from tierlake.models.fitted import FittedModel, fit_classifier
+from tierlake.models.fitted import FittedModel, fit_classifier, in_tasks_for
+from tierlake.models.forests import gains_from_counting, predict_with_each
 from tierlake.models.layout import MIN_ROWS_PER_TUNING_TASK, arranged, fits_at_a_time
 from tierlake.models.splits import fold_no
 from tierlake.runtime.frames import cached
@@ -99,6 +101,9 @@ def count_folds(training: Training, included: Column | None = None) -> Column:
 
 def _cross_validate(candidate: Candidate, folds: Sequence[Fold], training: Training) -> list[float]:
     """Each setting's metric on the rows left out of the fit, averaged over the folds."""
+    classifiers = [candidate.configured(setting) for setting in candidate.settings]
+    if all(gains_from_counting(classifiers, fold.others) for fold in folds):
+        return _cross_validate_forests(classifiers, folds, training)
 
     def try_out(trial: tuple[Setting, Fold]) -> float:
         setting, fold = trial
@@ -107,6 +112,20 @@ def _cross_validate(candidate: Candidate, folds: Sequence[Fold], training: Train
 
     # Grids tend to end with their costliest settings. Starting there leaves the short fits for last.
     trials = list(product(candidate.settings, folds))[::-1]
-    typical = folds[0].others
+    typical = in_tasks_for(candidate.classifier, folds[0].others, training)
     scores = map_concurrently(typical.sparkSession, try_out, trials, fits_at_a_time(typical, training))[::-1]
     return [fmean(scores[start : start + len(folds)]) for start in range(0, len(scores), len(folds))]
+
+
+def _cross_validate_forests(forests: Sequence[Estimator], folds: Sequence[Fold], training: Training) -> list[float]:
+    """The same for forests that share their trees, with one pass over the rows that each fold leaves out."""
+    named = {f"prediction_{number}": forest for number, forest in enumerate(forests)}
+
+    def try_out(fold: Fold) -> list[float]:
+        evaluator = MulticlassClassificationEvaluator(metricName=EVALUATOR_METRICS[training.metric], weightCol="count")
+        predictions = predict_with_each(named, fold.others, fold.left_out)
+        with cached(predictions.groupBy(predictions.columns).count()) as outcomes:
+            return [evaluator.setPredictionCol(name).evaluate(outcomes) for name in named]
+
+    by_fold = map_concurrently(folds[0].others.sparkSession, try_out, folds, training.parallel_fits)
+    return [fmean(scores) for scores in zip(*by_fold)]
