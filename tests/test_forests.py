@@ -6,9 +6,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.models import forests, histograms
+from tierlake.models import forests, histograms, validation
 from tierlake.models.candidates import Candidate, forest, logistic
 from tierlake.models.encoding import examples, fit_encoder
+from tierlake.models.fitted import PREDICTED
 from tierlake.models.tuning import tune
 from tierlake.settings import Training
 
@@ -101,3 +102,10 @@ def test_a_grid_on_a_large_table_is_tuned_from_counts(spark, no_fits_row_by_row)
     (tuned,) = tune(places(spark, 80_000), [candidate], NUMERIC)
     assert tuned.scores[0] < 0.75 < tuned.scores[1]
     assert [tree.depth for tree in tuned.model.pipeline.stages[-1].trees] == [5] * 6
+
+
+def test_a_long_history_is_learnt_from_counts_without_the_later_period(spark, no_fits_row_by_row):
+    rows = places(spark, 100_000).withColumns({"truth": F.col("tier"), "tier": F.expr("if(year = 0, tier, 'new')")})
+    scored = validation.predict_from_earlier_periods(rows, "year", forest(seed=1, trees=6, depth=5), NUMERIC).toPandas()
+    assert len(scored) == 50_000 and set(scored.n_train) == {50_000}
+    assert set(scored[PREDICTED]) == {"low", "mid", "high"} and (scored[PREDICTED] == scored.truth).mean() > 0.75
