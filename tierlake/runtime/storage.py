@@ -22,6 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if it lies in a store that only Hadoop reaches."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When a file or folder last changed, in milliseconds since 1970."""
     file_system, location = _locate(spark, path)
