@@ -11,7 +11,9 @@ from tierlake.models.candidates import Candidate, forest, logistic
 from tierlake.models.encoding import examples, fit_encoder
 from tierlake.models.fitted import PREDICTED
 from tierlake.models.tuning import tune
+from tierlake.plans.training import train
 from tierlake.settings import Training
+from tierlake.tracking.store import ModelStore
 
 NUMERIC = Training(target="tier", numeric=("x", "y", "flat"), keys=("code", "year"))
 
@@ -109,3 +111,11 @@ def test_a_long_history_is_learnt_from_counts_without_the_later_period(spark, no
     scored = validation.predict_from_earlier_periods(rows, "year", forest(seed=1, trees=6, depth=5), NUMERIC).toPandas()
     assert len(scored) == 50_000 and set(scored.n_train) == {50_000}
     assert set(scored[PREDICTED]) == {"low", "mid", "high"} and (scored[PREDICTED] == scored.truth).mean() > 0.75
+
+
+def test_a_forest_grown_from_counts_is_promoted_and_reloads(spark, lake, no_fits_row_by_row):
+    store, candidate = ModelStore(lake), Candidate("forest", forest(seed=1, trees=6, depth=5))
+    report = train(store, places(spark, 70_000), NUMERIC, [candidate])
+    assert report.reloaded == report.winner.validation and report.reloaded.overall["accuracy"] > 0.75
+    deployed = store.load_model(NUMERIC.model_name)[1].pipeline.stages[-1]
+    assert (deployed.getNumTrees, deployed.getMaxDepth(), deployed.getSeed()) == (6, 5, 1)
