@@ -1,7 +1,8 @@
 """A fitted classifier together with its encoders: one unit that is saved, loaded and scores raw rows."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.feature import StringIndexerModel
@@ -12,13 +13,16 @@ from pyspark.sql import functions as F
 from tierlake.functions.labels import label_at
 from tierlake.functions.values import all_finite
 from tierlake.models.encoding import block_column, examples, fit_encoder
-from tierlake.models.forests import gains_from_counting, grow_forest
+from tierlake.models.forests import gains_from_counting, grow_forest, grow_with_trees, saved_trees, voted_class
+from tierlake.models.histograms import Tree
 from tierlake.operators.metrics import METRICS, class_metrics, confusion_counts, overall_metrics
 from tierlake.runtime.frames import cached, spread
 from tierlake.runtime.storage import scratch_folder
 from tierlake.settings import Training
 
 PREDICTED, SCORABLE, PROBABILITIES = "predicted_tier", "scorable", "probabilities"
+# Linear fits that run side by side fill the cluster together, so each takes fewer and larger tasks.
+MIN_SHARED_TASKS, SHARED_TASK_FACTOR = 4, 4
 
 
 @dataclass(frozen=True)
@@ -32,19 +36,29 @@ class Evaluation:
 
 @dataclass(frozen=True)
 class FittedModel:
-    """The stages are the label indexer, any category encoders, the assembler and the classifier."""
+    """The stages are the label indexer, any category encoders, the assembler and the classifier.
+
+    A large or loaded forest also has its `trees` as arrays, with which it predicts whole batches of rows.
+    """
 
     pipeline: PipelineModel
+    trees: Sequence[Tree] = field(default=(), repr=False, compare=False)
 
     @classmethod
     def fit(cls, rows: DataFrame, classifier: Estimator, training: Training) -> "FittedModel":
         """Learn the encoders and the classifier from `rows`, which must all be usable."""
         encoder = fit_encoder(rows, training)
-        return cls(PipelineModel([*encoder.stages, fit_classifier(classifier, examples(encoder, rows), training)]))
+        encoded = examples(encoder, rows)
+        if gains_from_counting([classifier], encoded):
+            model, trees = grow_with_trees(classifier, encoded)
+            return cls(PipelineModel([*encoder.stages, model]), trees)
+        return cls(PipelineModel([*encoder.stages, _fit_on_rows(classifier, encoded, training)]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedModel":
-        return cls(PipelineModel.read().session(spark).load(path))
+        pipeline = PipelineModel.read().session(spark).load(path)
+        *encoders, classifier = pipeline.stages
+        return cls(pipeline, saved_trees(spark, classifier, f"{path}/stages/{len(encoders)}_{classifier.uid}"))
 
     def save(self, path: str) -> None:
         """Store the model at a new path. An existing one is never replaced."""
@@ -104,7 +118,12 @@ class FittedModel:
 
     def predict(self, rows: DataFrame, output: str = PREDICTED) -> DataFrame:
         """Add only the predicted class name."""
-        return self.score(rows).select(*rows.columns, F.col(PREDICTED).alias(output))
+        if not self.trees or self.categorical:
+            return self.score(rows).select(*rows.columns, F.col(PREDICTED).alias(output))
+        scorable = all_finite(self.numeric)
+        features = [F.when(scorable, F.col(name).cast("double")).otherwise(0.0) for name in self.numeric]
+        index = voted_class(self.trees, self.pipeline.stages[-1].getMaxDepth(), features)
+        return rows.select("*", F.when(scorable, label_at(index, self.labels)).alias(output))
 
     def confusion_counts(self, rows: DataFrame) -> DataFrame:
         """Count labelled rows by the names of their `actual` and `predicted` class."""
@@ -125,18 +144,27 @@ class FittedModel:
         return Evaluation(overall.n_rows or 0, {metric: overall[metric] for metric in METRICS}, per_class)
 
 
-def in_tasks_for(classifier: Estimator, encoded: DataFrame, training: Training) -> DataFrame:
-    """Rows are laid out for trees. Any other classifier takes several of those partitions per task."""
+def in_tasks_for(classifier: Estimator, encoded: DataFrame, training: Training, shared: bool = False) -> DataFrame:
+    """Rows are laid out for trees. Any other classifier takes several of those partitions per task.
+
+    It takes still more if the cluster is `shared` with other fits.
+    """
     if classifier.hasParam("maxDepth"):
         return encoded
-    n_partitions = max(encoded.rdd.getNumPartitions(), 1)
-    return encoded.coalesce(math.ceil(n_partitions / training.partitions_per_linear_task))
+    n_tasks = math.ceil(max(encoded.rdd.getNumPartitions(), 1) / training.partitions_per_linear_task)
+    if shared:
+        n_tasks = min(n_tasks, max(MIN_SHARED_TASKS, math.ceil(n_tasks / SHARED_TASK_FACTOR)))
+    return encoded.coalesce(n_tasks)
 
 
 def fit_classifier(classifier: Estimator, encoded: DataFrame, training: Training, keep_summary: bool = False) -> Model:
     """Fit a copy of the classifier, so that several threads can share the original."""
     if not keep_summary and gains_from_counting([classifier], encoded):
         return grow_forest(classifier, encoded)
+    return _fit_on_rows(classifier, encoded, training, keep_summary)
+
+
+def _fit_on_rows(classifier: Estimator, encoded: DataFrame, training: Training, keep_summary: bool = False) -> Model:
     model = classifier.copy().fit(in_tasks_for(classifier, encoded, training))
     if getattr(model, "hasSummary", False) and model.numClasses <= 2 and not keep_summary:
         # A two-class summary holds the session, which Spark 4.1 cannot send to tasks once it has observed

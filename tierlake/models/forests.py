@@ -15,16 +15,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.models import histograms
 from tierlake.models.encoding import FEATURES, LABEL
-from tierlake.models.histograms import Block, Level, Shape
-from tierlake.runtime.frames import cached, local_frame
+from tierlake.models.histograms import Block, Level, Shape, Tree
+from tierlake.runtime.frames import bundled, local_frame, materialise
 from tierlake.runtime.storage import scratch_folder, scratch_scope
 
 # Tasks get the code with their work, so executors need not have the library installed.
@@ -48,14 +48,51 @@ def gains_from_counting(classifiers: Sequence[Estimator], encoded: DataFrame) ->
     """True for standard forests that differ in size only, on many rows of numeric features."""
     if not all(_is_standard(classifier, encoded) for classifier in classifiers):
         return False
-    return len({_shape(classifier, encoded) for classifier in classifiers}) == 1 and encoded.count() >= MIN_ROWS
+    return len({_shape(classifier, encoded) for classifier in classifiers}) == 1 and _count(encoded) >= MIN_ROWS
 
 
 def grow_forest(classifier: RandomForestClassifier, encoded: DataFrame) -> RandomForestClassificationModel:
     """Fit the classifier on all `encoded` examples. The same rows in the same layout give the same model."""
+    return grow_with_trees(classifier, encoded)[0]
+
+
+def grow_with_trees(
+    classifier: RandomForestClassifier, encoded: DataFrame
+) -> tuple[RandomForestClassificationModel, list[Tree]]:
+    """The model of `grow_forest`, and its trees for `voted_class`."""
     shape = _shape(classifier, encoded)
     edges, trees = _fit(encoded, shape, classifier.getNumTrees(), classifier.getMaxDepth())
-    return _as_model(encoded.sparkSession, classifier, shape, edges, trees)
+    model = _as_model(encoded.sparkSession, classifier, shape, edges, trees)
+    return model, [histograms.as_tree(edges, levels) for levels in trees]
+
+
+def saved_trees(spark: SparkSession, model: Model, path: str) -> list[Tree]:
+    """The trees of the model saved at `path`. There are none unless it is a plain forest on numbers."""
+    if type(model) is not RandomForestClassificationModel or model.isDefined(model.thresholds):
+        return []
+    stored = spark.read.schema(_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*")
+    threshold = F.get("split.leftCategoriesOrThreshold", 0).alias("threshold")
+    wanted = "treeID", "id", "split.numCategories", "split.featureIndex", "leftChild", "rightChild", "impurityStats"
+    nodes = stored.select(*wanted, threshold).toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    if (nodes["numCategories"].to_numpy() >= 0).any():
+        return []
+    steps = [nodes[name].to_numpy() for name in ("featureIndex", "threshold", "leftChild", "rightChild")]
+    counts = nodes["impurityStats"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    roots = np.flatnonzero(nodes["id"].to_numpy() == 0)
+    return list(map(histograms.from_nodes, *(np.split(values, roots[1:]) for values in (*steps, counts))))
+
+
+def voted_class(trees: Sequence[Tree], depth: int, features: Sequence[Column]) -> Column:
+    """The class index that Spark ML predicts from finite `features`, found for a batch of rows at a time."""
+
+    @F.arrow_udf("long")
+    def elect(*columns: pa.Array) -> pa.Array:
+        values = np.column_stack([column.to_numpy() for column in columns])
+        (votes,) = deque(histograms.vote(trees, depth, values), maxlen=1)
+        return pa.array(votes.argmax(axis=1))
+
+    # Otherwise a filter on the prediction would get its own copy of the vote.
+    return elect.asNondeterministic()(*features)
 
 
 def predict_with_each(
@@ -85,7 +122,7 @@ def predict_with_each(
             }
             yield pa.record_batch({LABEL: batch[LABEL]} | {name: predicted[size] for name, size in sizes.items()})
 
-    rows = unseen.select(LABEL, vector_to_array(F.col(FEATURES)).alias(FEATURES))
+    rows = bundled(unseen).select(LABEL, vector_to_array(F.col(FEATURES)).alias(FEATURES))
     return rows.mapInArrow(predict, ", ".join(f"{name} double" for name in (LABEL, *sizes)))
 
 
@@ -105,9 +142,14 @@ def _is_standard(classifier: Estimator, encoded: DataFrame) -> bool:
     return min(depth, classifier.getNumTrees()) > 0 and n_counts <= MAX_COUNTS_PER_LEVEL
 
 
+def _count(encoded: DataFrame) -> int:
+    return bundled(encoded.select()).count()
+
+
 def _fit(encoded: DataFrame, shape: Shape, n_trees: int, max_depth: int) -> tuple[list[np.ndarray], list[list[Level]]]:
     edges = _bin_edges(encoded, shape)
-    with cached(_cells(encoded, edges)) as cells:
+    with scratch_scope(encoded.sparkSession):
+        cells = materialise(_cells(encoded, edges))
         return edges, _grow(_blocks(cells, shape, n_trees), shape, n_trees, max_depth)
 
 
@@ -124,7 +166,7 @@ def _shape(classifier: RandomForestClassifier, encoded: DataFrame) -> Shape:
 
 def _bin_edges(encoded: DataFrame, shape: Shape) -> list[np.ndarray]:
     """For each feature, the midpoints between values that cut it into bins of about equal counts."""
-    sample = encoded.sample(fraction=min(1.0, ROWS_FOR_EDGES / encoded.count()), seed=shape.seed)
+    sample = encoded.sample(fraction=min(1.0, ROWS_FOR_EDGES / _count(encoded)), seed=shape.seed)
     vectors = sample.select(vector_to_array(F.col(FEATURES))).toArrow().column(0).combine_chunks()
     edges = []
     for feature in vectors.flatten().to_numpy().reshape(-1, shape.n_features).T:
@@ -149,7 +191,7 @@ def _cells(encoded: DataFrame, edges: Sequence[np.ndarray]) -> DataFrame:
             )
             yield pa.record_batch({LABEL: batch[LABEL], "bins": packed.cast(pa.binary())})
 
-    rows = encoded.select(F.col(LABEL).cast("int"), vector_to_array(F.col(FEATURES)).alias(FEATURES))
+    rows = bundled(encoded).select(F.col(LABEL).cast("int"), vector_to_array(F.col(FEATURES)).alias(FEATURES))
     return rows.mapInArrow(binned, f"{LABEL} int, bins binary").groupBy(LABEL, "bins").count()
 
 

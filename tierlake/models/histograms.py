@@ -143,6 +143,23 @@ def as_tree(edges: Sequence[np.ndarray], levels: Sequence[Level]) -> Tree:
     return Tree(*map(np.array, zip(*nodes)))
 
 
+def from_nodes(
+    feature: np.ndarray, threshold: np.ndarray, left: np.ndarray, right: np.ndarray, counts: np.ndarray
+) -> Tree:
+    """A tree from its saved nodes, which may follow the root in any order. A leaf's children are negative."""
+    divides, place = left >= 0, np.zeros(len(left), np.intp)
+    place[left[divides]] = 1 + 2 * np.arange(divides.sum())
+    place[right[divides]] = place[left[divides]] + 1
+    totals = counts.sum(axis=1, keepdims=True)
+    by_node = (
+        np.where(divides, feature, 0).astype(np.intp),
+        np.where(divides, threshold, np.inf),
+        np.where(divides, place[left], place),
+        counts / np.where(totals == 0, 1, totals),
+    )
+    return Tree(*(values[place.argsort()] for values in by_node))
+
+
 def vote(trees: Sequence[Tree], depth: int, features: np.ndarray) -> Iterator[np.ndarray]:
     """Each row's class shares, summed over the first tree, the first two, and so on."""
     starts, votes = np.arange(len(features)) * features.shape[1], 0.0

@@ -11,17 +11,19 @@ from itertools import product
 from statistics import fmean
 
 from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.models.candidates import Candidate, Setting
-from tierlake.models.encoding import examples, fit_encoder
+from tierlake.models.encoding import FEATURES, LABEL, examples, fit_encoder
 from tierlake.models.fitted import FittedModel, fit_classifier, in_tasks_for
 from tierlake.models.forests import gains_from_counting, predict_with_each
 from tierlake.models.layout import MIN_ROWS_PER_TUNING_TASK, arranged, fits_at_a_time
 from tierlake.models.splits import fold_no
-from tierlake.runtime.frames import cached
+from tierlake.runtime.frames import bundled, cached
 from tierlake.runtime.threads import map_concurrently
 from tierlake.settings import Training
 
@@ -31,6 +33,8 @@ EVALUATOR_METRICS = {
     "weighted_precision": "weightedPrecision",
     "f1": "f1",
 }
+# Margins are written out as sums, which suits narrow tables only.
+MAX_TERMS_PER_MARGIN = 32
 
 
 @dataclass(frozen=True)
@@ -104,6 +108,9 @@ def _cross_validate(candidate: Candidate, folds: Sequence[Fold], training: Train
     classifiers = [candidate.configured(setting) for setting in candidate.settings]
     if all(gains_from_counting(classifiers, fold.others) for fold in folds):
         return _cross_validate_forests(classifiers, folds, training)
+    few_numbers = not training.categorical and len(training.numeric) <= MAX_TERMS_PER_MARGIN
+    if few_numbers and all(map(_predicts_largest_margin, classifiers)):
+        return _cross_validate_regressions(classifiers, folds, training)
 
     def try_out(trial: tuple[Setting, Fold]) -> float:
         setting, fold = trial
@@ -122,10 +129,62 @@ def _cross_validate_forests(forests: Sequence[Estimator], folds: Sequence[Fold],
     named = {f"prediction_{number}": forest for number, forest in enumerate(forests)}
 
     def try_out(fold: Fold) -> list[float]:
-        evaluator = MulticlassClassificationEvaluator(metricName=EVALUATOR_METRICS[training.metric], weightCol="count")
-        predictions = predict_with_each(named, fold.others, fold.left_out)
-        with cached(predictions.groupBy(predictions.columns).count()) as outcomes:
-            return [evaluator.setPredictionCol(name).evaluate(outcomes) for name in named]
+        return _evaluate_each(predict_with_each(named, fold.others, fold.left_out), training)
 
     by_fold = map_concurrently(folds[0].others.sparkSession, try_out, folds, training.parallel_fits)
     return [fmean(scores) for scores in zip(*by_fold)]
+
+
+def _predicts_largest_margin(classifier: Estimator) -> bool:
+    return (
+        type(classifier) is LogisticRegression
+        and (classifier.getFamily(), classifier.getFeaturesCol()) == ("multinomial", FEATURES)
+        and not classifier.isSet(classifier.thresholds)
+    )
+
+
+def _cross_validate_regressions(
+    regressions: Sequence[Estimator], folds: Sequence[Fold], training: Training
+) -> list[float]:
+    """The same for multinomial regressions. Each is fitted on its own, and one pass per fold judges them all."""
+    spark = folds[0].others.sparkSession
+    inputs = map_concurrently(spark, lambda fold: in_tasks_for(regressions[0], fold.others, training, True), folds)
+
+    def fit(trial: tuple[Estimator, DataFrame]) -> LogisticRegressionModel:
+        regression, encoded = trial
+        return regression.copy().fit(encoded)
+
+    models = map_concurrently(spark, fit, product(regressions, inputs), fits_at_a_time(inputs[0], training))
+
+    def try_out(number: int) -> list[float]:
+        return _evaluate_each(_largest_margins(models[number :: len(folds)], folds[number].left_out), training)
+
+    by_fold = map_concurrently(spark, try_out, range(len(folds)), training.parallel_fits)
+    return [fmean(scores) for scores in zip(*by_fold)]
+
+
+def _largest_margins(models: Sequence[LogisticRegressionModel], unseen: DataFrame) -> DataFrame:
+    """The `label` of each example, followed by every model's prediction."""
+
+    def margin(weights: Sequence[float], intercept: float) -> Column:
+        return sum(F.col(FEATURES)[slot] * weight for slot, weight in enumerate(weights)) + intercept
+
+    def margins(model: LogisticRegressionModel) -> Column:
+        weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+        return F.array(*map(margin, weights.tolist(), intercepts.tolist()))
+
+    named = {f"prediction_{number}": margins(model) for number, model in enumerate(models)}
+    largest = [(F.array_position(name, F.array_max(name)) - 1.0).alias(name) for name in named]
+    rows = bundled(unseen).select(LABEL, vector_to_array(F.col(FEATURES)).alias(FEATURES))
+    return rows.withColumns(named).select(LABEL, *largest)
+
+
+def _evaluate_each(predictions: DataFrame, training: Training) -> list[float]:
+    """The metric of every column that follows the `label`, from one pass over the rows."""
+    evaluator = MulticlassClassificationEvaluator(metricName=EVALUATOR_METRICS[training.metric], weightCol="n_rows")
+    names = predictions.columns[1:]
+    outcomes = predictions.groupBy(LABEL, *names).count().unpivot([LABEL, "count"], names, "name", "prediction")
+    counts = outcomes.groupBy("name", LABEL, "prediction").agg(F.sum("count").alias("n_rows"))
+    # There is one count per column and pair of classes.
+    with cached(counts.coalesce(1)) as held:
+        return [evaluator.evaluate(held.where(F.col("name") == name)) for name in names]

@@ -1,5 +1,6 @@
 """Ways to hold on to an intermediate result. All of them survive the loss of an executor."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -49,6 +50,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
+def bundled(df: DataFrame, most: int = 16) -> DataFrame:
+    """Give each task up to `most` small partitions, in full waves of tasks and without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(cores * max(1, math.ceil(df.rdd.getNumPartitions() / (cores * most))))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for the length of a block. Its lineage is kept, so lost blocks are recomputed."""
