@@ -1,6 +1,7 @@
 """The feature table: the joined sources, with a yearly tier in place of the measure that it is cut from."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,12 @@ class FeatureBuild:
 
 
 def build_features(
-    sources: Sources, analysis: Analysis = Analysis(), *, set_aside: bool = True, strict_names: bool = False
+    sources: Sources,
+    analysis: Analysis = Analysis(),
+    *,
+    set_aside: bool = True,
+    strict_names: bool = False,
+    check_panel: Callable[[DataFrame], None] | None = None,
 ) -> FeatureBuild:
     """Join the sources over the years under analysis, then add each year's tiers and ranks.
 
@@ -38,6 +44,7 @@ def build_features(
         set_aside: leave out conflicting and incomplete keys, and count plain repeats once. Otherwise
             repeats multiply and nulls stay, and it is left to the gates to refuse the result.
         strict_names: fail if any price has a name without a code, instead of leaving that price out.
+        check_panel: gets the joined rows before they are ranked, and may refuse them by raising an error.
     """
     coded, unmatched = match_prices(sources.within(analysis))
     if strict_names and (quoted := _first_names(unmatched)):
@@ -50,6 +57,8 @@ def build_features(
     panel, _ = run_concurrently(joined.sparkSession, lambda: materialise(joined), lambda: _report(unmatched))
 
     accepted = F.col(REASON).isNull()
+    if check_panel:
+        check_panel(panel.where(accepted))
     return FeatureBuild(
         rows=_tier_and_rank(panel.where(accepted), analysis, unique_keys=set_aside),
         unmatched_prices=unmatched,

@@ -11,7 +11,7 @@ from tierlake.operators.cleaning import stamp_load_time
 from tierlake.operators.versions import growth_by_date
 from tierlake.runtime.threads import map_concurrently
 from tierlake.schemas import LOAD_TIME, PANEL_KEY
-from tierlake.sources.files import ALL, SOURCES, Source, source_names
+from tierlake.sources.files import ALL, SOURCES, Source, many_small_files, source_names
 from tierlake.sources.lake import LANDING, Lake
 from tierlake.sources.tables import BuildReport, Table
 
@@ -40,7 +40,8 @@ def land(
         )
 
     names = source_names(source)
-    return dict(zip(names, map_concurrently(lake.spark, land_one, names)))
+    with many_small_files(lake.spark):
+        return dict(zip(names, map_concurrently(lake.spark, land_one, names)))
 
 
 def keep_loads(history: Table, landed: DataFrame) -> int:

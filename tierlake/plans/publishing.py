@@ -2,6 +2,10 @@
 
 import logging
 from dataclasses import dataclass, field, replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierlake.operators.gates import TableContract
 from tierlake.plans.features import FeatureBuild, build_features
@@ -70,11 +74,18 @@ def publish(
         log.info("%s is complete, skipped", table.name)
         return PublishReport(table, SKIPPED)
 
+    sources, check = sources or Sources.read(lake), None if set_aside else partial(_gate_panel, analysis)
     with scratch_scope(lake.spark):
-        build = build_features(sources or Sources.read(lake), analysis, set_aside=set_aside, strict_names=strict_names)
+        build = build_features(sources, analysis, set_aside=set_aside, strict_names=strict_names, check_panel=check)
         return _gate_and_write(lake, table, build, analysis)
 
 
+def _gate_panel(analysis: Analysis, panel: DataFrame) -> None:
+    """Ranking adds neither rows nor nulls, so every gate but the one on classes can refuse a table before it."""
+    unranked = panel.withColumns({analysis.rank_column: F.lit(0.0), analysis.tier_column: F.lit(analysis.tiers[0])})
+    replace(feature_contract(analysis), min_classes=0).enforce(unranked.select(*analysis.schema.names))
+
+
 def _gate_and_write(lake: Lake, table: Table, build: FeatureBuild, analysis: Analysis) -> PublishReport:
     with cached(build.rows) as rows:
         feature_contract(analysis).enforce(rows)

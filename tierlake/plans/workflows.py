@@ -13,7 +13,7 @@ from tierlake.plans.training import TrainingReport, train
 from tierlake.runtime.frames import materialise
 from tierlake.runtime.threads import map_concurrently
 from tierlake.settings import Analysis, Training
-from tierlake.sources.files import SOURCES, Source
+from tierlake.sources.files import SOURCES, Source, many_small_files
 from tierlake.sources.lake import FORMATTED, Lake
 from tierlake.sources.tables import WRITTEN, BuildReport, Table
 from tierlake.tracking.store import ModelStore
@@ -42,7 +42,9 @@ def build_lake(
         stale = _outdates(landed, lake.table(FORMATTED, name))
         return landed, format_landed(lake, name, force=stale, analysis=analysis, cleaners=cleaners)[name]
 
-    reports = [report for chain in map_concurrently(lake.spark, prepare, sources) for report in chain]
+    # Held across all sources, so that the first to land does not take the settings from the others.
+    with many_small_files(lake.spark):
+        reports = [report for chain in map_concurrently(lake.spark, prepare, sources) for report in chain]
     stale = any(_outdates(report, published_table(lake, analysis)) for report in reports)
     return [*reports, publish(lake, force=stale, analysis=analysis, set_aside=not strict, strict_names=strict)]
 

@@ -6,6 +6,7 @@ that is no object costs only itself: it gives no row in a file's array, and a nu
 """
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tierlake import schemas
+from tierlake.runtime.session import by_default
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BYTE_ORDER_MARK = "\ufeff"
@@ -20,6 +22,19 @@ QUOTED_BRACE = r'"(\{|\\u007[bB])'
 TEXTS = ArrayType(StringType())
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, let the tasks that list and read files follow their bytes, not their number.
+
+    By default Spark lists each folder in a task of its own and reckons every file at 4 MB more than it has,
+    so that a task reads 32 files at most and then writes a tiny one.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+    }
+    return by_default(spark, settings)
+
+
 def _if_valid(text: Column) -> Column:
     """A text that is exactly one JSON value, and null for any other."""
     # Spark's parser salvages the start of some cut-off texts and overlooks whatever follows a value.
