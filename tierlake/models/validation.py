@@ -8,7 +8,9 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.models.encoding import examples, fit_encoder
 from tierlake.models.fitted import PREDICTED, FittedModel
+from tierlake.models.forests import gains_from_counting
 from tierlake.models.layout import arranged, fits_at_a_time
 from tierlake.models.splits import fold_no, held_out
 from tierlake.runtime.frames import materialise, spread
@@ -82,5 +84,15 @@ def _fit_and_predict(
             model = FittedModel.fit(laid_out.where(learn_from), classifier, training)
             return materialise(model.predict(spread(unseen)))
 
-        predictions = map_concurrently(rows.sparkSession, predict, parts, fits_at_a_time(laid_out, training))
+        at_a_time = _parts_at_a_time(laid_out, classifier, training)
+        predictions = map_concurrently(rows.sparkSession, predict, parts, at_a_time)
     return reduce(DataFrame.unionByName, predictions)
+
+
+def _parts_at_a_time(laid_out: DataFrame, classifier: Estimator, training: Training) -> int:
+    """A forest grown from counts keeps no copy of the rows and has few tasks, however large the table is."""
+    limit = fits_at_a_time(laid_out, training)
+    if limit == training.parallel_fits or laid_out.isEmpty():
+        return limit
+    encoded = examples(fit_encoder(laid_out, training), laid_out)
+    return training.parallel_fits if gains_from_counting([classifier], encoded) else limit
